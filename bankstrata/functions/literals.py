@@ -1,0 +1,37 @@
+"""Python values as Spark SQL literals, and named expressions as columns."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def literal(value: str | int | float | date | datetime | None) -> str:
+    """A literal that means the same in every session; in particular, timestamps carry no time zone."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{value.isoformat(' ')}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+        return f"'{escaped}'"
+    return str(value)
+
+
+def one_of(column: str, values: Iterable[str]) -> str:
+    """Membership in a list; unknown for null."""
+    return f"({column} IN ({', '.join(map(literal, values))}))"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "false") + ")"
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for `select` or `agg`, named by their keywords."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]

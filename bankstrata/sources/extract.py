@@ -1,0 +1,37 @@
+"""What the bronze layer needs from a place where deliveries arrive."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import datetime
+from typing import Protocol
+
+from pyspark.sql import DataFrame
+
+from bankstrata.model.sources import Source
+
+# An extract or file with more unreadable records than this is refused whole.
+MAX_BAD_RECORDS = 10
+
+UNREADABLE_TEXT = "_unreadable"
+
+
+class RefusedExtractError(Exception):
+    """An extract has more unreadable records than are tolerated."""
+
+
+@dataclass(frozen=True)
+class Extract:
+    """One source's delivery.
+
+    `rows` has the source's columns, `record_no`, and `UNREADABLE_TEXT`, which is the raw record where that does
+    not fit the schema and null otherwise.
+    """
+
+    name: str
+    rows: DataFrame
+
+
+class Extracts(Protocol):
+    def extract(self, source: Source, delivered_at: datetime) -> Extract | None:
+        """The source's delivery of that time, or None if it sent nothing."""
