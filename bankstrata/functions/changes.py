@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from bankstrata.functions.dates import BEGINNING
-from bankstrata.functions.literals import any_of, literal
+from bankstrata.functions.sql import any_of, literal
 from bankstrata.model.columns import Columns
 
 # What a null counts as when two values are compared; for numbers it is 0.
@@ -36,3 +36,9 @@ def is_later(column: str) -> str:
     """A date or timestamp moved strictly forward, null counting as the beginning of time."""
     never = literal(BEGINNING.date())
     return f"(coalesce({column}, {never}) > coalesce({was(column)}, {never}))"
+
+
+def fingerprint(columns: Sequence[str]) -> str:
+    """128 bits that stand for the columns' exact values in a shuffle; here null differs from any value."""
+    values = ", ".join(f"{column}, {column} IS NULL" for column in columns)
+    return f"struct(xxhash64(1, {values}), xxhash64(2, {values}))"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from bankstrata.functions.literals import literal
+from bankstrata.functions.sql import literal
 
 # Stands for "never": the first watermark, and a null date in comparisons.
 BEGINNING = datetime(1900, 1, 1)
@@ -25,6 +25,17 @@ def month_start(column: str) -> str:
     return f"trunc(CAST({column} AS date), 'MONTH')"
 
 
+def month_index(column: str) -> str:
+    """Number the calendar months consecutively, so that stepping through them is integer arithmetic."""
+    day = f"CAST({column} AS date)"
+    return f"(year({day}) * 12 + month({day}) - 1)"
+
+
+def month_from_index(index: str) -> str:
+    """The first day of the month with that `month_index`."""
+    return f"make_date(CAST({index} DIV 12 AS int), {index} % 12 + 1, 1)"
+
+
 def time_slot(column: str, seconds: int) -> str:
     """Number the consecutive periods of `seconds`, and give the one a timestamp falls in."""
     return f"(CAST({column} - {literal(datetime.min)} AS bigint) DIV {seconds})"

@@ -1,8 +1,8 @@
-"""Python values as Spark SQL literals, and named expressions as columns."""
+"""Literals, and the connectives that put expressions together."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -23,7 +23,7 @@ def literal(value: str | int | float | date | datetime | None) -> str:
     return str(value)
 
 
-def one_of(column: str, values: Iterable[str]) -> str:
+def one_of(column: str, values: Iterable) -> str:
     """Membership in a list; unknown for null."""
     return f"({column} IN ({', '.join(map(literal, values))}))"
 
@@ -32,6 +32,18 @@ def any_of(conditions: Iterable[str]) -> str:
     return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "false") + ")"
 
 
+def first_true(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
+    """The label of the first condition that is true."""
+    branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for label, condition in conditions.items())
+    return f"CASE {branches} ELSE {literal(otherwise)} END"
+
+
+def translated(column: str, values: Mapping) -> str:
+    """What a small mapping holds for the column's value, else null."""
+    pairs = ", ".join(f"{literal(key)}, {literal(value)}" for key, value in values.items())
+    return f"try_element_at(map({pairs}), {column})" if values else "NULL"
+
+
 def named(**expressions: str) -> list[Column]:
     """Columns for `select` or `agg`, named by their keywords."""
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]

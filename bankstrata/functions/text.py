@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from bankstrata.functions.literals import literal
+from bankstrata.functions.sql import literal
 from bankstrata.model.codes import MIN_EMAIL_LENGTH, NOT_AVAILABLE
 
 

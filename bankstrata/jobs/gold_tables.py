@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankstrata.functions.literals import literal, named
+from bankstrata.functions.sql import literal, named
 from bankstrata.jobs.replay import replay
 from bankstrata.model.columns import TableSpec
 from bankstrata.model.tables import (

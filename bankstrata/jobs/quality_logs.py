@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankstrata.functions.literals import literal, named
+from bankstrata.functions.sql import named, one_of, translated
 from bankstrata.jobs.replay import replay
 from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, EMPLOYEES, LOANS, SOURCES, TRANSACTIONS, Source
 from bankstrata.model.tables import SILVER
@@ -48,14 +48,14 @@ def loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each source and load: how many checks failed at each level, and whether the gate let it through."""
-    codes = ", ".join(f"{literal(source.name)}, {code}" for source, code in GATE_ERROR_CODES.items())
+    code = translated("table_name", {source.name: code for source, code in GATE_ERROR_CODES.items()})
     failed = {f"{level.lower()}_checks": f"count_if(severity = '{level}')" for level in (CRITICAL, WARNING, INFO)}
     return (
         _first_scores(spark, data_dir, SOURCES)
         .groupBy(*named(table_name="substring_index(target_object, '.', -1)"), "checked_at")
         .agg(*named(checks_run="count(*)", **failed))
         .selectExpr("*", "critical_checks = 0 AS passed")
-        .selectExpr("*", f"if(passed, NULL, map({codes})[table_name]) AS error_code")
+        .selectExpr("*", f"if(passed, NULL, {code}) AS error_code")
     )
 
 
@@ -65,5 +65,6 @@ def _scorecard(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
 
 
 def _first_scores(spark: SparkSession, data_dir: str, sources: Sequence[Source]) -> DataFrame:
-    warehouse = replay(spark, data_dir, loads_for(SILVER[source] for source in sources))
-    return warehouse.audit.read(DQ_LOG).where("attempt = 1")
+    tables = [SILVER[source] for source in sources]
+    is_wanted = one_of("target_object", (spec.name for spec in tables))
+    return replay(spark, data_dir, loads_for(tables)).audit.read(DQ_LOG).where(f"attempt = 1 AND {is_wanted}")

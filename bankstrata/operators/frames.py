@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankstrata.functions.literals import literal
+from bankstrata.functions.sql import literal
 from bankstrata.model.columns import Columns, conformed
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bankstrata.operators.frames import literal_frame
 from bankstrata.operators.skew import MAX_SLICES, hot_key_cuts
+from bankstrata.storage.drafts import materialize
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -22,12 +23,14 @@ def lookup(
 
     A small dimension is broadcast. Otherwise both sides are shuffled, and the rows of each hot key are salted
     over several tasks that all get a copy of its dimension row. Hot keys are sampled from `profile`, a frame
-    with the same distribution of keys that is cheaper to compute, or else from `rows`.
+    with the same distribution of keys that is cheap to scan; without one, `rows` are written out first.
     """
     if is_small(dimension):
         return rows.join(F.broadcast(dimension), key, how)
 
-    cuts = hot_key_cuts(rows if profile is None else profile, key)
+    if profile is None:
+        rows = profile = materialize(rows).read()
+    cuts = hot_key_cuts(profile, key)
     columns = {key: rows.schema[key].dataType.simpleString(), "_salts": "int"}
     hot = F.broadcast(literal_frame(rows.sparkSession, columns, [(value, len(at) + 1) for value, at in cuts.items()]))
     # Null matches nothing, so its rows can go anywhere.

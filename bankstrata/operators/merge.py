@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from bankstrata.functions.changes import was
-from bankstrata.functions.literals import literal
+from bankstrata.functions.sql import literal
 
 IS_WRITTEN = "(_inserted OR _updated OR _expired)"
 

@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.functions.literals import literal, named
+from bankstrata.functions.sql import literal, named
 from bankstrata.operators.frames import struct_of, union_all
 from bankstrata.operators.skew import MAX_SLICES, hot_key_cuts
 

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from bankstrata.functions.literals import any_of, named
+from bankstrata.functions.sql import any_of, named
 
 CRITICAL, WARNING, INFO = "Critical", "Warning", "Info"
 

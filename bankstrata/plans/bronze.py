@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from bankstrata.functions.dates import BEGINNING
-from bankstrata.functions.literals import literal
+from bankstrata.functions.sql import literal
 from bankstrata.model.columns import conformed
 from bankstrata.model.sources import SOURCES, Source
 from bankstrata.model.tables import BRONZE, UNREADABLE

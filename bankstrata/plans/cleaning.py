@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from bankstrata.functions import text
 from bankstrata.functions.dates import day_unless_future, nearest_second
-from bankstrata.functions.literals import literal, one_of
+from bankstrata.functions.sql import literal, one_of
 from bankstrata.functions.money import annuity_payment, annuity_principal, to_money
 from bankstrata.model import codes
 from bankstrata.model.columns import business, conformed

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.functions.changes import any_differs
-from bankstrata.functions.literals import named
+from bankstrata.functions.sql import named
 from bankstrata.functions.text import full_name
 from bankstrata.model.columns import TableSpec, business, conformed, only, without
 from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, EMPLOYEES, LOANS, TRANSACTIONS, Source
 from bankstrata.model.tables import GOLD, KEY_TARGETS, SILVER, business_id, is_versioned, surrogate_key
-from bankstrata.operators.joins import lookup, narrow_to
+from bankstrata.operators.joins import lookup
 from bankstrata.operators.keys import fill_keys
 from bankstrata.operators.merge import IS_WRITTEN, RowCounts, apply_versions, insert_new, upsert
 from bankstrata.operators.newest import newest_per_key
@@ -134,7 +134,7 @@ class VersionedLoad(GoldLoad):
         self._overwritten = overwritten
 
     def merge(self, warehouse: Warehouse, incoming: DataFrame, ids: DataFrame, now: datetime) -> DataFrame:
-        once_active = narrow_to(warehouse.table(self.target).scan().where("_is_active"), ids)
+        once_active = warehouse.table(self.target).scan(near=ids).where("_is_active")
         return apply_versions(
             newest_per_key(once_active, [self._id], [SEGMENT]),
             incoming,
@@ -160,7 +160,7 @@ class EmployeeLoad(OverwriteLoad):
     def incoming(self, warehouse: Warehouse, pending: DataFrame) -> DataFrame:
         staff = warehouse.table(self.upstream).read()
         names = staff.selectExpr("employee_id AS manager_id", f"{full_name('first_name', 'last_name')} AS manager_name")
-        return super().incoming(warehouse, lookup(pending, names, "manager_id"))
+        return super().incoming(warehouse, lookup(pending, names, "manager_id", profile=pending))
 
     def prepare_rows(self, context: LoadContext, pending: DataFrame, now: datetime) -> Change:
         # A manager may arrive in the same load, so keys are settled by a first write and linked by a second.
@@ -169,7 +169,7 @@ class EmployeeLoad(OverwriteLoad):
             written = unlinked.read()
             new_keys = written.where("_updated_at IS NULL").selectExpr(self._id, self._key)
             managers = current_keys(context.warehouse, self.target).union(new_keys).toDF("manager_id", "_found")
-            linked = lookup(written, managers, "manager_id")
+            linked = lookup(written, managers, "manager_id", profile=written)
             linked = linked.withColumn("manager_key", F.expr("coalesce(manager_key, _found)"))
             draft = context.warehouse.store.draft(linked, columns=self.target.columns)
         return replace(keyed, drafts=[draft], rows=draft.path)

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from bankstrata.functions.dates import ordinal
-from bankstrata.functions.literals import literal
+from bankstrata.functions.sql import literal
 from bankstrata.model.columns import TableSpec
 from bankstrata.operators.merge import RowCounts
 from bankstrata.operators.quality import CheckResult

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from bankstrata.functions.dates import disagrees_with_parts
-from bankstrata.functions.literals import any_of, literal, one_of
+from bankstrata.functions.sql import any_of, literal, one_of
 from bankstrata.functions.money import annuity_payment
 from bankstrata.functions.text import is_missing, lacks_prefix
 from bankstrata.model import codes

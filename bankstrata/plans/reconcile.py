@@ -43,7 +43,8 @@ class BranchKeyReconciliation(Load):
 
         rows = table.read(after=settled).where("_is_active" if is_versioned(self.target) else "true")
         keys = current_keys(warehouse, DIM_BRANCHES).toDF("branch_id", "_resolved")
-        outdated = lookup(rows, keys, "branch_id", "inner").where("branch_key IS DISTINCT FROM _resolved")
+        resolved = lookup(rows, keys, "branch_id", "inner", profile=table.scan())
+        outdated = resolved.where("branch_key IS DISTINCT FROM _resolved")
         columns = conformed(self.target.columns, {"branch_key": "_resolved"})
         draft = warehouse.store.draft(outdated, {"changed": "count(*)"}, columns=columns)
         counts = RowCounts(extracted=draft.metrics["changed"], updated=draft.metrics["changed"])

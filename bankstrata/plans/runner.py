@@ -24,14 +24,12 @@ from bankstrata.session import JobPool
 from bankstrata.sources.csv_extracts import CsvExtracts
 from bankstrata.sources.extract import Extracts
 from bankstrata.storage.audit import Batch
+from bankstrata.storage.table import MAX_SEGMENTS
 
 ALL_LOADS = (*BRONZE_LOADS, *SILVER_LOADS, *GOLD_LOADS, *RECONCILIATIONS)
 
 ALL_SYSTEMS = "ALL"
 
-# A table is compacted after a run that leaves it with more segments than this.
-MAX_SEGMENTS = 24
-
 # The moments of a step that a listener hears of.
 PREPARED, PUBLISHED = "prepared", "published"
 Listener = Callable[[str, Load, Change], None]

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from bankstrata.functions.changes import any_differs, is_later
-from bankstrata.functions.literals import literal
+from bankstrata.functions.sql import literal
 from bankstrata.model.columns import business, conformed
 from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, EMPLOYEES, LOANS, TRANSACTIONS, Source
 from bankstrata.model.tables import BAD_KEYS, BRONZE, ORPHANS, SILVER

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from bankstrata.functions.literals import literal, named
+from bankstrata.functions.sql import literal, named
 from bankstrata.model.columns import TableSpec
 from bankstrata.model.tables import DATA_TABLES, business_id, is_versioned
 from bankstrata.operators.frames import union_all

@@ -6,14 +6,13 @@ from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bankstrata.functions.dates import BEGINNING
-from bankstrata.functions.literals import literal
+from bankstrata.functions.sql import literal, translated
 from bankstrata.functions.text import blank_to_null
 from bankstrata.model.columns import conformed, ddl
 from bankstrata.model.sources import ARRIVAL_COLUMNS, Source
-from bankstrata.operators.frames import literal_frame, union_all
+from bankstrata.operators.frames import union_all
 from bankstrata.operators.newest import newest_per_key
 from bankstrata.sources.extract import UNREADABLE_TEXT, Extract
 
@@ -39,6 +38,10 @@ class Archive:
         ids = {column: blank_to_null(column) for column in source.id_columns}
         return self.raw(source).selectExpr(*conformed({**source.columns, **ARRIVAL_COLUMNS}, ids))
 
+    def delivery(self, source: Source, delivered_at: datetime) -> DataFrame:
+        """The part of the `history` that came at one time."""
+        return self.history(source).where(f"extracted_at = {literal(delivered_at)}")
+
     def latest(self, source: Source) -> DataFrame:
         """The newest row of each business key: latest change, then latest arrival."""
         keyed = self.history(source).where(f"{source.key} IS NOT NULL")
@@ -60,9 +63,8 @@ class Archive:
     def with_watermarks(self, source: Source) -> DataFrame:
         """The `history` with `watermark_at`: the source's delivery before the row's own."""
         times = self.deliveries(source)
-        columns = {"extracted_at": "timestamp_ntz", "watermark_at": "timestamp_ntz"}
-        per_delivery = literal_frame(self.spark, columns, list(zip(times, [BEGINNING, *times])))
-        return self.history(source).join(F.broadcast(per_delivery), "extracted_at")
+        previous = translated("extracted_at", dict(zip(times[1:], times)))
+        return self.history(source).selectExpr("*", f"coalesce({previous}, {literal(BEGINNING)}) AS watermark_at")
 
     def extract(self, source: Source, delivered_at: datetime) -> Extract | None:
         if delivered_at not in self.deliveries(source):
@@ -90,5 +92,4 @@ def delivery_label(delivered_at: datetime) -> str:
 
 def delivery_labels(deliveries: Iterable[datetime]) -> str:
     """SQL for the `delivery_label` of a row's `extracted_at`."""
-    pairs = ", ".join(f"{literal(time)}, {literal(delivery_label(time))}" for time in deliveries)
-    return f"map({pairs})[extracted_at]"
+    return translated("extracted_at", {time: delivery_label(time) for time in deliveries})

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from bankstrata.functions.literals import literal, named
+from bankstrata.functions.sql import first_true, literal, named
 from bankstrata.functions.text import matches
 from bankstrata.model.columns import Columns
 from bankstrata.operators.frames import fan_out
@@ -50,14 +50,13 @@ def parse_lines(lines: DataFrame, columns: Columns, time_columns: Sequence[str]
 
     forms = {name: _TIME if name in time_columns else _form(kind) for name, kind in columns.items()}
     faults = {
-        "line_text IS NULL": "no text",
-        "array_join(_fields, ',') <> line_text": "wrong quoting",
-        f"size(_fields) <> {len(columns)}": "wrong number of fields",
-        **{_misses_form(name, columns[name], form): f"malformed {name}" for name, form in forms.items() if form},
+        "no text": "line_text IS NULL",
+        "wrong quoting": "array_join(_fields, ',') <> line_text",
+        "wrong number of fields": f"size(_fields) <> {len(columns)}",
+        **{f"malformed {name}": _misses_form(name, columns[name], form) for name, form in forms.items() if form},
     }
-    reason = " ".join(f"WHEN {condition} THEN {literal(text)}" for condition, text in faults.items())
     typed = [f"try_cast({name} AS {kind}) AS {name}" for name, kind in columns.items()]
-    return fields.selectExpr(*lines.columns, *typed, f"CASE {reason} END AS reason")
+    return fields.selectExpr(*lines.columns, *typed, f"{first_true(faults)} AS reason")
 
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from bankstrata.functions.literals import named
+from bankstrata.functions.sql import named
 from bankstrata.session import checkpoint_folder
 from bankstrata.storage.files import Files, WorkFolder
 

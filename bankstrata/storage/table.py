@@ -8,20 +8,24 @@ renamed into place: it appears whole or not at all, and a load costs what it cha
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bankstrata.functions.sql import literal
 from bankstrata.model.columns import TableSpec, ddl
 from bankstrata.operators.frames import empty_frame
 from bankstrata.operators.joins import narrow_to
 from bankstrata.operators.newest import newest_per_key, recency_rank
-from bankstrata.storage.drafts import Draft, write_draft
+from bankstrata.storage.drafts import PART, Draft, write_draft
 from bankstrata.storage.files import Files
 
 SEGMENT = "_segment"
 
+# Jobs compact a keyed table once it has more segments than this.
+MAX_SEGMENTS = 24
+
 _SEGMENT_FOLDER = re.compile(rf"{SEGMENT}=(\d+)-(delta|full)")
 _NOTE_FILE = "_note.json"
 _SCHEMA_FILE = "_schema.json"
@@ -71,6 +75,16 @@ class Store:
         """Write rows next to the tables, ready to be published; see `write_draft`."""
         return write_draft(rows, self.files.new_folder(f"{self.root}/staging"), metrics, keep, columns)
 
+    def route_once(self, number: int, rows: DataFrame, specs: Collection[TableSpec]) -> None:
+        """Feed several tables in one pass: each row goes to the table that its `PART` column names.
+
+        Tables that an earlier attempt already gave their segment `number` are left alone.
+        """
+        counts = {f"rows_{index}": f"count_if({PART} = {literal(spec.name)})" for index, spec in enumerate(specs)}
+        with self.draft(rows, counts) as draft:
+            for spec, count in zip(specs, counts):
+                self.table(spec).publish_once(number, draft.part(spec.name), draft.metrics[count])
+
 
 class Table:
     """One table of a store. It takes one writer at a time and any number of readers."""
@@ -107,9 +121,9 @@ class Table:
             return {"rows": 0}
         return self._store.files.read_records(f"{self._folder(segments[-1])}/{_NOTE_FILE}")[0]
 
-    def scan(self) -> DataFrame:
+    def scan(self, near: DataFrame | None = None) -> DataFrame:
         """Every stored copy of every row, with its `SEGMENT`. Unlike `read`, this never shuffles."""
-        return self._scan(self.segments())
+        return self._scan(self.segments(), near)
 
     def first_copies(self) -> DataFrame:
         """One copy of each row without a shuffle: the oldest, so only good for columns that never change.
@@ -118,7 +132,7 @@ class Table:
         inserted it.
         """
         segments = self.segments()
-        if len(segments) < 2:
+        if len(segments) < 2 or not self.spec.key:
             return self._scan(segments)
         is_inserted = f"_updated_at IS NULL AND _batch_id = CAST(substring_index({SEGMENT}, '-', 1) AS bigint)"
         return self._scan(segments).where(f"{SEGMENT} = '{segments[0].name}' OR ({is_inserted})")
@@ -137,9 +151,7 @@ class Table:
         column; rows with other values may be left out early to spare them the shuffle.
         """
         segments = [segment for segment in self.segments() if after is None or segment.number > after]
-        rows = self._scan(segments)
-        if near is not None:
-            rows = narrow_to(rows, near)
+        rows = self._scan(segments, near)
         if self.spec.key and len(segments) > 1:
             rows = newest_per_key(rows, self.spec.key, [SEGMENT])
         return rows.drop(SEGMENT)
@@ -151,17 +163,25 @@ class Table:
         self._store.files.write_records(f"{folder}/{_NOTE_FILE}", [{**earlier, **note, "rows": rows}])
         self._store.files.move(folder, self._folder(Segment(number, full)))
 
-    def publish_once(self, number: int, folder: str, added: int = 0, full: bool = False) -> None:
+    def publish_once(self, number: int, folder: str, added: int = 0) -> None:
         """Publish unless an earlier attempt already did."""
         if not self.has_reached(number):
-            self.publish(number, folder, added, full)
+            self.publish(number, folder, added)
+
+    def write_once(self, number: int, rows: DataFrame, full: bool = False) -> None:
+        """Write and publish `rows` as segment `number`, unless an earlier attempt already did."""
+        if not self.has_reached(number):
+            self._write(number, rows, full)
 
     def compact(self, max_segments: int = 1) -> None:
         """Fold a keyed table with more than `max_segments` segments into one, which is read without a shuffle."""
         segments = self.segments()
         if self.spec.key and len(segments) > max_segments:
-            with self._store.draft(self.read(), {"rows": "count(*)"}) as draft:
-                self.publish(segments[-1].number, draft.path, draft.metrics["rows"], full=True)
+            self._write(segments[-1].number, self.read(), full=True)
+
+    def _write(self, number: int, rows: DataFrame, full: bool) -> None:
+        with self._store.draft(rows, {"rows": "count(*)"}, columns=self.spec.columns) as draft:
+            self.publish(number, draft.path, draft.metrics["rows"], full)
 
     def _stored_segments(self) -> list[Segment]:
         matches = map(_SEGMENT_FOLDER.fullmatch, self._store.files.names(self.path))
@@ -171,9 +191,10 @@ class Table:
     def _folder(self, segment: Segment) -> str:
         return f"{self.path}/{SEGMENT}={segment.name}"
 
-    def _scan(self, segments: list[Segment]) -> DataFrame:
+    def _scan(self, segments: list[Segment], near: DataFrame | None = None) -> DataFrame:
         columns = {**self.spec.columns, SEGMENT: "string"}
         if not segments:
             return empty_frame(self._store.spark, columns)
         reader = self._store.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, segments))
+        rows = reader.parquet(*map(self._folder, segments))
+        return rows if near is None else narrow_to(rows, near)
