@@ -15,6 +15,7 @@ from bankstrata.model.sources import ACCOUNTS, TRANSACTIONS
 from bankstrata.operators.newest import newest_per_key
 from bankstrata.operators.ordered import Ordering, with_next, with_position, with_previous
 from bankstrata.sources.archive import Archive
+from bankstrata.storage.drafts import materialize
 
 DORMANT_AFTER_DAYS = 90
 
@@ -30,6 +31,9 @@ def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     states = archive.states(ACCOUNTS).select("account_id", "updated_at", "account_status")
     compared = with_previous(states, ordering, {"previous_status": "account_status", "previous_at": "updated_at"})
     starts = compared.where("previous_at IS NULL OR account_status IS DISTINCT FROM previous_status")
+    if ordering.cuts:
+        # With hot accounts, each ordered step reads its input twice.
+        starts = materialize(starts).read()
     periods = with_next(with_position(starts, ordering, "version_no"), ordering, {"valid_to": "updated_at"})
     return periods.selectExpr(
         "account_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata.functions.dates import month_start
 from bankstrata.functions.money import total
-from bankstrata.functions.sketches import amount_quantile, amount_sketch, distinct_sketch
+from bankstrata.functions.sketches import amount_quantile, amount_sketch, distinct_sketch, hashed
 from bankstrata.functions.sql import first_true, named, one_of
 from bankstrata.functions.text import is_missing, or_not_available
 from bankstrata.model.codes import TRANSFER_TYPES
@@ -149,7 +149,7 @@ def active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         .history(TRANSACTIONS)
         .where("account_id IS NOT NULL AND transaction_date IS NOT NULL")
         .groupBy("channel", "transaction_date")
-        .agg(*named(sketch=distinct_sketch("account_id")))
+        .agg(*named(sketch=distinct_sketch(hashed("account_id"))))
         .selectExpr(
             "channel",
             "transaction_date",

@@ -28,9 +28,8 @@ def watermark_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     archive.deliveries(*feeds)
 
     def misses(source: Source) -> DataFrame:
-        records = archive.with_watermarks(source).selectExpr(
-            "record_no", f"{source.key} AS business_id", "extracted_at", f"{source.stamp} AS stamp", "watermark_at"
-        )
+        times = named(stamp=source.stamp, watermark_at=archive.watermark(source))
+        records = archive.history(source).select("record_no", *named(business_id=source.key), "extracted_at", *times)
         newest_taken = records.where("stamp > watermark_at").groupBy("business_id").agg(*named(taken="max(stamp)"))
         missed = records.where("stamp IS NULL OR stamp <= watermark_at")
         return lookup(missed.distinct(), newest_taken, "business_id", profile=missed).selectExpr(
@@ -49,11 +48,11 @@ def control_totals(archive: Archive, warehouse: Warehouse) -> DataFrame:
     """
     stopped = first_true(
         {
-            "watermark": "created_at IS NULL OR created_at <= watermark_at",
+            "watermark": f"created_at IS NULL OR created_at <= {archive.watermark(TRANSACTIONS)}",
             "bad_key": f"NOT {is_valid_key('transaction_id', TRANSACTIONS.key_prefix)}",
         }
     )
-    delivered = archive.with_watermarks(TRANSACTIONS).selectExpr(
+    delivered = archive.history(TRANSACTIONS).selectExpr(
         "transaction_id", "record_no", "extracted_at", "currency", "amount", f"{stopped} AS stopped"
     )
     records = delivered.groupBy(delivered.columns).agg(*named(copies="count(*)"))

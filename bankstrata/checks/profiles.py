@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata.checks.reports import per_source
-from bankstrata.functions.sketches import distinct_sketch
+from bankstrata.functions.sketches import distinct_sketch, hashed
 from bankstrata.functions.sql import literal, named, one_of
 from bankstrata.functions.text import blank_to_null
 from bankstrata.jobs.replay import replay
@@ -95,7 +95,9 @@ def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
             }
             for column in source.columns
         )
-        return fan_out(archive.raw(source).agg(*named(row_count="count(*)", **filled, **sketches)), [], figures)
+        # Hashing in a step of its own keeps it in compiled code; the sketch aggregate is interpreted.
+        hashes = fan_out(archive.raw(source), [], [{column: hashed(column) for column in source.columns}])
+        return fan_out(hashes.agg(*named(row_count="count(*)", **filled, **sketches)), [], figures)
 
     return per_source(cardinality)
 

@@ -29,7 +29,7 @@ from bankstrata.model.sources import (
 )
 from bankstrata.model.tables import SILVER
 from bankstrata.operators.frames import fan_out_where, union_all
-from bankstrata.operators.joins import lookup
+from bankstrata.operators.joins import mark_known
 from bankstrata.plans.quality_rules import IS_GRANTED, TIME_MISMATCH
 from bankstrata.plans.runner import loads_for
 from bankstrata.plans.warehouse import Warehouse
@@ -62,9 +62,8 @@ def silver_findings(warehouse: Warehouse, now: datetime) -> DataFrame:
         linked = rows = table.read()
         for column, name in source.parents.items():
             parent = SOURCES_BY_NAME[name]
-            keys = warehouse.table(SILVER[parent]).first_copies()
-            known = keys.selectExpr(f"{parent.key} AS {column}", f"true AS _has_{column}")
-            linked = lookup(linked, known, column, profile=table.scan())
+            known = warehouse.table(SILVER[parent]).first_copies().selectExpr(f"{parent.key} AS {column}")
+            linked = mark_known(linked, known, column, f"_has_{column}", profile=table.scan())
         variants = ((check.fault, _finding(literal(check.name), check.column)) for check in row_checks(source, now))
         by_row = fan_out_where(linked, [f"{source.key} AS business_id"], variants)
         return union_all([by_row, *_group_findings(source, rows)])
@@ -78,7 +77,7 @@ def suite(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> Da
 
 
 def row_checks(source: Source, now: datetime) -> Iterator[RowCheck]:
-    """The checks that look at one row at a time. `_has_<column>` is null where a foreign key has no parent."""
+    """The checks that look at one row at a time. `_has_<column>` says whether a foreign key has a parent."""
     keys = conditions.key_problems(source)
     required = REQUIRED.get(source, ())
     free_text = [column for column in of_type(business(SILVER[source].columns), "string") if column not in keys]
@@ -87,7 +86,7 @@ def row_checks(source: Source, now: datetime) -> Iterator[RowCheck]:
     for column, problem in keys.items():
         yield RowCheck("malformed_key", column, f"{problem} IS NOT NULL")
     for column in source.parents:
-        yield RowCheck("orphan_key", column, f"{column} IS NOT NULL AND _has_{column} IS NULL")
+        yield RowCheck("orphan_key", column, f"{column} IS NOT NULL AND NOT _has_{column}")
     for column in required:
         yield RowCheck("missing_value", column, is_missing(f"CAST({column} AS string)"))
     for column in free_text:

@@ -40,5 +40,6 @@ def is_later(column: str) -> str:
 
 def fingerprint(columns: Sequence[str]) -> str:
     """128 bits that stand for the columns' exact values in a shuffle; here null differs from any value."""
-    values = ", ".join(f"{column}, {column} IS NULL" for column in columns)
+    nulls = ", ".join(f"{column} IS NULL" for column in columns)
+    values = f"struct({', '.join(columns)}, array({nulls}))"
     return f"struct(xxhash64(1, {values}), xxhash64(2, {values}))"

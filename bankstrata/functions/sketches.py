@@ -11,9 +11,14 @@ DISTINCT_PRECISION = 14
 QUANTILE_SIZE = 16384
 
 
-def distinct_sketch(column: str) -> str:
-    """Aggregate the non-null values of any type, empty text included, for `hll_sketch_estimate`."""
-    return f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {DISTINCT_PRECISION})"
+def hashed(column: str) -> str:
+    """A value of any type, empty text included, as a number that a sketch accepts. Null stays null."""
+    return f"if({column} IS NULL, NULL, xxhash64({column}))"
+
+
+def distinct_sketch(hashes: str) -> str:
+    """Aggregate `hashed` values for `hll_sketch_estimate`."""
+    return f"hll_sketch_agg({hashes}, {DISTINCT_PRECISION})"
 
 
 def amount_sketch(column: str) -> str:

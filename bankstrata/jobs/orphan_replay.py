@@ -11,7 +11,7 @@ from bankstrata.functions.sql import literal
 from bankstrata.model.columns import TableSpec
 from bankstrata.model.sources import ACCOUNTS, ARRIVAL_COLUMNS, TRANSACTIONS
 from bankstrata.operators.frames import fan_out_where, union_all
-from bankstrata.operators.joins import lookup, narrow_to
+from bankstrata.operators.joins import mark_known, narrow_to
 from bankstrata.operators.newest import oldest_per_key
 from bankstrata.session import scratch_folder
 from bankstrata.sources.archive import Archive
@@ -39,8 +39,8 @@ def admit_postings(store: Store, arrivals: DataFrame, accounts: DataFrame, now:
     fresh = first_records.join(narrow_to(seen, keyed.select("transaction_id")), "transaction_id", "left_anti")
     held = quarantined.read().where("released_at IS NULL")
 
-    known = accounts.select("account_id").distinct().selectExpr("account_id", "true AS is_known")
-    waiting = lookup(union_all([fresh, held]), known, "account_id", profile=union_all([keyed, quarantined.scan()]))
+    known, profile = accounts.select("account_id").distinct(), union_all([keyed, quarantined.scan()])
+    waiting = mark_known(union_all([fresh, held]), known, "account_id", "is_known", profile)
     decided = waiting.selectExpr(
         *_POSTING,
         f"coalesce(quarantined_at, if(is_known, NULL, {literal(now)})) AS quarantined_at",

@@ -8,9 +8,11 @@ from bankstrata.model.columns import TableSpec, ddl, only
 from bankstrata.model.sources import TRANSACTIONS
 from bankstrata.operators.joins import lookup
 from bankstrata.session import scratch_folder
-from bankstrata.sources.csv_lines import IS_HEADER, LINE_COLUMNS, file_verdicts, parse_lines
+from bankstrata.sources.csv_lines import LINE_COLUMNS, LineFormat
 from bankstrata.storage.table import Store
 
+POSTING_FORMAT = LineFormat(TRANSACTIONS.columns, time_columns=["transaction_time"])
+
 POSTINGS = TableSpec("bronze.posting_files", {**only(LINE_COLUMNS, ["file_name", "line_no"]), **TRANSACTIONS.columns})
 BAD_LINES = TableSpec("quarantine.posting_lines", {**LINE_COLUMNS, "reason": "string"})
 FILE_ERRORS = TableSpec("etl.file_error_log", {"file_name": "string", "error_description": "string"})
@@ -21,17 +23,16 @@ def ingest_posting_files(store: Store, lines: DataFrame, number: int) -> None:
 
     Each of the three tables is published once, so a load that was cut off can simply be repeated.
     """
-    records = lines.where(f"NOT {IS_HEADER}")
     bad_lines, errors, postings = map(store.table, (BAD_LINES, FILE_ERRORS, POSTINGS))
-    bad_lines.write_once(number, _parsed(records).where("reason IS NOT NULL"))
+    bad_lines.write_once(number, POSTING_FORMAT.rejects(lines))
 
     why = "format_string('File refused: %d bad lines, the first at line %d.', bad_lines, first_bad_line)"
-    refused = file_verdicts(bad_lines.read(after=number - 1)).where("refused")
+    refused = POSTING_FORMAT.verdicts(bad_lines.read(after=number - 1)).where("refused")
     errors.write_once(number, refused.selectExpr("file_name", f"{why} AS error_description"))
 
     refused_names = errors.read(after=number - 1).select("file_name")
-    tolerated = lookup(records, refused_names, "file_name", "left_anti", profile=lines)
-    postings.write_once(number, _parsed(tolerated).where("reason IS NULL"))
+    tolerated = lookup(lines, refused_names, "file_name", "left_anti", profile=lines)
+    postings.write_once(number, POSTING_FORMAT.records(tolerated))
 
 
 def accepted_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +44,8 @@ def accepted_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file: how many lines break the schema, the first that does, and whether the file is refused."""
-    return file_verdicts(_parsed(_lines(spark, data_dir)))
+    return POSTING_FORMAT.verdicts(_lines(spark, data_dir))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ddl(LINE_COLUMNS)).parquet(f"{data_dir}/cbs_csv_lines.parquet")
-
-
-def _parsed(lines: DataFrame) -> DataFrame:
-    return parse_lines(lines, TRANSACTIONS.columns, time_columns=["transaction_time"])

@@ -9,27 +9,37 @@ from pyspark.sql import SparkSession
 
 from bankstrata.model.sources import Source
 from bankstrata.model.tables import DATA_TABLES
-from bankstrata.plans.load import Load
+from bankstrata.plans.feeds import ArchiveFeed
+from bankstrata.plans.load import BRONZE_LAYER, Load
 from bankstrata.plans.runner import run_loads
 from bankstrata.plans.warehouse import Warehouse
 from bankstrata.session import checkpoint_folder, scratch_folder
 from bankstrata.sources.archive import Archive
 from bankstrata.sources.csv_extracts import CsvExtracts
-from bankstrata.sources.extract import Extracts
 from bankstrata.storage.files import Files
 
 
-def replay(spark: SparkSession, data_dir: str, loads: Sequence[Load]) -> Warehouse:
-    """Run `loads` into a new warehouse in the checkpoint folder. Bronze reads the archive directly."""
+def replay(spark: SparkSession, data_dir: str, loads: Sequence[Load], folder: str | None = None) -> Warehouse:
+    """Backfill the silver and gold tables among `loads`, with the archive in the place of the bronze layer.
+
+    The warehouse is in `folder`, or else in a new part of the checkpoint folder.
+    """
     archive = Archive(spark, data_dir)
-    return _replay(archive, archive, loads)
+    downstream = [load for load in loads if load.layer != BRONZE_LAYER]
+    warehouse = _warehouse(spark, downstream, folder)
+    for delivered_at in archive.deliveries(*_sources(downstream)):
+        run_loads(warehouse, downstream, delivered_at, feed=ArchiveFeed(archive))
+    return warehouse
 
 
-def replay_from_csv(spark: SparkSession, data_dir: str, loads: Sequence[Load]) -> Warehouse:
-    """Like `replay`, but every delivery is written out as CSV first and bronze reads those files."""
+def replay_from_csv(spark: SparkSession, data_dir: str, loads: Sequence[Load], folder: str | None = None) -> Warehouse:
+    """Like `replay`, but every delivery is written out as CSV and goes through bronze."""
     archive = Archive(spark, data_dir)
-    with csv_deliveries(archive, _sources(loads)) as folder:
-        return _replay(archive, CsvExtracts(spark, folder), loads)
+    warehouse = _warehouse(spark, loads, folder)
+    with csv_deliveries(archive, _sources(loads)) as extracts:
+        for delivered_at in archive.deliveries(*_sources(loads)):
+            run_loads(warehouse, loads, delivered_at, CsvExtracts(spark, extracts))
+    return warehouse
 
 
 @contextmanager
@@ -41,12 +51,8 @@ def csv_deliveries(archive: Archive, sources: Sequence[Source]) -> Iterator[str]
         yield folder.path
 
 
-def _replay(archive: Archive, extracts: Extracts, loads: Sequence[Load]) -> Warehouse:
-    spark = archive.spark
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), tables={load.target for load in loads})
-    for delivered_at in archive.deliveries(*_sources(loads)):
-        run_loads(warehouse, loads, delivered_at, extracts)
-    return warehouse
+def _warehouse(spark: SparkSession, loads: Sequence[Load], folder: str | None) -> Warehouse:
+    return Warehouse(spark, folder or scratch_folder(spark, "warehouse"), tables={load.target for load in loads})
 
 
 def _sources(loads: Sequence[Load]) -> list[Source]:

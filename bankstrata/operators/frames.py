@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from bankstrata.functions.sql import literal
 from bankstrata.model.columns import Columns, conformed
 
+# More variants compile into a method that is too long for the JVM to optimise; Spark's interpreter is then faster.
+_MAX_COMPILED_VARIANTS = 32
+
 
 def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
     """No rows, in a form that lets the optimiser drop joins with it."""
@@ -42,6 +45,9 @@ def fan_out(rows: DataFrame, keep: Sequence[str], variants: Iterable[Mapping[str
 
 def fan_out_where(rows: DataFrame, keep: Sequence[str], variants: Iterable[tuple[str, Mapping[str, str]]]) -> DataFrame:
     """Like `fan_out`, but each variant comes with a condition and appears only where that is true."""
-    options = ", ".join(f"if({condition}, {struct_of(fields)}, NULL)" for condition, fields in variants)
-    exploded = rows.selectExpr(*keep, f"explode(array({options})) AS _variant").where("_variant IS NOT NULL")
+    options = [f"if({condition}, {struct_of(fields)}, NULL)" for condition, fields in variants]
+    listed = f"array({', '.join(options)})"
+    if len(options) > _MAX_COMPILED_VARIANTS:
+        return rows.selectExpr(*keep, f"inline(array_compact({listed}))")
+    exploded = rows.selectExpr(*keep, f"explode({listed}) AS _variant").where("_variant IS NOT NULL")
     return exploded.selectExpr("* EXCEPT (_variant)", "_variant.*")

@@ -9,11 +9,17 @@ from bankstrata.operators.frames import literal_frame
 from bankstrata.operators.skew import MAX_SLICES, hot_key_cuts
 from bankstrata.storage.drafts import materialize
 
+# `narrow_to` is worth its extra pass for stored rows of this many times the broadcast limit.
+NARROWING_PAYS_FROM = 32
+# It broadcasts at most about this many 8-byte hashes, of ids without as few last characters as will fit.
+MAX_ID_BLOCKS = 1_000_000
+BLOCK_WIDTHS = (0, 2, 4, 6)
 
-def is_small(rows: DataFrame) -> bool:
-    """The optimiser's size estimate, which starts from file sizes, is within the session's broadcast limit."""
+
+def is_small(rows: DataFrame, times: int = 1) -> bool:
+    """The optimiser's size estimate, which starts from file sizes, is within `times` the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max(limit, 0)
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max(limit, 0) * times
 
 
 def lookup(
@@ -42,11 +48,34 @@ def lookup(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def narrow_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Leave out stored rows that cannot match the one-column frame `wanted`, where that needs no shuffle.
+def mark_known(rows: DataFrame, known: DataFrame, key: str, name: str, profile: DataFrame) -> DataFrame:
+    """Add the boolean `name`: whether `known`, which has one row per `key`, has the row's key.
+
+    `profile` must hold every key that `rows` has. Where `known` is too large to broadcast, the keys that it lacks
+    usually are not. They are found by shuffling keys only, which spares the rows themselves a shuffle.
+    """
+    listed, outcome = known.select(key), "_is_listed IS NOT NULL"
+    if not is_small(listed):
+        lacking = profile.select(key).distinct().join(listed.selectExpr(key, "true AS _is_listed"), key, "left")
+        listed = materialize(lacking.where("_is_listed IS NULL").select(key)).read()
+        outcome = f"{key} IS NOT NULL AND _is_listed IS NULL"
+    marked = lookup(rows, listed.selectExpr(key, "true AS _is_listed"), key, profile=profile)
+    return marked.selectExpr(*rows.columns, f"{outcome} AS {name}")
+
+
+def narrow_to(stored: DataFrame, wanted: DataFrame, max_blocks: int = MAX_ID_BLOCKS) -> DataFrame:
+    """Before a large stored table is shuffled, leave out rows that cannot match the one-column frame `wanted`.
 
-    This only saves work for a join that follows: all matching rows stay, and others may.
+    All matching rows stay, and others may. A few wanted ids are broadcast as they are. More are reduced to their
+    blocks: ids are issued in sequence, so a delivery of any size touches few blocks of a long history.
     """
-    if is_small(stored) or not is_small(wanted):
+    if is_small(stored, NARROWING_PAYS_FROM):
         return stored
-    return stored.join(F.broadcast(wanted), wanted.columns, "left_semi").select(stored.columns)
+    (key,) = wanted.columns
+    blocks = [f"xxhash64(left({key}, length({key}) - {width}))" for width in BLOCK_WIDTHS]
+    (sizes,) = wanted.selectExpr(*(f"approx_count_distinct({block})" for block in blocks)).collect()
+    for block, size in zip(blocks, sizes):
+        if size <= max_blocks:
+            touched = F.broadcast(wanted.selectExpr(f"{block} AS _block").distinct())
+            return stored.join(touched, F.expr(f"{block} = _block"), "left_semi")
+    return stored

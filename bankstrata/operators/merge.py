@@ -115,5 +115,6 @@ def apply_versions(
 
 
 def _beside_stored(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    earlier = stored.toDF(*map(was, stored.columns))
+    """The stored side grows with the table, so it is never broadcast."""
+    earlier = stored.toDF(*map(was, stored.columns)).hint("merge")
     return incoming.join(earlier, incoming[key] == earlier[was(key)], "left")

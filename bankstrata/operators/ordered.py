@@ -15,8 +15,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.functions.sql import literal, named
+from bankstrata.functions.sql import literal, named, one_of
 from bankstrata.operators.frames import struct_of, union_all
+from bankstrata.operators.newest import newest_per_key, oldest_per_key
 from bankstrata.operators.skew import MAX_SLICES, hot_key_cuts
 
 _SLICE = "_slice"
@@ -43,6 +44,10 @@ class Ordering:
     def last_slice(self) -> int:
         return 1 + max(map(len, self.cuts.values()), default=0)
 
+    @property
+    def is_hot(self) -> str:
+        return one_of(self.key, self.cuts)
+
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Number the slices of each hot key from 1; the rows of all other keys get slice 0."""
         return rows.withColumn(_SLICE, self._slice_number(rows) if self.cuts else F.lit(0))
@@ -64,7 +69,7 @@ class Ordering:
         strides = ", ".join(str(1 << power) for power in reversed(range(self.last_slice.bit_length())))
         advance = f"if(try_element_at({own_cuts}, passed + stride) <= {position}, passed + stride, passed)"
         search = f"aggregate(array({strides}), 0, (passed, stride) -> {advance})"
-        return F.expr(f"if({self.key} IN ({hot_keys}), 1 + {search}, 0)")
+        return F.expr(f"if({self.is_hot}, 1 + {search}, 0)")
 
 
 def with_previous(rows: DataFrame, ordering: Ordering, values: Mapping[str, str]) -> DataFrame:
@@ -84,7 +89,7 @@ def with_position(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
     local = f"CAST(row_number() OVER ({ordering.window()}) AS bigint)"
     if not ordering.cuts:
         return sliced.selectExpr(*rows.columns, f"{local} AS {name}")
-    sizes = sliced.where(f"{_SLICE} > 0").groupBy(key, _SLICE).agg(*named(_size="count(*)"))
+    sizes = sliced.where(ordering.is_hot).groupBy(key, _SLICE).agg(*named(_size="count(*)"))
     earlier = f"sum(_size) OVER (PARTITION BY {key} ORDER BY {_SLICE}) - _size AS _earlier"
     # One row per slice of a hot key, so no more than the cuts allow.
     offsets = F.broadcast(sizes.selectExpr(key, _SLICE, earlier))
@@ -129,15 +134,15 @@ def _with_neighbour(rows: DataFrame, ordering: Ordering, values: Mapping[str, st
 def _carried_over(sliced: DataFrame, ordering: Ordering, descending: bool) -> DataFrame:
     """For each slice of a hot key, a copy of the nearest row before it, or after it if `descending`."""
     key = ordering.key
-    others = [column for column in sliced.columns if column not in (key, _SLICE, *ordering.order)]
-    row = f"struct({', '.join([*ordering.order, *others])})"
-    pick, step, direction, end = ("min", -1, "DESC", 1) if descending else ("max", 1, "ASC", ordering.last_slice)
+    if descending:
+        edge_row, step, direction, end = oldest_per_key, -1, "DESC", 1
+    else:
+        edge_row, step, direction, end = newest_per_key, 1, "ASC", ordering.last_slice
+    # A slice may be empty, so a row is carried on until it reaches a slice that has rows of its own.
     reach = f"lead({_SLICE}, 1, {end}) OVER (PARTITION BY {key} ORDER BY {_SLICE} {direction}) AS _reach"
     return (
-        sliced.where(f"{_SLICE} > 0")
-        .groupBy(key, _SLICE)
-        .agg(*named(_edge=f"{pick}({row})"))
+        edge_row(sliced.where(ordering.is_hot), [key, _SLICE], ordering.order)
         .selectExpr("*", reach)
         .where(f"_reach <> {_SLICE}")
-        .selectExpr(key, "_edge.*", f"explode(sequence({_SLICE} + {step}, _reach)) AS {_SLICE}")
+        .selectExpr(f"* EXCEPT ({_SLICE}, _reach)", f"explode(sequence({_SLICE} + {step}, _reach)) AS {_SLICE}")
     )

@@ -11,7 +11,7 @@ from bankstrata.model.sources import SOURCES, Source
 from bankstrata.model.tables import BRONZE, UNREADABLE
 from bankstrata.operators.merge import RowCounts
 from bankstrata.plans.load import BRONZE_LAYER, Change, Load, LoadContext
-from bankstrata.sources.extract import MAX_BAD_RECORDS, UNREADABLE_TEXT, Extract, RefusedExtractError
+from bankstrata.sources.csv_extracts import MAX_BAD_RECORDS, UNREADABLE_TEXT, Extract, RefusedExtractError
 
 _IS_UNREADABLE = f"{UNREADABLE_TEXT} IS NOT NULL"
 
@@ -50,9 +50,8 @@ class BronzeLoad(Load):
     def _copy(self, context: LoadContext, extract: Extract, since: datetime) -> Change:
         store, now = context.warehouse.store, context.batch.run_at
         lineage = {
-            "_source_system": literal(self.system),
+            **self.stamps(context),
             "_source_file": literal(extract.name),
-            "_batch_id": literal(context.batch.batch_id),
             "_batch_date": literal(now.date()),
             "_load_timestamp": literal(now),
         }

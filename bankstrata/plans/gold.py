@@ -20,7 +20,8 @@ from bankstrata.operators.joins import lookup
 from bankstrata.operators.keys import fill_keys
 from bankstrata.operators.merge import IS_WRITTEN, RowCounts, apply_versions, insert_new, upsert
 from bankstrata.operators.newest import newest_per_key
-from bankstrata.plans.load import GOLD_LAYER, Change, DownstreamLoad, LoadContext
+from bankstrata.plans.feeds import pending_batches
+from bankstrata.plans.load import GOLD_LAYER, Change, Load, LoadContext
 from bankstrata.plans.warehouse import Warehouse
 from bankstrata.storage.table import SEGMENT
 
@@ -36,7 +37,7 @@ def current_keys(warehouse: Warehouse, dimension: TableSpec) -> DataFrame:
     return table.scan().where("_is_active").groupBy(id_column).agg(*named(**{key: f"max({key})"}))
 
 
-class GoldLoad(DownstreamLoad):
+class GoldLoad(Load):
     """Reshape the silver rows that changed, resolve their foreign keys, merge them and key the new rows.
 
     `derived` gives the gold columns that are not plain copies, and `lookups` the silver id behind each foreign
@@ -48,6 +49,7 @@ class GoldLoad(DownstreamLoad):
     def __init__(self, source: Source, derived: Mapping[str, str], lookups: Mapping[str, str]):
         self.system = source.system
         self.upstream = SILVER[source]
+        self.source_object = self.upstream.name
         self.target = GOLD[source]
         self.reads = (self.upstream, *(KEY_TARGETS[key] for key in lookups))
         self._id = source.key
@@ -56,7 +58,12 @@ class GoldLoad(DownstreamLoad):
         self._derived = derived
         self._lookups = lookups
 
+    def prepare(self, context: LoadContext) -> Change | None:
+        pending = pending_batches(context.warehouse, self.upstream, context.warehouse.watermarks.of(self.target))
+        return None if pending is None else self.prepare_rows(context, pending.rows, pending.delivered_at)
+
     def prepare_rows(self, context: LoadContext, pending: DataFrame, now: datetime) -> Change:
+        """Work out the change that the `pending` silver rows, delivered at `now`, make."""
         warehouse = context.warehouse
         merged = self.merge(warehouse, self.incoming(warehouse, pending), pending.select(self._id), now)
         highest = warehouse.table(self.target).note().get("highest_key", 0)

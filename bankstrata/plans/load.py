@@ -11,15 +11,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-
 from bankstrata.functions.dates import ordinal
 from bankstrata.functions.sql import literal
 from bankstrata.model.columns import TableSpec
 from bankstrata.operators.merge import RowCounts
 from bankstrata.operators.quality import CheckResult
+from bankstrata.plans.feeds import Feed
 from bankstrata.plans.warehouse import Warehouse
-from bankstrata.sources.extract import Extracts
+from bankstrata.sources.csv_extracts import CsvExtracts
 from bankstrata.storage.audit import Batch
 from bankstrata.storage.drafts import Draft
 
@@ -31,8 +30,11 @@ ACCEPTED = "accepted"
 
 @dataclass(frozen=True)
 class LoadContext:
+    """What a load works on: bronze reads the `extracts`, silver the `feed`."""
+
     warehouse: Warehouse
-    extracts: Extracts | None
+    extracts: CsvExtracts | None
+    feed: Feed
     batch: Batch
 
 
@@ -81,29 +83,6 @@ class Load(ABC):
         """Publish rows to a quarantine table, once per delivery however often the step is attempted."""
         context.warehouse.table(spec).publish_once(ordinal(change.loaded_at), folder)
 
-
-class DownstreamLoad(Load):
-    """A load that takes the batches of an `upstream` table that lie beyond its own watermark."""
-
-    upstream: TableSpec
-
-    @property
-    def source_object(self) -> str:
-        return self.upstream.name
-
-    def prepare(self, context: LoadContext) -> Change | None:
-        watermarks = context.warehouse.watermarks
-        available, taken = watermarks.of(self.upstream), watermarks.of(self.target)
-        if available.batch <= taken.batch:
-            return None
-        # Compaction moves old rows into a new segment, so the rows' own batch is checked too.
-        pending = context.warehouse.table(self.upstream).read(after=taken.batch).where(f"_batch_id > {taken.batch}")
-        return self.prepare_rows(context, pending, available.last_loaded)
-
-    @abstractmethod
-    def prepare_rows(self, context: LoadContext, pending: DataFrame, now: datetime) -> Change:
-        """Work out the change that the `pending` upstream rows, delivered at `now`, make."""
-
     def stamps(self, context: LoadContext) -> dict[str, str]:
         """The audit values that every written row gets."""
         return {"_source_system": literal(self.system), "_batch_id": literal(context.batch.batch_id)}

@@ -14,6 +14,7 @@ from bankstrata.model.columns import TableSpec
 from bankstrata.operators.merge import RowCounts
 from bankstrata.operators.quality import QualityGateError
 from bankstrata.plans.bronze import BRONZE_LOADS
+from bankstrata.plans.feeds import BronzeFeed, Feed
 from bankstrata.plans.gold import GOLD_LOADS
 from bankstrata.plans.load import Change, Load, LoadContext
 from bankstrata.plans.reconcile import INTERNAL, RECONCILIATIONS
@@ -22,7 +23,6 @@ from bankstrata.plans.views import publish_views
 from bankstrata.plans.warehouse import Warehouse
 from bankstrata.session import JobPool
 from bankstrata.sources.csv_extracts import CsvExtracts
-from bankstrata.sources.extract import Extracts
 from bankstrata.storage.audit import Batch
 from bankstrata.storage.table import MAX_SEGMENTS
 
@@ -49,7 +49,7 @@ def load_warehouse(
     completes the rest; calling it again after a success changes no table. See `run_loads` for the options.
     """
     warehouse = Warehouse(spark, warehouse_folder)
-    run_loads(warehouse, ALL_LOADS, load_time, CsvExtracts(spark, extract_folder), strict, listener)
+    run_loads(warehouse, ALL_LOADS, load_time, CsvExtracts(spark, extract_folder), strict=strict, listener=listener)
     publish_views(warehouse)
     return warehouse
 
@@ -58,16 +58,17 @@ def run_loads(
     warehouse: Warehouse,
     loads: Sequence[Load],
     load_time: datetime,
-    extracts: Extracts | None = None,
+    extracts: CsvExtracts | None = None,
+    feed: Feed | None = None,
     strict: bool = False,
     listener: Listener | None = None,
 ) -> None:
-    """Run some or all of `ALL_LOADS`. Only bronze loads need `extracts`.
+    """Run some or all of `ALL_LOADS`. Only bronze needs `extracts`; silver reads bronze unless given a `feed`.
 
     When the quality gate stops a step, its offending rows are quarantined and it is run again, unless `strict` is
     set. Any other failure is logged and raised; finished steps stand, and no later one takes effect.
     """
-    _Run(warehouse, loads, load_time, extracts, strict, listener).execute()
+    _Run(warehouse, loads, load_time, extracts, feed or BronzeFeed(warehouse), strict, listener).execute()
     warehouse.compact(MAX_SEGMENTS, {load.target for load in loads})
 
 
@@ -139,7 +140,8 @@ class _Run:
         warehouse: Warehouse,
         loads: Sequence[Load],
         load_time: datetime,
-        extracts: Extracts | None,
+        extracts: CsvExtracts | None,
+        feed: Feed,
         strict: bool,
         listener: Listener | None,
     ):
@@ -158,7 +160,7 @@ class _Run:
         for layer, layer_loads in groupby(loads, lambda load: load.layer):
             parent = new_batch(layer, ALL_SYSTEMS, top)
             for system, system_loads in groupby(layer_loads, lambda load: load.system):
-                context = LoadContext(warehouse, extracts, new_batch(layer, system, parent))
+                context = LoadContext(warehouse, extracts, feed, new_batch(layer, system, parent))
                 self._contexts.update(dict.fromkeys(system_loads, context))
         self._preparations = _Preparations(warehouse.spark, self._contexts)
 

@@ -13,12 +13,12 @@ from bankstrata.model.columns import business, conformed
 from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, EMPLOYEES, LOANS, TRANSACTIONS, Source
 from bankstrata.model.tables import BAD_KEYS, BRONZE, ORPHANS, SILVER
 from bankstrata.operators.frames import union_all
-from bankstrata.operators.joins import lookup
+from bankstrata.operators.joins import mark_known
 from bankstrata.operators.merge import IS_WRITTEN, RowCounts, insert_new, upsert
 from bankstrata.operators.newest import newest_per_key, recency_rank
 from bankstrata.operators.quality import enforce_gate, is_offender, rule_metrics, rule_results, score
 from bankstrata.plans.cleaning import clean_ids, clean_values
-from bankstrata.plans.load import ACCEPTED, SILVER_LAYER, Change, DownstreamLoad, LoadContext
+from bankstrata.plans.load import ACCEPTED, SILVER_LAYER, Change, Load, LoadContext
 from bankstrata.plans.quality_rules import GATE_ERROR_CODES, IS_REPEAT, load_rules
 from bankstrata.plans.warehouse import Warehouse
 from bankstrata.storage.drafts import PART
@@ -26,8 +26,8 @@ from bankstrata.storage.drafts import PART
 _ORPHANS, _OFFENDERS, _UNCHANGED = "orphans", "offenders", "unchanged"
 
 
-class SilverLoad(DownstreamLoad):
-    """Stage the newest record of each key in the new bronze batches, clean it, score it and merge it.
+class SilverLoad(Load):
+    """Stage the newest record of each key among the new raw records, clean it, score it and merge it.
 
     One pass does it all: the staged rows are written in parts (to store, unchanged, orphaned, offending) while
     the rules and row counts are aggregated. Nothing reaches the table until the gate has seen the scores.
@@ -48,41 +48,25 @@ class SilverLoad(DownstreamLoad):
     ):
         self.source = source
         self.system = source.system
-        self.upstream = BRONZE[source]
+        self.source_object = BRONZE[source].name
         self.target = SILVER[source]
-        self.reads = (self.upstream, SILVER[parent]) if parent else (self.upstream,)
+        self.reads = (BRONZE[source], SILVER[parent]) if parent else (BRONZE[source],)
         self.load_type = "Incremental: Update & Insert" if replace_when else "Incremental: Append-Only"
         self._replace_when = replace_when
         self._parent = parent
         self._repeats_are_faults = repeats_are_faults
 
-    def prepare_rows(self, context: LoadContext, pending: DataFrame, now: datetime) -> Change:
+    def prepare(self, context: LoadContext) -> Change | None:
         warehouse = context.warehouse
-        arrived = clean_ids(pending.selectExpr(*self.source.columns, "record_no AS _record_no"), self.source)
-        staged = self._mark_orphans(warehouse, self._stage(warehouse, arrived), arrived)
-        merged = self._merge(warehouse, clean_values(staged, self.source, now, warehouse.email_domain), arrived, now)
-
-        rules = load_rules(self.source, now)
-        part = (
-            f"CASE WHEN NOT _has_parent THEN '{_ORPHANS}' WHEN {is_offender(rules)} THEN '{_OFFENDERS}' "
-            f"WHEN {IS_WRITTEN} THEN '{ACCEPTED}' ELSE '{_UNCHANGED}' END AS {PART}"
-        )
-        marks = [IS_REPEAT] if self._repeats_are_faults else []
-        metrics = {
-            **rule_metrics(rules, scope="_has_parent"),
-            **RowCounts.metrics(scope=f"{PART} = '{ACCEPTED}'"),
-            "orphans": "count_if(NOT _has_parent)",
-        }
-        columns = [*conformed(self.target.columns, self.stamps(context)), *marks, PART]
-        draft = warehouse.store.draft(merged.selectExpr("*", part), metrics, columns=columns)
-        return Change(
-            now,
-            replace(RowCounts.from_metrics(draft.metrics), extracted=draft.metrics["checked"]),
-            [draft],
-            rows=draft.part(ACCEPTED),
-            set_aside={ORPHANS[self.source]: draft.part(_ORPHANS)} if draft.metrics["orphans"] else {},
-            checks=rule_results(rules, draft.metrics),
-        )
+        pending = context.feed.pending(self.source, warehouse.watermarks.of(self.target), context.batch.run_at)
+        if pending is None:
+            return None
+        now = pending.delivered_at
+        arrived = clean_ids(pending.rows.selectExpr(*self.source.columns, "record_no AS _record_no"), self.source)
+        cleaned = clean_values(self._stage(context, arrived), self.source, now, warehouse.email_domain)
+        # Ranking and merging both go by the business key, so they share one shuffle and one sort.
+        merged = self._merge(warehouse, cleaned, arrived, now)
+        return self._write_scored(context, self._mark_orphans(warehouse, merged, arrived), now)
 
     def verify(self, change: Change) -> None:
         enforce_gate(change.checks, GATE_ERROR_CODES[self.source])
@@ -93,34 +77,31 @@ class SilverLoad(DownstreamLoad):
         checks = score(draft.read().where(f"{PART} <> '{_ORPHANS}'"), load_rules(self.source, change.loaded_at))
         return replace(change, checks=checks, counts=replace(change.counts, extracted=checks[0].records_checked))
 
-    def _stage(self, warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
+    def _stage(self, context: LoadContext, arrived: DataFrame) -> DataFrame:
         key, stamp = self.source.key, self.source.stamp
         if self._repeats_are_faults:
             return arrived.selectExpr("*", f"{recency_rank([key], ['_record_no'])} > 1 AS {IS_REPEAT}")
         if self.source.is_full_list:
             return newest_per_key(arrived, [key], ["_record_no"])
-        contenders = union_all([arrived.selectExpr("*", "true AS _is_new"), self._earlier_rivals(warehouse)])
+        contenders = union_all([arrived.selectExpr("*", "true AS _is_new"), self._earlier_rivals(context)])
         return newest_per_key(contenders, [key], [stamp, "_record_no", "_is_new"]).where("_is_new").drop("_is_new")
 
-    def _earlier_rivals(self, warehouse: Warehouse) -> DataFrame:
+    def _earlier_rivals(self, context: LoadContext) -> DataFrame:
         """The records of earlier batches that can outrank a new one.
 
         New records are stamped after the previous load, so only those dated beyond it can. That is a pushed-down
         filter on three columns, and spares ranking the whole history again.
         """
         key, stamp = self.source.key, self.source.stamp
-        taken = warehouse.watermarks.of(self.target)
-        history = warehouse.table(self.upstream).before(taken.batch).scan()
-        rivals = history.where(f"{stamp} > {literal(taken.last_loaded)}")
+        taken = context.warehouse.watermarks.of(self.target)
+        rivals = context.feed.earlier(self.source, taken).where(f"{stamp} > {literal(taken.last_loaded)}")
         return clean_ids(rivals.selectExpr(key, stamp, "record_no AS _record_no"), self.source)
 
     def _mark_orphans(self, warehouse: Warehouse, staged: DataFrame, arrived: DataFrame) -> DataFrame:
         if not self._parent:
             return staged.selectExpr("*", "true AS _has_parent")
-        key = self._parent.key
-        known = warehouse.table(SILVER[self._parent]).first_copies().selectExpr(key, "true AS _is_known")
-        marked = lookup(staged, known, key, profile=arrived)
-        return marked.selectExpr("* EXCEPT (_is_known)", "_is_known IS NOT NULL AS _has_parent")
+        parents = warehouse.table(SILVER[self._parent]).first_copies()
+        return mark_known(staged, parents, self._parent.key, "_has_parent", profile=arrived)
 
     def _merge(self, warehouse: Warehouse, cleaned: DataFrame, arrived: DataFrame, now: datetime) -> DataFrame:
         key = self.source.key
@@ -129,6 +110,29 @@ class SilverLoad(DownstreamLoad):
             return insert_new(stored, cleaned, key, now)
         return upsert(stored, cleaned, key, now, self._replace_when)
 
+    def _write_scored(self, context: LoadContext, merged: DataFrame, now: datetime) -> Change:
+        rules = load_rules(self.source, now)
+        part = (
+            f"CASE WHEN NOT _has_parent THEN '{_ORPHANS}' WHEN {is_offender(rules)} THEN '{_OFFENDERS}' "
+            f"WHEN {IS_WRITTEN} THEN '{ACCEPTED}' ELSE '{_UNCHANGED}' END AS {PART}"
+        )
+        marks = [IS_REPEAT] if self._repeats_are_faults else []
+        metrics = {
+            **rule_metrics(rules, scope="_has_parent"),
+            **RowCounts.metrics(scope=f"{PART} = '{ACCEPTED}'"),
+            "orphans": "count_if(NOT _has_parent)",
+        }
+        columns = [*conformed(self.target.columns, self.stamps(context)), *marks, PART]
+        draft = context.warehouse.store.draft(merged.selectExpr("*", part), metrics, columns=columns)
+        return Change(
+            now,
+            replace(RowCounts.from_metrics(draft.metrics), extracted=draft.metrics["checked"]),
+            [draft],
+            rows=draft.part(ACCEPTED),
+            set_aside={ORPHANS[self.source]: draft.part(_ORPHANS)} if draft.metrics["orphans"] else {},
+            checks=rule_results(rules, draft.metrics),
+        )
+
 
 def _any_change(source: Source, **null_as: str) -> str:
     return any_differs(business(SILVER[source].columns), null_as)

@@ -14,7 +14,6 @@ from bankstrata.model.columns import conformed, ddl
 from bankstrata.model.sources import ARRIVAL_COLUMNS, Source
 from bankstrata.operators.frames import union_all
 from bankstrata.operators.newest import newest_per_key
-from bankstrata.sources.extract import UNREADABLE_TEXT, Extract
 
 
 class Archive:
@@ -60,18 +59,10 @@ class Archive:
         self._find_deliveries([source for source in sources if source not in self._deliveries])
         return sorted({time for source in sources for time in self._deliveries[source]})
 
-    def with_watermarks(self, source: Source) -> DataFrame:
-        """The `history` with `watermark_at`: the source's delivery before the row's own."""
+    def watermark(self, source: Source) -> str:
+        """SQL for the time that a row's stamp must exceed to be loaded: the delivery before its own."""
         times = self.deliveries(source)
-        previous = translated("extracted_at", dict(zip(times[1:], times)))
-        return self.history(source).selectExpr("*", f"coalesce({previous}, {literal(BEGINNING)}) AS watermark_at")
-
-    def extract(self, source: Source, delivered_at: datetime) -> Extract | None:
-        if delivered_at not in self.deliveries(source):
-            return None
-        rows = self.raw(source).where(f"extracted_at = {literal(delivered_at)}")
-        name = f"{self._path(source)}@{delivered_at.isoformat()}"
-        return Extract(name, rows.selectExpr("* EXCEPT (extracted_at)", f"CAST(NULL AS string) AS {UNREADABLE_TEXT}"))
+        return f"coalesce({translated('extracted_at', dict(zip(times[1:], times)))}, {literal(BEGINNING)})"
 
     def _path(self, source: Source) -> str:
         return f"{self._folder}/{source.name}.parquet"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +13,15 @@ from bankstrata.model.columns import Columns, conformed, ddl, of_type
 from bankstrata.model.sources import Source
 from bankstrata.session import side_by_side
 from bankstrata.sources.archive import Archive, delivery_label, delivery_labels
-from bankstrata.sources.extract import UNREADABLE_TEXT, Extract
 from bankstrata.storage.files import Files
 
+# An extract or file with more unreadable records than this is refused whole.
+MAX_BAD_RECORDS = 10
+
+UNREADABLE_TEXT = "_unreadable"
+
 # Values may hold line breaks, so a file is read by one task. Exports are cut into files of this many records.
-RECORDS_PER_FILE = 500_000
+RECORDS_PER_FILE = 100_000
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
@@ -25,6 +30,17 @@ _DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
 _NULL_MARKER = uuid.uuid4().hex
 
 
+class RefusedExtractError(Exception):
+    """An extract has more unreadable records than are tolerated."""
+
+
+class Extract(NamedTuple):
+    """One source's delivery: where it lies, and its rows as `read_csv` gives them, with a `record_no`."""
+
+    name: str
+    rows: DataFrame
+
+
 def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read by position with the declared types. Text survives unchanged, and null differs from empty text.
 

@@ -1,12 +1,13 @@
 """Strict checking and typing of CSV that arrives as one row per line.
 
-Spark's CSV reader forgives stray quotes, loose dates and surplus decimals. A posting file must not, so lines are
-split and checked here with built-in string functions, and each bad one gets a reason.
+Spark's CSV reader forgives stray quotes, loose dates and surplus decimals. A posting file must not, so a line is
+judged by one regular expression built from the schema. Only good lines are split, and only bad ones diagnosed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -14,76 +15,103 @@ from bankstrata.functions.sql import first_true, literal, named
 from bankstrata.functions.text import matches
 from bankstrata.model.columns import Columns
 from bankstrata.operators.frames import fan_out
-from bankstrata.sources.extract import MAX_BAD_RECORDS
+from bankstrata.sources.csv_extracts import MAX_BAD_RECORDS
 
 LINE_COLUMNS: Columns = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 
-IS_HEADER = "line_no = 1"
+_IS_RECORD = "line_no <> 1"
 
-# One field and the comma after it, directly behind the previous match. Possessive, so any length is safe.
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+# A field by RFC 4180. The quantifiers are possessive, so text of any length is matched without recursion.
+_ANY_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
-# The written forms of typed fields.
-_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# The written forms of typed fields. A date must exist in the calendar.
+_MONTH_AND_DAY = (
+    "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
+    "(?:0[13-9]|1[0-2])-(?:29|30)",
+    "(?:0[13578]|1[02])-31",
+)
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_DAY = f"(?:[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)-02-29"
+_DATE = f"(?:(?!0000)[0-9]{{4}}-(?:{'|'.join(_MONTH_AND_DAY)})|{_LEAP_DAY})"
 _TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _FORMS = {
     "boolean": "[01]",
-    "int": "-?[0-9]+",
-    "bigint": "-?[0-9]+",
+    "int": "-?[0-9]{1,9}",
+    "bigint": "-?[0-9]{1,18}",
     "date": _DATE,
     "timestamp_ntz": rf"{_DATE} {_TIME}(?:\.[0-9]{{1,6}})?",
 }
 
 
-def parse_lines(lines: DataFrame, columns: Columns, time_columns: Sequence[str] = ()) -> DataFrame:
-    """Add the typed `columns` to each line, and a `reason` that is null unless the line is bad.
+@dataclass(frozen=True)
+class LineFormat:
+    """Files whose first line is a header and whose other lines hold `columns` by position.
 
-    An unquoted empty field is null and a quoted one is empty text; nothing is trimmed. `time_columns` are text
-    columns that must hold a valid HH:mm:ss. The typed values of a bad line mean nothing.
+    `time_columns` are text columns that must hold a valid HH:mm:ss. An unquoted empty field is null and a quoted
+    one is empty text; nothing is trimmed, and a backslash is an ordinary character.
     """
-    tokens = f"regexp_extract_all(concat(line_text, ','), {literal(_FIELD)})"
-    split = f"""if(contains(line_text, '"'), {tokens}, split(line_text, ',', -1))"""
-    # Generators keep the optimiser from copying the split into every expression that uses a field.
-    tokenised = fan_out(lines, lines.columns, [{"_fields": split}])
-    texts = {name: _unquoted(f"get(_fields, {position})") for position, name in enumerate(columns)}
-    fields = fan_out(tokenised, [*lines.columns, "_fields"], [texts])
-
-    forms = {name: _TIME if name in time_columns else _form(kind) for name, kind in columns.items()}
-    faults = {
-        "no text": "line_text IS NULL",
-        "wrong quoting": "array_join(_fields, ',') <> line_text",
-        "wrong number of fields": f"size(_fields) <> {len(columns)}",
-        **{f"malformed {name}": _misses_form(name, columns[name], form) for name, form in forms.items() if form},
-    }
-    typed = [f"try_cast({name} AS {kind}) AS {name}" for name, kind in columns.items()]
-    return fields.selectExpr(*lines.columns, *typed, f"{first_true(faults)} AS reason")
-
-
-def file_verdicts(parsed: DataFrame) -> DataFrame:
-    """Per file of parsed lines: how many data lines it has, how many are bad, and whether it must be refused."""
-    is_bad = f"NOT {IS_HEADER} AND reason IS NOT NULL"
-    lines = parsed.selectExpr("file_name", "line_no", f"{is_bad} AS is_bad")
-    return lines.groupBy("file_name").agg(
-        *named(
-            data_lines=f"count_if(NOT {IS_HEADER})",
-            bad_lines="count_if(is_bad)",
-            first_bad_line="min(if(is_bad, line_no, NULL))",
-            refused=f"count_if(is_bad) > {MAX_BAD_RECORDS}",
-        )
-    )
-
-
-def _unquoted(token: str) -> str:
-    inner = f"""replace(substring({token}, 2, length({token}) - 2), '""', '"')"""
-    return f"""CASE WHEN startswith({token}, '"') THEN {inner} WHEN {token} <> '' THEN {token} END"""
-
-
-def _form(kind: str) -> str | None:
-    if kind.startswith("decimal"):
-        precision, scale = map(int, kind.removeprefix("decimal(").removesuffix(")").split(","))
-        return rf"-?[0-9]{{1,{precision - scale}}}(?:\.[0-9]{{1,{scale}}})?"
-    return _FORMS.get(kind)
 
+    columns: Columns
+    time_columns: Sequence[str] = ()
+
+    def records(self, lines: DataFrame) -> DataFrame:
+        """The good lines, with their typed columns."""
+        next_field = literal(rf"\G({_ANY_FIELD}),")
+        quoted = f"regexp_extract_all(concat(line_text, ','), {next_field})"
+        fields = f"""if(contains(line_text, '"'), {quoted}, split(line_text, ',', -1))"""
+        # A generator keeps the optimiser from repeating the split in later filters on the typed columns.
+        split = fan_out(lines.where(f"{_IS_RECORD} AND {self._is_good}"), lines.columns, [{"_fields": fields}])
+        typed = (
+            f"{_value(f'get(_fields, {position})', kind)} AS {name}"
+            for position, (name, kind) in enumerate(self.columns.items())
+        )
+        return split.selectExpr(*lines.columns, *typed)
+
+    def rejects(self, lines: DataFrame) -> DataFrame:
+        """The bad lines, each with the first `reason` that applies."""
+        expectations = {
+            "wrong quoting": f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+",
+            "wrong number of fields": f"{_ANY_FIELD}(?:,{_ANY_FIELD}){{{len(self.columns) - 1}}}",
+        }
+        for position, name in enumerate(self.columns):
+            if self._field(name) != _ANY_FIELD:
+                expectations[f"malformed {name}"] = f"(?:{_ANY_FIELD},){{{position}}}{self._field(name)}(?s:,.*)?"
+        faults = {reason: f"NOT {matches('line_text', pattern)}" for reason, pattern in expectations.items()}
+        bad = lines.where(f"{_IS_RECORD} AND NOT {self._is_good}")
+        return bad.selectExpr("*", f"{first_true(faults, otherwise='no text')} AS reason")
+
+    def verdicts(self, lines: DataFrame) -> DataFrame:
+        """Per file: how many data lines it has, how many are bad, and whether it must be refused."""
+        judged = lines.selectExpr("file_name", "line_no", f"{_IS_RECORD} AND NOT {self._is_good} AS is_bad")
+        return judged.groupBy("file_name").agg(
+            *named(
+                data_lines=f"count_if({_IS_RECORD})",
+                bad_lines="count_if(is_bad)",
+                first_bad_line="min(if(is_bad, line_no, NULL))",
+                refused=f"count_if(is_bad) > {MAX_BAD_RECORDS}",
+            )
+        )
 
-def _misses_form(column: str, kind: str, form: str) -> str:
-    return f"{column} IS NOT NULL AND (NOT {matches(column, form)} OR try_cast({column} AS {kind}) IS NULL)"
+    @property
+    def _is_good(self) -> str:
+        return f"coalesce({matches('line_text', ','.join(map(self._field, self.columns)))}, false)"
+
+    def _field(self, name: str) -> str:
+        kind = self.columns[name]
+        if name in self.time_columns:
+            form = _TIME
+        elif kind == "string":
+            return _ANY_FIELD
+        elif kind.startswith("decimal"):
+            precision, scale = map(int, kind.removeprefix("decimal(").removesuffix(")").split(","))
+            form = rf"-?[0-9]{{1,{precision - scale}}}(?:\.[0-9]{{1,{scale}}})?"
+        else:
+            form = _FORMS[kind]
+        return f'(?:{form}|"{form}")?'
+
+
+def _value(field: str, kind: str) -> str:
+    if kind != "string":
+        return f"""CAST(if({field} = '', NULL, btrim({field}, '"')) AS {kind})"""
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN startswith({field}, '"') THEN {inner} WHEN {field} <> '' THEN {field} END"""

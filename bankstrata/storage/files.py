@@ -14,7 +14,9 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        # On a local disk Hadoop would write a checksum file beside every log entry.
+        self._system = system.getRawFileSystem() if system.getUri().getScheme() == "file" else system
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))

@@ -32,6 +32,7 @@ class AccountUpsert(StreamJob):
     """The record with the latest change time, then the highest number, wins. Stale and repeated ones write nothing."""
 
     source = ACCOUNTS
+    columns = (*ACCOUNTS.columns, *ARRIVAL_COLUMNS)
     output = CURRENT
 
     def select(self, records: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ class BurstDetector(StreamJob):
     """Chains each account's debits that are at most five minutes apart. Runs are never closed, so none is missed."""
 
     source = TRANSACTIONS
+    columns = (*_EVENT, "debit_credit", "is_flagged")
     output = RUNS
 
     def select(self, records: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ class TransactionIngest(StreamJob):
     """
 
     source = TRANSACTIONS
+    columns = tuple(_RECORD)
     output = LANDED
 
     def __init__(self, store: Store, accounts: DataFrame, inbox: str | None = None):
@@ -47,9 +48,6 @@ class TransactionIngest(StreamJob):
         details = accounts.selectExpr("account_id", "customer_id", "account_type", "branch_id AS home_branch_id")
         self._accounts = materialize(details).read().selectExpr("*", "true AS is_known")
 
-    def select(self, records: DataFrame) -> DataFrame:
-        return records.selectExpr(*_RECORD)
-
     def apply(self, batch: DataFrame, number: int) -> None:
         # Records are numbered on arrival, so the batch's range of numbers rules out most stored files unread.
         ((lowest, highest),) = batch.selectExpr("min(record_no)", "max(record_no)").collect()

@@ -10,12 +10,13 @@ Spark repeats an unfinished batch with the same number and files, which makes ev
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from bankstrata.functions.sql import one_of
-from bankstrata.model.columns import TableSpec, ddl
+from bankstrata.model.columns import TableSpec, ddl, only
 from bankstrata.model.sources import ARRIVAL_COLUMNS, Source
 from bankstrata.plans.cleaning import clean_ids
 from bankstrata.sources.archive import Archive, delivery_label, delivery_labels
@@ -24,9 +25,10 @@ from bankstrata.storage.table import MAX_SEGMENTS, Store
 
 
 class StreamJob(ABC):
-    """Reads the Parquet files that appear anywhere under `inbox`, and keeps the `output` table current."""
+    """Reads `columns` of the Parquet files that appear anywhere under `inbox`, and keeps `output` current."""
 
     source: Source
+    columns: Sequence[str]
     output: TableSpec
     output_mode = "append"
 
@@ -34,9 +36,9 @@ class StreamJob(ABC):
         self.store = store
         self.inbox = inbox or f"{store.root}/inbox/{self.source.name}"
 
-    @abstractmethod
     def select(self, records: DataFrame) -> DataFrame:
         """The streaming part of the job, given the records with trimmed ids."""
+        return records
 
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -47,7 +49,7 @@ class StreamJob(ABC):
 
     def start(self, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
         """Start, or resume from the checkpoint. `trigger` is passed to Spark, such as `processingTime="1 minute"`."""
-        schema = ddl({**self.source.columns, **ARRIVAL_COLUMNS})
+        schema = ddl(only({**self.source.columns, **ARRIVAL_COLUMNS}, self.columns))
         # By default Spark ignores files that are a week older than the newest it has seen.
         reader = self.store.spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
         if files_per_batch:
@@ -68,7 +70,7 @@ class StreamJob(ABC):
         """Let the archived deliveries arrive one by one, stopping and resuming the stream between them."""
         deliveries = archive.deliveries(self.source)
         if deliveries:
-            labelled = archive.raw(self.source).selectExpr("*", f"{delivery_labels(deliveries)} AS {PART}")
+            labelled = archive.raw(self.source).selectExpr(*self.columns, f"{delivery_labels(deliveries)} AS {PART}")
             with self.store.draft(labelled) as parcels:
                 for label in map(delivery_label, deliveries):
                     self.store.files.move(parcels.part(label), f"{self.inbox}/{label}")

@@ -39,6 +39,15 @@ class QualityMonitor(StreamJob):
     """
 
     source = TRANSACTIONS
+    columns = (
+        "transaction_id",
+        "transaction_type",
+        "currency",
+        "counterpart_account_id",
+        "transaction_date",
+        "created_at",
+        "extracted_at",
+    )
     output = DAILY_QUALITY
     output_mode = "update"
 

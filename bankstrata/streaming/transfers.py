@@ -77,6 +77,7 @@ class TransferMatcher(StreamJob):
     """Every leg is remembered once, and a pair is written by the batch that brings the later of its two legs."""
 
     source = TRANSACTIONS
+    columns = (*_LEG, "status", "transaction_type")
     output = PAIRS
 
     def select(self, records: DataFrame) -> DataFrame:
