@@ -91,7 +91,7 @@ def quarantined_rows(warehouse: Warehouse) -> DataFrame:
             warehouse.table(spec).read().select(*named(record_no="_record_no", business_id=key, reason=reason))
             for spec, reason in reasons.items()
         )
-        loaded = warehouse.table(SILVER[source]).first_copies().selectExpr(f"{key} AS business_id", "true AS found")
+        loaded = warehouse.first_copies(SILVER[source]).selectExpr(f"{key} AS business_id", "true AS found")
         matched = lookup(records, loaded, "business_id", profile=records)
         return matched.selectExpr(*records.columns, "found IS NOT NULL AS is_loaded")
 

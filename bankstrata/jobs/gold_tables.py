@@ -99,7 +99,7 @@ def view_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                 view_name=literal(name),
                 row_count="count(*)",
                 distinct_ids=f"count(DISTINCT {business_id(spec)})",
-                hidden_rows=f"{warehouse.table(spec).note()['rows']} - count(*)",
+                hidden_rows=f"{warehouse.row_count(spec)} - count(*)",
             )
         )
 
@@ -115,7 +115,7 @@ def traced(warehouse: Warehouse, spec: TableSpec, **traces: dict[str, str]) -> D
     rows = table.read()
     for key, shown in traces.items():
         dimension = KEY_TARGETS[key]
-        targets = warehouse.table(dimension).first_copies().select(*named(**{key: surrogate_key(dimension)}, **shown))
+        targets = warehouse.first_copies(dimension).select(*named(**{key: surrogate_key(dimension)}, **shown))
         rows = lookup(rows, targets, key, profile=table.scan())
     return rows.selectExpr(*spec.columns, *(name for shown in traces.values() for name in shown))
 

@@ -10,6 +10,7 @@ from bankstrata.functions.dates import ordinal
 from bankstrata.functions.sql import literal
 from bankstrata.model.columns import TableSpec
 from bankstrata.model.sources import TRANSACTIONS
+from bankstrata.operators.joins import narrow_to
 from bankstrata.operators.keys import dense_keys
 from bankstrata.session import scratch_folder
 from bankstrata.sources.archive import Archive
@@ -28,9 +29,11 @@ class KeyMap:
     def extend(self, rows: DataFrame, now: datetime) -> None:
         """Number the ids of `rows` that the map lacks, in ascending order."""
         ids = rows.select(self._id).dropna()
-        unseen = ids.distinct().join(self.table.read(near=ids), self._id, "left_anti")
-        keyed = dense_keys(unseen, self._id, self._key, highest=self.table.note()["rows"], profile=ids)
-        self.table.write_once(ordinal(now), keyed.selectExpr("*", f"{literal(now)} AS assigned_at"))
+        unseen = ids.distinct().join(narrow_to(self.table.read(), ids), self._id, "left_anti")
+        highest = self.table.note().get("highest_key", 0)
+        keyed = dense_keys(unseen, self._id, self._key, highest, profile=ids)
+        assigned = keyed.selectExpr("*", f"{literal(now)} AS assigned_at")
+        self.table.write_once(ordinal(now), assigned, highest_key=f"greatest(max({self._key}), {highest})")
 
 
 def transaction_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from bankstrata.model.sources import Source
-from bankstrata.model.tables import DATA_TABLES
-from bankstrata.plans.feeds import ArchiveFeed
-from bankstrata.plans.load import BRONZE_LAYER, Load
-from bankstrata.plans.runner import run_loads
+from bankstrata.plans.load import Load
+from bankstrata.plans.runner import backfill, run_loads, sources_of
 from bankstrata.plans.warehouse import Warehouse
 from bankstrata.session import checkpoint_folder, scratch_folder
 from bankstrata.sources.archive import Archive
@@ -19,25 +17,18 @@ from bankstrata.sources.csv_extracts import CsvExtracts
 from bankstrata.storage.files import Files
 
 
-def replay(spark: SparkSession, data_dir: str, loads: Sequence[Load], folder: str | None = None) -> Warehouse:
-    """Backfill the silver and gold tables among `loads`, with the archive in the place of the bronze layer.
-
-    The warehouse is in `folder`, or else in a new part of the checkpoint folder.
-    """
-    archive = Archive(spark, data_dir)
-    downstream = [load for load in loads if load.layer != BRONZE_LAYER]
-    warehouse = _warehouse(spark, downstream, folder)
-    for delivered_at in archive.deliveries(*_sources(downstream)):
-        run_loads(warehouse, downstream, delivered_at, feed=ArchiveFeed(archive))
+def replay(spark: SparkSession, data_dir: str, loads: Sequence[Load]) -> Warehouse:
+    """Backfill the silver and gold tables among `loads` into a new warehouse in the checkpoint folder."""
+    warehouse = _new_warehouse(spark, loads)
+    backfill(warehouse, Archive(spark, data_dir), loads)
     return warehouse
 
 
-def replay_from_csv(spark: SparkSession, data_dir: str, loads: Sequence[Load], folder: str | None = None) -> Warehouse:
+def replay_from_csv(spark: SparkSession, data_dir: str, loads: Sequence[Load]) -> Warehouse:
     """Like `replay`, but every delivery is written out as CSV and goes through bronze."""
-    archive = Archive(spark, data_dir)
-    warehouse = _warehouse(spark, loads, folder)
-    with csv_deliveries(archive, _sources(loads)) as extracts:
-        for delivered_at in archive.deliveries(*_sources(loads)):
+    archive, warehouse = Archive(spark, data_dir), _new_warehouse(spark, loads)
+    with csv_deliveries(archive, sources_of(loads)) as extracts:
+        for delivered_at in archive.deliveries(*sources_of(loads)):
             run_loads(warehouse, loads, delivered_at, CsvExtracts(spark, extracts))
     return warehouse
 
@@ -51,9 +42,5 @@ def csv_deliveries(archive: Archive, sources: Sequence[Source]) -> Iterator[str]
         yield folder.path
 
 
-def _warehouse(spark: SparkSession, loads: Sequence[Load], folder: str | None) -> Warehouse:
-    return Warehouse(spark, folder or scratch_folder(spark, "warehouse"), tables={load.target for load in loads})
-
-
-def _sources(loads: Sequence[Load]) -> list[Source]:
-    return list(dict.fromkeys(DATA_TABLES[load.target] for load in loads))
+def _new_warehouse(spark: SparkSession, loads: Sequence[Load]) -> Warehouse:
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), tables={load.target for load in loads})

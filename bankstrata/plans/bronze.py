@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from bankstrata.functions.dates import BEGINNING
 from bankstrata.functions.sql import literal
 from bankstrata.model.columns import conformed
 from bankstrata.model.sources import SOURCES, Source
@@ -37,15 +36,12 @@ class BronzeLoad(Load):
         watermark = context.warehouse.watermarks.of(self.target)
         if watermark.last_batch_id is not None and now <= watermark.last_loaded:
             return None
-        # The table is ahead of its watermark if a run was cut off between the two.
-        published = context.warehouse.table(self.target).note().get("loaded_at")
-        if published == now.isoformat():
-            return Change(now, RowCounts())
+        published = context.warehouse.published_until(self.target)
+        if published is not None and now <= published:
+            # A run was cut off after publishing the rows; only the watermark is left to move.
+            return Change(published, RowCounts())
         extract = context.extracts.extract(self.source, now)
-        if extract is None:
-            return None
-        taken_until = datetime.fromisoformat(published) if published else BEGINNING
-        return self._copy(context, extract, since=max(watermark.last_loaded, taken_until))
+        return None if extract is None else self._copy(context, extract, since=published or watermark.last_loaded)
 
     def _copy(self, context: LoadContext, extract: Extract, since: datetime) -> Change:
         store, now = context.warehouse.store, context.batch.run_at
@@ -76,7 +72,6 @@ class BronzeLoad(Load):
             drafts,
             rows=draft.path,
             replaces_table=self.source.is_full_list,
-            note={"loaded_at": now.isoformat()},
             set_aside=set_aside,
         )
 

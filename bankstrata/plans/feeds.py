@@ -25,12 +25,11 @@ class Pending(NamedTuple):
 
 def pending_batches(warehouse: Warehouse, upstream: TableSpec, taken: Watermark) -> Pending | None:
     """The rows that the batches beyond the watermark `taken` wrote to a table; None if there was no such batch."""
-    available = warehouse.watermarks.of(upstream)
-    if available.batch <= taken.batch:
+    if warehouse.watermarks.of(upstream).batch <= taken.batch:
         return None
     # Compaction moves old rows into a new segment, so the rows' own batch is checked too.
     rows = warehouse.table(upstream).read(after=taken.batch).where(f"_batch_id > {taken.batch}")
-    return Pending(rows, available.last_loaded)
+    return Pending(rows, warehouse.published_until(upstream))
 
 
 class Feed(Protocol):

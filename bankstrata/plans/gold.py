@@ -16,21 +16,20 @@ from bankstrata.functions.text import full_name
 from bankstrata.model.columns import TableSpec, business, conformed, only, without
 from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, EMPLOYEES, LOANS, TRANSACTIONS, Source
 from bankstrata.model.tables import GOLD, KEY_TARGETS, SILVER, business_id, is_versioned, surrogate_key
-from bankstrata.operators.joins import lookup
+from bankstrata.operators.joins import lookup, narrow_to
 from bankstrata.operators.keys import fill_keys
 from bankstrata.operators.merge import IS_WRITTEN, RowCounts, apply_versions, insert_new, upsert
-from bankstrata.operators.newest import newest_per_key
 from bankstrata.plans.feeds import pending_batches
 from bankstrata.plans.load import GOLD_LAYER, Change, Load, LoadContext
 from bankstrata.plans.warehouse import Warehouse
-from bankstrata.storage.table import SEGMENT
+from bankstrata.storage.table import newest_copies
 
 
 def current_keys(warehouse: Warehouse, dimension: TableSpec) -> DataFrame:
     """Each business id of a dimension with the surrogate key of its current row."""
     table, id_column, key = warehouse.table(dimension), business_id(dimension), surrogate_key(dimension)
     if not is_versioned(dimension):
-        return table.first_copies().selectExpr(id_column, key)
+        return warehouse.first_copies(dimension).selectExpr(id_column, key)
     if len(table.segments()) == 1:
         return table.scan().where("_is_active").selectExpr(id_column, key)
     # Keys rise from load to load, so an id's highest key is its active version.
@@ -116,7 +115,8 @@ class OverwriteLoad(GoldLoad):
 
     def merge(self, warehouse: Warehouse, incoming: DataFrame, ids: DataFrame, now: datetime) -> DataFrame:
         changed = any_differs(without(self._columns, *self._keep))
-        return upsert(warehouse.table(self.target).read(near=ids), incoming, self._id, now, changed, self._keep)
+        stored = newest_copies(narrow_to(warehouse.table(self.target).scan(), ids), [self._id])
+        return upsert(stored, incoming, self._id, now, changed, self._keep)
 
 
 class VersionedLoad(GoldLoad):
@@ -141,9 +141,9 @@ class VersionedLoad(GoldLoad):
         self._overwritten = overwritten
 
     def merge(self, warehouse: Warehouse, incoming: DataFrame, ids: DataFrame, now: datetime) -> DataFrame:
-        once_active = warehouse.table(self.target).scan(near=ids).where("_is_active")
+        once_active = narrow_to(warehouse.table(self.target).scan().where("_is_active"), ids)
         return apply_versions(
-            newest_per_key(once_active, [self._id], [SEGMENT]),
+            newest_copies(once_active, [self._id]),
             incoming,
             self._id,
             now,

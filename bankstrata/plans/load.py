@@ -22,10 +22,8 @@ from bankstrata.sources.csv_extracts import CsvExtracts
 from bankstrata.storage.audit import Batch
 from bankstrata.storage.drafts import Draft
 
-BRONZE_LAYER, SILVER_LAYER, GOLD_LAYER = "Bronze", "Silver", "Gold"
-
-# The part of a draft that goes to the load's own table.
-ACCEPTED = "accepted"
+LAYERS = ("Bronze", "Silver", "Gold")
+BRONZE_LAYER, SILVER_LAYER, GOLD_LAYER = LAYERS
 
 
 @dataclass(frozen=True)
@@ -51,7 +49,7 @@ class Change:
     drafts: Sequence[Draft] = ()
     rows: str | None = None
     replaces_table: bool = False
-    note: Mapping[str, int | str] = field(default_factory=dict)
+    note: Mapping[str, int] = field(default_factory=dict)
     set_aside: Mapping[TableSpec, str] = field(default_factory=dict)
     checks: Sequence[CheckResult] = ()
 
@@ -67,6 +65,7 @@ class Load(ABC):
     # Other tables whose loads of the same run must be published before this one is prepared.
     reads: Sequence[TableSpec] = ()
     moves_watermark = True
+    has_gate = False
 
     @abstractmethod
     def prepare(self, context: LoadContext) -> Change | None:
@@ -79,6 +78,16 @@ class Load(ABC):
         """After `verify` raised a `QualityGateError`: quarantine the rows to blame, and return the rest."""
         raise NotImplementedError(f"{self.target.name} has no quality gate.")
 
+    def publish(self, context: LoadContext, change: Change) -> None:
+        """Make the change visible. The table's rows, size and load time change in one step."""
+        for spec, folder in change.set_aside.items():
+            self.quarantine(context, change, spec, folder)
+        if change.rows:
+            kept = 0 if change.replaces_table else context.warehouse.row_count(self.target)
+            note = {**change.note, "rows": kept + change.counts.inserted, "loaded_at": change.loaded_at}
+            table = context.warehouse.table(self.target)
+            table.publish(context.batch.batch_id, change.rows, change.replaces_table, **note)
+
     def quarantine(self, context: LoadContext, change: Change, spec: TableSpec, folder: str) -> None:
         """Publish rows to a quarantine table, once per delivery however often the step is attempted."""
         context.warehouse.table(spec).publish_once(ordinal(change.loaded_at), folder)

@@ -36,7 +36,7 @@ class BranchKeyReconciliation(Load):
         warehouse = context.warehouse
         table = warehouse.table(self.target)
         last = table.note()
-        branches = warehouse.table(DIM_BRANCHES).note()["rows"]
+        branches = warehouse.row_count(DIM_BRANCHES)
         settled = last["reconciled_in_batch"] if last.get("reconciled_branches") == branches else 0
         if not table.has_reached(settled + 1):
             return None

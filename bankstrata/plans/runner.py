@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import Future
 from datetime import datetime
 from itertools import groupby
 
 from pyspark.sql import SparkSession
 
+from bankstrata.model.codes import STAFF_EMAIL_DOMAIN
 from bankstrata.model.columns import TableSpec
+from bankstrata.model.sources import Source
+from bankstrata.model.tables import DATA_TABLES
 from bankstrata.operators.merge import RowCounts
 from bankstrata.operators.quality import QualityGateError
 from bankstrata.plans.bronze import BRONZE_LOADS
-from bankstrata.plans.feeds import BronzeFeed, Feed
+from bankstrata.plans.feeds import ArchiveFeed, BronzeFeed, Feed
 from bankstrata.plans.gold import GOLD_LOADS
 from bankstrata.plans.load import Change, Load, LoadContext
+from bankstrata.plans.preparations import Preparations
 from bankstrata.plans.reconcile import INTERNAL, RECONCILIATIONS
 from bankstrata.plans.silver import SILVER_LOADS
 from bankstrata.plans.views import publish_views
 from bankstrata.plans.warehouse import Warehouse
-from bankstrata.session import JobPool
+from bankstrata.sources.archive import Archive
 from bankstrata.sources.csv_extracts import CsvExtracts
 from bankstrata.storage.audit import Batch
 from bankstrata.storage.table import MAX_SEGMENTS
@@ -42,13 +44,14 @@ def load_warehouse(
     load_time: datetime,
     strict: bool = False,
     listener: Listener | None = None,
+    email_domain: str = STAFF_EMAIL_DOMAIN,
 ) -> Warehouse:
     """Take the CSV extracts of `load_time` through bronze, silver and gold, and publish the views.
 
     The warehouse is created on first use. Calling this again after a failure skips the steps that finished and
     completes the rest; calling it again after a success changes no table. See `run_loads` for the options.
     """
-    warehouse = Warehouse(spark, warehouse_folder)
+    warehouse = Warehouse(spark, warehouse_folder, email_domain=email_domain)
     run_loads(warehouse, ALL_LOADS, load_time, CsvExtracts(spark, extract_folder), strict=strict, listener=listener)
     publish_views(warehouse)
     return warehouse
@@ -68,10 +71,29 @@ def run_loads(
     When the quality gate stops a step, its offending rows are quarantined and it is run again, unless `strict` is
     set. Any other failure is logged and raised; finished steps stand, and no later one takes effect.
     """
+    if not loads:
+        return
     _Run(warehouse, loads, load_time, extracts, feed or BronzeFeed(warehouse), strict, listener).execute()
     warehouse.compact(MAX_SEGMENTS, {load.target for load in loads})
 
 
+def backfill(warehouse: Warehouse, archive: Archive, loads: Sequence[Load] = ALL_LOADS) -> None:
+    """Run the silver and gold `loads` for each archived delivery in turn, with the archive in the place of bronze."""
+    downstream = [load for load in loads if load not in BRONZE_LOADS]
+    for delivered_at in archive.deliveries(*sources_of(downstream)):
+        run_loads(warehouse, downstream, delivered_at, feed=ArchiveFeed(archive))
+
+
+def sources_of(loads: Iterable[Load]) -> list[Source]:
+    return list(dict.fromkeys(DATA_TABLES[load.target] for load in loads))
+
+
+def loads_of(layers: Sequence[str] | None = None, systems: Sequence[str] | None = None) -> list[Load]:
+    """The loads of some layers and source systems, in run order; None stands for all."""
+    in_layers = [load for load in ALL_LOADS if layers is None or load.layer in layers]
+    return [load for load in in_layers if systems is None or load.system in systems]
+
+
 def loads_for(targets: Iterable[TableSpec]) -> list[Load]:
     """The loads of the target tables and of everything that they read, in run order."""
     needed, chosen = set(targets), []
@@ -82,56 +104,6 @@ def loads_for(targets: Iterable[TableSpec]) -> list[Load]:
     return chosen[::-1]
 
 
-class _Preparations:
-    """Prepares each load as soon as the tables it reads are final, so that independent Spark jobs overlap.
-
-    Preparing changes nothing that a reader can see, and whatever was prepared but not published is removed.
-    """
-
-    def __init__(self, spark: SparkSession, contexts: dict[Load, LoadContext]):
-        self._pool = JobPool(spark)
-        self._open = dict(contexts)
-        self._futures: dict[Load, Future[Change | None]] = {}
-        self._spans: dict[Load, list[float]] = {}
-
-    def __enter__(self) -> _Preparations:
-        self._start_ready()
-        return self
-
-    def __exit__(self, *failure) -> None:
-        self._pool.shutdown(cancel_futures=True)
-        for future in self._futures.values():
-            if not future.cancelled() and future.exception() is None and future.result():
-                for draft in future.result().drafts:
-                    draft.discard()
-
-    def wait(self, load: Load) -> tuple[Future[Change | None], float]:
-        """The finished preparation of a load, and how many seconds it took."""
-        future = self._futures[load]
-        future.exception()
-        began, ended = self._spans[load]
-        return future, ended - began
-
-    def close(self, load: Load) -> None:
-        """The load is published or skipped, so those that waited for it may start."""
-        del self._open[load]
-        self._start_ready()
-
-    def _start_ready(self) -> None:
-        changing: set[TableSpec] = set()
-        for load, context in self._open.items():
-            if load not in self._futures and changing.isdisjoint(load.reads):
-                self._futures[load] = self._pool.submit(self._prepare, load, context)
-            changing.add(load.target)
-
-    def _prepare(self, load: Load, context: LoadContext) -> Change | None:
-        self._spans[load] = [time.monotonic()]
-        try:
-            return load.prepare(context)
-        finally:
-            self._spans[load].append(time.monotonic())
-
-
 class _Run:
     """One run: a batch per layer and source system, under a parent per layer, under one for all layers."""
 
@@ -162,7 +134,7 @@ class _Run:
             for system, system_loads in groupby(layer_loads, lambda load: load.system):
                 context = LoadContext(warehouse, extracts, feed, new_batch(layer, system, parent))
                 self._contexts.update(dict.fromkeys(system_loads, context))
-        self._preparations = _Preparations(warehouse.spark, self._contexts)
+        self._preparations = Preparations(warehouse.spark, self._contexts, past_gates=not strict)
 
     def execute(self) -> None:
         with self._preparations:
@@ -202,24 +174,18 @@ class _Run:
     def _attempt(
         self, load: Load, context: LoadContext, obtain: Callable[[], Change], attempt: int, seconds_ahead: float = 0.0
     ) -> RowCounts:
-        audit, table = self._warehouse.audit, self._warehouse.table(load.target)
-        batch_id = context.batch.batch_id
-        with audit.step(context.batch, load.source_object, load.target.name, load.load_type, attempt) as step:
+        warehouse, batch = self._warehouse, context.batch
+        with warehouse.audit.step(batch, load.source_object, load.target.name, load.load_type, attempt) as step:
             step.seconds_ahead = seconds_ahead
             change = obtain()
             step.counts = RowCounts(extracted=change.counts.extracted)
             if change.checks:
-                audit.log_checks(step, change.loaded_at, change.checks)
+                warehouse.audit.log_checks(step, change.loaded_at, change.checks)
             load.verify(change)
             self._notify(PREPARED, load, change)
-
-            for spec, folder in change.set_aside.items():
-                load.quarantine(context, change, spec, folder)
-            if change.rows:
-                table.publish(batch_id, change.rows, change.counts.inserted, change.replaces_table, **change.note)
+            load.publish(context, change)
             self._notify(PUBLISHED, load, change)
-
             if load.moves_watermark:
-                self._warehouse.watermarks.advance(load.target, load.source_object, batch_id, change.loaded_at)
-            step.counts, step.rows_stored = change.counts, table.note()["rows"]
+                warehouse.watermarks.advance(load.target, load.source_object, batch.batch_id, change.loaded_at)
+            step.counts, step.rows_stored = change.counts, warehouse.row_count(load.target)
         return change.counts

@@ -13,17 +13,18 @@ from bankstrata.model.columns import business, conformed
 from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, EMPLOYEES, LOANS, TRANSACTIONS, Source
 from bankstrata.model.tables import BAD_KEYS, BRONZE, ORPHANS, SILVER
 from bankstrata.operators.frames import union_all
-from bankstrata.operators.joins import mark_known
+from bankstrata.operators.joins import mark_known, narrow_to
 from bankstrata.operators.merge import IS_WRITTEN, RowCounts, insert_new, upsert
 from bankstrata.operators.newest import newest_per_key, recency_rank
 from bankstrata.operators.quality import enforce_gate, is_offender, rule_metrics, rule_results, score
 from bankstrata.plans.cleaning import clean_ids, clean_values
-from bankstrata.plans.load import ACCEPTED, SILVER_LAYER, Change, Load, LoadContext
+from bankstrata.plans.load import SILVER_LAYER, Change, Load, LoadContext
 from bankstrata.plans.quality_rules import GATE_ERROR_CODES, IS_REPEAT, load_rules
 from bankstrata.plans.warehouse import Warehouse
 from bankstrata.storage.drafts import PART
+from bankstrata.storage.table import newest_copies
 
-_ORPHANS, _OFFENDERS, _UNCHANGED = "orphans", "offenders", "unchanged"
+_ACCEPTED, _UNCHANGED, _ORPHANS, _OFFENDERS = "accepted", "unchanged", "orphans", "offenders"
 
 
 class SilverLoad(Load):
@@ -38,6 +39,7 @@ class SilverLoad(Load):
     """
 
     layer = SILVER_LAYER
+    has_gate = True
 
     def __init__(
         self,
@@ -100,26 +102,26 @@ class SilverLoad(Load):
     def _mark_orphans(self, warehouse: Warehouse, staged: DataFrame, arrived: DataFrame) -> DataFrame:
         if not self._parent:
             return staged.selectExpr("*", "true AS _has_parent")
-        parents = warehouse.table(SILVER[self._parent]).first_copies()
+        parents = warehouse.first_copies(SILVER[self._parent])
         return mark_known(staged, parents, self._parent.key, "_has_parent", profile=arrived)
 
     def _merge(self, warehouse: Warehouse, cleaned: DataFrame, arrived: DataFrame, now: datetime) -> DataFrame:
         key = self.source.key
-        stored = warehouse.table(self.target).read(near=arrived.select(key))
+        stored = narrow_to(warehouse.table(self.target).scan(), arrived.select(key))
         if self._replace_when is None:
             return insert_new(stored, cleaned, key, now)
-        return upsert(stored, cleaned, key, now, self._replace_when)
+        return upsert(newest_copies(stored, [key]), cleaned, key, now, self._replace_when)
 
     def _write_scored(self, context: LoadContext, merged: DataFrame, now: datetime) -> Change:
         rules = load_rules(self.source, now)
         part = (
             f"CASE WHEN NOT _has_parent THEN '{_ORPHANS}' WHEN {is_offender(rules)} THEN '{_OFFENDERS}' "
-            f"WHEN {IS_WRITTEN} THEN '{ACCEPTED}' ELSE '{_UNCHANGED}' END AS {PART}"
+            f"WHEN {IS_WRITTEN} THEN '{_ACCEPTED}' ELSE '{_UNCHANGED}' END AS {PART}"
         )
         marks = [IS_REPEAT] if self._repeats_are_faults else []
         metrics = {
             **rule_metrics(rules, scope="_has_parent"),
-            **RowCounts.metrics(scope=f"{PART} = '{ACCEPTED}'"),
+            **RowCounts.metrics(scope=f"{PART} = '{_ACCEPTED}'"),
             "orphans": "count_if(NOT _has_parent)",
         }
         columns = [*conformed(self.target.columns, self.stamps(context)), *marks, PART]
@@ -128,7 +130,7 @@ class SilverLoad(Load):
             now,
             replace(RowCounts.from_metrics(draft.metrics), extracted=draft.metrics["checked"]),
             [draft],
-            rows=draft.part(ACCEPTED),
+            rows=draft.part(_ACCEPTED),
             set_aside={ORPHANS[self.source]: draft.part(_ORPHANS)} if draft.metrics["orphans"] else {},
             checks=rule_results(rules, draft.metrics),
         )

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bankstrata.functions.sql import literal
 from bankstrata.model.codes import STAFF_EMAIL_DOMAIN
 from bankstrata.model.columns import TableSpec
 from bankstrata.model.tables import DATA_TABLES, TABLES_BY_NAME
 from bankstrata.storage.audit import LOGS, Audit
-from bankstrata.storage.table import Store, Table
+from bankstrata.storage.table import SEGMENT, SEGMENT_NUMBER, Store, Table
 from bankstrata.storage.watermarks import WATERMARK, Watermarks
 
 
@@ -49,6 +51,27 @@ class Warehouse:
             return self.watermarks.read()
         return self.table(TABLES_BY_NAME[name]).read()
 
+    def row_count(self, spec: TableSpec) -> int:
+        """A data table's size as its loads have recorded it, without reading it."""
+        return self.table(spec).note().get("rows", 0)
+
+    def published_until(self, spec: TableSpec) -> datetime | None:
+        """The latest delivery that a data table shows. It is ahead of the watermark after a run was cut off."""
+        noted = self.table(spec).note().get("loaded_at")
+        return datetime.fromisoformat(noted) if noted else None
+
+    def first_copies(self, spec: TableSpec) -> DataFrame:
+        """Each row of a silver or gold table once, from a plain scan. Only columns that never change are current.
+
+        Beyond the oldest segment, a row is taken from the segment of the batch that inserted it.
+        """
+        table = self.table(spec)
+        segments = table.segments()
+        if not spec.key or len(segments) < 2:
+            return table.scan()
+        is_insert = f"_updated_at IS NULL AND _batch_id = {SEGMENT_NUMBER}"
+        return table.scan().where(f"{SEGMENT} = {literal(segments[0].name)} OR ({is_insert})")
+
     def compact(self, max_segments: int = 1, tables: Iterable[TableSpec] = DATA_TABLES) -> None:
         """Fold the updatable tables that have more than `max_segments` segments. No row changes."""
         for spec in tables:

@@ -19,6 +19,7 @@ from bankstrata.model.columns import Columns, TableSpec, ddl
 from bankstrata.operators.merge import RowCounts
 from bankstrata.operators.newest import newest_per_key
 from bankstrata.operators.quality import CheckResult, QualityGateError
+from bankstrata.storage.files import NumberedFiles
 from bankstrata.storage.table import Store
 
 RUNNING, SUCCESS, FAILED = "Running", "Success", "Failed"
@@ -149,8 +150,9 @@ class Audit:
             store.declare(spec)
         self._store = store
         self._executed_by = executed_by
-        self._last_batch_id = self._highest_id(BATCH_LOG)
-        self._last_step_id = self._highest_id(STEP_LOG)
+        self._entries = {spec: NumberedFiles(store.files, store.path(spec)) for spec in LOGS}
+        self._last_batch_id = self._entries[BATCH_LOG].highest()
+        self._last_step_id = self._entries[STEP_LOG].highest()
 
     def new_batch(self, run_at: datetime, layer: str, source_system: str, parent: Batch | None = None) -> Batch:
         """Take the next batch id. The batch is logged only once it is `running`."""
@@ -192,7 +194,7 @@ class Audit:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """One of `LOGS`, with the latest entry of each batch or step."""
-        entries = self._store.spark.read.schema(ddl(spec.columns)).json(self._store.path(spec))
+        entries = self._store.spark.read.json(self._store.path(spec), ddl(spec.columns), recursiveFileLookup=True)
         return newest_per_key(entries, spec.key, ["end_time"]) if spec.key else entries
 
     def _log_batch(self, batch: Batch, status: str, timing: dict) -> None:
@@ -215,8 +217,4 @@ class Audit:
         self._write(ERROR_LOG, step.step_id, "error", [entry])
 
     def _write(self, spec: TableSpec, number: int, event: str, entries: list[dict]) -> None:
-        self._store.files.write_records(f"{self._store.path(spec)}/{number:012d}.{event.lower()}.json", entries)
-
-    def _highest_id(self, spec: TableSpec) -> int:
-        names = self._store.files.names(self._store.path(spec))
-        return max((int(name.partition(".")[0]) for name in names if not name.startswith("_")), default=0)
+        self._store.files.write_records(self._entries[spec].path(number, event.lower()), entries)

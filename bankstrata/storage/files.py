@@ -18,6 +18,10 @@ class Files:
         # On a local disk Hadoop would write a checksum file beside every log entry.
         self._system = system.getRawFileSystem() if system.getUri().getScheme() == "file" else system
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme, so that it means the same to every process."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -60,6 +64,24 @@ class Files:
         return WorkFolder(self, parent)
 
 
+class NumberedFiles:
+    """Small files with rising numbers, a thousand numbers to a subfolder so that no listing grows with the years."""
+
+    def __init__(self, files: Files, folder: str):
+        self._files = files
+        self._folder = folder
+
+    def path(self, number: int, label: str) -> str:
+        return f"{self._folder}/{number // 1000:09d}/{number:012d}.{label}.json"
+
+    def highest(self) -> int:
+        """The highest number in use, or 0."""
+        for group in reversed([name for name in self._files.names(self._folder) if name.isdigit()]):
+            if names := self._files.names(f"{self._folder}/{group}"):
+                return int(names[-1].partition(".")[0])
+        return 0
+
+
 class WorkFolder:
     """A freshly named folder for work in progress. It is the only thing that the library ever removes."""
 

@@ -2,13 +2,13 @@
 
 Parquet cannot update a row, so a load writes only the rows that it adds or changes, as a new *segment*, and
 readers take each key's row from the newest segment that has it. A segment is written elsewhere and then
-renamed into place: it appears whole or not at all, and a load costs what it changes, not what is stored.
+renamed into place: it appears whole or not at all, and a load writes what it changes, not what is stored.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from bankstrata.functions.sql import literal
 from bankstrata.model.columns import TableSpec, ddl
 from bankstrata.operators.frames import empty_frame
-from bankstrata.operators.joins import narrow_to
 from bankstrata.operators.newest import newest_per_key, recency_rank
-from bankstrata.storage.drafts import PART, Draft, write_draft
+from bankstrata.storage.drafts import Draft, write_draft
 from bankstrata.storage.files import Files
 
 SEGMENT = "_segment"
+SEGMENT_NUMBER = f"CAST(substring_index({SEGMENT}, '-', 1) AS bigint)"
 
 # Jobs compact a keyed table once it has more segments than this.
 MAX_SEGMENTS = 24
@@ -31,7 +31,7 @@ _NOTE_FILE = "_note.json"
 _SCHEMA_FILE = "_schema.json"
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Segment:
     """A full segment holds the whole table and supersedes all before it. Names sort from old to new."""
 
@@ -43,13 +43,18 @@ class Segment:
         return f"{self.number:018d}-{'full' if self.full else 'delta'}"
 
 
+def newest_copies(copies: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of scanned rows, each key's copy from the newest segment. A join on that key can reuse the shuffle."""
+    return newest_per_key(copies, key, [SEGMENT]).drop(SEGMENT)
+
+
 class Store:
     """A folder of tables."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.files = Files(spark, root)
+        self.root = self.files.absolute(root)
 
     def path(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.name.replace('.', '/')}"
@@ -80,10 +85,9 @@ class Store:
 
         Tables that an earlier attempt already gave their segment `number` are left alone.
         """
-        counts = {f"rows_{index}": f"count_if({PART} = {literal(spec.name)})" for index, spec in enumerate(specs)}
-        with self.draft(rows, counts) as draft:
-            for spec, count in zip(specs, counts):
-                self.table(spec).publish_once(number, draft.part(spec.name), draft.metrics[count])
+        with self.draft(rows) as draft:
+            for spec in specs:
+                self.table(spec).publish_once(number, draft.part(spec.name))
 
 
 class Table:
@@ -115,73 +119,67 @@ class Table:
         return any(segment.number >= number for segment in self.segments())
 
     def note(self) -> dict:
-        """What the loads so far recorded about the table, such as its row count. It changes with the rows."""
+        """What the loads so far recorded about the table. It changes in the same step as the rows."""
         segments = self.segments()
-        if not segments:
-            return {"rows": 0}
-        return self._store.files.read_records(f"{self._folder(segments[-1])}/{_NOTE_FILE}")[0]
+        return self._store.files.read_records(f"{self._folder(segments[-1])}/{_NOTE_FILE}")[0] if segments else {}
 
-    def scan(self, near: DataFrame | None = None) -> DataFrame:
-        """Every stored copy of every row, with its `SEGMENT`. Unlike `read`, this never shuffles."""
-        return self._scan(self.segments(), near)
+    def scan(self) -> DataFrame:
+        """Every stored copy of every row, with its `SEGMENT`."""
+        return self._scan(self.segments())
 
-    def first_copies(self) -> DataFrame:
-        """One copy of each row without a shuffle: the oldest, so only good for columns that never change.
+    def read(self, after: int | None = None) -> DataFrame:
+        """The current rows; with `after`, only the segments beyond that number are opened.
 
-        It relies on the audit columns: beyond the first segment, a row is new in the segment of the batch that
-        inserted it.
+        The oldest segment is the bulk of a table. It is not ranked but merely checked against the later keys, so
+        filters reach its files and it is shuffled only if those keys are too many to broadcast.
         """
-        segments = self.segments()
-        if len(segments) < 2 or not self.spec.key:
-            return self._scan(segments)
-        is_inserted = f"_updated_at IS NULL AND _batch_id = CAST(substring_index({SEGMENT}, '-', 1) AS bigint)"
-        return self._scan(segments).where(f"{SEGMENT} = '{segments[0].name}' OR ({is_inserted})")
+        segments = [segment for segment in self.segments() if after is None or segment.number > after]
+        if not self.spec.key or len(segments) < 2:
+            return self._scan(segments).drop(SEGMENT)
+        key, later = list(self.spec.key), self._scan(segments[1:])
+        untouched = self._scan(segments[:1]).drop(SEGMENT).join(later.selectExpr(*key), key, "left_anti")
+        return newest_copies(later, key).unionByName(untouched)
 
     def live_sql(self) -> str:
-        """A query for the current rows that looks at the folder anew each time it runs."""
-        copies = f"parquet.`{self.path}`"
+        """`read` as a query that lists the folder anew each time it runs. The table must have a segment."""
+        key, columns = ", ".join(self.spec.key), ", ".join(self.spec.columns)
+        copies = "parquet.`" + self.path.replace("`", "``") + "`"
+        oldest = literal(self.segments()[0].name)
         if not self.spec.key:
-            return f"SELECT * FROM {copies}"
-        return f"SELECT * FROM (SELECT *, {recency_rank(self.spec.key, [SEGMENT])} AS _rank FROM {copies}) WHERE _rank = 1"
-
-    def read(self, after: int | None = None, near: DataFrame | None = None) -> DataFrame:
-        """The current rows.
-
-        With `after`, only the segments beyond that number are opened. `near` holds wanted values of one key
-        column; rows with other values may be left out early to spare them the shuffle.
+            return f"SELECT {columns} FROM {copies}"
+        later = f"{copies} WHERE {SEGMENT} > {oldest}"
+        return f"""
+            SELECT {columns} FROM (SELECT *, {recency_rank(self.spec.key, [SEGMENT])} AS _rank FROM {later})
+            WHERE _rank = 1
+            UNION ALL
+            SELECT {columns} FROM (SELECT * FROM {copies} WHERE {SEGMENT} = {oldest})
+            LEFT ANTI JOIN (SELECT {key} FROM {later}) USING ({key})
         """
-        segments = [segment for segment in self.segments() if after is None or segment.number > after]
-        rows = self._scan(segments, near)
-        if self.spec.key and len(segments) > 1:
-            rows = newest_per_key(rows, self.spec.key, [SEGMENT])
-        return rows.drop(SEGMENT)
-
-    def publish(self, number: int, folder: str, added: int = 0, full: bool = False, **note) -> None:
-        """Turn a draft's folder into segment `number`, which brings `added` new keys, or replaces all if `full`."""
-        earlier = self.note()
-        rows = added if full else earlier["rows"] + added
-        self._store.files.write_records(f"{folder}/{_NOTE_FILE}", [{**earlier, **note, "rows": rows}])
+
+    def publish(self, number: int, folder: str, full: bool = False, **note) -> None:
+        """Turn a draft's folder into segment `number`; if `full`, it replaces the table. `note` adds to the note."""
+        self._store.files.write_records(f"{folder}/{_NOTE_FILE}", [{**self.note(), **note}])
         self._store.files.move(folder, self._folder(Segment(number, full)))
 
-    def publish_once(self, number: int, folder: str, added: int = 0) -> None:
+    def publish_once(self, number: int, folder: str) -> None:
         """Publish unless an earlier attempt already did."""
         if not self.has_reached(number):
-            self.publish(number, folder, added)
+            self.publish(number, folder)
 
-    def write_once(self, number: int, rows: DataFrame, full: bool = False) -> None:
-        """Write and publish `rows` as segment `number`, unless an earlier attempt already did."""
+    def write_once(self, number: int, rows: DataFrame, full: bool = False, **noted: str) -> None:
+        """Write and publish `rows` unless an earlier attempt already did. The aggregates `noted` go in the note."""
         if not self.has_reached(number):
-            self._write(number, rows, full)
+            self._write(number, rows, full, noted)
 
     def compact(self, max_segments: int = 1) -> None:
-        """Fold a keyed table with more than `max_segments` segments into one, which is read without a shuffle."""
+        """Fold a keyed table with more than `max_segments` segments into one, which is read without a join."""
         segments = self.segments()
         if self.spec.key and len(segments) > max_segments:
-            self._write(segments[-1].number, self.read(), full=True)
+            self._write(segments[-1].number, self.read(), full=True, noted={})
 
-    def _write(self, number: int, rows: DataFrame, full: bool) -> None:
-        with self._store.draft(rows, {"rows": "count(*)"}, columns=self.spec.columns) as draft:
-            self.publish(number, draft.path, draft.metrics["rows"], full)
+    def _write(self, number: int, rows: DataFrame, full: bool, noted: Mapping[str, str]) -> None:
+        with self._store.draft(rows, noted, columns=self.spec.columns) as draft:
+            self.publish(number, draft.path, full, **draft.metrics)
 
     def _stored_segments(self) -> list[Segment]:
         matches = map(_SEGMENT_FOLDER.fullmatch, self._store.files.names(self.path))
@@ -191,10 +189,9 @@ class Table:
     def _folder(self, segment: Segment) -> str:
         return f"{self.path}/{SEGMENT}={segment.name}"
 
-    def _scan(self, segments: list[Segment], near: DataFrame | None = None) -> DataFrame:
+    def _scan(self, segments: list[Segment]) -> DataFrame:
         columns = {**self.spec.columns, SEGMENT: "string"}
         if not segments:
             return empty_frame(self._store.spark, columns)
         reader = self._store.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        rows = reader.parquet(*map(self._folder, segments))
-        return rows if near is None else narrow_to(rows, near)
+        return reader.parquet(*map(self._folder, segments))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from bankstrata.functions.dates import BEGINNING
 from bankstrata.model.columns import TableSpec, ddl
+from bankstrata.storage.files import NumberedFiles
 from bankstrata.storage.table import Store
 
 WATERMARK = TableSpec(
@@ -47,10 +48,9 @@ class Watermarks:
         """Open the table; a new one is seeded from `systems`, which maps table names to source systems."""
         store.declare(WATERMARK)
         self._store = store
-        self._folder = store.path(WATERMARK)
-        copies = [name for name in store.files.names(self._folder) if not name.startswith("_")]
-        self._version = int(copies[-1].partition(".")[0]) if copies else 0
-        if copies:
+        self._copies = NumberedFiles(store.files, store.path(WATERMARK))
+        self._version = self._copies.highest()
+        if self._version:
             self._marks = {
                 row["target_object"]: Watermark(**{**row, "last_loaded": datetime.fromisoformat(row["last_loaded"])})
                 for row in store.files.read_records(self._file(self._version))
@@ -72,7 +72,7 @@ class Watermarks:
         return self._store.spark.read.schema(ddl(WATERMARK.columns)).json(self._file(self._version))
 
     def _file(self, version: int) -> str:
-        return f"{self._folder}/{version:012d}.json"
+        return self._copies.path(version, "watermarks")
 
     def _save(self, marks: dict[str, Watermark]) -> None:
         self._store.files.write_records(self._file(self._version + 1), map(asdict, marks.values()))

@@ -9,6 +9,7 @@ from bankstrata.functions.text import is_valid_key
 from bankstrata.model.columns import TableSpec
 from bankstrata.model.sources import ACCOUNTS, ARRIVAL_COLUMNS
 from bankstrata.operators.frames import union_all
+from bankstrata.operators.joins import narrow_to
 from bankstrata.operators.newest import newest_per_key
 from bankstrata.session import scratch_folder
 from bankstrata.sources.archive import Archive
@@ -40,7 +41,7 @@ class AccountUpsert(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         accepted = batch.where("reason IS NULL")
-        stored = self.store.table(CURRENT).before(number).scan(near=accepted.select("account_id"))
+        stored = narrow_to(self.store.table(CURRENT).before(number).scan(), accepted.select("account_id"))
         contenders = union_all([accepted, stored.selectExpr("account_id", "updated_at", "record_no", "true AS is_old")])
         winners = newest_per_key(contenders, ["account_id"], ["updated_at", "record_no", "is_old"])
         outputs = {REJECTED: batch.where("reason IS NOT NULL"), CURRENT: winners.where("is_old IS NULL").drop("is_old")}

@@ -9,10 +9,9 @@ from bankstrata.functions.sql import named
 from bankstrata.model.columns import TableSpec, only
 from bankstrata.model.sources import TRANSACTIONS
 from bankstrata.operators.frames import fan_out_where, union_all
-from bankstrata.operators.newest import newest_per_key
 from bankstrata.session import scratch_folder
 from bankstrata.sources.archive import Archive
-from bankstrata.storage.table import SEGMENT, Store
+from bankstrata.storage.table import Store, newest_copies
 from bankstrata.streaming.job import StreamJob, near_days_of
 
 MAX_GAP_SECONDS = 300
@@ -52,7 +51,7 @@ class BurstDetector(StreamJob):
         # A run that spans midnight has no `day`, and is always looked at. Runs only grow, so whenever an old copy
         # of a run passes this filter, its newest copy does too.
         copies = runs.before(number).scan().where(f"day IS NULL OR {is_near}")
-        stored = newest_per_key(copies, RUNS.key, [SEGMENT]).where("debit_count > 0")
+        stored = newest_copies(copies, RUNS.key).where("debit_count > 0")
         changed = _changed_runs(_as_slots(events.read(after=number - 1)), stored)
         runs.write_once(number, changed.sortWithinPartitions("day"))
 

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from bankstrata.functions.sql import one_of
 from bankstrata.model.columns import TableSpec, ddl, only
 from bankstrata.model.sources import ARRIVAL_COLUMNS, Source
 from bankstrata.plans.cleaning import clean_ids
@@ -87,5 +86,6 @@ def near_days_of(batch: DataFrame, column: str) -> str:
 
     The days are few whatever the size of the batch, and as constants they reach the Parquet reader.
     """
-    days = batch.selectExpr(f"explode(array({column} - 1, {column}, {column} + 1))").distinct().collect()
-    return one_of(column, sorted(day for (day,) in days)) if days else "false"
+    days = batch.selectExpr(f"unix_date({column})").distinct().collect()
+    near = sorted({day + shift for (day,) in days for shift in (-1, 0, 1)})
+    return f"{column} IN ({', '.join(f'date_from_unix_date({day})' for day in near)})" if near else "false"
