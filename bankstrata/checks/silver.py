@@ -62,7 +62,7 @@ def silver_findings(warehouse: Warehouse, now: datetime) -> DataFrame:
         linked = rows = table.read()
         for column, name in source.parents.items():
             parent = SOURCES_BY_NAME[name]
-            known = warehouse.first_copies(SILVER[parent]).selectExpr(f"{parent.key} AS {column}")
+            known = warehouse.first_copies(SILVER[parent]).selectExpr(f"{parent.key} AS {column}").distinct()
             linked = mark_known(linked, known, column, f"_has_{column}", profile=table.scan())
         variants = ((check.fault, _finding(literal(check.name), check.column)) for check in row_checks(source, now))
         by_row = fan_out_where(linked, [f"{source.key} AS business_id"], variants)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from bankstrata.storage.drafts import materialize
 
 CLUSTERS = 4
 # k-means can settle in a poor optimum, so it starts several times and the tightest result is kept.
-STARTS = 6
+STARTS = 4
 MAX_ITERATIONS = 100
 
 _KINDS = {
@@ -28,6 +30,9 @@ _KINDS = {
 }
 SHARES = (*_KINDS, "others")
 
+# Adds a `cluster_id` to rows that have the `SHARES`.
+Assignment = Callable[[DataFrame], DataFrame]
+
 
 def type_mix(transactions: DataFrame) -> DataFrame:
     """Per account: its number of completed transactions, and the share of each kind among them."""
@@ -43,25 +48,34 @@ def type_mix(transactions: DataFrame) -> DataFrame:
 
 def account_clusters(spark: SparkSession, data_dir: str, centres_folder: str | None = None) -> DataFrame:
     """Each account's cluster and its distance from the cluster's mean. The means are stored as Parquet."""
-    mixes = materialize(type_mix(Archive(spark, data_dir).latest(TRANSACTIONS)), accounts="count(*)")
-    points = mixes.read().withColumn("features", array_to_vector(F.array(*SHARES)))
-    if mixes.metrics["accounts"]:
-        assigned = _tightest_model(points).transform(points)
-    else:
-        assigned = points.withColumn("cluster_id", F.lit(0))
-
+    accounts = materialize(type_mix(Archive(spark, data_dir).latest(TRANSACTIONS))).read()
     folder = centres_folder or scratch_folder(spark, "behaviour-centres")
-    means = assigned.groupBy("cluster_id").agg(*named(**{f"mean_{name}": f"avg({name})" for name in SHARES}))
-    means.write.parquet(folder)
+    # Many accounts have the same mix, so the iterations work on distinct mixes with weights.
+    with materialize(accounts.groupBy(*SHARES).agg(*named(weight="count(*)")), size="count(*)") as mixes:
+        assign = _k_means(mixes.read()) if mixes.metrics["size"] > CLUSTERS else _cluster_each(mixes.read())
+        coordinates = {f"mean_{name}": f"sum({name} * weight) / sum(weight)" for name in SHARES}
+        means = assign(mixes.read()).groupBy("cluster_id").agg(*named(**coordinates))
+        means.write.parquet(folder)
+
     one_per_cluster = F.broadcast(spark.read.schema(means.schema).parquet(folder))
-    squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in SHARES)
-    return assigned.join(one_per_cluster, "cluster_id").selectExpr(
-        "account_id", "transaction_count", "cluster_id", f"sqrt({squares}) AS centre_distance"
-    )
+    distance = f"sqrt({' + '.join(f'pow({name} - mean_{name}, 2)' for name in SHARES)}) AS centre_distance"
+    placed = assign(accounts).join(one_per_cluster, "cluster_id")
+    return placed.selectExpr("account_id", "transaction_count", "cluster_id", distance)
+
 
+def _k_means(mixes: DataFrame) -> Assignment:
+    def as_points(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("features", array_to_vector(F.array(*SHARES)))
 
-def _tightest_model(points: DataFrame) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=CLUSTERS, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster_id").fit(points)
+        search = KMeans(k=CLUSTERS, seed=seed, maxIter=MAX_ITERATIONS, weightCol="weight", predictionCol="cluster_id")
+        return search.fit(as_points(mixes))
+
+    tightest = min(side_by_side(mixes.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+    return lambda rows: tightest.transform(as_points(rows))
+
 
-    return min(side_by_side(points.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+def _cluster_each(few_mixes: DataFrame) -> Assignment:
+    """With no more mixes than clusters, each is a cluster of its own."""
+    known = F.lit([list(mix) for mix in few_mixes.select(*SHARES).collect()]).cast("array<array<double>>")
+    return lambda rows: rows.withColumn("cluster_id", (F.array_position(known, F.array(*SHARES)) - 1).cast("int"))

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from bankstrata.functions.changes import any_differs, is_later
-from bankstrata.functions.sql import literal
+from bankstrata.functions.sql import literal, one_of
 from bankstrata.model.columns import business, conformed
 from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, EMPLOYEES, LOANS, TRANSACTIONS, Source
 from bankstrata.model.tables import BAD_KEYS, BRONZE, ORPHANS, SILVER
@@ -76,7 +76,8 @@ class SilverLoad(Load):
     def without_offenders(self, context: LoadContext, change: Change) -> Change:
         (draft,) = change.drafts
         self.quarantine(context, change, BAD_KEYS[self.source], draft.part(_OFFENDERS))
-        checks = score(draft.read().where(f"{PART} <> '{_ORPHANS}'"), load_rules(self.source, change.loaded_at))
+        remaining = draft.read().where(one_of(PART, (_ACCEPTED, _UNCHANGED)))
+        checks = score(remaining, load_rules(self.source, change.loaded_at))
         return replace(change, checks=checks, counts=replace(change.counts, extracted=checks[0].records_checked))
 
     def _stage(self, context: LoadContext, arrived: DataFrame) -> DataFrame:

@@ -96,7 +96,8 @@ def assert_same_rows(actual: list[dict], expected: list[dict], columns: list[str
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
     if floats:
         for left, right in zip(project(actual, exact + floats), project(expected, exact + floats)):
-            assert left[len(exact) :] == pytest.approx(right[len(exact) :], rel=1e-9, abs=1e-6)
+            for one, other in zip(left[len(exact) :], right[len(exact) :]):
+                assert one == (None if other is None else pytest.approx(other, rel=1e-9, abs=1e-6))
 
 
 def records(rows: DataFrame) -> list[dict]:
