@@ -9,8 +9,8 @@ WITH placed AS (
     WHERE status = 'Completed' AND transaction_date IS NOT NULL
 )
 SELECT month_start, currency,
-    CASE grouping(region, branch_id) WHEN 0 THEN 'branch' WHEN 1 THEN 'region' ELSE 'bank' END AS grain, region, branch_id,
-    count(*) AS transaction_count,
+    CASE grouping(region, branch_id) WHEN 0 THEN 'branch' WHEN 1 THEN 'region' ELSE 'bank' END AS grain,
+    region, branch_id, count(*) AS transaction_count,
     coalesce(sum(amount) FILTER (debit_credit = 'C'), 0)::DECIMAL(28, 2) AS credit_amount,
     coalesce(sum(amount) FILTER (debit_credit = 'D'), 0)::DECIMAL(28, 2) AS debit_amount,
     count(*) FILTER (is_flagged) AS flagged_count, count(DISTINCT account_id) AS active_accounts

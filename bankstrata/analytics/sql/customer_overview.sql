@@ -1,7 +1,8 @@
 -- Accounts, activity and loans per customer.
 -- uses: latest_customers, latest_accounts, latest_transactions, latest_loans
 WITH owned AS (
-    SELECT customer_id, is_flagged, transaction_date_time FROM latest_transactions JOIN latest_accounts USING (account_id)
+    SELECT customer_id, is_flagged, transaction_date_time
+    FROM latest_transactions JOIN latest_accounts USING (account_id)
 )
 SELECT customer_id, segment, risk_band,
     (SELECT count(*) FROM latest_accounts WHERE customer_id = c.customer_id) AS account_count,

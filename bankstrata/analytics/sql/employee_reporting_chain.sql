@@ -4,7 +4,8 @@ WITH RECURSIVE above(employee_id, superior) AS (
     SELECT employee_id, employee_id FROM latest_employees
     UNION
     SELECT a.employee_id, m.employee_id
-    FROM above a JOIN latest_employees e ON e.employee_id = a.superior JOIN latest_employees m ON m.employee_id = e.manager_id
+    FROM above a JOIN latest_employees e ON e.employee_id = a.superior
+    JOIN latest_employees m ON m.employee_id = e.manager_id
 ),
 ends AS (
     SELECT e.employee_id AS superior, if(e.manager_id IS NULL, 'top', 'missing_manager') AS status

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bankstrata.checks.reports import violation_totals
 from bankstrata.functions.sql import any_of, literal, named
 from bankstrata.jobs.replay import replay
 from bankstrata.model.columns import TableSpec
@@ -88,7 +89,7 @@ def table_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
         by_id = rows.selectExpr("*", successor).groupBy(id_column).agg(*faults)
     else:
         by_id = rows.groupBy(id_column).agg(*named(unique_business_id="count(*) - 1"))
-    return union_all([_totals(by_key.drop(key)), _totals(by_id.drop(id_column))])
+    return union_all([violation_totals(by_key.drop(key)), violation_totals(by_id.drop(id_column))])
 
 
 def keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +104,3 @@ def keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all deliveries into the star schema and return its `constraint_violations`."""
     return constraint_violations(replay(spark, data_dir, ALL_LOADS))
-
-
-def _totals(counts: DataFrame) -> DataFrame:
-    summed = counts.agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in counts.columns}))
-    return fan_out(summed, [], ({"constraint_name": literal(name), "violations": name} for name in counts.columns))

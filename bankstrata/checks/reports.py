@@ -1,4 +1,4 @@
-"""Put the findings of several tables into one report."""
+"""Put findings together into reports."""
 
 from __future__ import annotations
 
@@ -6,11 +6,17 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
-from bankstrata.functions.sql import literal
+from bankstrata.functions.sql import literal, named
 from bankstrata.model.sources import SOURCES, Source
-from bankstrata.operators.frames import union_all
+from bankstrata.operators.frames import fan_out, union_all
 
 
 def per_source(check: Callable[[Source], DataFrame], sources: Iterable[Source] = SOURCES) -> DataFrame:
     """The rows that `check` gives for each source, led by its `table_name`."""
     return union_all(check(source).selectExpr(f"{literal(source.name)} AS table_name", "*") for source in sources)
+
+
+def violation_totals(counts: DataFrame) -> DataFrame:
+    """Add up a frame with one column of counts per constraint, into rows of `constraint_name` and `violations`."""
+    summed = counts.agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in counts.columns}))
+    return fan_out(summed, [], ({"constraint_name": literal(name), "violations": name} for name in counts.columns))

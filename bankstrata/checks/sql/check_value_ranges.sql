@@ -7,7 +7,8 @@ WITH judged AS (
             {rule_name: 'customer_since_future', value: customer_since, fails: customer_since > 2025},
             {rule_name: 'customer_since_mismatch', value: customer_since, fails: customer_since <> year(onboard_date)}]
         WHEN 'cbs_accounts' THEN [
-            {rule_name: 'interest_rate_range', value: interest_rate, fails: (interest_rate BETWEEN 0 AND 25) IS NOT TRUE},
+            {rule_name: 'interest_rate_range', value: interest_rate,
+                fails: (interest_rate BETWEEN 0 AND 25) IS NOT TRUE},
             {rule_name: 'checking_interest', value: interest_rate,
                 fails: interest_rate > 0 AND account_type IN ('Checking', 'Business Checking')}]
         WHEN 'los_loan_applications' THEN [

@@ -3,7 +3,8 @@
 WITH applied AS (
     SELECT b.* EXCLUDE (record_no, manager_employee_id) REPLACE (zip_code::VARCHAR AS zip_code),
         manager_employee_id AS manager_id, e.employee_id AS keyed_manager_id
-    FROM branch_writes b LEFT JOIN silver_hrms_employees e ON e.employee_id = manager_employee_id AND e._created_at <= now
+    FROM branch_writes b
+    LEFT JOIN silver_hrms_employees e ON e.employee_id = manager_employee_id AND e._created_at <= now
 )
 SELECT * EXCLUDE (content) REPLACE (first_value(opened_date) OVER history AS opened_date) FROM (
     SELECT *, [

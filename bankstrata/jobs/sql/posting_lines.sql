@@ -20,5 +20,6 @@ SELECT file_name, line_no, f,
         regexp_full_match(f[9], moment), regexp_full_match(f[20], moment),
         f[19] IN ('0', '1'),
         list_bool_and(list_transform([f[7], f[9], f[20]],
-            lambda text: text IS NULL OR coalesce(try_cast(text[:10] AS DATE) >= DATE '0001-01-01', false)))])) AS is_bad
+            lambda text: text IS NULL
+                OR coalesce(try_cast(text[:10] AS DATE) >= DATE '0001-01-01', false)))])) AS is_bad
 FROM forms

@@ -56,7 +56,8 @@ failures AS (
         'New Currency': count_if(currency NOT IN ('CAD', 'USD', 'GBP', 'EUR')),
         'Invalid Transaction Date': count_if(transaction_date > now),
         'Invalid Transaction DateTime':
-            count_if(transaction_date || ' ' || transaction_time <> strftime(transaction_date_time, '%Y-%m-%d %H:%M:%S')),
+            count_if(transaction_date || ' ' || transaction_time
+                <> strftime(transaction_date_time, '%Y-%m-%d %H:%M:%S')),
         'Invalid Creation Date': count_if(created_at > now)}
     FROM loads LEFT JOIN (SELECT * FROM staged_transactions WHERE has_parent) USING (now)
     WHERE table_name = 'cbs_transactions' GROUP BY table_name, now

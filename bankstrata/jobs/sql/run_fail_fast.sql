@@ -9,9 +9,11 @@ finished AS (
     FROM warehouse_steps s
     WHERE NOT EXISTS (
         SELECT * FROM failure
-        WHERE run_at > failed_at OR (run_at = failed_at AND (layer = 'Gold' OR (layer = 'Silver' AND turn >= failed_turn))))
+        WHERE run_at > failed_at
+            OR (run_at = failed_at AND (layer = 'Gold' OR (layer = 'Silver' AND turn >= failed_turn))))
     GROUP BY target_object
 )
 SELECT target_object, coalesce(loaded_at, TIMESTAMP '1900-01-01') AS last_loaded, coalesce(stored, 0) AS rows_stored,
-    CASE WHEN error_code IS NOT NULL THEN 'Failed' WHEN loaded_at IS NOT NULL THEN 'Success' END AS last_status, error_code
+    CASE WHEN error_code IS NOT NULL THEN 'Failed' WHEN loaded_at IS NOT NULL THEN 'Success' END AS last_status,
+    error_code
 FROM warehouse_tables LEFT JOIN finished USING (target_object) LEFT JOIN failure ON failed_table = target_object

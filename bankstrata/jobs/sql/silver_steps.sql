@@ -3,7 +3,8 @@
 WITH staged(table_name, id, run_at) AS (
     SELECT 'crm_customers', customer_id, now FROM staged_customers WHERE starts_with(customer_id, 'CUST')
     UNION SELECT 'hrms_employees', employee_id, now FROM staged_employees WHERE starts_with(employee_id, 'EMP')
-    UNION SELECT 'cbs_accounts', account_id, now FROM staged_accounts WHERE has_parent AND starts_with(account_id, 'ACC')
+    UNION SELECT 'cbs_accounts', account_id, now FROM staged_accounts
+        WHERE has_parent AND starts_with(account_id, 'ACC')
     UNION SELECT 'cbs_branches', branch_id, extracted_at FROM branch_records WHERE starts_with(branch_id, 'BRN')
     UNION SELECT 'cbs_transactions', transaction_id, now FROM staged_transactions
         WHERE has_parent AND starts_with(transaction_id, 'TXN')

@@ -1,4 +1,4 @@
-"""The warehouse's eighteen data tables, and the quarantine tables beside them."""
+"""The warehouse's eighteen data tables, and the side tables that their loads keep."""
 
 from __future__ import annotations
 
@@ -51,6 +51,14 @@ def _silver(source: Source) -> TableSpec:
 
 SILVER = {source: _silver(source) for source in SOURCES}
 
+# Records that were stamped later than their own delivery, and so can still outrank records that come after them.
+DATED_AHEAD = {
+    source: TableSpec(
+        f"state.{source.name}_dated_ahead", {source.key: "string", "_stamp": "timestamp_ntz", "_record_no": "bigint"}
+    )
+    for source in SOURCES
+}
+
 
 def _gold(name: str, key: str, source: Source, audit: Columns, **replacements: Columns) -> TableSpec:
     columns = {key: "bigint", **_spliced(_CLEANED[source], **replacements), **audit}

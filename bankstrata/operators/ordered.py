@@ -15,8 +15,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.functions.sql import literal, named, one_of
-from bankstrata.operators.frames import struct_of, union_all
+from bankstrata.functions.sql import literal, named, one_of, translated
+from bankstrata.operators.frames import union_all
 from bankstrata.operators.newest import newest_per_key, oldest_per_key
 from bankstrata.operators.skew import MAX_SLICES, hot_key_cuts
 
@@ -41,15 +41,20 @@ class Ordering:
         return cls(key, order, hot_key_cuts(profile, key, order))
 
     @property
-    def last_slice(self) -> int:
-        return 1 + max(map(len, self.cuts.values()), default=0)
+    def slices(self) -> dict[Any, range]:
+        """The slice numbers of each hot key. A row's number is 1 plus the cuts, of all keys, up to its place."""
+        numbers, first = {}, 1
+        for value in sorted(self.cuts):
+            numbers[value] = range(first, first + len(self.cuts[value]) + 1)
+            first = numbers[value][-1]
+        return numbers
 
     @property
     def is_hot(self) -> str:
         return one_of(self.key, self.cuts)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Number the slices of each hot key from 1; the rows of all other keys get slice 0."""
+        """Add each row's slice number, which is 0 unless its key is hot."""
         return rows.withColumn(_SLICE, self._slice_number(rows) if self.cuts else F.lit(0))
 
     def window(self, descending: bool = False, ties: str = "") -> str:
@@ -57,18 +62,15 @@ class Ordering:
         return f"PARTITION BY {self.key}, {_SLICE} ORDER BY {order}{ties and ', ' + ties}"
 
     def _slice_number(self, rows: DataFrame) -> Column:
-        """Binary search in the key's sorted cuts, which enter the plan as one constant."""
-        fields = [f"c{index}" for index in range(len(self.order))]
-        kinds = dict(rows.dtypes)
-        cut_type = ", ".join(f"{field}: {kinds[column]}" for field, column in zip(fields, self.order))
-        lists = [[dict(zip(fields, cut)) for cut in sorted(cuts)] for cuts in self.cuts.values()]
-        constant = f"from_json({literal(json.dumps(lists, default=str))}, 'array<array<struct<{cut_type}>>>')"
-        hot_keys = ", ".join(map(literal, self.cuts))
-        own_cuts = f"map_from_arrays(array({hot_keys}), {constant})[{self.key}]"
-        position = struct_of(dict(zip(fields, self.order)))
-        strides = ", ".join(str(1 << power) for power in reversed(range(self.last_slice.bit_length())))
-        advance = f"if(try_element_at({own_cuts}, passed + stride) <= {position}, passed + stride, passed)"
-        search = f"aggregate(array({strides}), 0, (passed, stride) -> {advance})"
+        """Binary search in the sorted cuts, which enter the plan as one constant."""
+        columns, kinds = [self.key, *self.order], dict(rows.dtypes)
+        cuts = sorted((value, *cut) for value, own_cuts in self.cuts.items() for cut in own_cuts)
+        as_json = json.dumps([dict(zip(columns, cut)) for cut in cuts], default=str)
+        fields = ", ".join(f"{column}: {kinds[column]}" for column in columns)
+        constant = f"from_json({literal(as_json)}, 'array<struct<{fields}>>')"
+        strides = ", ".join(str(1 << power) for power in range(len(cuts).bit_length(), -1, -1))
+        is_passed = f"try_element_at({constant}, passed + stride) <= struct({', '.join(columns)})"
+        search = f"aggregate(array({strides}), 0, (passed, stride) -> if({is_passed}, passed + stride, passed))"
         return F.expr(f"if({self.is_hot}, 1 + {search}, 0)")
 
 
@@ -134,12 +136,11 @@ def _with_neighbour(rows: DataFrame, ordering: Ordering, values: Mapping[str, st
 def _carried_over(sliced: DataFrame, ordering: Ordering, descending: bool) -> DataFrame:
     """For each slice of a hot key, a copy of the nearest row before it, or after it if `descending`."""
     key = ordering.key
-    if descending:
-        edge_row, step, direction, end = oldest_per_key, -1, "DESC", 1
-    else:
-        edge_row, step, direction, end = newest_per_key, 1, "ASC", ordering.last_slice
-    # A slice may be empty, so a row is carried on until it reaches a slice that has rows of its own.
-    reach = f"lead({_SLICE}, 1, {end}) OVER (PARTITION BY {key} ORDER BY {_SLICE} {direction}) AS _reach"
+    edge_row, step, direction = (oldest_per_key, -1, "DESC") if descending else (newest_per_key, 1, "ASC")
+    # A slice may be empty, so a row is carried on until it reaches a slice with rows of its own, or the key's end.
+    following = f"lead({_SLICE}) OVER (PARTITION BY {key} ORDER BY {_SLICE} {direction})"
+    end = translated(key, {value: numbers[::step][-1] for value, numbers in ordering.slices.items()})
+    reach = f"coalesce({following}, {end}) AS _reach"
     return (
         edge_row(sliced.where(ordering.is_hot), [key, _SLICE], ordering.order)
         .selectExpr("*", reach)

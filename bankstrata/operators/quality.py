@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 
 from bankstrata.functions.sql import any_of, named
 
-CRITICAL, WARNING, INFO = "Critical", "Warning", "Info"
+LEVELS = ("Critical", "Warning", "Info")
+CRITICAL, WARNING, INFO = LEVELS
 
+CHECK_STATUSES = ("Passed", "Warning", "Failed")
 _STATUS_ON_FAILURE = {CRITICAL: "Failed", WARNING: "Failed", INFO: "Warning"}
 
 

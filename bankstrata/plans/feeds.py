@@ -33,13 +33,10 @@ def pending_batches(warehouse: Warehouse, upstream: TableSpec, taken: Watermark)
 
 
 class Feed(Protocol):
-    """Raw records with their `record_no`, on either side of a silver table's watermark."""
+    """Raw records with their `record_no`."""
 
     def pending(self, source: Source, taken: Watermark, until: datetime) -> Pending | None:
-        """What has come since the watermark and by `until`; of full lists, only the latest."""
-
-    def earlier(self, source: Source, taken: Watermark) -> DataFrame:
-        """What came up to the watermark."""
+        """What has come since a silver table's watermark and by `until`; of full lists, only the latest."""
 
 
 class BronzeFeed:
@@ -51,9 +48,6 @@ class BronzeFeed:
     def pending(self, source: Source, taken: Watermark, until: datetime) -> Pending | None:
         return pending_batches(self._warehouse, BRONZE[source], taken)
 
-    def earlier(self, source: Source, taken: Watermark) -> DataFrame:
-        return self._warehouse.table(BRONZE[source]).before(taken.batch).scan()
-
 
 class ArchiveFeed:
     """An archive. It already holds every raw record, so a backfill takes what bronze would have, without a copy."""
@@ -70,7 +64,3 @@ class ArchiveFeed:
         if not source.is_full_list:
             rows = rows.where(f"{source.stamp} > {self._archive.watermark(source)}")
         return Pending(rows, due[-1])
-
-    def earlier(self, source: Source, taken: Watermark) -> DataFrame:
-        is_earlier = f"extracted_at <= {literal(taken.last_loaded)}" if taken.batch else "false"
-        return self._archive.raw(source).where(is_earlier)

@@ -68,7 +68,7 @@ class GoldLoad(Load):
         highest = warehouse.table(self.target).note().get("highest_key", 0)
         draft = warehouse.store.draft(
             fill_keys(merged, self._key, highest),
-            {**RowCounts.metrics(), "highest_key": f"greatest(max({self._key}), {highest})"},
+            {**RowCounts.metrics(), "highest_key": f"greatest(max(if(_inserted, {self._key}, NULL)), {highest})"},
             keep=IS_WRITTEN,
             columns=conformed(self.target.columns, self.stamps(context)),
         )

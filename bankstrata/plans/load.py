@@ -41,7 +41,7 @@ class Change:
     """A prepared load.
 
     `loaded_at` is the time of the delivery. Within the `drafts`, `rows` is the folder that becomes the table's next
-    segment, with `note`, and `set_aside` holds the folders bound for quarantine tables.
+    segment, with `note`, and `set_aside` holds the folders bound for side tables, such as the quarantine.
     """
 
     loaded_at: datetime
@@ -81,15 +81,15 @@ class Load(ABC):
     def publish(self, context: LoadContext, change: Change) -> None:
         """Make the change visible. The table's rows, size and load time change in one step."""
         for spec, folder in change.set_aside.items():
-            self.quarantine(context, change, spec, folder)
+            self.set_aside(context, change, spec, folder)
         if change.rows:
             kept = 0 if change.replaces_table else context.warehouse.row_count(self.target)
             note = {**change.note, "rows": kept + change.counts.inserted, "loaded_at": change.loaded_at}
             table = context.warehouse.table(self.target)
             table.publish(context.batch.batch_id, change.rows, change.replaces_table, **note)
 
-    def quarantine(self, context: LoadContext, change: Change, spec: TableSpec, folder: str) -> None:
-        """Publish rows to a quarantine table, once per delivery however often the step is attempted."""
+    def set_aside(self, context: LoadContext, change: Change, spec: TableSpec, folder: str) -> None:
+        """Publish rows to a side table, once per delivery however often the step is attempted."""
         context.warehouse.table(spec).publish_once(ordinal(change.loaded_at), folder)
 
     def stamps(self, context: LoadContext) -> dict[str, str]:

@@ -8,10 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from bankstrata.functions.changes import any_differs, is_later
-from bankstrata.functions.sql import literal, one_of
+from bankstrata.functions.sql import first_true, literal, one_of
 from bankstrata.model.columns import business, conformed
 from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, EMPLOYEES, LOANS, TRANSACTIONS, Source
-from bankstrata.model.tables import BAD_KEYS, BRONZE, ORPHANS, SILVER
+from bankstrata.model.tables import BAD_KEYS, BRONZE, DATED_AHEAD, ORPHANS, SILVER
 from bankstrata.operators.frames import union_all
 from bankstrata.operators.joins import mark_known, narrow_to
 from bankstrata.operators.merge import IS_WRITTEN, RowCounts, insert_new, upsert
@@ -24,7 +24,8 @@ from bankstrata.plans.warehouse import Warehouse
 from bankstrata.storage.drafts import PART
 from bankstrata.storage.table import newest_copies
 
-_ACCEPTED, _UNCHANGED, _ORPHANS, _OFFENDERS = "accepted", "unchanged", "orphans", "offenders"
+# The parts that staged rows are written in. Each row is in one of the first four, and some in the last as well.
+_ACCEPTED, _UNCHANGED, _ORPHANS, _OFFENDERS, _AHEAD = "accepted", "unchanged", "orphans", "offenders", "ahead"
 
 
 class SilverLoad(Load):
@@ -64,8 +65,9 @@ class SilverLoad(Load):
         if pending is None:
             return None
         now = pending.delivered_at
-        arrived = clean_ids(pending.rows.selectExpr(*self.source.columns, "record_no AS _record_no"), self.source)
-        cleaned = clean_values(self._stage(context, arrived), self.source, now, warehouse.email_domain)
+        rank = (f"CAST({self.source.stamp or 'NULL'} AS timestamp_ntz) AS _stamp", "record_no AS _record_no")
+        arrived = clean_ids(pending.rows.selectExpr(*self.source.columns, *rank), self.source)
+        cleaned = clean_values(self._stage(warehouse, arrived), self.source, now, warehouse.email_domain)
         # Ranking and merging both go by the business key, so they share one shuffle and one sort.
         merged = self._merge(warehouse, cleaned, arrived, now)
         return self._write_scored(context, self._mark_orphans(warehouse, merged, arrived), now)
@@ -75,30 +77,24 @@ class SilverLoad(Load):
 
     def without_offenders(self, context: LoadContext, change: Change) -> Change:
         (draft,) = change.drafts
-        self.quarantine(context, change, BAD_KEYS[self.source], draft.part(_OFFENDERS))
+        self.set_aside(context, change, BAD_KEYS[self.source], draft.part(_OFFENDERS))
         remaining = draft.read().where(one_of(PART, (_ACCEPTED, _UNCHANGED)))
         checks = score(remaining, load_rules(self.source, change.loaded_at))
         return replace(change, checks=checks, counts=replace(change.counts, extracted=checks[0].records_checked))
 
-    def _stage(self, context: LoadContext, arrived: DataFrame) -> DataFrame:
-        key, stamp = self.source.key, self.source.stamp
-        if self._repeats_are_faults:
-            return arrived.selectExpr("*", f"{recency_rank([key], ['_record_no'])} > 1 AS {IS_REPEAT}")
-        if self.source.is_full_list:
-            return newest_per_key(arrived, [key], ["_record_no"])
-        contenders = union_all([arrived.selectExpr("*", "true AS _is_new"), self._earlier_rivals(context)])
-        return newest_per_key(contenders, [key], [stamp, "_record_no", "_is_new"]).where("_is_new").drop("_is_new")
+    def _stage(self, warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
+        """Each key's newest record so far, if it is among those that arrived.
 
-    def _earlier_rivals(self, context: LoadContext) -> DataFrame:
-        """The records of earlier batches that can outrank a new one.
-
-        New records are stamped after the previous load, so only those dated beyond it can. That is a pushed-down
-        filter on three columns, and spares ranking the whole history again.
+        New records are stamped after the previous load, so an older one can outrank them only if it was dated
+        ahead. Those few are kept in a side table, which spares reading the history again.
         """
-        key, stamp = self.source.key, self.source.stamp
-        taken = context.warehouse.watermarks.of(self.target)
-        rivals = context.feed.earlier(self.source, taken).where(f"{stamp} > {literal(taken.last_loaded)}")
-        return clean_ids(rivals.selectExpr(key, stamp, "record_no AS _record_no"), self.source)
+        key = self.source.key
+        if self._repeats_are_faults:
+            return arrived.selectExpr("*", f"{recency_rank([key], ['_record_no'])} > 1 AS {IS_REPEAT}")
+        previous_load = literal(warehouse.watermarks.of(self.target).last_loaded)
+        rivals = warehouse.table(DATED_AHEAD[self.source]).read().where(f"_stamp > {previous_load}")
+        contenders = union_all([arrived.selectExpr("*", "true AS _is_new"), rivals])
+        return newest_per_key(contenders, [key], ["_stamp", "_record_no", "_is_new"]).where("_is_new")
 
     def _mark_orphans(self, warehouse: Warehouse, staged: DataFrame, arrived: DataFrame) -> DataFrame:
         if not self._parent:
@@ -115,24 +111,28 @@ class SilverLoad(Load):
 
     def _write_scored(self, context: LoadContext, merged: DataFrame, now: datetime) -> Change:
         rules = load_rules(self.source, now)
-        part = (
-            f"CASE WHEN NOT _has_parent THEN '{_ORPHANS}' WHEN {is_offender(rules)} THEN '{_OFFENDERS}' "
-            f"WHEN {IS_WRITTEN} THEN '{_ACCEPTED}' ELSE '{_UNCHANGED}' END AS {PART}"
-        )
-        marks = [IS_REPEAT] if self._repeats_are_faults else []
+        fates = {_ORPHANS: "NOT _has_parent", _OFFENDERS: is_offender(rules), _ACCEPTED: IS_WRITTEN}
+        is_ahead = f"_stamp > {literal(now)}"
         metrics = {
             **rule_metrics(rules, scope="_has_parent"),
-            **RowCounts.metrics(scope=f"{PART} = '{_ACCEPTED}'"),
-            "orphans": "count_if(NOT _has_parent)",
+            **RowCounts.metrics(scope=f"_fate = '{_ACCEPTED}'"),
+            _ORPHANS: "count_if(NOT _has_parent)",
+            _AHEAD: f"count_if({is_ahead})",
         }
-        columns = [*conformed(self.target.columns, self.stamps(context)), *marks, PART]
-        draft = context.warehouse.store.draft(merged.selectExpr("*", part), metrics, columns=columns)
+        columns = [
+            *conformed(self.target.columns, self.stamps(context)),
+            IS_REPEAT if self._repeats_are_faults else f"if({is_ahead}, _stamp, NULL) AS _stamp",
+            f"explode(if({is_ahead}, array(_fate, '{_AHEAD}'), array(_fate))) AS {PART}",
+        ]
+        judged = merged.selectExpr("*", f"{first_true(fates, otherwise=_UNCHANGED)} AS _fate")
+        draft = context.warehouse.store.draft(judged, metrics, columns=columns)
+        side_tables = {_ORPHANS: ORPHANS, _AHEAD: DATED_AHEAD}
         return Change(
             now,
             replace(RowCounts.from_metrics(draft.metrics), extracted=draft.metrics["checked"]),
             [draft],
             rows=draft.part(_ACCEPTED),
-            set_aside={ORPHANS[self.source]: draft.part(_ORPHANS)} if draft.metrics["orphans"] else {},
+            set_aside={side_tables[part][self.source]: draft.part(part) for part in side_tables if draft.metrics[part]},
             checks=rule_results(rules, draft.metrics),
         )
 

@@ -23,4 +23,5 @@ FROM (
     UNPIVOT described ON COLUMNS(* EXCLUDE (table_name, raw_id, extracted_at, record_no))
     INTO NAME column_name VALUE cell
 )
-JOIN (SELECT DISTINCT table_name, column_name, data_type FROM information_schema.columns) USING (table_name, column_name)
+JOIN (SELECT DISTINCT table_name, column_name, data_type FROM information_schema.columns)
+    USING (table_name, column_name)

@@ -22,7 +22,8 @@ from bankstrata.operators.quality import CheckResult, QualityGateError
 from bankstrata.storage.files import NumberedFiles
 from bankstrata.storage.table import Store
 
-RUNNING, SUCCESS, FAILED = "Running", "Success", "Failed"
+STATUSES = ("Running", "Success", "Failed")
+RUNNING, SUCCESS, FAILED = STATUSES
 
 _TIMING: Columns = {
     "start_time": "timestamp_ntz",
@@ -46,6 +47,7 @@ BATCH_LOG = TableSpec(
     {
         "batch_id": "bigint",
         "parent_batch_id": "bigint",
+        "batch_name": "string",
         "run_at": "timestamp_ntz",
         "layer": "string",
         "source_system": "string",
@@ -60,6 +62,7 @@ STEP_LOG = TableSpec(
     "etl.step_log",
     {
         **_STEP,
+        "step_name": "string",
         "load_type": "string",
         "step_status": "string",
         "rows_extracted": "bigint",
@@ -198,13 +201,25 @@ class Audit:
         return newest_per_key(entries, spec.key, ["end_time"]) if spec.key else entries
 
     def _log_batch(self, batch: Batch, status: str, timing: dict) -> None:
-        entry = {**asdict(batch), "load_status": status, "executed_by": self._executed_by, **timing}
+        entry = {
+            **asdict(batch),
+            **timing,
+            "batch_name": f"Load {batch.layer} ({batch.source_system})",
+            "load_status": status,
+            "executed_by": self._executed_by,
+        }
         self._write(BATCH_LOG, batch.batch_id, status, [entry])
 
     def _log_step(self, step: Step, status: str, timing: dict) -> None:
         counts = {**asdict(step.counts), "rejected": step.counts.rejected, "stored": step.rows_stored}
-        entry = {**step.identity(), "load_type": step.load_type, "step_status": status, **timing}
-        entry.update({f"rows_{name}": count for name, count in counts.items()})
+        entry = {
+            **step.identity(),
+            **timing,
+            **{f"rows_{name}": count for name, count in counts.items()},
+            "step_name": f"Load {step.target_object}",
+            "load_type": step.load_type,
+            "step_status": status,
+        }
         self._write(STEP_LOG, step.step_id, status, [entry])
 
     def _log_error(self, step: Step, error: Exception) -> None:

@@ -9,6 +9,7 @@ from bankstrata.functions.sql import named
 from bankstrata.model.columns import TableSpec, only
 from bankstrata.model.sources import TRANSACTIONS
 from bankstrata.operators.frames import fan_out_where, union_all
+from bankstrata.operators.joins import narrow_to
 from bankstrata.session import scratch_folder
 from bankstrata.sources.archive import Archive
 from bankstrata.storage.table import Store, newest_copies
@@ -43,14 +44,14 @@ class BurstDetector(StreamJob):
         return debits.selectExpr(*_EVENT, "CAST(transaction_date_time AS date) AS day", "is_flagged")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        is_near = near_days_of(batch, "day")
+        is_near, accounts = near_days_of(batch, "day"), batch.select("account_id")
         events, runs = self.store.table(EVENTS), self.store.table(RUNS)
-        news = _news(batch, events.before(number).read().where(is_near))
+        news = _news(batch, narrow_to(events.before(number).read().where(is_near), accounts))
         events.write_once(number, news.sortWithinPartitions("day"))
 
         # A run that spans midnight has no `day`, and is always looked at. Runs only grow, so whenever an old copy
         # of a run passes this filter, its newest copy does too.
-        copies = runs.before(number).scan().where(f"day IS NULL OR {is_near}")
+        copies = narrow_to(runs.before(number).scan().where(f"day IS NULL OR {is_near}"), accounts)
         stored = newest_copies(copies, RUNS.key).where("debit_count > 0")
         changed = _changed_runs(_as_slots(events.read(after=number - 1)), stored)
         runs.write_once(number, changed.sortWithinPartitions("day"))

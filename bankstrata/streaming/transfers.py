@@ -8,6 +8,7 @@ from bankstrata.functions.sql import named, one_of
 from bankstrata.model.codes import TRANSFER_TYPES
 from bankstrata.model.columns import MONEY, TableSpec, only
 from bankstrata.model.sources import TRANSACTIONS
+from bankstrata.operators.joins import narrow_to
 from bankstrata.session import scratch_folder
 from bankstrata.sources.archive import Archive
 from bankstrata.storage.table import Store
@@ -86,7 +87,8 @@ class TransferMatcher(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         legs = self.store.table(LEGS)
-        earlier = legs.before(number).read().where(near_days_of(batch, "day"))
+        accounts = batch.selectExpr("explode(array(account_id, counterpart_account_id)) AS account_id")
+        earlier = narrow_to(legs.before(number).read().where(near_days_of(batch, "day")), accounts)
         unseen = batch.distinct().join(earlier, list(_LEG), "left_anti")
         legs.write_once(number, unseen.sortWithinPartitions("day"))
 

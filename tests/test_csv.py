@@ -14,10 +14,17 @@ from bankstrata.sources.csv_lines import LINE_COLUMNS, LineFormat
 from tests.support import frame, tuples
 
 ONE_LINE_TEXTS = ["", " ", " a ", "\ta", ",", '"', '""', 'a"b', '"a"', "\\", '\\"', "\\N", "null", "#", "é😀", "a\x00b"]
-TEXTS = [None, *ONE_LINE_TEXTS, "a\nb", "a\r\nb", "\r", "﻿a", "x," * 50_000]
+TEXTS = [None, *ONE_LINE_TEXTS, "a\nb", "a\r\nb", "\r", "\ufeffa", "x," * 50_000]
 
 FORMAT = LineFormat(
-    {"name": "string", "amount": "decimal(6,2)", "day": "date", "clock": "string", "at": "timestamp_ntz", "on": "boolean"},
+    {
+        "name": "string",
+        "amount": "decimal(6,2)",
+        "day": "date",
+        "clock": "string",
+        "at": "timestamp_ntz",
+        "on": "boolean",
+    },
     time_columns=["clock"],
 )
 
@@ -52,7 +59,8 @@ def test_columns_bind_by_position_and_unreadable_records_are_kept(spark, tmp_pat
 
 
 def test_good_lines_are_typed(spark):
-    lines = lines_of(spark, ['"a,""b""",-12.5,2024-02-29,23:59:59,2025-01-01 00:00:00.000001,1', '"","7",,,,"0"', ",,,,,"])
+    complete = '"a,""b""",-12.5,2024-02-29,23:59:59,2025-01-01 00:00:00.000001,1'
+    lines = lines_of(spark, [complete, '"","7",,,,"0"', ",,,,,"])
     assert FORMAT.rejects(lines).isEmpty()
     assert tuples(FORMAT.records(lines), "line_no", *FORMAT.columns) == [
         (2, 'a,"b"', "-12.50", "2024-02-29", "23:59:59", "2025-01-01 00:00:00.000001", True),
@@ -62,11 +70,12 @@ def test_good_lines_are_typed(spark):
 
 
 def test_bad_lines_get_their_reason(spark):
+    amounts = ("1.234", "12345", ".5", "1.", "+1", " 1", "1e2", '""', "١")
     reasons = {
         "no text": [None],
         "wrong quoting": ['"a,,,,,', 'a"b,,,,,', '"a"b,,,,,', ' "a",,,,,'],
         "wrong number of fields": ["", ",,,,", ",,,,,,"],
-        "malformed amount": [f",{amount},,,," for amount in ("1.234", "12345", ".5", "1.", "+1", " 1", "1e2", '""', "١")],
+        "malformed amount": [f",{amount},,,," for amount in amounts],
         "malformed day": [f",,{day},,," for day in ("2025-02-29", "2025-1-1", "2025-01-01 00:00:00")],
         "malformed clock": [",,,24:00:00,,", ",,,1:00:00,,"],
         "malformed at": [",,,,2025-01-01T00:00:00,", ",,,,2025-01-01 00:00:00.1234567,", ",,,,2025-01-01,"],
@@ -101,7 +110,8 @@ def test_lines_are_split_as_a_standard_writer_meant_them(spark):
 @pytest.mark.parametrize("attempts", [1, 2])
 def test_the_eleventh_bad_line_refuses_a_file(spark, store, attempts):
     good = "TXN1" + "," * 19
-    lines = lines_of(spark, [good, good, *["bad"] * 10], "kept.csv").union(lines_of(spark, [good, *[""] * 11], "no.csv"))
+    lines = lines_of(spark, [good, good, *["bad"] * 10], "kept.csv")
+    lines = lines.union(lines_of(spark, [good, *[""] * 11], "no.csv"))
     for _ in range(attempts):
         ingest_posting_files(store, lines, number=1)
     assert tuples(store.table(POSTINGS).read(), "file_name", "line_no") == [("kept.csv", 2), ("kept.csv", 3)]

@@ -81,8 +81,8 @@ def test_heavy_parties(spark, folder):
     expected = []
     for column in PARTY_COLUMNS:
         values = run_sql(folder, f"SELECT trim({column}, ' ') AS value FROM cbs_transactions WHERE value <> ''")
-        counts = Counter(row["value"] for row in values)
-        expected += [(column, value, count, len(values)) for value, count in counts.items() if count * 100 >= len(values)]
+        counts, total = Counter(row["value"] for row in values), len(values)
+        expected += [(column, value, count, total) for value, count in counts.items() if count * 100 >= total]
     assert tuples(heavy_parties(spark, folder)) == sorted(expected)
 
 

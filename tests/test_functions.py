@@ -27,8 +27,8 @@ def test_literal_is_read_back_unchanged(spark, value):
 
 
 def test_only_spaces_are_trimmed(evaluate):
-    inputs = [" A ", "   ", "", None, "\tA", " "]
-    assert evaluate(text.blank_to_null("x"), "string", inputs) == ["A", None, None, None, "\tA", " "]
+    inputs = [" A ", "   ", "", None, "\tA", "\u00a0"]
+    assert evaluate(text.blank_to_null("x"), "string", inputs) == ["A", None, None, None, "\tA", "\u00a0"]
     assert evaluate(text.is_missing("x"), "string", inputs) == [False, True, True, True, False, False]
 
 
@@ -39,7 +39,7 @@ def test_a_null_key_is_invalid_but_not_wrongly_prefixed(evaluate):
 
 
 def test_length_counts_code_points_and_ignores_trailing_spaces(evaluate):
-    assert evaluate(text.stored_length("x"), "string", [" a  ", "😀", "é"]) == [2, 1, 2]
+    assert evaluate(text.stored_length("x"), "string", [" a  ", "😀", "e\u0301"]) == [2, 1, 2]
 
 
 def test_full_name_keeps_its_space(evaluate):

@@ -114,7 +114,7 @@ def test_as_of_join_equals_a_search(spark, events, cuts):
 
 
 def test_dense_keys_follow_code_point_order(spark):
-    ids = [f"{lead}{number}" for lead in ("a", "B", "é", "😀", "￿", "\t", "'\\") for number in range(300)]
+    ids = [f"{lead}{number}" for lead in ("a", "B", "é", "😀", "\uffff", "\t", "'\\") for number in range(300)]
     keyed = dense_keys(frame(spark, {"id": "string"}, [(value,) for value in ids]), "id", "key", highest=2**40)
     assert tuples(keyed) == [(value, 2**40 + place) for place, value in enumerate(sorted(ids), 1)]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bankstrata.checks import gold, silver
+from bankstrata.checks import audit_trail, gold, silver
 from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, EMPLOYEES, LOANS, TRANSACTIONS
 from bankstrata.model.tables import DIM_BRANCHES, DIM_CUSTOMERS, DIM_EMPLOYEES, SILVER
 from bankstrata.plans.warehouse import Warehouse
@@ -39,7 +39,10 @@ PLANTED = {
         ({}, "several_primary_accounts", "is_primary"),
         ({"customer_id": "CUST104", "is_primary": None}, "no_primary_account", "is_primary"),
     ],
-    BRANCHES: [({"branch_id": "BRN1"}, "duplicate_key", "branch_id"), ({"zip_code": None}, "missing_value", "zip_code")],
+    BRANCHES: [
+        ({"branch_id": "BRN1"}, "duplicate_key", "branch_id"),
+        ({"zip_code": None}, "missing_value", "zip_code"),
+    ],
     TRANSACTIONS: [
         ({"transaction_time": "12:00:01"}, "time_mismatch", "transaction_date_time"),
         ({"account_id": "ACC404"}, "orphan_key", "account_id"),
@@ -59,6 +62,7 @@ def test_a_flawless_bank_has_no_findings(spark, tmp_path):
     folder = write_archive(tmp_path, **bank())
     assert tuples(silver.suite(spark, folder)) == []
     assert tuples(gold.constraints(spark, folder), "violations") == [(0,)] * 20
+    assert tuples(audit_trail.logs(spark, folder), "violations") == [(0,)] * 11
 
 
 def test_each_planted_fault_is_one_finding(spark, tmp_path, either_join):
@@ -106,3 +110,18 @@ def test_broken_constraints_are_counted(spark):
     }
     branches = frame(spark, DIM_BRANCHES.columns, [{**audit, "branch_key": key, "branch_id": "BRN1"} for key in (1, 2)])
     assert dict(tuples(gold.table_violations(branches, DIM_BRANCHES)))["unique_business_id"] == 1
+
+
+def test_log_entries_that_do_not_fit_together_are_counted(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    audit = warehouse.audit
+    with audit.running(audit.new_batch(DAY_1, "Gold", "CRM")) as miscounted:
+        miscounted.total_rows_processed = 5
+    with audit.step(audit.new_batch(DAY_1, "Platinum", "CRM"), "from", "to", "Full"):
+        warehouse.watermarks.advance(DIM_CUSTOMERS, "from", 99, DAY_1)
+    assert tuples(audit_trail.log_violations(warehouse).where("violations > 0")) == [
+        ("etl.batch_log", "rows_add_up", 1),
+        ("etl.step_log", "batch_exists", 1),
+        ("etl.step_log", "known_layer", 1),
+        ("etl.watermark", "batch_exists", 1),
+    ]

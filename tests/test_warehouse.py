@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from bankstrata.checks.audit_trail import log_violations
 from bankstrata.checks.gold import constraint_violations, key_integrity
 from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, SOURCES
 from bankstrata.model.tables import BRONZE, DATA_TABLES, DIM_CUSTOMERS, FACT_TRANSACTIONS, GOLD, SILVER, surrogate_key
@@ -128,7 +129,8 @@ def test_a_manager_key_keeps_its_first_manager_and_leavers_stay(loaded):
 
 
 def test_a_branch_keeps_its_first_opening_date(loaded):
-    assert ("BRN1", "North", "2001-01-01") in tuples(loaded.read("gold.dim_branches"), "branch_id", "region", "opened_date")
+    branches = tuples(loaded.read("gold.dim_branches"), "branch_id", "region", "opened_date")
+    assert ("BRN1", "North", "2001-01-01") in branches
 
 
 def test_facts_keep_the_keys_of_their_load(loaded):
@@ -232,6 +234,7 @@ def test_a_run_cut_off_at_every_possible_moment_ends_like_an_unbroken_one(spark,
     assert all(warehouse.row_count(spec) == loaded.row_count(spec) for spec in DATA_TABLES)
     assert warehouse.read("quarantine.crm_customers_bad_keys").count() == 1
     assert warehouse.read("etl.step_log").where("step_status = 'Running'").count() == cuts
+    assert log_violations(warehouse).where("violations > 0").isEmpty()
 
 
 def test_a_later_run_makes_up_for_one_that_was_never_restarted(spark, extracts, tmp_path):
