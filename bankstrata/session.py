@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One warehouse run generates more classes than the default cache of 100 can hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A load writes at most five parts; with a writer open for each, its rows need not be sorted by part.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 
