@@ -27,10 +27,12 @@ class BronzeLoad(Load):
     def __init__(self, source: Source):
         self.source = source
         self.system = source.system
-        self.source_object = f"extract.{source.name}"
         self.target = BRONZE[source]
         self.load_type = "Full: Truncate & Insert" if source.is_full_list else "Incremental: Append-Only"
 
+    def source_object(self, context: LoadContext) -> str:
+        return context.extracts.location(self.source)
+
     def prepare(self, context: LoadContext) -> Change | None:
         now = context.batch.run_at
         watermark = context.warehouse.watermarks.of(self.target)
@@ -41,7 +43,9 @@ class BronzeLoad(Load):
             # A run was cut off after publishing the rows; only the watermark is left to move.
             return Change(published, RowCounts())
         extract = context.extracts.extract(self.source, now)
-        return None if extract is None else self._copy(context, extract, since=published or watermark.last_loaded)
+        if extract is None:
+            return None
+        return self._copy(context, extract, since=max(watermark.last_loaded, published or watermark.last_loaded))
 
     def _copy(self, context: LoadContext, extract: Extract, since: datetime) -> Change:
         store, now = context.warehouse.store, context.batch.run_at

@@ -35,6 +35,9 @@ def pending_batches(warehouse: Warehouse, upstream: TableSpec, taken: Watermark)
 class Feed(Protocol):
     """Raw records with their `record_no`."""
 
+    def name(self, source: Source) -> str:
+        """What the logs call the place where a source's records are."""
+
     def pending(self, source: Source, taken: Watermark, until: datetime) -> Pending | None:
         """What has come since a silver table's watermark and by `until`; of full lists, only the latest."""
 
@@ -45,6 +48,9 @@ class BronzeFeed:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
 
+    def name(self, source: Source) -> str:
+        return BRONZE[source].name
+
     def pending(self, source: Source, taken: Watermark, until: datetime) -> Pending | None:
         return pending_batches(self._warehouse, BRONZE[source], taken)
 
@@ -55,6 +61,9 @@ class ArchiveFeed:
     def __init__(self, archive: Archive):
         self._archive = archive
 
+    def name(self, source: Source) -> str:
+        return self._archive.path(source)
+
     def pending(self, source: Source, taken: Watermark, until: datetime) -> Pending | None:
         due = [time for time in self._archive.deliveries(source) if taken.last_loaded < time <= until]
         if not due:

@@ -8,7 +8,6 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bankstrata.functions.changes import any_differs
 from bankstrata.functions.sql import named
@@ -48,7 +47,6 @@ class GoldLoad(Load):
     def __init__(self, source: Source, derived: Mapping[str, str], lookups: Mapping[str, str]):
         self.system = source.system
         self.upstream = SILVER[source]
-        self.source_object = self.upstream.name
         self.target = GOLD[source]
         self.reads = (self.upstream, *(KEY_TARGETS[key] for key in lookups))
         self._id = source.key
@@ -57,6 +55,9 @@ class GoldLoad(Load):
         self._derived = derived
         self._lookups = lookups
 
+    def source_object(self, context: LoadContext) -> str:
+        return self.upstream.name
+
     def prepare(self, context: LoadContext) -> Change | None:
         pending = pending_batches(context.warehouse, self.upstream, context.warehouse.watermarks.of(self.target))
         return None if pending is None else self.prepare_rows(context, pending.rows, pending.delivered_at)
@@ -156,11 +157,12 @@ class VersionedLoad(GoldLoad):
 class EmployeeLoad(OverwriteLoad):
     """The employee dimension, which points to itself.
 
-    A manager's name and key are looked up only for rows that are written, and a key only while it is null: it
-    keeps pointing to the first manager that could be resolved.
+    A manager's name and key are looked up only for rows that are written. A key that is filled keeps pointing to
+    that first manager, unless `refresh_changed` lets it follow a change of manager.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, refresh_changed: bool = False):
+        self._manager_key = "_found" if refresh_changed else "coalesce(manager_key, _found)"
         name = {"employee_name": full_name("first_name", "last_name")}
         super().__init__(EMPLOYEES, derived=name, lookups={}, keep=("manager_key", "branch_key"))
 
@@ -177,8 +179,8 @@ class EmployeeLoad(OverwriteLoad):
             new_keys = written.where("_updated_at IS NULL").selectExpr(self._id, self._key)
             managers = current_keys(context.warehouse, self.target).union(new_keys).toDF("manager_id", "_found")
             linked = lookup(written, managers, "manager_id", profile=written)
-            linked = linked.withColumn("manager_key", F.expr("coalesce(manager_key, _found)"))
-            draft = context.warehouse.store.draft(linked, columns=self.target.columns)
+            columns = conformed(self.target.columns, {"manager_key": self._manager_key})
+            draft = context.warehouse.store.draft(linked, columns=columns)
         return replace(keyed, drafts=[draft], rows=draft.path)
 
 

@@ -60,13 +60,16 @@ class Load(ABC):
     layer: str
     load_type: str
     system: str
-    source_object: str
     target: TableSpec
     # Other tables whose loads of the same run must be published before this one is prepared.
     reads: Sequence[TableSpec] = ()
     moves_watermark = True
     has_gate = False
 
+    @abstractmethod
+    def source_object(self, context: LoadContext) -> str:
+        """Where the rows come from, for the logs."""
+
     @abstractmethod
     def prepare(self, context: LoadContext) -> Change | None:
         """Work out the change without touching any table; None if there is nothing new."""

@@ -25,13 +25,15 @@ class BranchKeyReconciliation(Load):
     layer = GOLD_LAYER
     load_type = "Incremental: Key Reconciliation"
     system = INTERNAL
-    source_object = DIM_BRANCHES.name
     moves_watermark = False
 
     def __init__(self, dimension: TableSpec):
         self.target = dimension
         self.reads = (dimension, DIM_BRANCHES)
 
+    def source_object(self, context: LoadContext) -> str:
+        return DIM_BRANCHES.name
+
     def prepare(self, context: LoadContext) -> Change | None:
         warehouse = context.warehouse
         table = warehouse.table(self.target)

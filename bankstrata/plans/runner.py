@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from bankstrata.model.codes import STAFF_EMAIL_DOMAIN
 from bankstrata.model.columns import TableSpec
 from bankstrata.model.sources import Source
-from bankstrata.model.tables import DATA_TABLES
+from bankstrata.model.tables import BRONZE, DATA_TABLES, SILVER
 from bankstrata.operators.merge import RowCounts
 from bankstrata.operators.quality import QualityGateError
 from bankstrata.plans.bronze import BRONZE_LOADS
@@ -78,10 +78,17 @@ def run_loads(
 
 
 def backfill(warehouse: Warehouse, archive: Archive, loads: Sequence[Load] = ALL_LOADS) -> None:
-    """Run the silver and gold `loads` for each archived delivery in turn, with the archive in the place of bronze."""
+    """Run the silver and gold `loads` for each archived delivery in turn, with the archive in the place of bronze.
+
+    Bronze's watermarks are moved along, so that nightly runs go on from where the archive ends.
+    """
     downstream = [load for load in loads if load not in BRONZE_LOADS]
     for delivered_at in archive.deliveries(*sources_of(downstream)):
         run_loads(warehouse, downstream, delivered_at, feed=ArchiveFeed(archive))
+    for source in sources_of(downstream):
+        reached = warehouse.watermarks.of(SILVER[source])
+        if reached.last_loaded > warehouse.watermarks.of(BRONZE[source]).last_loaded:
+            warehouse.watermarks.advance(BRONZE[source], archive.path(source), reached.batch, reached.last_loaded)
 
 
 def sources_of(loads: Iterable[Load]) -> list[Source]:
@@ -174,8 +181,8 @@ class _Run:
     def _attempt(
         self, load: Load, context: LoadContext, obtain: Callable[[], Change], attempt: int, seconds_ahead: float = 0.0
     ) -> RowCounts:
-        warehouse, batch = self._warehouse, context.batch
-        with warehouse.audit.step(batch, load.source_object, load.target.name, load.load_type, attempt) as step:
+        warehouse, batch, origin = self._warehouse, context.batch, load.source_object(context)
+        with warehouse.audit.step(batch, origin, load.target.name, load.load_type, attempt) as step:
             step.seconds_ahead = seconds_ahead
             change = obtain()
             step.counts = RowCounts(extracted=change.counts.extracted)
@@ -186,6 +193,6 @@ class _Run:
             load.publish(context, change)
             self._notify(PUBLISHED, load, change)
             if load.moves_watermark:
-                warehouse.watermarks.advance(load.target, load.source_object, batch.batch_id, change.loaded_at)
+                warehouse.watermarks.advance(load.target, origin, batch.batch_id, change.loaded_at)
             step.counts, step.rows_stored = change.counts, warehouse.row_count(load.target)
         return change.counts

@@ -36,7 +36,7 @@ class SilverLoad(Load):
 
     A stored row is replaced where `replace_when` holds; without it, stored rows never change. Rows whose `parent`
     is not in the silver layer are set aside unscored. With `repeats_are_faults`, a key that a list has twice is
-    scored as a fault instead of being resolved silently.
+    scored as a fault instead of being resolved silently; that ranks every row, so it is for short lists only.
     """
 
     layer = SILVER_LAYER
@@ -51,7 +51,6 @@ class SilverLoad(Load):
     ):
         self.source = source
         self.system = source.system
-        self.source_object = BRONZE[source].name
         self.target = SILVER[source]
         self.reads = (BRONZE[source], SILVER[parent]) if parent else (BRONZE[source],)
         self.load_type = "Incremental: Update & Insert" if replace_when else "Incremental: Append-Only"
@@ -59,6 +58,9 @@ class SilverLoad(Load):
         self._parent = parent
         self._repeats_are_faults = repeats_are_faults
 
+    def source_object(self, context: LoadContext) -> str:
+        return context.feed.name(self.source)
+
     def prepare(self, context: LoadContext) -> Change | None:
         warehouse = context.warehouse
         pending = context.feed.pending(self.source, warehouse.watermarks.of(self.target), context.batch.run_at)

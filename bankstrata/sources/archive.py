@@ -30,7 +30,7 @@ class Archive:
 
     def raw(self, source: Source) -> DataFrame:
         """Every row, as delivered."""
-        return self.spark.read.schema(ddl({**source.columns, **ARRIVAL_COLUMNS})).parquet(self._path(source))
+        return self.spark.read.schema(ddl({**source.columns, **ARRIVAL_COLUMNS})).parquet(self.path(source))
 
     def history(self, source: Source) -> DataFrame:
         """Every row, with ids trimmed and blank ids made null."""
@@ -64,7 +64,7 @@ class Archive:
         times = self.deliveries(source)
         return f"coalesce({translated('extracted_at', dict(zip(times[1:], times)))}, {literal(BEGINNING)})"
 
-    def _path(self, source: Source) -> str:
+    def path(self, source: Source) -> str:
         return f"{self._folder}/{source.name}.parquet"
 
     def _find_deliveries(self, sources: list[Source]) -> None:

@@ -85,10 +85,10 @@ class CsvExtracts:
         self._files = Files(spark, folder)
 
     def extract(self, source: Source, delivered_at: datetime) -> Extract | None:
-        delivery = f"{self._location(source)}/delivery={delivery_label(delivered_at)}"
+        delivery = f"{self.location(source)}/delivery={delivery_label(delivered_at)}"
         if self._files.exists(delivery):
             return Extract(delivery, read_csv(self._spark, delivery, {**source.columns, "record_no": "bigint"}))
-        current = f"{self._location(source)}.csv"
+        current = f"{self.location(source)}.csv"
         if self._files.exists(current):
             records = read_csv(self._spark, current, source.columns)
             return Extract(current, records.selectExpr("*", "monotonically_increasing_id() AS record_no"))
@@ -100,11 +100,12 @@ class CsvExtracts:
         def export_source(source: Source) -> None:
             label = f"{delivery_labels(archive.deliveries(source))} AS delivery"
             rows = archive.raw(source).selectExpr(*source.columns, "record_no", label)
-            write_csv(rows, self._location(source), partition_by=["delivery"])
+            write_csv(rows, self.location(source), partition_by=["delivery"])
 
         archive.deliveries(*sources)
         side_by_side(self._spark, export_source, [source for source in sources if archive.deliveries(source)])
 
-    def _location(self, source: Source) -> str:
+    def location(self, source: Source) -> str:
+        """Where a source delivers, without the ending."""
         system, _, name = source.name.partition("_")
         return f"{self._folder}/{system}/{name}"

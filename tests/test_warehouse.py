@@ -8,9 +8,10 @@ import pytest
 
 from bankstrata.checks.audit_trail import log_violations
 from bankstrata.checks.gold import constraint_violations, key_integrity
-from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, SOURCES
+from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, EMPLOYEES, SOURCES
 from bankstrata.model.tables import BRONZE, DATA_TABLES, DIM_CUSTOMERS, FACT_TRANSACTIONS, GOLD, SILVER, surrogate_key
 from bankstrata.operators.quality import QualityGateError
+from bankstrata.plans.gold import EmployeeLoad
 from bankstrata.plans.outages import Outage, Outages
 from bankstrata.plans.runner import (
     ALL_LOADS,
@@ -201,6 +202,23 @@ def test_a_backfill_gives_what_the_nightly_runs_gave(spark, archive, loaded, tmp
     assert contents(warehouse, tables) == contents(loaded, tables)
 
 
+def test_nightly_runs_go_on_where_a_backfill_ends(spark, extracts, loaded, tmp_path):
+    first_day = {name: [row for row in rows if "extracted_at" not in row] for name, rows in HISTORY.items()}
+    warehouse, loads = Warehouse(spark, str(tmp_path / "warehouse")), loads_for([SILVER[CUSTOMERS]])
+    backfill(warehouse, Archive(spark, write_archive(tmp_path / "archive", **first_day)), loads)
+    for day in DAYS:
+        run_loads(warehouse, loads, day, CsvExtracts(spark, extracts))
+    shown = ("customer_id", "segment", "_created_at", "_updated_at")
+    assert tuples(warehouse.read("silver.crm_customers"), *shown) == tuples(loaded.read("silver.crm_customers"), *shown)
+
+
+def test_a_manager_key_can_follow_a_new_manager(spark, archive, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    backfill(warehouse, archive, [*loads_for([SILVER[EMPLOYEES]]), EmployeeLoad(refresh_changed=True)])
+    staff = {row.employee_id: row for row in warehouse.read("gold.dim_employees").collect()}
+    assert staff["EMP1"].manager_key == staff["EMP3"].employee_key
+
+
 def test_repeats_and_compaction_change_nothing_and_views_follow(spark, extracts, loaded, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     spark.sql("CREATE DATABASE IF NOT EXISTS analysts")
