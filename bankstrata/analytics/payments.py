@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bankstrata.functions import sketches
 from bankstrata.functions.dates import month_start
 from bankstrata.functions.money import total
-from bankstrata.functions.sketches import amount_quantile, amount_sketch, distinct_sketch, hashed
 from bankstrata.functions.sql import first_true, named, one_of
 from bankstrata.functions.text import is_missing, or_not_available
 from bankstrata.model.codes import TRANSFER_TYPES
@@ -14,6 +14,7 @@ from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, TRANSACTIONS
 from bankstrata.operators.joins import lookup
 from bankstrata.operators.ordered import Ordering, as_of_join
 from bankstrata.operators.reachability import earliest_arrivals
+from bankstrata.operators.summaries import tree_aggregate
 from bankstrata.sources.archive import Archive
 from bankstrata.storage.drafts import materialize
 
@@ -127,15 +128,13 @@ def flagged_funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme completed amounts per transaction type and currency, as a basis for review thresholds."""
-    quantiles = {name: amount_quantile("sketch", rank) for name, rank in QUANTILES.items()}
-    return (
-        Archive(spark, data_dir)
-        .latest(TRANSACTIONS)
-        .where("status = 'Completed' AND amount IS NOT NULL")
-        .groupBy("transaction_type", "currency")
-        .agg(*named(transaction_count="count(*)", sketch=amount_sketch("amount")))
-        .select("transaction_type", "currency", "transaction_count", *named(**quantiles))
-    )
+    completed = Archive(spark, data_dir).latest(TRANSACTIONS).where("status = 'Completed' AND amount IS NOT NULL")
+    summaries = {
+        "transaction_count": ("count(*)", "sum"),
+        "sketch": (sketches.amount_sketch("amount"), sketches.MERGE_AMOUNTS),
+    }
+    quantiles = named(**{name: sketches.amount_quantile("sketch", rank) for name, rank in QUANTILES.items()})
+    return tree_aggregate(completed, ["transaction_type", "currency"], summaries).select("*", *quantiles).drop("sketch")
 
 
 def active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,11 +148,11 @@ def active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         .history(TRANSACTIONS)
         .where("account_id IS NOT NULL AND transaction_date IS NOT NULL")
         .groupBy("channel", "transaction_date")
-        .agg(*named(sketch=distinct_sketch(hashed("account_id"))))
+        .agg(*named(sketch=sketches.distinct_sketch(sketches.hashed("account_id"))))
         .selectExpr(
             "channel",
             "transaction_date",
             "hll_sketch_estimate(sketch) AS accounts_1d",
-            f"hll_sketch_estimate(hll_union_agg(sketch) OVER ({trailing})) AS accounts_30d",
+            f"hll_sketch_estimate({sketches.MERGE_DISTINCT}(sketch) OVER ({trailing})) AS accounts_30d",
         )
     )

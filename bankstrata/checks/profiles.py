@@ -7,13 +7,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata.checks.reports import per_source
-from bankstrata.functions.sketches import distinct_sketch, hashed
+from bankstrata.functions.sketches import MERGE_DISTINCT, distinct_sketch, hashed
 from bankstrata.functions.sql import literal, named, one_of
 from bankstrata.functions.text import blank_to_null
 from bankstrata.jobs.replay import replay
 from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, EMPLOYEES, LOANS, TRANSACTIONS, Source
 from bankstrata.model.tables import SILVER
 from bankstrata.operators.frames import fan_out
+from bankstrata.operators.summaries import tree_aggregate
 from bankstrata.plans.runner import loads_for
 from bankstrata.plans.warehouse import Warehouse
 from bankstrata.sources.archive import Archive
@@ -84,20 +85,22 @@ def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
 
     def cardinality(source: Source) -> DataFrame:
-        filled = {f"{column}_filled": f"count({column})" for column in source.columns}
-        sketches = {f"{column}_sketch": distinct_sketch(column) for column in source.columns}
+        summaries = {"rows": ("count(*)", "sum")}
+        for column in source.columns:
+            summaries[f"{column}_filled"] = (f"count({column})", "sum")
+            summaries[f"{column}_sketch"] = (distinct_sketch(column), MERGE_DISTINCT)
         figures = (
             {
                 "column_name": literal(column),
-                "row_count": "row_count",
-                "null_count": f"row_count - {column}_filled",
+                "row_count": "coalesce(rows, 0)",
+                "null_count": f"coalesce(rows - {column}_filled, 0)",
                 "distinct_estimate": f"hll_sketch_estimate({column}_sketch)",
             }
             for column in source.columns
         )
         # Hashing in a step of its own keeps it in compiled code; the sketch aggregate is interpreted.
         hashes = fan_out(archive.raw(source), [], [{column: hashed(column) for column in source.columns}])
-        return fan_out(hashes.agg(*named(row_count="count(*)", **filled, **sketches)), [], figures)
+        return fan_out(tree_aggregate(hashes, [], summaries), [], figures)
 
     return per_source(cardinality)
 

@@ -9,10 +9,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from bankstrata.checks.audit_trail import log_violations
 from bankstrata.checks.completeness import quarantined_rows
 from bankstrata.checks.gold import constraint_violations, key_integrity
 from bankstrata.checks.profiles import profile_silver
 from bankstrata.checks.silver import silver_findings
+from bankstrata.functions.sql import literal
 from bankstrata.model.codes import STAFF_EMAIL_DOMAIN
 from bankstrata.model.sources import SYSTEMS
 from bankstrata.model.tables import DATA_TABLES
@@ -26,25 +28,30 @@ from bankstrata.plans.warehouse import Warehouse
 from bankstrata.session import build_session
 from bankstrata.sources.archive import Archive
 from bankstrata.sources.csv_extracts import CsvExtracts, RefusedExtractError
+from bankstrata.storage.audit import STEP_LOG
 
 SHOWN_ROWS = 100
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the data stopped a load or the star schema is broken."""
+    """Run one command. The exit status is 1 if a folder is missing, a load is stopped, or a constraint is broken."""
     options = _parser().parse_args(argv)
-    warehouse = Warehouse(build_session(options.master), options.warehouse, email_domain=options.email_domain)
+    spark = build_session(options.master)
     try:
-        return options.command(warehouse, options) or 0
-    except (QualityGateError, RefusedExtractError) as error:
+        if options.command not in (_load, _backfill) and not Warehouse.exists(spark, options.warehouse):
+            raise FileNotFoundError(f"There is no warehouse in {options.warehouse}.")
+        return options.command(Warehouse(spark, options.warehouse, email_domain=options.email_domain), options) or 0
+    except (FileNotFoundError, QualityGateError, RefusedExtractError) as error:
         print(error, file=sys.stderr)
         return 1
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Load the CSV extracts of one delivery."""
-    extracts = CsvExtracts(warehouse.spark, options.extracts)
+    """Load the CSV extracts of one delivery, and show its steps."""
+    extracts = CsvExtracts(warehouse.spark, options.extracts, options.line_breaks)
     run_loads(warehouse, loads_of(options.layers, options.systems), options.time, extracts, strict=options.strict)
+    steps = warehouse.audit.read(STEP_LOG).where(f"run_at = {literal(options.time)}").orderBy("step_id")
+    _show(steps.select("target_object", "step_status", *(name for name in steps.columns if name.startswith("rows_"))))
 
 
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -58,7 +65,7 @@ def _status(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    """Write the post-load findings, value profile and quarantine report as Parquet, and verify the star schema."""
+    """Write the post-load findings, value profile and quarantine report as Parquet, and verify gold and the logs."""
     now = options.time or max(warehouse.watermarks.of(spec).last_loaded for spec in DATA_TABLES)
 
     def stored(name: str, report: DataFrame) -> DataFrame:
@@ -70,8 +77,9 @@ def _check(warehouse: Warehouse, options: argparse.Namespace) -> int:
     findings = stored("silver_findings", silver_findings(warehouse, now))
     orphaned = stored("gold_keys", key_integrity(warehouse)).where("orphan_keys > 0")
     violated = stored("gold_constraints", constraint_violations(warehouse)).where("violations > 0")
+    mislogged = stored("log_constraints", log_violations(warehouse)).where("violations > 0")
     _show(findings.groupBy("table_name", "check_name").count().orderBy("table_name", "check_name"))
-    faults = [report for report in (orphaned, violated) if not report.isEmpty()]
+    faults = [report for report in (orphaned, violated, mislogged) if not report.isEmpty()]
     for report in faults:
         _show(report)
     return 1 if faults else 0
@@ -126,6 +134,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("extracts", help="the folder that the source systems deliver to")
     load.add_argument("time", type=_local_time, help="when the delivery was extracted, such as 2025-06-30T22:00")
     load.add_argument("--strict", action="store_true", help="stop at a critical fault instead of quarantining")
+    load.add_argument(
+        "--no-line-breaks", dest="line_breaks", action="store_false", help="no value has one, so files can be split"
+    )
     load.add_argument("--layers", nargs="+", choices=LAYERS)
     load.add_argument("--systems", nargs="+", choices=(*SYSTEMS, INTERNAL), help=f"{INTERNAL} reconciles keys")
     add(_backfill).add_argument("archive", help="a folder with one Parquet table per source")

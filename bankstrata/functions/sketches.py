@@ -10,6 +10,10 @@ DISTINCT_PRECISION = 14
 # A KLL sketch of this size is off by less than 0.03 percent of ranks at 99 percent confidence.
 QUANTILE_SIZE = 16384
 
+# The aggregates that merge sketches of either kind.
+MERGE_DISTINCT = "hll_union_agg"
+MERGE_AMOUNTS = "kll_merge_agg_bigint"
+
 
 def hashed(column: str) -> str:
     """A value of any type, empty text included, as a number that a sketch accepts. Null stays null."""

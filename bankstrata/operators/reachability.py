@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from bankstrata.functions.sql import named
 from bankstrata.operators.frames import union_all
-from bankstrata.operators.joins import lookup
+from bankstrata.operators.joins import lookup, narrow_to
 from bankstrata.storage.drafts import Draft, materialize
 
 # Most searches end within a few hops. One that lasts longer starts to shorten its paths.
@@ -39,7 +39,8 @@ def earliest_arrivals(edges: DataFrame, plain_passes: int = PLAIN_PASSES) -> Dat
 
 def _extended(reached: DataFrame, edges: DataFrame) -> DataFrame:
     frontier = reached.where("is_improved").selectExpr("node AS source", "reached_at")
-    usable = lookup(edges, frontier, "source", "inner", profile=edges).where("departs > reached_at")
+    nearby = narrow_to(edges, frontier.select("source"))
+    usable = lookup(nearby, frontier, "source", "inner", profile=edges).where("departs > reached_at")
     offers = union_all([reached, usable.selectExpr("target AS node", "arrives")])
     return offers.groupBy("node").agg(
         *named(

@@ -39,6 +39,11 @@ class Warehouse:
         self.audit = Audit(self.store, executed_by or spark.sparkContext.sparkUser())
         self.watermarks = Watermarks(self.store, {spec.name: source.system for spec, source in DATA_TABLES.items()})
 
+    @staticmethod
+    def exists(spark: SparkSession, folder: str) -> bool:
+        store = Store(spark, folder)
+        return store.files.exists(store.path(WATERMARK))
+
     def table(self, spec: TableSpec) -> Table:
         return self.store.table(spec)
 

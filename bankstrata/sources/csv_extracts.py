@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,16 +42,17 @@ class Extract(NamedTuple):
     rows: DataFrame
 
 
-def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: Columns, line_breaks: bool = True) -> DataFrame:
     """Read by position with the declared types. Text survives unchanged, and null differs from empty text.
 
     A record that does not fit the schema is kept, with its raw text in the extra column `UNREADABLE_TEXT`.
+    While values may hold `line_breaks`, a file cannot be split between tasks.
     """
     flags = of_type(columns, "boolean")
     as_written = {**columns, **dict.fromkeys(flags, "tinyint"), UNREADABLE_TEXT: "string"}
     records = spark.read.options(
         **_DIALECT,
-        multiLine=True,
+        multiLine=line_breaks,
         enforceSchema=True,
         nullValue=_NULL_MARKER,
         mode="PERMISSIVE",
@@ -77,20 +79,26 @@ class CsvExtracts:
 
     * `cbs/accounts/delivery=20250430T220000/*.csv`: a folder per delivery, with `record_no` as a last column.
     * `cbs/accounts.csv`: just the current extract, which every run takes. Its records are numbered on arrival.
+
+    Turn `line_breaks` off where no value has one, so that a single large file is read in parallel.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, line_breaks: bool = True):
         self._spark = spark
+        self._read = partial(read_csv, spark, line_breaks=line_breaks)
         self._folder = folder.rstrip("/")
         self._files = Files(spark, folder)
 
     def extract(self, source: Source, delivered_at: datetime) -> Extract | None:
+        """The source's delivery of that time, or None if it sent nothing."""
+        if not self._files.exists(self._folder):
+            raise FileNotFoundError(f"There is no extract folder {self._folder}.")
         delivery = f"{self.location(source)}/delivery={delivery_label(delivered_at)}"
         if self._files.exists(delivery):
-            return Extract(delivery, read_csv(self._spark, delivery, {**source.columns, "record_no": "bigint"}))
+            return Extract(delivery, self._read(delivery, {**source.columns, "record_no": "bigint"}))
         current = f"{self.location(source)}.csv"
         if self._files.exists(current):
-            records = read_csv(self._spark, current, source.columns)
+            records = self._read(current, source.columns)
             return Extract(current, records.selectExpr("*", "monotonically_increasing_id() AS record_no"))
         return None
 

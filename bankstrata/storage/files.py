@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -61,7 +62,8 @@ class Files:
             stream.close()
 
     def new_folder(self, parent: str) -> WorkFolder:
-        return WorkFolder(self, parent)
+        path = f"{parent}/{uuid.uuid4().hex}"
+        return WorkFolder(path, discard=lambda: self._system.delete(self._path(path), True))
 
 
 class NumberedFiles:
@@ -82,19 +84,12 @@ class NumberedFiles:
         return 0
 
 
+@dataclass(frozen=True)
 class WorkFolder:
     """A freshly named folder for work in progress. It is the only thing that the library ever removes."""
 
-    def __init__(self, files: Files, parent: str):
-        self._files = files
-        self._path = f"{parent}/{uuid.uuid4().hex}"
-
-    @property
-    def path(self) -> str:
-        return self._path
-
-    def discard(self) -> None:
-        self._files._system.delete(self._files._path(self._path), True)
+    path: str
+    discard: Callable[[], object]
 
     def __enter__(self) -> WorkFolder:
         return self

@@ -28,7 +28,8 @@ def test_a_day_in_the_life(spark, command, tmp_path):
 
     status, output = command("load", warehouse, extracts, DAY_1, "--strict")
     assert status == 1 and "customer_id is null" in output
-    assert command("load", warehouse, extracts, DAY_1, "--layers", "Silver", "Gold") == (0, "")
+    status, output = command("load", warehouse, extracts, DAY_1, "--layers", "Silver", "Gold")
+    assert status == 0 and "gold.fact_transactions" in output
     assert command("status", warehouse)[1].count("Success") == 18
     assert "Ann Ash" in command("query", warehouse, "SELECT customer_name FROM vw_customers")[1]
     assert "dim_customers" in command("compact", warehouse)[1]
@@ -38,6 +39,13 @@ def test_a_day_in_the_life(spark, command, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/reports/quarantined_rows"), "reason") == [("null_key",)]
 
 
+def test_mistyped_folders_are_errors(command, tmp_path):
+    status, output = command("status", tmp_path / "mistyped")
+    assert status == 1 and "no warehouse" in output and not (tmp_path / "mistyped").exists()
+    status, output = command("load", tmp_path / "warehouse", tmp_path / "mistyped", DAY_1)
+    assert status == 1 and "no extract folder" in output
+
+
 @pytest.mark.parametrize("time", ["yesterday", "2025-03-01T22:00+01:00"])
 def test_a_load_time_must_be_a_plain_timestamp(command, time):
     with pytest.raises(SystemExit):

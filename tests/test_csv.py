@@ -11,7 +11,7 @@ import pytest
 from bankstrata.jobs.posting_files import BAD_LINES, FILE_ERRORS, POSTINGS, ingest_posting_files
 from bankstrata.sources.csv_extracts import UNREADABLE_TEXT, read_csv, write_csv
 from bankstrata.sources.csv_lines import LINE_COLUMNS, LineFormat
-from tests.support import frame, tuples
+from tests.support import frame, setting, tuples
 
 ONE_LINE_TEXTS = ["", " ", " a ", "\ta", ",", '"', '""', 'a"b', '"a"', "\\", '\\"', "\\N", "null", "#", "é😀", "a\x00b"]
 TEXTS = [None, *ONE_LINE_TEXTS, "a\nb", "a\r\nb", "\r", "\ufeffa", "x," * 50_000]
@@ -40,6 +40,16 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
     assert tuples(read_csv(spark, f"{tmp_path}/out", columns)) == tuples(rows, "*", "NULL")
 
 
+def test_a_file_without_line_breaks_is_read_in_parallel(spark, tmp_path):
+    columns = {"number": "int", "text": "string"}
+    rows = frame(spark, columns, list(enumerate([None, *ONE_LINE_TEXTS] * 50)))
+    write_csv(rows.coalesce(1), f"{tmp_path}/out")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        read = read_csv(spark, f"{tmp_path}/out", columns, line_breaks=False)
+        assert tuples(read) == tuples(rows, "*", "NULL")
+        assert len(set(tuples(read, "spark_partition_id()"))) > 3
+
+
 def test_extreme_values_survive_writing_and_reading(spark, tmp_path):
     columns = {"at": "timestamp_ntz", "day": "date", "amount": "decimal(18,2)", "flag": "boolean"}
     extremes = [

@@ -10,6 +10,15 @@ import pytest
 
 from bankstrata.analytics.payments import QUANTILES, active_accounts, amount_quantiles
 from bankstrata.checks.profiles import PARTY_COLUMNS, column_cardinality, heavy_parties, heavy_values
+from bankstrata.functions.sketches import (
+    MERGE_AMOUNTS,
+    MERGE_DISTINCT,
+    amount_quantile,
+    amount_sketch,
+    distinct_sketch,
+    hashed,
+)
+from bankstrata.operators.summaries import PARTITIONS_PER_BRANCH, tree_aggregate
 from bankstrata.statements import statement
 from tests.support import records, run_sql, tuples, write_archive
 
@@ -89,3 +98,14 @@ def test_heavy_parties(spark, folder):
 def test_a_value_at_exactly_the_share_is_found_among_many_nulls_and_partitions(spark):
     value = "CASE WHEN id % 1000 = 0 THEN 'edge' WHEN id % 10 = 0 THEN CAST(id AS string) END AS x"
     assert tuples(heavy_values(spark.range(0, 500_000, 1, 23).selectExpr(value), 0.01)) == [("x", "edge", 500, 50_000)]
+
+
+def test_sketches_keep_their_precision_when_merged_in_branches(spark):
+    summaries = {
+        "accounts": (distinct_sketch(hashed("id")), MERGE_DISTINCT),
+        "amounts": (amount_sketch("id"), MERGE_AMOUNTS),
+    }
+    merged = tree_aggregate(spark.range(0, 3_000_000, 1, 3 * PARTITIONS_PER_BRANCH), [], summaries)
+    accounts, ninetieth = merged.selectExpr("hll_sketch_estimate(accounts)", amount_quantile("amounts", 0.9)).first()
+    assert accounts == pytest.approx(3_000_000, rel=0.03)
+    assert float(ninetieth) == pytest.approx(2_700_000, abs=0.0005 * 3_000_000)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import threading
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+
+from py4j.protocol import Py4JJavaError
 
 from bankstrata.jobs.gold_tables import dim_accounts
 from bankstrata.jobs.key_map import transaction_keys
@@ -28,8 +30,10 @@ def losing_shuffle_output(spark):
             for shuffle in list(watched):
                 missing = tracker.findMissingPartitions(shuffle)
                 if missing.isDefined() and missing.get().isEmpty() and not done.wait(chance.uniform(0, 0.06)):
-                    tracker.unregisterAllMapAndMergeOutput(shuffle)
                     watched.remove(shuffle)
+                    # Spark may have cleaned the shuffle up in the meantime.
+                    with suppress(Py4JJavaError):
+                        tracker.unregisterAllMapAndMergeOutput(shuffle)
 
     saboteur = threading.Thread(target=sabotage, args=[context.newShuffleId() + 1])
     saboteur.start()
