@@ -72,5 +72,5 @@ def log_violations(warehouse: Warehouse) -> DataFrame:
 
 
 def logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all deliveries into the star schema and return the `log_violations` of those runs."""
+    """After loading all deliveries: log entries that point nowhere, hold unknown values or do not add up."""
     return log_violations(replay(spark, data_dir, ALL_LOADS))

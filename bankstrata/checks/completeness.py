@@ -72,7 +72,7 @@ def control_totals(archive: Archive, warehouse: Warehouse) -> DataFrame:
 
 
 def transaction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all deliveries into the silver transactions and return their `control_totals`."""
+    """After loading all deliveries: what became of every delivered posting and every cent."""
     return control_totals(Archive(spark, data_dir), replay(spark, data_dir, loads_for([SILVER[TRANSACTIONS]])))
 
 
@@ -99,5 +99,5 @@ def quarantined_rows(warehouse: Warehouse) -> DataFrame:
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all deliveries into silver and return the `quarantined_rows`."""
+    """After loading all deliveries: the records that silver set aside, and why."""
     return quarantined_rows(replay(spark, data_dir, loads_for(SILVER.values())))

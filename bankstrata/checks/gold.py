@@ -93,14 +93,14 @@ def table_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all deliveries into the star schema and return the `key_integrity` of the keys that reports join on.
+    """After loading all deliveries: how many foreign surrogate keys are null, orphaned or outdated.
 
-    That leaves out an employee's branch key: a report reaches branches through accounts, customers and facts.
+    The branch key of employees is left out; `jobs.gold_tables.reconciled_keys` traces that one row by row.
     """
     integrity = key_integrity(replay(spark, data_dir, ALL_LOADS))
     return integrity.where("NOT (table_name = 'dim_employees' AND key_column = 'branch_key')")
 
 
 def constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all deliveries into the star schema and return its `constraint_violations`."""
+    """After loading all deliveries: violations of the star schema's required values, unique keys and validity."""
     return constraint_violations(replay(spark, data_dir, ALL_LOADS))

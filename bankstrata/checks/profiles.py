@@ -76,7 +76,7 @@ def profile_silver(warehouse: Warehouse) -> DataFrame:
 
 
 def silver_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all deliveries into silver and return `profile_silver`."""
+    """After loading all deliveries: the values of the silver layer's code columns, with their frequency."""
     return profile_silver(replay(spark, data_dir, loads_for(SILVER.values())))
 
 

@@ -72,7 +72,7 @@ def silver_findings(warehouse: Warehouse, now: datetime) -> DataFrame:
 
 
 def suite(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
-    """Load all deliveries into silver and return its `silver_findings`."""
+    """After loading all deliveries: every fault of keys, text, dates and business rules that silver still holds."""
     return silver_findings(replay(spark, data_dir, loads_for(SILVER.values())), now)
 
 

@@ -1,14 +1,15 @@
-"""Load, inspect and maintain a warehouse from the command line."""
+"""Load, inspect and maintain a warehouse, or run a single job."""
 
 from __future__ import annotations
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from bankstrata import catalogue
 from bankstrata.checks.audit_trail import log_violations
 from bankstrata.checks.completeness import quarantined_rows
 from bankstrata.checks.gold import constraint_violations, key_integrity
@@ -23,7 +24,7 @@ from bankstrata.plans.load import LAYERS
 from bankstrata.plans.reconcile import INTERNAL
 from bankstrata.plans.runner import backfill, loads_of, run_loads
 from bankstrata.plans.status import table_status
-from bankstrata.plans.views import publish_views
+from bankstrata.plans.views import publish_views, register_tables
 from bankstrata.plans.warehouse import Warehouse
 from bankstrata.session import build_session
 from bankstrata.sources.archive import Archive
@@ -32,40 +33,42 @@ from bankstrata.storage.audit import STEP_LOG
 
 SHOWN_ROWS = 100
 
+Options = argparse.Namespace
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a folder is missing, a load is stopped, or a constraint is broken."""
     options = _parser().parse_args(argv)
-    spark = build_session(options.master)
     try:
-        if options.command not in (_load, _backfill) and not Warehouse.exists(spark, options.warehouse):
-            raise FileNotFoundError(f"There is no warehouse in {options.warehouse}.")
-        return options.command(Warehouse(spark, options.warehouse, email_domain=options.email_domain), options) or 0
+        return options.command(options) or 0
     except (FileNotFoundError, QualityGateError, RefusedExtractError) as error:
         print(error, file=sys.stderr)
         return 1
 
 
-def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _load(options: Options) -> None:
     """Load the CSV extracts of one delivery, and show its steps."""
+    warehouse = _open(options, create=True)
     extracts = CsvExtracts(warehouse.spark, options.extracts, options.line_breaks)
     run_loads(warehouse, loads_of(options.layers, options.systems), options.time, extracts, strict=options.strict)
     steps = warehouse.audit.read(STEP_LOG).where(f"run_at = {literal(options.time)}").orderBy("step_id")
     _show(steps.select("target_object", "step_status", *(name for name in steps.columns if name.startswith("rows_"))))
 
 
-def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _backfill(options: Options) -> None:
     """Build silver and gold from a Parquet archive of past deliveries."""
+    warehouse = _open(options, create=True)
     backfill(warehouse, Archive(warehouse.spark, options.archive))
 
 
-def _status(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _status(options: Options) -> None:
     """Show each table's watermark, size and latest step."""
-    _show(table_status(warehouse).orderBy("target_object"))
+    _show(table_status(_open(options)).orderBy("target_object"))
 
 
-def _check(warehouse: Warehouse, options: argparse.Namespace) -> int:
+def _check(options: Options) -> int:
     """Write the post-load findings, value profile and quarantine report as Parquet, and verify gold and the logs."""
+    warehouse = _open(options)
     now = options.time or max(warehouse.watermarks.of(spec).last_loaded for spec in DATA_TABLES)
 
     def stored(name: str, report: DataFrame) -> DataFrame:
@@ -75,39 +78,68 @@ def _check(warehouse: Warehouse, options: argparse.Namespace) -> int:
     stored("silver_values", profile_silver(warehouse))
     stored("quarantined_rows", quarantined_rows(warehouse))
     findings = stored("silver_findings", silver_findings(warehouse, now))
-    orphaned = stored("gold_keys", key_integrity(warehouse)).where("orphan_keys > 0")
-    violated = stored("gold_constraints", constraint_violations(warehouse)).where("violations > 0")
-    mislogged = stored("log_constraints", log_violations(warehouse)).where("violations > 0")
     _show(findings.groupBy("table_name", "check_name").count().orderBy("table_name", "check_name"))
-    faults = [report for report in (orphaned, violated, mislogged) if not report.isEmpty()]
+    must_be_empty = (
+        stored("gold_keys", key_integrity(warehouse)).where("orphan_keys > 0"),
+        stored("gold_constraints", constraint_violations(warehouse)).where("violations > 0"),
+        stored("log_constraints", log_violations(warehouse)).where("violations > 0"),
+    )
+    faults = [report for report in must_be_empty if not report.isEmpty()]
     for report in faults:
         _show(report)
     return 1 if faults else 0
 
 
-def _views(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _views(options: Options) -> None:
     """Publish the analyst views in a database of the session's catalog."""
-    publish_views(warehouse, options.database)
+    publish_views(_open(options), options.database)
 
 
-def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Show the first rows of a query over the analyst views."""
-    publish_views(warehouse)
+def _query(options: Options) -> None:
+    """Show the first rows of a query over the views, or over tables such as silver_cbs_accounts or etl_dq_log."""
+    warehouse = _open(options)
+    register_tables(warehouse)
     _show(warehouse.spark.sql(options.sql))
 
 
-def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _compact(options: Options) -> None:
     """Fold each updatable table into one segment, and list the folders that are no longer needed."""
+    warehouse = _open(options)
     warehouse.compact()
     for spec in DATA_TABLES:
         for folder in warehouse.table(spec).superseded():
             print(folder)
 
 
+def _jobs(options: Options) -> None:
+    """List the jobs and what each returns."""
+    for name, job in catalogue.jobs().items():
+        print(f"{name}\n    {catalogue.summary(job)}")
+
+
+def _run(options: Options) -> None:
+    """Run one job over an archive and write its result as Parquet."""
+    options.job(build_session(options.master), options.archive).write.parquet(options.output)
+
+
+def _open(options: Options, create: bool = False) -> Warehouse:
+    spark = build_session(options.master)
+    if not create and not Warehouse.exists(spark, options.warehouse):
+        raise FileNotFoundError(f"There is no warehouse in {options.warehouse}.")
+    return Warehouse(spark, options.warehouse, email_domain=options.email_domain)
+
+
 def _show(report: DataFrame) -> None:
     report.show(SHOWN_ROWS, truncate=False)
 
 
+def _job(name: str) -> catalogue.Job:
+    known = catalogue.jobs()
+    if name not in known:
+        raise argparse.ArgumentTypeError(f"there is no job {name}; the command 'jobs' lists them")
+    return known[name]
+
+
 def _local_time(text: str) -> datetime:
     try:
         moment = datetime.fromisoformat(text)
@@ -123,28 +155,39 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
     parser.add_argument("--email-domain", default=STAFF_EMAIL_DOMAIN, help="where staff email addresses are")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(function) -> argparse.ArgumentParser:
+    arguments = {
+        "warehouse": {"help": "the warehouse folder"},
+        "extracts": {"help": "the folder that the source systems deliver to"},
+        "time": {"type": _local_time, "help": "when the delivery was extracted, such as 2025-06-30T22:00"},
+        "archive": {"help": "a folder with one Parquet table per source"},
+        "reports": {"help": "a new folder for the reports"},
+        "database": {"help": "an existing database"},
+        "sql": {"help": "a Spark SQL query"},
+        "job": {"type": _job, "help": "a name such as analytics.loans.funnel"},
+        "output": {"help": "a new folder for the result"},
+    }
+
+    def add(function: Callable[[Options], int | None], *names: str) -> argparse.ArgumentParser:
         command = commands.add_parser(function.__name__.lstrip("_"), help=function.__doc__)
         command.set_defaults(command=function)
-        command.add_argument("warehouse", help="the warehouse folder")
+        for name in names:
+            command.add_argument(name, **arguments[name])
         return command
 
-    load = add(_load)
-    load.add_argument("extracts", help="the folder that the source systems deliver to")
-    load.add_argument("time", type=_local_time, help="when the delivery was extracted, such as 2025-06-30T22:00")
+    load = add(_load, "warehouse", "extracts", "time")
     load.add_argument("--strict", action="store_true", help="stop at a critical fault instead of quarantining")
+    load.add_argument("--layers", nargs="+", choices=LAYERS)
+    load.add_argument("--systems", nargs="+", choices=(*SYSTEMS, INTERNAL), help=f"{INTERNAL} reconciles keys")
     load.add_argument(
         "--no-line-breaks", dest="line_breaks", action="store_false", help="no value has one, so files can be split"
     )
-    load.add_argument("--layers", nargs="+", choices=LAYERS)
-    load.add_argument("--systems", nargs="+", choices=(*SYSTEMS, INTERNAL), help=f"{INTERNAL} reconciles keys")
-    add(_backfill).add_argument("archive", help="a folder with one Parquet table per source")
-    add(_status)
-    check = add(_check)
-    check.add_argument("reports", help="a new folder for the reports")
+    add(_backfill, "warehouse", "archive")
+    add(_status, "warehouse")
+    check = add(_check, "warehouse", "reports")
     check.add_argument("--time", type=_local_time, help="what counts as now; by default the latest load")
-    add(_views).add_argument("database")
-    add(_query).add_argument("sql")
-    add(_compact)
+    add(_views, "warehouse", "database")
+    add(_query, "warehouse", "sql")
+    add(_compact, "warehouse")
+    add(_jobs)
+    add(_run, "job", "archive", "output")
     return parser

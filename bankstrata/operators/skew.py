@@ -21,14 +21,16 @@ def hot_key_cuts(rows: DataFrame, key: str, order: Sequence[str] = ()) -> dict[A
     """For each key that fills more than one slice, the values of `order` that cut its rows into even slices.
 
     A slice is a fair share of work: a fraction of a shuffle partition, or `ROWS_PER_SLICE` rows if that is
-    less. There are fewer than `MAX_SLICES` cuts in all. Rows with a null in these columns are not looked at.
+    less. There are about `MAX_SLICES` cuts at most, and none in a frame too small to be worth sampling. Rows with a
+    null in these columns are not looked at.
     """
     total = rows.count()
-    if total == 0:
-        return {}
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(MAX_SLICES, max(partitions * SLICES_PER_PARTITION, total // ROWS_PER_SLICE))
-    sample = rows.selectExpr(key, *order).sample(min(1.0, slices * SAMPLES_PER_SLICE / total), seed=0).dropna()
+    sample_size = slices * SAMPLES_PER_SLICE
+    if total <= sample_size:
+        return {}
+    sample = rows.selectExpr(key, *order).sample(sample_size / total, seed=0).dropna()
     positions = defaultdict(list)
     for value, *position in sample.collect():
         positions[value].append(tuple(position))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from bankstrata.model.columns import TableSpec, business
 from bankstrata.model.tables import GOLD, is_versioned, short_name
 from bankstrata.operators.frames import empty_frame
-from bankstrata.plans.warehouse import Warehouse
+from bankstrata.plans.warehouse import TABLE_NAMES, Warehouse
 from bankstrata.session import side_by_side
 
 VIEWS = {f"vw_{short_name(spec).partition('_')[2]}": spec for spec in GOLD.values()}
@@ -24,11 +24,23 @@ def publish_views(warehouse: Warehouse, database: str | None = None) -> None:
     side_by_side(warehouse.spark, publish, VIEWS)
 
 
+def register_tables(warehouse: Warehouse) -> None:
+    """For ad hoc SQL in this session: name the views and all tables as they are now, `etl.dq_log` as `etl_dq_log`."""
+    for name in TABLE_NAMES:
+        warehouse.read(name).createOrReplaceTempView(name.replace(".", "_"))
+    for name, spec in VIEWS.items():
+        warehouse.spark.sql(_shown(spec, spec.name.replace(".", "_"))).createOrReplaceTempView(name)
+
+
 def _definition(warehouse: Warehouse, spec: TableSpec) -> str:
     table = warehouse.table(spec)
     if not table.segments():
         # SQL takes a folder's schema from its files, so a table that was never loaded gets an empty one.
         with warehouse.store.draft(empty_frame(warehouse.spark, spec.columns)) as draft:
             table.publish(0, draft.path)
-    visible = "WHERE _is_active" if is_versioned(spec) else ""
-    return f"SELECT {', '.join(business(spec.columns))} FROM ({table.live_sql()}) {visible}"
+    return _shown(spec, f"({table.live_sql()})")
+
+
+def _shown(spec: TableSpec, relation: str) -> str:
+    only_active = "WHERE _is_active" if is_versioned(spec) else ""
+    return f"SELECT {', '.join(business(spec.columns))} FROM {relation} {only_active}"

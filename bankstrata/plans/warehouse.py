@@ -15,6 +15,10 @@ from bankstrata.storage.audit import LOGS, Audit
 from bankstrata.storage.table import SEGMENT, SEGMENT_NUMBER, Store, Table
 from bankstrata.storage.watermarks import WATERMARK, Watermarks
 
+_LOGS_BY_NAME = {spec.name: spec for spec in LOGS}
+
+TABLE_NAMES = (*TABLES_BY_NAME, *_LOGS_BY_NAME, WATERMARK.name)
+
 
 class Warehouse:
     """Opens the warehouse in `folder`, creating whatever it lacks. All state is in the folder.
@@ -48,10 +52,9 @@ class Warehouse:
         return self.store.table(spec)
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a data, quarantine or control table, such as 'gold.dim_accounts' or 'etl.step_log'."""
-        logs = {spec.name: spec for spec in LOGS}
-        if name in logs:
-            return self.audit.read(logs[name])
+        """The current rows of one of `TABLE_NAMES`, such as 'gold.dim_accounts' or 'etl.step_log'."""
+        if name in _LOGS_BY_NAME:
+            return self.audit.read(_LOGS_BY_NAME[name])
         if name == WATERMARK.name:
             return self.watermarks.read()
         return self.table(TABLES_BY_NAME[name]).read()

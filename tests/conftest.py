@@ -10,6 +10,7 @@ import pytest
 from bankstrata.model.sources import SOURCES
 from bankstrata.session import build_session
 from bankstrata.storage.table import Store
+from tests.extremes import extreme_tables
 from tests.support import setting, write_archive
 
 
@@ -55,6 +56,11 @@ def damaged_dir(sample_dir, tmp_path_factory) -> str:
     return write_archive(tmp_path_factory.mktemp("damaged"), **tables)
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory) -> str:
+    return write_archive(tmp_path_factory.mktemp("extreme"), **extreme_tables(seed=11))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_archive(tmp_path_factory.mktemp("empty"))

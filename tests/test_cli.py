@@ -32,6 +32,7 @@ def test_a_day_in_the_life(spark, command, tmp_path):
     assert status == 0 and "gold.fact_transactions" in output
     assert command("status", warehouse)[1].count("Success") == 18
     assert "Ann Ash" in command("query", warehouse, "SELECT customer_name FROM vw_customers")[1]
+    assert "50004" in command("query", warehouse, "SELECT error_code FROM etl_error_log")[1]
     assert "dim_customers" in command("compact", warehouse)[1]
 
     status, output = command("check", warehouse, tmp_path / "reports")
@@ -39,6 +40,14 @@ def test_a_day_in_the_life(spark, command, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/reports/quarantined_rows"), "reason") == [("null_key",)]
 
 
+def test_jobs_are_listed_and_run_by_name(spark, command, tmp_path):
+    assert "analytics.loans.funnel\n    How far" in command("jobs")[1]
+    assert command("run", "analytics.loans.funnel", write_archive(tmp_path, **bank()), tmp_path / "out")[0] == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/out"), "month_start", "applications") == [("2025-01-01", 1)]
+    with pytest.raises(SystemExit):
+        command("run", "no.such.job", "archive", "out")
+
+
 def test_mistyped_folders_are_errors(command, tmp_path):
     status, output = command("status", tmp_path / "mistyped")
     assert status == 1 and "no warehouse" in output and not (tmp_path / "mistyped").exists()

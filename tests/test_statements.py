@@ -17,6 +17,10 @@ from bankstrata.jobs import (
     silver_tables,
     soft_deletes,
 )
+from bankstrata.jobs.replay import replay_from_csv
+from bankstrata.model.tables import SILVER
+from bankstrata.plans.load import LAYERS
+from bankstrata.plans.runner import ALL_LOADS
 from bankstrata.statements import statement
 from bankstrata.streaming import accounts as account_stream
 from bankstrata.streaming import bursts, ingest, quality, transfers
@@ -66,13 +70,17 @@ REPORTS = {
     "stream_debit_bursts": bursts.debit_bursts,
 }
 
-WAREHOUSE_JOBS = {
+SILVER_JOBS = {
     "silver_crm_customers": silver_tables.customers,
     "silver_hrms_employees": silver_tables.employees,
     "silver_cbs_accounts": silver_tables.accounts,
     "silver_cbs_branches": silver_tables.branches,
     "silver_cbs_transactions": silver_tables.transactions,
     "silver_los_loans": silver_tables.loans,
+}
+
+WAREHOUSE_JOBS = {
+    **SILVER_JOBS,
     "dq_log_customers": quality_logs.customers,
     "dq_log_employees": quality_logs.employees,
     "dq_log_accounts": quality_logs.accounts,
@@ -120,7 +128,7 @@ def assert_as_stated(result, folder: str, name: str) -> None:
     assert_same_rows(records(result), expected, result.columns)
 
 
-@pytest.mark.parametrize("archive", ["sample_dir", "damaged_dir", "empty_dir"])
+@pytest.mark.parametrize("archive", ["sample_dir", "damaged_dir", "extreme_dir", "empty_dir"])
 @pytest.mark.parametrize("name", REPORTS)
 def test_report(spark, request, name, archive):
     folder = request.getfixturevalue(archive)
@@ -147,6 +155,26 @@ def test_partly_stated_job(spark, request, name, archive):
     assert_same_rows(records(result), run_sql(folder, statement(name)), stated)
 
 
+def test_every_layer_with_extreme_values_and_skipped_deliveries(spark, extreme_dir):
+    warehouse = replay_from_csv(spark, extreme_dir, ALL_LOADS)
+    loads = warehouse.read("etl.step_log").where("step_status = 'Success' AND source_system <> 'INTERNAL'")
+    stated = {
+        **{name: warehouse.table(spec).read() for name, spec in zip(SILVER_JOBS, SILVER.values())},
+        **{f"{layer.lower()}_steps": loads.where(f"layer = '{layer}'") for layer in LAYERS},
+        "customer_versions": warehouse.read("gold.dim_customers"),
+        "employee_dimension": warehouse.read("gold.dim_employees"),
+        "branch_dimension": warehouse.read("gold.dim_branches"),
+        "account_versions": warehouse.read("gold.dim_accounts"),
+        "transaction_facts": warehouse.read("gold.fact_transactions"),
+        "loan_facts": warehouse.read("gold.fact_loan_applications"),
+        "quality_scores": warehouse.read("etl.dq_log").where("attempt = 1"),
+        "warehouse_batches": warehouse.read("etl.batch_log"),
+    }
+    for name, table in stated.items():
+        expected = run_sql(extreme_dir, statement(name))
+        assert_same_rows(records(table), expected, [column for column in expected[0] if column in table.columns])
+
+
 def test_facts_when_no_dimension_can_be_broadcast(spark, damaged_dir, without_broadcast):
     facts = gold_tables.fact_transactions(spark, damaged_dir)
     stated = [column for column in facts.columns if not column.endswith("_key")]
