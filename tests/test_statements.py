@@ -24,7 +24,8 @@ from bankstrata.plans.runner import ALL_LOADS
 from bankstrata.statements import statement
 from bankstrata.streaming import accounts as account_stream
 from bankstrata.streaming import bursts, ingest, quality, transfers
-from tests.support import assert_same_rows, records, run_sql
+from tests.flawless import bank
+from tests.support import DAY_2, assert_same_rows, records, run_sql, write_archive
 
 REPORTS = {
     "csv_ingest_transactions": posting_files.accepted_postings,
@@ -175,6 +176,19 @@ def test_every_layer_with_extreme_values_and_skipped_deliveries(spark, extreme_d
         assert_same_rows(records(table), expected, [column for column in expected[0] if column in table.columns])
 
 
+def test_loads_that_stage_nothing_are_still_scored_and_logged(spark, tmp_path):
+    late = {"extracted_at": DAY_2}
+    tables = bank(
+        crm_customers=[],
+        hrms_employees=[{"employee_id": None}],
+        cbs_transactions=[{"created_at": None}, late],
+        los_loan_applications=[{}, late],
+    )
+    folder = write_archive(tmp_path, **tables)
+    for name in ("dq_gate_verdicts", "gold_publish_views", "run_restart_after_stop"):
+        assert_as_stated(WAREHOUSE_JOBS[name](spark, folder), folder, name)
+
+
 def test_facts_when_no_dimension_can_be_broadcast(spark, damaged_dir, without_broadcast):
     facts = gold_tables.fact_transactions(spark, damaged_dir)
     stated = [column for column in facts.columns if not column.endswith("_key")]
