@@ -12,7 +12,7 @@ from bankstrata.functions.text import is_missing, or_not_available
 from bankstrata.model.codes import TRANSFER_TYPES
 from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, TRANSACTIONS, Source
 from bankstrata.operators.joins import lookup
-from bankstrata.operators.ordered import Ordering, as_of_join
+from bankstrata.operators.ordered import as_of_join
 from bankstrata.operators.reachability import earliest_arrivals
 from bankstrata.operators.summaries import tree_aggregate
 from bankstrata.sources.archive import Archive
@@ -105,12 +105,12 @@ def as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id", f"updated_at AS {time}", "updated_at AS customer_updated_at", "segment", "risk_band"
     )
 
-    def ordering(events: DataFrame, source: Source) -> Ordering:
-        changes = archive.history(source).select(source.key, "updated_at")
-        return Ordering.sampled(events.select(source.key, time).union(changes), source.key, [time])
+    def with_state(events: DataFrame, states: DataFrame, source: Source, like_events: DataFrame) -> DataFrame:
+        profile = like_events.select(source.key, time).union(archive.history(source).select(source.key, "updated_at"))
+        return as_of_join(events, states, source.key, time, profile)
 
-    owned = materialize(as_of_join(postings, accounts, ordering(archive.history(TRANSACTIONS), ACCOUNTS))).read()
-    return as_of_join(owned, customers, ordering(owned, CUSTOMERS))
+    owned = materialize(with_state(postings, accounts, ACCOUNTS, like_events=archive.history(TRANSACTIONS))).read()
+    return with_state(owned, customers, CUSTOMERS, like_events=owned)
 
 
 def flagged_funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,17 +9,25 @@ from bankstrata.operators.frames import literal_frame
 from bankstrata.operators.skew import MAX_SLICES, hot_key_cuts
 from bankstrata.storage.drafts import materialize
 
+# Within the broadcast limit, a dimension is broadcast if it is this many times smaller than the limit or the rows.
+BROADCAST_ADVANTAGE = 4
+
 # `narrow_to` is worth its extra pass for stored rows of this many times the broadcast limit.
 NARROWING_PAYS_FROM = 32
-# It broadcasts at most about this many 8-byte hashes, of ids without as few last characters as will fit.
-MAX_ID_BLOCKS = 1_000_000
+# A block is the ids that differ only in their last few characters. The finest blocks that are few enough are used.
 BLOCK_WIDTHS = (0, 2, 4, 6)
+MAX_ID_BLOCKS = 1_000_000
+
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's size estimate, which starts from file sizes and runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-def is_small(rows: DataFrame, times: int = 1) -> bool:
-    """The optimiser's size estimate, which starts from file sizes, is within `times` the session's broadcast limit."""
+
+def is_small(rows: DataFrame, times: float = 1) -> bool:
+    """The estimated size is within `times` the session's `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max(limit, 0) * times
+    return estimated_bytes(rows) <= max(limit, 0) * times
 
 
 def lookup(
@@ -31,7 +39,7 @@ def lookup(
     over several tasks that all get a copy of its dimension row. Hot keys are sampled from `profile`, a frame
     with the same distribution of keys that is cheap to scan; without one, `rows` are written out first.
     """
-    if is_small(dimension):
+    if _is_worth_broadcasting(dimension, rows):
         return rows.join(F.broadcast(dimension), key, how)
 
     if profile is None:
@@ -66,8 +74,8 @@ def mark_known(rows: DataFrame, known: DataFrame, key: str, name: str, profile:
 def narrow_to(stored: DataFrame, wanted: DataFrame, max_blocks: int = MAX_ID_BLOCKS) -> DataFrame:
     """Before a large stored table is shuffled, leave out rows that cannot match the one-column frame `wanted`.
 
-    All matching rows stay, and others may. A few wanted ids are broadcast as they are. More are reduced to their
-    blocks: ids are issued in sequence, so a delivery of any size touches few blocks of a long history.
+    All matching rows stay, and others may. What is broadcast is a counted number of 8-byte hashes: of the wanted
+    ids or, if those are too many, of their blocks. Ids are issued in sequence, so a delivery touches few blocks.
     """
     if is_small(stored, NARROWING_PAYS_FROM):
         return stored
@@ -79,3 +87,9 @@ def narrow_to(stored: DataFrame, wanted: DataFrame, max_blocks: int = MAX_ID_BLO
             touched = F.broadcast(wanted.selectExpr(f"{block} AS _block").distinct())
             return stored.join(touched, F.expr(f"{block} = _block"), "left_semi")
     return stored
+
+
+def _is_worth_broadcasting(dimension: DataFrame, rows: DataFrame) -> bool:
+    if is_small(dimension, 1 / BROADCAST_ADVANTAGE):
+        return True
+    return is_small(dimension) and estimated_bytes(dimension) * BROADCAST_ADVANTAGE <= estimated_bytes(rows)

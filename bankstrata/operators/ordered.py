@@ -57,9 +57,9 @@ class Ordering:
         """Add each row's slice number, which is 0 unless its key is hot."""
         return rows.withColumn(_SLICE, self._slice_number(rows) if self.cuts else F.lit(0))
 
-    def window(self, descending: bool = False, ties: str = "") -> str:
+    def window(self, descending: bool = False) -> str:
         order = ", ".join(f"{column} DESC" if descending else column for column in self.order)
-        return f"PARTITION BY {self.key}, {_SLICE} ORDER BY {order}{ties and ', ' + ties}"
+        return f"PARTITION BY {self.key}, {_SLICE} ORDER BY {order}"
 
     def _slice_number(self, rows: DataFrame) -> Column:
         """Binary search in the sorted cuts, which enter the plan as one constant."""
@@ -100,25 +100,30 @@ def with_position(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
     )
 
 
-def as_of_join(events: DataFrame, states: DataFrame, ordering: Ordering) -> DataFrame:
-    """Give each event the latest state of its key at or before its time, or nulls if there is none.
+def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str, profile: DataFrame) -> DataFrame:
+    """Give each event the latest state of its `key` at or before its `time`, or nulls if there is none.
 
-    Both frames have the ordering's key and its one time column, and `states` has one row per key and time. They
-    are sorted together and the state is carried forward, so events are never paired with all states of their key.
+    `states` has one row per key and time. Both frames are sorted together and the state is carried forward, so
+    events are never paired with all states of their key. Hot keys are sampled from `profile`, which has keys and
+    times like those of both frames.
     """
-    key, (time,) = ordering.key, ordering.order
-    values = [column for column in states.columns if column not in (key, time)]
+    # At one moment the state comes first. The events follow in any order, which lets even a single moment be cut.
+    sample = profile.selectExpr(key, time, "CAST(hash(monotonically_increasing_id()) AS bigint) AS _turn")
+    ordering = Ordering.sampled(sample, key, [time, "_turn"])
+    asked = events.selectExpr("*", f"CAST(hash({', '.join(events.columns)}) AS bigint) AS _turn")
+    values = ", ".join(column for column in states.columns if column not in (key, time))
     is_placed = f"{key} IS NOT NULL AND {time} IS NOT NULL"
-    packed = ordering.sliced(states.where(is_placed).selectExpr(key, time, f"struct({', '.join(values)}) AS _state"))
+    packed = ordering.sliced(
+        states.where(is_placed).selectExpr(key, time, f"{-(2**32)} AS _turn", f"struct({values}) AS _state")
+    )
     # Events without a key or a time match nothing; they are spread over slices that no state is in.
-    scattered = f"if({is_placed}, {_SLICE}, -1 - pmod(hash({', '.join(events.columns)}), {MAX_SLICES}))"
-    timeline = [ordering.sliced(events).withColumn(_SLICE, F.expr(scattered)), packed]
+    scattered = f"if({is_placed}, {_SLICE}, -1 - pmod(_turn, {MAX_SLICES}))"
+    timeline = [ordering.sliced(asked).withColumn(_SLICE, F.expr(scattered)), packed]
     if ordering.cuts:
         timeline.append(_carried_over(packed, ordering, descending=False))
-    frame = f"{ordering.window(ties='_state IS NULL')} ROWS UNBOUNDED PRECEDING"
     return (
         union_all(timeline)
-        .selectExpr("*", f"last(_state, true) OVER ({frame}) AS _in_force")
+        .selectExpr("*", f"last(_state, true) OVER ({ordering.window()} ROWS UNBOUNDED PRECEDING) AS _in_force")
         .where("_state IS NULL")
         .selectExpr(*events.columns, "_in_force.*")
     )

@@ -73,6 +73,17 @@ def test_lookup_spreads_hot_and_null_keys(spark, skewed, dimension, without_broa
     assert max(tasks.values()) < 30_000 / 4
 
 
+def test_a_side_near_the_limit_is_broadcast_only_to_a_much_larger_one(spark):
+    def is_broadcast(rows: int, dimension: int) -> bool:
+        facts = spark.range(rows)
+        return "SortMergeJoin" not in physical_plan(lookup(facts, spark.range(dimension), "id", profile=facts))
+
+    assert is_broadcast(rows=10, dimension=1000)
+    assert is_broadcast(rows=5_000_000, dimension=1_200_000)
+    assert not is_broadcast(rows=1_200_000, dimension=1_200_000)
+    assert not is_broadcast(rows=50_000_000, dimension=2_000_000)
+
+
 def test_mark_known(skewed, dimension, either_join):
     known = {key for (key,) in tuples(dimension, "key")}
     marked = tuples(mark_known(skewed, dimension, "key", "is_known", profile=skewed))
@@ -99,20 +110,34 @@ def test_neighbours_and_positions_equal_plain_windows(spark, events, cuts):
     assert tuples(with_position(rows, ordering, "place")) == tuples(rows, "*", f"row_number() {window}")
 
 
-@pytest.mark.parametrize("cuts", CUTS.values(), ids=CUTS)
-def test_as_of_join_equals_a_search(spark, events, cuts):
+@pytest.mark.parametrize(
+    "profile",
+    [("id", "0"), ("'hot'", "id % 400"), ("'hot'", "100"), ("if(id % 2 = 0, 'hot', 'k1')", "id - 2000")],
+    ids=["no hot key", "even cuts", "cuts within one moment", "empty slices"],
+)
+def test_as_of_join_equals_a_search(spark, events, profile):
     states = [("hot", 50, 1), ("hot", 100, None), ("hot", 390, 3), ("k1", 0, 4), (None, 0, 5), ("k2", None, 6)]
-    asked = [*events, ("hot", 100, 0), ("hot", 100, 0), ("hot", 50, 0), ("hot", None, 0), (None, 9, 0)]
+    asked = [*events, *(("hot", 100, n % 40) for n in range(80)), ("hot", 50, 0), ("hot", None, 0), (None, 9, 0)]
 
     def in_force(key, time):
         known = [(at, state) for owner, at, state in states if None not in (key, time, at) and owner == key]
         return max(((at, state) for at, state in known if at <= time), default=(None, None))
 
     history = frame(spark, EVENT, states).selectExpr("key", "time", "time AS since", "value AS state")
-    joined = as_of_join(frame(spark, EVENT, asked), history, Ordering("key", ["time"], cuts))
+    sample = spark.range(5000).selectExpr(f"string({profile[0]}) AS key", f"int({profile[1]}) AS time")
+    joined = as_of_join(frame(spark, EVENT, asked), history, "key", "time", sample)
     assert tuples(joined) == in_order((*event, *in_force(*event[:2])) for event in asked)
 
 
+def test_as_of_join_spreads_events_of_one_key_and_moment(spark, skewed):
+    asked = skewed.selectExpr("*", "5 AS time")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = as_of_join(asked, frame(spark, EVENT, [("hot", 5, 1)]), "key", "time", profile=asked)
+        placed = tuples(joined, "spark_partition_id()", "value")
+    assert Counter(value for _, value in placed) == {1: 10_000, None: 20_000}
+    assert max(Counter(task for task, _ in placed).values()) < 30_000 / 4
+
+
 def test_dense_keys_follow_code_point_order(spark):
     ids = [f"{lead}{number}" for lead in ("a", "B", "é", "😀", "\uffff", "\t", "'\\") for number in range(300)]
     keyed = dense_keys(frame(spark, {"id": "string"}, [(value,) for value in ids]), "id", "key", highest=2**40)
