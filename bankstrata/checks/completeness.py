@@ -12,7 +12,7 @@ from bankstrata.jobs.replay import replay
 from bankstrata.model.sources import SOURCES, TRANSACTIONS, Source
 from bankstrata.model.tables import BAD_KEYS, ORPHANS, SILVER
 from bankstrata.operators.frames import fan_out, union_all
-from bankstrata.operators.joins import lookup
+from bankstrata.operators.joins import lookup, narrow_to
 from bankstrata.plans.runner import loads_for
 from bankstrata.plans.warehouse import Warehouse
 from bankstrata.sources.archive import Archive
@@ -30,8 +30,9 @@ def watermark_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     def misses(source: Source) -> DataFrame:
         times = named(stamp=source.stamp, watermark_at=archive.watermark(source))
         records = archive.history(source).select("record_no", *named(business_id=source.key), "extracted_at", *times)
-        newest_taken = records.where("stamp > watermark_at").groupBy("business_id").agg(*named(taken="max(stamp)"))
         missed = records.where("stamp IS NULL OR stamp <= watermark_at")
+        taken = narrow_to(records.where("stamp > watermark_at"), missed.select("business_id"))
+        newest_taken = taken.groupBy("business_id").agg(*named(taken="max(stamp)"))
         return lookup(missed.distinct(), newest_taken, "business_id", profile=missed).selectExpr(
             *records.columns,
             "if(stamp IS NULL, 'no_stamp', 'late') AS reason",
@@ -55,16 +56,19 @@ def control_totals(archive: Archive, warehouse: Warehouse) -> DataFrame:
     delivered = archive.history(TRANSACTIONS).selectExpr(
         "transaction_id", "record_no", "extracted_at", "currency", "amount", f"{stopped} AS stopped"
     )
-    records = delivered.groupBy(delivered.columns).agg(*named(copies="count(*)"))
     stored = warehouse.table(SILVER[TRANSACTIONS]).read().select("transaction_id", "_record_no")
+    matched = lookup(delivered.where("stopped IS NULL").drop("stopped"), stored, "transaction_id")
+    # Unless an id had to be salted, the join has already brought the copies of a record together.
+    records = matched.groupBy(matched.columns).agg(*named(copies="count(*)"))
     loaded = "if(record_no = _record_no, 1L, 0L)"
     fates = [
         {"fate": "'loaded'", "rows": loaded},
-        {"fate": "coalesce(stopped, if(_record_no IS NULL, 'orphan', 'duplicate'))", "rows": f"copies - {loaded}"},
+        {"fate": "if(_record_no IS NULL, 'orphan', 'duplicate')", "rows": f"copies - {loaded}"},
     ]
-    matched = lookup(records, stored, "transaction_id", profile=delivered)
+    shown = ["extracted_at", "currency", "amount"]
+    turned_away = delivered.where("stopped IS NOT NULL").selectExpr(*shown, "stopped AS fate", "1L AS rows")
     return (
-        fan_out(matched, ["extracted_at", "currency", "amount"], fates)
+        union_all([turned_away, fan_out(records, shown, fates)])
         .where("rows > 0")
         .groupBy("extracted_at", "currency", "fate")
         .agg(*named(row_count="sum(rows)", total_amount=total("amount * CAST(rows AS decimal(18,0))")))

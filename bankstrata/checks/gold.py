@@ -21,7 +21,7 @@ from bankstrata.operators.frames import fan_out, literal_frame, union_all
 from bankstrata.plans.runner import ALL_LOADS
 from bankstrata.plans.warehouse import Warehouse
 
-_NULLABLE_AUDIT = ("_updated_at", "_valid_to")
+_REQUIRED_AUDIT = ("_source_system", "_batch_id", "_created_at", "_valid_from", "_is_active")
 
 
 def key_integrity(warehouse: Warehouse) -> DataFrame:
@@ -75,7 +75,7 @@ def table_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     one active version, and each version ends on the day the next begins.
     """
     key, id_column = surrogate_key(spec), business_id(spec)
-    audit = [name for name in spec.columns if name.startswith("_") and name not in _NULLABLE_AUDIT]
+    audit = [name for name in spec.columns if name in _REQUIRED_AUDIT]
     lacks_value = any_of(f"{name} IS NULL" for name in (key, id_column, *audit))
     by_key = rows.groupBy(key).agg(*named(required_values=f"count_if({lacks_value})", unique_key="count(*) - 1"))
     if is_versioned(spec):
@@ -93,12 +93,8 @@ def table_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After loading all deliveries: how many foreign surrogate keys are null, orphaned or outdated.
-
-    The branch key of employees is left out; `jobs.gold_tables.reconciled_keys` traces that one row by row.
-    """
-    integrity = key_integrity(replay(spark, data_dir, ALL_LOADS))
-    return integrity.where("NOT (table_name = 'dim_employees' AND key_column = 'branch_key')")
+    """After loading all deliveries: how many foreign surrogate keys are null, orphaned or outdated."""
+    return key_integrity(replay(spark, data_dir, ALL_LOADS))
 
 
 def constraints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,16 @@ from bankstrata.functions.sql import literal, named
 from bankstrata.functions.text import blank_to_null
 from bankstrata.model.sources import SOURCES, Source
 from bankstrata.operators.frames import fan_out, fan_out_where
+from bankstrata.operators.joins import lookup
 from bankstrata.sources.archive import Archive
+from bankstrata.storage.drafts import materialize
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business ids that are null or repeated within a delivery.
 
     `row_count` includes records stored twice, `record_count` does not, and a `version_count` above 1 means that
-    the records contradict each other.
+    the records contradict each other. All rows are shuffled only as hashes; just the few suspects are compared.
     """
     archive = Archive(spark, data_dir)
 
@@ -28,8 +30,11 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         return archive.raw(source).select("extracted_at", "record_no", *shown)
 
     group = ["table_name", "extracted_at", "business_id"]
+    records = per_source(contents).selectExpr("*", f"xxhash64({', '.join(group)}) AS tag")
+    is_suspect = "count(*) > 1 OR bool_or(business_id IS NULL)"
+    suspects = materialize(records.groupBy("tag").agg(*named(is_suspect=is_suspect)).where("is_suspect")).read()
     return (
-        per_source(contents)
+        lookup(records, suspects, "tag", "left_semi")
         .groupBy(*group, "version")
         .agg(*named(rows="count(*)", records="count(DISTINCT record_no)"))
         .groupBy(*group)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata.checks.reports import per_source
 from bankstrata.functions.sketches import MERGE_DISTINCT, distinct_sketch, hashed
-from bankstrata.functions.sql import literal, named, one_of
+from bankstrata.functions.sql import literal, named, translated
 from bankstrata.functions.text import blank_to_null
 from bankstrata.jobs.replay import replay
 from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, EMPLOYEES, LOANS, TRANSACTIONS, Source
@@ -48,10 +48,7 @@ CODE_COLUMNS = {
 }
 
 # Further columns that are worth a look once they are cleaned.
-CLEANED_COLUMNS = {
-    CUSTOMERS: ("customer_since", "credit_score"),
-    LOANS: ("loan_id", "customer_id", "branch_id", "loan_officer_employee_id"),
-}
+CLEANED_COLUMNS = {CUSTOMERS: ("customer_since", "credit_score")}
 
 PARTY_COLUMNS = ("account_id", "counterpart_account_id", "merchant_name", "branch_id")
 HEAVY_SHARE = 0.01
@@ -108,22 +105,16 @@ def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_values(rows: DataFrame, share: float) -> DataFrame:
     """The values that make up at least `share` of each text column's non-null values, with their counts.
 
-    A frequent-items summary of fixed size names the candidates, and a second scan counts just those, so the
-    columns' distinct values are never shuffled.
+    Each task counts its own rows first, so however frequent a value is, it is shuffled once per task.
     """
-    (candidates,) = rows.freqItems(rows.columns, support=share / 2).collect()
-
-    def if_candidate(column: str, values: list[str | None]) -> dict[str, str]:
-        value = f"if({one_of(column, values or [None])}, {column}, NULL)"
-        return {"column_name": literal(column), "value_text": value, "is_filled": f"{column} IS NOT NULL"}
-
+    (totals,) = rows.selectExpr(*(f"count({column}) AS {column}" for column in rows.columns)).collect()
     return (
-        fan_out(rows, [], map(if_candidate, rows.columns, candidates))
-        .where("is_filled")
+        _as_values(rows, rows.columns)
+        .where("value_text IS NOT NULL")
         .groupBy("column_name", "value_text")
         .agg(*named(count_estimate="count(*)"))
-        .selectExpr("*", "sum(count_estimate) OVER (PARTITION BY column_name) AS total_rows")
-        .where(f"value_text IS NOT NULL AND count_estimate >= {share} * total_rows")
+        .selectExpr("*", f"CAST({translated('column_name', totals.asDict())} AS bigint) AS total_rows")
+        .where(f"count_estimate >= {share} * total_rows")
     )
 
 

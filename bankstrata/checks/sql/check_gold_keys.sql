@@ -13,6 +13,9 @@ WITH counted(table_name, rows_checked, filled, expired) AS (
     SELECT 'dim_customers', count(*), MAP {'branch_key': count(keyed_branch_id)}, 0
     FROM branch_key_resolutions WHERE dimension = 'dim_customers'
     UNION ALL
+    SELECT 'dim_employees', count(*), MAP {'branch_key': count(keyed_branch_id)}, 0
+    FROM branch_key_resolutions WHERE dimension = 'dim_employees'
+    UNION ALL
     SELECT 'dim_employees', count(*), MAP {'manager_key': count(keyed_manager_id)}, 0 FROM employee_dimension
     UNION ALL
     SELECT 'fact_transactions', count(*),

@@ -3,7 +3,6 @@
 WITH profiled AS (
     SELECT table_name, column_name FROM profile_values
     UNION SELECT 'crm_customers', unnest(['customer_since', 'credit_score'])
-    UNION SELECT 'los_loan_applications', unnest(['loan_id', 'customer_id', 'branch_id', 'loan_officer_employee_id'])
 )
 SELECT table_name, column_name, cell[1] AS value_text, count(*) AS row_count
 FROM (

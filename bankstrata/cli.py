@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -20,6 +21,9 @@ from bankstrata.model.codes import STAFF_EMAIL_DOMAIN
 from bankstrata.model.sources import SYSTEMS
 from bankstrata.model.tables import DATA_TABLES
 from bankstrata.operators.quality import QualityGateError
+from bankstrata.plans.compaction import compact
+from bankstrata.plans.event_keys import EVENT_TIME_KEYING
+from bankstrata.plans.lineage import row_lineage
 from bankstrata.plans.load import LAYERS
 from bankstrata.plans.reconcile import INTERNAL
 from bankstrata.plans.runner import backfill, loads_of, run_loads
@@ -31,8 +35,6 @@ from bankstrata.sources.archive import Archive
 from bankstrata.sources.csv_extracts import CsvExtracts, RefusedExtractError
 from bankstrata.storage.audit import STEP_LOG
 
-SHOWN_ROWS = 100
-
 Options = argparse.Namespace
 
 
@@ -47,10 +49,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _load(options: Options) -> None:
-    """Load the CSV extracts of one delivery, and show its steps."""
+    """Load the CSV extracts that have come by a time, and show the steps."""
     warehouse = _open(options, create=True)
-    extracts = CsvExtracts(warehouse.spark, options.extracts, options.line_breaks)
-    run_loads(warehouse, loads_of(options.layers, options.systems), options.time, extracts, strict=options.strict)
+    loads = loads_of(options.layers, options.systems) + [EVENT_TIME_KEYING] * options.event_time_keys
+    run_loads(warehouse, loads, options.time, CsvExtracts(warehouse.spark, options.extracts), strict=options.strict)
     steps = warehouse.audit.read(STEP_LOG).where(f"run_at = {literal(options.time)}").orderBy("step_id")
     _show(steps.select("target_object", "step_status", *(name for name in steps.columns if name.startswith("rows_"))))
 
@@ -96,16 +98,27 @@ def _views(options: Options) -> None:
 
 
 def _query(options: Options) -> None:
-    """Show the first rows of a query over the views, or over tables such as silver_cbs_accounts or etl_dq_log."""
+    """Query the views, or tables such as silver_cbs_accounts or etl_dq_log, and print every row as CSV."""
     warehouse = _open(options)
     register_tables(warehouse)
-    _show(warehouse.spark.sql(options.sql))
+    result = warehouse.spark.sql(options.sql)
+    if options.output:
+        result.write.parquet(options.output)
+        return
+    printer = csv.writer(sys.stdout, lineterminator="\n")
+    printer.writerow(result.columns)
+    printer.writerows(result.toLocalIterator())
+
+
+def _trace(options: Options) -> None:
+    """Show where the gold rows of one business id came from: batches, extract and source record."""
+    _show(row_lineage(_open(options)).where(f"business_id = {literal(options.id)}").orderBy("inserted_at"))
 
 
 def _compact(options: Options) -> None:
     """Fold each updatable table into one segment, and list the folders that are no longer needed."""
     warehouse = _open(options)
-    warehouse.compact()
+    compact(warehouse)
     for spec in DATA_TABLES:
         for folder in warehouse.table(spec).superseded():
             print(folder)
@@ -130,7 +143,8 @@ def _open(options: Options, create: bool = False) -> Warehouse:
 
 
 def _show(report: DataFrame) -> None:
-    report.show(SHOWN_ROWS, truncate=False)
+    """Print the whole of a summary, which has a row per table, step or check."""
+    report.show(2**31 - 1, truncate=False)
 
 
 def _job(name: str) -> catalogue.Job:
@@ -163,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
         "reports": {"help": "a new folder for the reports"},
         "database": {"help": "an existing database"},
         "sql": {"help": "a Spark SQL query"},
+        "id": {"help": "the id of a customer, employee, branch, account, transaction or loan"},
         "job": {"type": _job, "help": "a name such as analytics.loans.funnel"},
         "output": {"help": "a new folder for the result"},
     }
@@ -178,15 +193,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="stop at a critical fault instead of quarantining")
     load.add_argument("--layers", nargs="+", choices=LAYERS)
     load.add_argument("--systems", nargs="+", choices=(*SYSTEMS, INTERNAL), help=f"{INTERNAL} reconciles keys")
-    load.add_argument(
-        "--no-line-breaks", dest="line_breaks", action="store_false", help="no value has one, so files can be split"
-    )
+    load.add_argument("--event-time-keys", action="store_true", help="also key transactions by when they happened")
     add(_backfill, "warehouse", "archive")
     add(_status, "warehouse")
     check = add(_check, "warehouse", "reports")
     check.add_argument("--time", type=_local_time, help="what counts as now; by default the latest load")
     add(_views, "warehouse", "database")
-    add(_query, "warehouse", "sql")
+    add(_query, "warehouse", "sql").add_argument("--output", help="a new folder to write Parquet to instead")
+    add(_trace, "warehouse", "id")
     add(_compact, "warehouse")
     add(_jobs)
     add(_run, "job", "archive", "output")

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata.functions.sql import literal, named
 from bankstrata.jobs.replay import replay
-from bankstrata.model.columns import TableSpec
+from bankstrata.model.columns import TableSpec, business
 from bankstrata.model.tables import (
+    BOOKKEEPING,
     DIM_ACCOUNTS,
     DIM_BRANCHES,
     DIM_CUSTOMERS,
     DIM_EMPLOYEES,
+    EVENT_TIME_KEYS,
     FACT_LOANS,
     FACT_TRANSACTIONS,
     GOLD,
@@ -26,6 +28,8 @@ from bankstrata.model.tables import (
 )
 from bankstrata.operators.frames import union_all
 from bankstrata.operators.joins import lookup
+from bankstrata.plans.event_keys import EVENT_TIME_KEYING
+from bankstrata.plans.lineage import row_lineage
 from bankstrata.plans.reconcile import RECONCILIATIONS
 from bankstrata.plans.runner import loads_for
 from bankstrata.plans.views import VIEWS, publish_views
@@ -88,6 +92,24 @@ def reconciled_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def event_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posting with the account version in force when it happened, beside the one current when it was loaded."""
+    warehouse = replay(spark, data_dir, [*loads_for([FACT_TRANSACTIONS]), EVENT_TIME_KEYING])
+    shown = named(event_account_key="account_key", account_version_at="_created_at", account_status="account_status")
+    versions, keys = warehouse.first_copies(DIM_ACCOUNTS).select(*shown), warehouse.table(EVENT_TIME_KEYS)
+    return lookup(keys.read(), versions, "event_account_key", profile=keys.scan()).selectExpr(
+        *business(EVENT_TIME_KEYS.columns),
+        "account_version_at",
+        "account_status",
+        "event_account_key <> account_key AS differs_from_load",
+    )
+
+
+def lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the star schema with the batches, extract and source record that it came from."""
+    return row_lineage(replay_from_csv(spark, data_dir, ALL_LOADS))
+
+
 def view_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the analyst views, and count the rows and ids that each shows and the expired versions it hides."""
     warehouse = replay(spark, data_dir, loads_for(GOLD.values()))
@@ -122,7 +144,7 @@ def traced(warehouse: Warehouse, spec: TableSpec, **traces: dict[str, str]) -> D
 
 def _loaded(spark: SparkSession, data_dir: str, spec: TableSpec, **traces: dict[str, str]) -> DataFrame:
     warehouse = replay(spark, data_dir, loads_for([spec]))
-    return traced(warehouse, spec, **traces).drop("_source_system", "_batch_id")
+    return traced(warehouse, spec, **traces).drop(*BOOKKEEPING)
 
 
 def _manager_key_last(rows: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def admit_postings(store: Store, arrivals: DataFrame, accounts: DataFrame, now:
         QUARANTINED: f"{literal(now)} IN (quarantined_at, released_at)",
     }
     routes = [(condition, {PART: literal(spec.name)}) for spec, condition in destinations.items()]
-    store.route_once(number, fan_out_where(decided, ["*"], routes), destinations)
+    store.route_once(number, fan_out_where(decided, ["*"], routes), destinations, order="transaction_id")
 
 
 def quarantine_history(spark: SparkSession, data_dir: str) -> DataFrame:

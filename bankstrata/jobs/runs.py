@@ -53,6 +53,19 @@ def whole_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The step log of running only at the first and the last delivery; the second run makes up for those between."""
+    archive, folder = Archive(spark, data_dir), scratch_folder(spark, "warehouse")
+    with csv_deliveries(archive, SOURCES) as extracts:
+        deliveries = archive.deliveries(*SOURCES)
+        for run_at in sorted({*deliveries[:1], *deliveries[-1:]}):
+            load_warehouse(spark, extracts, folder, run_at)
+    steps = Warehouse(spark, folder).audit.read(STEP_LOG)
+    loads = steps.where(f"source_system <> '{INTERNAL}' AND step_status = '{SUCCESS}'")
+    counts = (name for name in STEP_LOG.columns if name.startswith("rows_"))
+    return loads.select("run_at", "target_object", "delivery_at", *counts)
+
+
 def strict_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of each table after loading until the first critical quality failure, with no quarantine."""
     archive, folder = Archive(spark, data_dir), scratch_folder(spark, "warehouse")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata.jobs.replay import replay
 from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, EMPLOYEES, LOANS, TRANSACTIONS, Source
-from bankstrata.model.tables import SILVER
+from bankstrata.model.tables import BOOKKEEPING, SILVER
 from bankstrata.plans.runner import loads_for
 
 
@@ -43,4 +43,4 @@ def loans(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cleaned(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     spec = SILVER[source]
     table = replay(spark, data_dir, loads_for([spec])).table(spec)
-    return table.read().drop("_record_no", "_source_system", "_batch_id")
+    return table.read().drop(*BOOKKEEPING)

@@ -13,11 +13,15 @@ MONEY_TOTAL = "decimal(28,2)"
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A stored table. A row replaces any earlier row with the same `key`; without a key, rows only add up."""
+    """A stored table. A row replaces any earlier row with the same `key`; without a key, rows only add up.
+
+    With a `partition` column, each segment has a folder for each of its values.
+    """
 
     name: str
     columns: Columns
     key: tuple[str, ...] = ()
+    partition: str | None = None
 
 
 def ddl(columns: Columns) -> str:

@@ -16,6 +16,17 @@ INSERT_AUDIT: Columns = {"_source_system": "string", "_batch_id": "bigint", "_cr
 UPDATE_AUDIT: Columns = {**INSERT_AUDIT, "_updated_at": "timestamp_ntz"}
 VERSION_AUDIT: Columns = {**UPDATE_AUDIT, "_valid_from": "date", "_valid_to": "date", "_is_active": "boolean"}
 
+# Since when the full lists of its source have lacked a row.
+DELETION: Columns = {"_deleted_at": "timestamp_ntz"}
+
+# The source record behind a silver row, the one that a gold row was inserted from, and the last to overwrite it.
+RECORD_ORIGIN: Columns = {"_record_no": "bigint", "_source_file": "string", "_bronze_batch_id": "bigint"}
+INSERT_ORIGIN: Columns = {**RECORD_ORIGIN, "_silver_batch_id": "bigint", "_gold_batch_id": "bigint"}
+LAST_OVERWRITE: Columns = {"_overwritten_at": "timestamp_ntz", "_overwritten_record_no": "bigint"}
+
+# Columns that serve loading and tracing rather than analysis.
+BOOKKEEPING = ("_source_system", "_batch_id", *DELETION, *INSERT_ORIGIN, *LAST_OVERWRITE)
+
 
 def _spliced(columns: Columns, **replacements: Columns) -> Columns:
     """Put other columns in the place of each named one."""
@@ -43,7 +54,7 @@ _CLEANED: dict[Source, Columns] = {
 
 def _silver(source: Source) -> TableSpec:
     name = f"silver.{source.name}"
-    columns = {**_CLEANED[source], "_record_no": "bigint"}
+    columns = {**_CLEANED[source], **RECORD_ORIGIN, **(DELETION if source.is_full_list else {})}
     if source is TRANSACTIONS:
         return TableSpec(name, {**columns, **INSERT_AUDIT})
     return TableSpec(name, {**columns, **UPDATE_AUDIT}, key=(source.key,))
@@ -61,8 +72,11 @@ DATED_AHEAD = {
 
 
 def _gold(name: str, key: str, source: Source, audit: Columns, **replacements: Columns) -> TableSpec:
-    columns = {key: "bigint", **_spliced(_CLEANED[source], **replacements), **audit}
-    return TableSpec(f"gold.{name}", columns, key=() if audit is INSERT_AUDIT else (key,))
+    columns = {key: "bigint", **_spliced(_CLEANED[source], **replacements), **audit, **INSERT_ORIGIN}
+    if audit is INSERT_AUDIT:
+        return TableSpec(f"gold.{name}", columns)
+    deletion = DELETION if source.is_full_list else {}
+    return TableSpec(f"gold.{name}", {**columns, **LAST_OVERWRITE, **deletion}, key=(key,))
 
 
 def _keyed(role: str) -> Columns:
@@ -127,6 +141,23 @@ FACT_LOANS = _gold(
     collateral_value={"collateral_value": MONEY},
 )
 
+# The account version in force when each transaction happened, beside the one that was current when it was loaded.
+EVENT_TIME_KEYS = TableSpec(
+    "gold.transaction_event_keys",
+    {
+        "transaction_key": "bigint",
+        "transaction_id": "string",
+        "account_id": "string",
+        "event_date": "date",
+        "account_key": "bigint",
+        "event_account_key": "bigint",
+        "key_basis": "string",
+        "_source_system": "string",
+        "_batch_id": "bigint",
+    },
+    key=("transaction_key",),
+)
+
 # In load order.
 GOLD = {
     CUSTOMERS: DIM_CUSTOMERS,
@@ -151,7 +182,8 @@ DATA_TABLES = {spec: source for layer in (BRONZE, SILVER, GOLD) for source, spec
 
 
 def _set_aside(source: Source, kind: str) -> TableSpec:
-    return TableSpec(f"quarantine.{source.name}_{kind}", without(SILVER[source].columns, "_created_at", "_updated_at"))
+    columns = without(SILVER[source].columns, "_created_at", "_updated_at", *DELETION)
+    return TableSpec(f"quarantine.{source.name}_{kind}", columns)
 
 
 UNREADABLE = {
@@ -162,7 +194,8 @@ BAD_KEYS = {source: _set_aside(source, "bad_keys") for source in SOURCES}
 ORPHANS = {source: _set_aside(source, "orphans") for source in (ACCOUNTS, TRANSACTIONS)}
 
 TABLES_BY_NAME = {
-    spec.name: spec for spec in (*DATA_TABLES, *UNREADABLE.values(), *BAD_KEYS.values(), *ORPHANS.values())
+    spec.name: spec
+    for spec in (*DATA_TABLES, EVENT_TIME_KEYS, *UNREADABLE.values(), *BAD_KEYS.values(), *ORPHANS.values())
 }
 
 
@@ -187,3 +220,7 @@ def foreign_keys(spec: TableSpec) -> list[str]:
 
 def is_versioned(spec: TableSpec) -> bool:
     return "_is_active" in spec.columns
+
+
+def flags_deletions(spec: TableSpec) -> bool:
+    return "_deleted_at" in spec.columns

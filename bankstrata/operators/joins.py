@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankstrata.functions.ranges import covering, within
+from bankstrata.functions.sql import named, one_of
 from bankstrata.operators.frames import literal_frame
-from bankstrata.operators.skew import MAX_SLICES, hot_key_cuts
-from bankstrata.storage.drafts import materialize
+from bankstrata.operators.skew import hot_key_cuts
 
 # Within the broadcast limit, a dimension is broadcast if it is this many times smaller than the limit or the rows.
 BROADCAST_ADVANTAGE = 4
 
-# `narrow_to` is worth its extra pass for stored rows of this many times the broadcast limit.
+# `mark_known` lists up to this many unknown keys in the plan.
+MAX_LISTED_KEYS = 10_000
+
+# `narrow_to` is worth its extra passes for stored rows of this many times the broadcast limit.
 NARROWING_PAYS_FROM = 32
 # A block is the ids that differ only in their last few characters. The finest blocks that are few enough are used.
-BLOCK_WIDTHS = (0, 2, 4, 6)
-MAX_ID_BLOCKS = 1_000_000
+BLOCK_WIDTHS = (0, 2, 4, 6, 8)
+MAX_BROADCAST_BLOCKS = 1_000_000
+MAX_COLLECTED_BLOCKS = 10_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -24,10 +29,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; 0 if broadcasting is off."""
+    return max(0, spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+
+
 def is_small(rows: DataFrame, times: float = 1) -> bool:
-    """The estimated size is within `times` the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= max(limit, 0) * times
+    """The estimated size is within `times` the `broadcast_limit`."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession) * times
 
 
 def lookup(
@@ -35,57 +44,67 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `dimension` that has one row per `key`; `how` is left, inner, left_semi or left_anti.
 
-    A small dimension is broadcast. Otherwise both sides are shuffled, and the rows of each hot key are salted
-    over several tasks that all get a copy of its dimension row. Hot keys are sampled from `profile`, a frame
-    with the same distribution of keys that is cheap to scan; without one, `rows` are written out first.
+    A small dimension is broadcast. Otherwise both sides are shuffled, and the rows of each hot key, null included, are
+    salted over several tasks that all get a copy of its dimension row. Hot keys are sampled from `profile`, a frame
+    with about the same keys that is cheaper to compute than `rows`. It never changes the result.
     """
     if _is_worth_broadcasting(dimension, rows):
         return rows.join(F.broadcast(dimension), key, how)
 
-    if profile is None:
-        rows = profile = materialize(rows).read()
-    cuts = hot_key_cuts(profile, key)
-    columns = {key: rows.schema[key].dataType.simpleString(), "_salts": "int"}
-    hot = F.broadcast(literal_frame(rows.sparkSession, columns, [(value, len(at) + 1) for value, at in cuts.items()]))
-    # Null matches nothing, so its rows can go anywhere.
-    salts = f"if({key} IS NULL, {MAX_SLICES}, _salts)"
-    salt = f"coalesce(pmod(hash({', '.join(rows.columns)}), {salts}), 0) AS _salt"
-    salted = rows.join(hot, key, "left").selectExpr(*rows.columns, salt)
-    every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
-    copies = dimension.join(hot, key, "left").selectExpr(*dimension.columns, every_salt)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
-
-
-def mark_known(rows: DataFrame, known: DataFrame, key: str, name: str, profile: DataFrame) -> DataFrame:
+    profile = rows if profile is None else profile
+    tag = f"xxhash64(CAST({key} AS {rows.schema[key].dataType.simpleString()})) AS _tag"
+    cuts = {} if is_small(profile) else hot_key_cuts(profile.selectExpr(tag), "_tag")
+    if not cuts:
+        return rows.join(dimension, key, how)
+    salts = [(value, len(at) + 1) for value, at in cuts.items()]
+    hot = F.broadcast(literal_frame(rows.sparkSession, {"_tag": "bigint", "_salts": "int"}, salts))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.selectExpr("*", tag).join(hot, "_tag", "left").selectExpr(*side.columns, f"{salt} AS _salt")
+
+    spread = salted(rows, f"coalesce(pmod(hash({', '.join(rows.columns)}), _salts), 0)")
+    copies = salted(dimension, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return spread.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def mark_known(rows: DataFrame, known: DataFrame, key: str, name: str, profile: DataFrame | None = None) -> DataFrame:
     """Add the boolean `name`: whether `known`, which has one row per `key`, has the row's key.
 
-    `profile` must hold every key that `rows` has. Where `known` is too large to broadcast, the keys that it lacks
-    usually are not. They are found by shuffling keys only, which spares the rows themselves a shuffle.
+    Where `known` is too large to broadcast, the keys of `rows` that it lacks are usually few. They are found by
+    shuffling keys only, which spares the rows themselves a shuffle. `profile` is passed on to `lookup`.
     """
-    listed, outcome = known.select(key), "_is_listed IS NOT NULL"
+    listed = known.selectExpr(key, "true AS _is_listed")
     if not is_small(listed):
-        lacking = profile.select(key).distinct().join(listed.selectExpr(key, "true AS _is_listed"), key, "left")
-        listed = materialize(lacking.where("_is_listed IS NULL").select(key)).read()
-        outcome = f"{key} IS NOT NULL AND _is_listed IS NULL"
-    marked = lookup(rows, listed.selectExpr(key, "true AS _is_listed"), key, profile=profile)
-    return marked.selectExpr(*rows.columns, f"{outcome} AS {name}")
+        used = rows.select(key).dropna().distinct()
+        lacking = used.join(listed, key, "left").where("_is_listed IS NULL").select(key).take(MAX_LISTED_KEYS + 1)
+        if len(lacking) <= MAX_LISTED_KEYS:
+            is_lacking = one_of(key, (value for (value,) in lacking)) if lacking else "false"
+            return rows.selectExpr("*", f"{key} IS NOT NULL AND NOT {is_lacking} AS {name}")
+    return lookup(rows, listed, key, profile=profile).selectExpr(*rows.columns, f"_is_listed IS NOT NULL AS {name}")
 
 
-def narrow_to(stored: DataFrame, wanted: DataFrame, max_blocks: int = MAX_ID_BLOCKS) -> DataFrame:
-    """Before a large stored table is shuffled, leave out rows that cannot match the one-column frame `wanted`.
+def narrow_to(stored: DataFrame, wanted: DataFrame, max_blocks: int = MAX_BROADCAST_BLOCKS) -> DataFrame:
+    """Read and shuffle only the rows of a large stored table that may match the one-column frame `wanted`.
 
-    All matching rows stay, and others may. What is broadcast is a counted number of 8-byte hashes: of the wanted
-    ids or, if those are too many, of their blocks. Ids are issued in sequence, so a delivery touches few blocks.
+    All matching rows stay, and others may. Ids are issued in sequence and stored in order, so a few ranges that cover
+    the wanted ones let the reader skip most files and pages. What it does read is thinned by broadcasting a counted
+    number of 8-byte hashes: of the wanted ids or, if those are too many, of their blocks.
     """
     if is_small(stored, NARROWING_PAYS_FROM):
         return stored
     (key,) = wanted.columns
     blocks = [f"xxhash64(left({key}, length({key}) - {width}))" for width in BLOCK_WIDTHS]
     (sizes,) = wanted.selectExpr(*(f"approx_count_distinct({block})" for block in blocks)).collect()
-    for block, size in zip(blocks, sizes):
-        if size <= max_blocks:
-            touched = F.broadcast(wanted.selectExpr(f"{block} AS _block").distinct())
-            return stored.join(touched, F.expr(f"{block} = _block"), "left_semi")
+
+    def finest(limit: int) -> str | None:
+        return next((block for block, size in zip(blocks, sizes) if size <= limit), None)
+
+    by_block = wanted.dropna().groupBy(*named(_block=finest(MAX_COLLECTED_BLOCKS) or f"length({key})"))
+    extents = by_block.agg(*named(low=f"min({key})", high=f"max({key})")).drop("_block").collect()
+    stored = stored.where(within(key, covering(extents)))
+    if block := finest(max_blocks):
+        touched = F.broadcast(wanted.selectExpr(f"{block} AS _block").distinct())
+        return stored.join(touched, F.expr(f"{block} = _block"), "left_semi")
     return stored
 
 

@@ -19,6 +19,10 @@ from bankstrata.functions.sql import literal
 
 IS_WRITTEN = "(_inserted OR _updated OR _expired)"
 
+# For tables that flag deletions: an incoming row brings values, not just a flag; a stored row changes only its flag.
+IS_OFFERED = "_is_offered"
+IS_REFLAGGED = "_reflagged"
+
 
 @dataclass(frozen=True)
 class RowCounts:
@@ -64,15 +68,35 @@ def upsert(
     A replaced row retains the columns in `keep` and its `_created_at`.
     """
     is_new = f"{was(key)} IS NULL"
-    values = [f"if({is_new}, {name}, {was(name)}) AS {name}" if name in keep else name for name in incoming.columns]
-    return _beside_stored(stored, incoming, key).selectExpr(
-        *values,
-        f"if({is_new}, {literal(now)}, {was('_created_at')}) AS _created_at",
-        f"if({is_new}, NULL, {literal(now)}) AS _updated_at",
-        f"{is_new} AS _inserted",
-        f"NOT {is_new} AND {replace_when} AS _updated",
-        "false AS _expired",
+    flags = (f"{is_new} AS _inserted", f"NOT {is_new} AND {replace_when} AS _updated", "false AS _expired")
+    values = (f"{value} AS {name}" for name, value in _upserted(incoming, key, now, keep).items())
+    return _beside_stored(stored, incoming, key).selectExpr(*values, *flags)
+
+
+def upsert_with_deletions(
+    stored: DataFrame, incoming: DataFrame, key: str, now: datetime, replace_when: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Like `upsert`, for a table whose `_deleted_at` says since when its source has lacked a row.
+
+    If `incoming` has that column, its flags are taken over, and the values of the rows that are `IS_OFFERED`.
+    Otherwise it is a full list: what it lacks is deleted `now`, and what it has again is revived. Where only the flag
+    changes, the row is `IS_REFLAGGED` and keeps every other stored value, audit columns included.
+    """
+    is_full_list = "_deleted_at" not in incoming.columns
+    offered = incoming.selectExpr("*", f"true AS {IS_OFFERED}") if is_full_list else incoming
+    flag = f"if({IS_OFFERED}, NULL, coalesce({was('_deleted_at')}, {literal(now)}))" if is_full_list else "_deleted_at"
+    is_stored = f"{was(key)} IS NOT NULL"
+    compared = (
+        _beside_stored(stored, offered, key, "full" if is_full_list else "left")
+        .selectExpr("*", f"{flag} AS _flag", f"{is_stored} AND {IS_OFFERED} IS TRUE AND {replace_when} AS _updated")
+        .selectExpr("*", f"{is_stored} AND NOT (_updated OR _flag <=> {was('_deleted_at')}) AS {IS_REFLAGGED}")
+    )
+    values = (
+        f"if({IS_REFLAGGED}, {was(name)}, {value}) AS {name}" if name in stored.columns else name
+        for name, value in _upserted(offered.drop("_deleted_at"), key, now, keep).items()
     )
+    flags = (f"NOT {is_stored} AS _inserted", "_updated", "false AS _expired", IS_REFLAGGED)
+    return compared.selectExpr(*values, "_flag AS _deleted_at", *flags)
 
 
 def apply_versions(
@@ -114,7 +138,17 @@ def apply_versions(
     )
 
 
-def _beside_stored(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def _upserted(incoming: DataFrame, key: str, now: datetime, keep: Sequence[str]) -> dict[str, str]:
+    """The values of an inserted or replaced row."""
+    is_new = f"{was(key)} IS NULL"
+    return {
+        **{name: f"if({is_new}, {name}, {was(name)})" if name in keep else name for name in incoming.columns},
+        "_created_at": f"if({is_new}, {literal(now)}, {was('_created_at')})",
+        "_updated_at": f"if({is_new}, NULL, {literal(now)})",
+    }
+
+
+def _beside_stored(stored: DataFrame, incoming: DataFrame, key: str, how: str = "left") -> DataFrame:
     """The stored side grows with the table, so it is never broadcast."""
     earlier = stored.toDF(*map(was, stored.columns)).hint("merge")
-    return incoming.join(earlier, incoming[key] == earlier[was(key)], "left")
+    return incoming.join(earlier, incoming[key] == earlier[was(key)], how)

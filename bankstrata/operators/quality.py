@@ -13,6 +13,8 @@ from bankstrata.functions.sql import any_of, named
 LEVELS = ("Critical", "Warning", "Info")
 CRITICAL, WARNING, INFO = LEVELS
 
+IS_OFFENDER = "_is_offender"
+
 CHECK_STATUSES = ("Passed", "Warning", "Failed")
 _STATUS_ON_FAILURE = {CRITICAL: "Failed", WARNING: "Failed", INFO: "Warning"}
 
@@ -48,28 +50,30 @@ class QualityGateError(Exception):
         self.code = code
 
 
-def rule_metrics(rules: Sequence[Rule], scope: str = "true") -> dict[str, str]:
-    """The aggregates that score all rules over the rows within `scope`, for `agg` or `observe`."""
-    failed = {f"failed_{index}": f"count_if({scope} AND ({rule.fails_when}))" for index, rule in enumerate(rules)}
-    return {"checked": f"count_if({scope})", **failed}
+def with_faults(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add whether each rule fails, and `IS_OFFENDER`: whether a critical one does, which is never null."""
+    faults = (f"({rule.fails_when}) AS _fault_{index}" for index, rule in enumerate(rules))
+    is_critical = any_of(rule.fails_when for rule in rules if rule.level == CRITICAL)
+    return rows.selectExpr("*", *faults, f"{is_critical} IS TRUE AS {IS_OFFENDER}")
+
+
+def rule_metrics(rules: Sequence[Rule], scope: str = "true", name: str = "checked") -> dict[str, str]:
+    """The aggregates, for `agg` or `observe`, that score the rows `with_faults` within `scope` under a `name`."""
+    failed = {f"{name}_{index}": f"count_if(_fault_{index} AND {scope})" for index in range(len(rules))}
+    return {name: f"count_if({scope})", **failed}
 
 
-def rule_results(rules: Sequence[Rule], metrics: Mapping[str, Any]) -> list[CheckResult]:
+def rule_results(rules: Sequence[Rule], metrics: Mapping[str, Any], name: str = "checked") -> list[CheckResult]:
     """Interpret the values of `rule_metrics`."""
-    return [_result(rule, metrics["checked"], metrics[f"failed_{index}"]) for index, rule in enumerate(rules)]
+    return [_result(rule, metrics[name], metrics[f"{name}_{index}"]) for index, rule in enumerate(rules)]
 
 
 def score(rows: DataFrame, rules: Sequence[Rule]) -> list[CheckResult]:
     """One result per rule, from a single aggregate over `rows`."""
-    (metrics,) = rows.agg(*named(**rule_metrics(rules))).collect()
+    (metrics,) = with_faults(rows, rules).agg(*named(**rule_metrics(rules))).collect()
     return rule_results(rules, metrics.asDict())
 
 
-def is_offender(rules: Sequence[Rule]) -> str:
-    """The row fails a critical rule. Never null."""
-    return f"coalesce({any_of(rule.fails_when for rule in rules if rule.level == CRITICAL)}, false)"
-
-
 def enforce_gate(results: Sequence[CheckResult], code: int) -> None:
     """Raise `QualityGateError` if a critical rule failed; warnings never stop a load."""
     failures = [result for result in results if result.severity == CRITICAL]

@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from bankstrata.functions.sql import literal
+from bankstrata.functions.sql import literal, one_of
 from bankstrata.model.columns import conformed
 from bankstrata.model.sources import SOURCES, Source
-from bankstrata.model.tables import BRONZE, UNREADABLE
+from bankstrata.model.tables import BRONZE, SILVER, UNREADABLE
 from bankstrata.operators.merge import RowCounts
 from bankstrata.plans.load import BRONZE_LAYER, Change, Load, LoadContext
-from bankstrata.sources.csv_extracts import MAX_BAD_RECORDS, UNREADABLE_TEXT, Extract, RefusedExtractError
+from bankstrata.plans.warehouse import Warehouse
+from bankstrata.sources.csv_extracts import (
+    MAX_BAD_RECORDS,
+    UNREADABLE_LINES,
+    UNREADABLE_TEXT,
+    CsvExtracts,
+    Extract,
+    RefusedExtractError,
+)
+from bankstrata.storage.audit import STEP_LOG, SUCCESS
 
 _IS_UNREADABLE = f"{UNREADABLE_TEXT} IS NOT NULL"
 
@@ -34,9 +43,11 @@ class BronzeLoad(Load):
         return context.extracts.location(self.source)
 
     def prepare(self, context: LoadContext) -> Change | None:
-        now = context.batch.run_at
+        now = context.delivered_at
         watermark = context.warehouse.watermarks.of(self.target)
         if watermark.last_batch_id is not None and now <= watermark.last_loaded:
+            if now < watermark.last_loaded and self._was_passed_over(context):
+                raise RefusedExtractError(f"{self.source.name} of {now} came after a later delivery was loaded.")
             return None
         published = context.warehouse.published_until(self.target)
         if published is not None and now <= published:
@@ -47,8 +58,21 @@ class BronzeLoad(Load):
             return None
         return self._copy(context, extract, since=max(watermark.last_loaded, published or watermark.last_loaded))
 
+    def missed(self, warehouse: Warehouse, extracts: CsvExtracts, load_time: datetime) -> list[datetime]:
+        """The deliveries between the watermark and `load_time`, which no run has taken."""
+        taken = warehouse.watermarks.of(self.target).last_loaded
+        return [delivered_at for delivered_at in extracts.deliveries(self.source) if taken < delivered_at < load_time]
+
+    def _was_passed_over(self, context: LoadContext) -> bool:
+        """The delivery is there, but neither a nightly run nor a backfill has loaded it."""
+        if context.delivered_at not in context.extracts.deliveries(self.source):
+            return False
+        own_tables = one_of("target_object", (self.target.name, SILVER[self.source].name))
+        loaded = f"{own_tables} AND step_status = '{SUCCESS}' AND delivery_at = {literal(context.delivered_at)}"
+        return context.warehouse.audit.read(STEP_LOG).where(loaded).isEmpty()
+
     def _copy(self, context: LoadContext, extract: Extract, since: datetime) -> Change:
-        store, now = context.warehouse.store, context.batch.run_at
+        store, now = context.warehouse.store, context.delivered_at
         lineage = {
             **self.stamps(context),
             "_source_file": literal(extract.name),
@@ -57,22 +81,25 @@ class BronzeLoad(Load):
         }
         is_new = "true" if self.source.is_full_list else f"{self.source.stamp} > {literal(since)}"
         is_taken = f"NOT ({_IS_UNREADABLE}) AND {is_new}"
-        metrics = {"extracted": "count(*)", "taken": f"count_if({is_taken})", "bad": f"count_if({_IS_UNREADABLE})"}
+        metrics = {
+            "good": f"count_if(NOT ({_IS_UNREADABLE}))",
+            "bad": f"coalesce(sum({UNREADABLE_LINES}), 0)",
+            "taken": f"count_if({is_taken})",
+        }
         draft = store.draft(extract.rows, metrics, keep=is_taken, columns=conformed(self.target.columns, lineage))
 
         drafts, set_aside = [draft], {}
         if draft.metrics["bad"] > MAX_BAD_RECORDS:
             draft.discard()
-            raise RefusedExtractError(f"{extract.name} has {draft.metrics['bad']} unreadable records.")
+            raise RefusedExtractError(f"{extract.name} has {draft.metrics['bad']} unreadable lines.")
         if draft.metrics["bad"]:
             spec = UNREADABLE[self.source]
-            # The reader only notices a fault in a column that is read, so all are, though only the text is declared.
-            columns = [*conformed(spec.columns, {**lineage, "record_text": UNREADABLE_TEXT}), *self.source.columns]
+            columns = conformed(spec.columns, {**lineage, "record_text": UNREADABLE_TEXT})
             drafts.append(store.draft(extract.rows, keep=_IS_UNREADABLE, columns=columns))
             set_aside[spec] = drafts[-1].path
         return Change(
             now,
-            RowCounts(extracted=draft.metrics["extracted"], inserted=draft.metrics["taken"]),
+            RowCounts(extracted=draft.metrics["good"] + draft.metrics["bad"], inserted=draft.metrics["taken"]),
             drafts,
             rows=draft.path,
             replaces_table=self.source.is_full_list,

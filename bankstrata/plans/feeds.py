@@ -7,10 +7,11 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
-from bankstrata.functions.sql import literal
+from bankstrata.functions.sql import literal, named
 from bankstrata.model.columns import TableSpec
 from bankstrata.model.sources import Source
-from bankstrata.model.tables import BRONZE
+from bankstrata.model.tables import BRONZE, flags_deletions
+from bankstrata.operators.merge import IS_OFFERED
 from bankstrata.plans.warehouse import Warehouse
 from bankstrata.sources.archive import Archive
 from bankstrata.storage.watermarks import Watermark
@@ -22,18 +23,26 @@ class Pending(NamedTuple):
     rows: DataFrame
     delivered_at: datetime
 
+    def now(self, run_at: datetime) -> datetime:
+        """The time that rules and stamps go by: that of the run, though never before the rows were delivered."""
+        return max(run_at, self.delivered_at)
+
 
 def pending_batches(warehouse: Warehouse, upstream: TableSpec, taken: Watermark) -> Pending | None:
-    """The rows that the batches beyond the watermark `taken` wrote to a table; None if there was no such batch."""
+    """The rows that the batches beyond the watermark `taken` wrote to a table; None if there was no such batch.
+
+    Of a table that flags deletions, rows of which only the flag may have changed come too, but are not `IS_OFFERED`.
+    """
     if warehouse.watermarks.of(upstream).batch <= taken.batch:
         return None
     # Compaction moves old rows into a new segment, so the rows' own batch is checked too.
-    rows = warehouse.table(upstream).read(after=taken.batch).where(f"_batch_id > {taken.batch}")
+    rows, is_new = warehouse.table(upstream).read(after=taken.batch), f"_batch_id > {taken.batch}"
+    rows = rows.selectExpr("*", f"{is_new} AS {IS_OFFERED}") if flags_deletions(upstream) else rows.where(is_new)
     return Pending(rows, warehouse.published_until(upstream))
 
 
 class Feed(Protocol):
-    """Raw records with their `record_no`."""
+    """Raw records with their `record_no`, `_source_file` and the `_batch_id` that stored them, if any did."""
 
     def name(self, source: Source) -> str:
         """What the logs call the place where a source's records are."""
@@ -72,4 +81,5 @@ class ArchiveFeed:
         rows = self._archive.raw(source).where(f"extracted_at BETWEEN {literal(first)} AND {literal(due[-1])}")
         if not source.is_full_list:
             rows = rows.where(f"{source.stamp} > {self._archive.watermark(source)}")
-        return Pending(rows, due[-1])
+        lineage = named(_source_file=literal(self.name(source)), _batch_id="CAST(NULL AS bigint)")
+        return Pending(rows.select("*", *lineage), due[-1])

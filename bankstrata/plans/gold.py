@@ -8,31 +8,61 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bankstrata.functions.changes import any_differs
-from bankstrata.functions.sql import named
+from bankstrata.functions.sql import literal, named
 from bankstrata.functions.text import full_name
 from bankstrata.model.columns import TableSpec, business, conformed, only, without
 from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, EMPLOYEES, LOANS, TRANSACTIONS, Source
-from bankstrata.model.tables import GOLD, KEY_TARGETS, SILVER, business_id, is_versioned, surrogate_key
-from bankstrata.operators.joins import lookup, narrow_to
+from bankstrata.model.tables import (
+    GOLD,
+    INSERT_ORIGIN,
+    KEY_TARGETS,
+    LAST_OVERWRITE,
+    SILVER,
+    VERSION_AUDIT,
+    business_id,
+    flags_deletions,
+    is_versioned,
+    surrogate_key,
+)
+from bankstrata.operators.joins import is_small, lookup, narrow_to
 from bankstrata.operators.keys import fill_keys
-from bankstrata.operators.merge import IS_WRITTEN, RowCounts, apply_versions, insert_new, upsert
-from bankstrata.plans.feeds import pending_batches
+from bankstrata.operators.merge import (
+    IS_OFFERED,
+    IS_REFLAGGED,
+    IS_WRITTEN,
+    RowCounts,
+    apply_versions,
+    insert_new,
+    upsert,
+    upsert_with_deletions,
+)
+from bankstrata.plans.feeds import Pending, pending_batches
 from bankstrata.plans.load import GOLD_LAYER, Change, Load, LoadContext
 from bankstrata.plans.warehouse import Warehouse
 from bankstrata.storage.table import newest_copies
 
 
-def current_keys(warehouse: Warehouse, dimension: TableSpec) -> DataFrame:
-    """Each business id of a dimension with the surrogate key of its current row."""
+def current_keys(warehouse: Warehouse, dimension: TableSpec, wanted: DataFrame | None = None) -> DataFrame:
+    """Each business id of a dimension with the surrogate key of its current row.
+
+    Given a one-column frame of `wanted` ids, a large dimension is cut down to those before anything is shuffled.
+    """
     table, id_column, key = warehouse.table(dimension), business_id(dimension), surrogate_key(dimension)
-    if not is_versioned(dimension):
-        return warehouse.first_copies(dimension).selectExpr(id_column, key)
-    if len(table.segments()) == 1:
-        return table.scan().where("_is_active").selectExpr(id_column, key)
-    # Keys rise from load to load, so an id's highest key is its active version.
-    return table.scan().where("_is_active").groupBy(id_column).agg(*named(**{key: f"max({key})"}))
+    copies = table.scan().where("_is_active") if is_versioned(dimension) else warehouse.first_copies(dimension)
+    keys, are_few = copies.selectExpr(id_column, key), False
+    if wanted is not None and not is_small(keys):
+        ids, are_few = wanted.toDF(id_column), is_small(wanted)
+        keys = narrow_to(keys, ids)
+        if are_few:
+            keys = keys.join(F.broadcast(ids), id_column, "left_semi")
+    if is_versioned(dimension) and len(table.segments()) > 1:
+        # Keys rise from load to load, so an id's highest key is its active version.
+        keys = keys.groupBy(id_column).agg(*named(**{key: f"max({key})"}))
+    # The optimiser cannot know that there are now no more keys than wanted ids.
+    return F.broadcast(keys) if are_few else keys
 
 
 class GoldLoad(Load):
@@ -60,30 +90,44 @@ class GoldLoad(Load):
 
     def prepare(self, context: LoadContext) -> Change | None:
         pending = pending_batches(context.warehouse, self.upstream, context.warehouse.watermarks.of(self.target))
-        return None if pending is None else self.prepare_rows(context, pending.rows, pending.delivered_at)
+        return None if pending is None else self.prepare_rows(context, pending, pending.now(context.batch.run_at))
 
-    def prepare_rows(self, context: LoadContext, pending: DataFrame, now: datetime) -> Change:
-        """Work out the change that the `pending` silver rows, delivered at `now`, make."""
+    def prepare_rows(self, context: LoadContext, pending: Pending, now: datetime) -> Change:
+        """Work out the change that the `pending` silver rows make at `now`."""
         warehouse = context.warehouse
-        merged = self.merge(warehouse, self.incoming(warehouse, pending), pending.select(self._id), now)
+        merged = self.merge(warehouse, self.incoming(context, pending.rows, now), pending.rows.select(self._id), now)
+        audit = {**self.stamps(context), **{name: f"if(_inserted, NULL, {name})" for name in LAST_OVERWRITE}}
+        is_counted, is_written = "true", IS_WRITTEN
+        if flags_deletions(self.target):
+            is_counted, is_written, audit["_batch_id"] = IS_OFFERED, f"{IS_WRITTEN} OR {IS_REFLAGGED}", "_batch_id"
         highest = warehouse.table(self.target).note().get("highest_key", 0)
+        new_highest = f"greatest(max(if(_inserted, {self._key}, NULL)), {highest})"
         draft = warehouse.store.draft(
             fill_keys(merged, self._key, highest),
-            {**RowCounts.metrics(), "highest_key": f"greatest(max(if(_inserted, {self._key}, NULL)), {highest})"},
-            keep=IS_WRITTEN,
-            columns=conformed(self.target.columns, self.stamps(context)),
+            {**RowCounts.metrics(is_counted), "highest_key": new_highest},
+            keep=is_written,
+            columns=conformed(self.target.columns, audit),
         )
         note = {"highest_key": draft.metrics["highest_key"]}
-        return Change(now, RowCounts.from_metrics(draft.metrics), [draft], rows=draft.path, note=note)
+        return Change(pending.delivered_at, RowCounts.from_metrics(draft.metrics), [draft], rows=draft.path, note=note)
 
-    def incoming(self, warehouse: Warehouse, pending: DataFrame) -> DataFrame:
-        """The pending rows in the shape of the gold table. Keys that are not looked up start as null."""
+    def incoming(self, context: LoadContext, pending: DataFrame, now: datetime) -> DataFrame:
+        """The pending rows in the gold table's shape, with their origin. Keys that are not looked up start as null."""
         rows = pending
         for key, id_column in self._lookups.items():
-            keys = current_keys(warehouse, KEY_TARGETS[key]).toDF(id_column, key)
+            keys = current_keys(context.warehouse, KEY_TARGETS[key], pending.select(id_column)).toDF(id_column, key)
             rows = lookup(rows, keys, id_column, profile=pending)
+        origin = {
+            "_silver_batch_id": "_batch_id",
+            "_gold_batch_id": literal(context.batch.batch_id),
+            "_batch_id": literal(context.batch.batch_id),
+            "_overwritten_at": literal(now),
+            "_overwritten_record_no": "_record_no",
+        }
+        columns = without(self.target.columns, *without(VERSION_AUDIT, "_batch_id"))
         unresolved = {name: "NULL" for name in self._columns if name not in rows.columns}
-        return rows.selectExpr(*conformed(self._columns, {**unresolved, **self._derived}))
+        shaped = conformed(columns, {**unresolved, **self._derived, **origin})
+        return rows.selectExpr(*shaped, *([IS_OFFERED] if flags_deletions(self.target) else []))
 
     @abstractmethod
     def merge(self, warehouse: Warehouse, incoming: DataFrame, ids: DataFrame, now: datetime) -> DataFrame:
@@ -112,12 +156,13 @@ class OverwriteLoad(GoldLoad):
 
     def __init__(self, source: Source, derived: Mapping[str, str], lookups: Mapping[str, str], keep: Sequence[str]):
         super().__init__(source, derived, lookups)
-        self._keep = (self._key, *keep)
+        self._keep = (self._key, *keep, *INSERT_ORIGIN)
 
     def merge(self, warehouse: Warehouse, incoming: DataFrame, ids: DataFrame, now: datetime) -> DataFrame:
         changed = any_differs(without(self._columns, *self._keep))
         stored = newest_copies(narrow_to(warehouse.table(self.target).scan(), ids), [self._id])
-        return upsert(stored, incoming, self._id, now, changed, self._keep)
+        strategy = upsert_with_deletions if flags_deletions(self.target) else upsert
+        return strategy(stored, incoming, self._id, now, changed, self._keep)
 
 
 class VersionedLoad(GoldLoad):
@@ -150,7 +195,7 @@ class VersionedLoad(GoldLoad):
             now,
             version_when=any_differs(only(self._columns, self._tracked)),
             overwrite_when=any_differs(only(self._columns, self._overwritten)),
-            overwritten=(*self._overwritten, "updated_at"),
+            overwritten=(*self._overwritten, "updated_at", *LAST_OVERWRITE),
         )
 
 
@@ -166,20 +211,21 @@ class EmployeeLoad(OverwriteLoad):
         name = {"employee_name": full_name("first_name", "last_name")}
         super().__init__(EMPLOYEES, derived=name, lookups={}, keep=("manager_key", "branch_key"))
 
-    def incoming(self, warehouse: Warehouse, pending: DataFrame) -> DataFrame:
-        staff = warehouse.table(self.upstream).read()
+    def incoming(self, context: LoadContext, pending: DataFrame, now: datetime) -> DataFrame:
+        staff = context.warehouse.table(self.upstream).read()
         names = staff.selectExpr("employee_id AS manager_id", f"{full_name('first_name', 'last_name')} AS manager_name")
-        return super().incoming(warehouse, lookup(pending, names, "manager_id", profile=pending))
+        return super().incoming(context, lookup(pending, names, "manager_id", profile=pending), now)
 
-    def prepare_rows(self, context: LoadContext, pending: DataFrame, now: datetime) -> Change:
+    def prepare_rows(self, context: LoadContext, pending: Pending, now: datetime) -> Change:
         # A manager may arrive in the same load, so keys are settled by a first write and linked by a second.
         keyed = super().prepare_rows(context, pending, now)
         with keyed.drafts[0] as unlinked:
-            written = unlinked.read()
-            new_keys = written.where("_updated_at IS NULL").selectExpr(self._id, self._key)
+            written, is_loaded = unlinked.read(), f"_batch_id = {context.batch.batch_id}"
+            new_keys = written.where(f"{is_loaded} AND _updated_at IS NULL").selectExpr(self._id, self._key)
             managers = current_keys(context.warehouse, self.target).union(new_keys).toDF("manager_id", "_found")
             linked = lookup(written, managers, "manager_id", profile=written)
-            columns = conformed(self.target.columns, {"manager_key": self._manager_key})
+            manager_key = f"if({is_loaded}, {self._manager_key}, manager_key)"
+            columns = conformed(self.target.columns, {"manager_key": manager_key})
             draft = context.warehouse.store.draft(linked, columns=columns)
         return replace(keyed, drafts=[draft], rows=draft.path)
 

@@ -28,12 +28,16 @@ BRONZE_LAYER, SILVER_LAYER, GOLD_LAYER = LAYERS
 
 @dataclass(frozen=True)
 class LoadContext:
-    """What a load works on: bronze reads the `extracts`, silver the `feed`."""
+    """What a load works on: bronze reads the `extracts`, silver the `feed`.
+
+    `delivered_at` is the delivery that bronze takes. It is the time of the run, unless a missed one is made up for.
+    """
 
     warehouse: Warehouse
     extracts: CsvExtracts | None
     feed: Feed
     batch: Batch
+    delivered_at: datetime
 
 
 @dataclass(frozen=True)
@@ -41,7 +45,8 @@ class Change:
     """A prepared load.
 
     `loaded_at` is the time of the delivery. Within the `drafts`, `rows` is the folder that becomes the table's next
-    segment, with `note`, and `set_aside` holds the folders bound for side tables, such as the quarantine.
+    segment, with `note`, and `set_aside` holds the folders bound for side tables, such as the quarantine. `checks` are
+    the quality scores, and `rerun_checks` those of the rows that remain without the offenders.
     """
 
     loaded_at: datetime
@@ -52,6 +57,7 @@ class Change:
     note: Mapping[str, int] = field(default_factory=dict)
     set_aside: Mapping[TableSpec, str] = field(default_factory=dict)
     checks: Sequence[CheckResult] = ()
+    rerun_checks: Sequence[CheckResult] = ()
 
 
 class Load(ABC):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import SparkSession
@@ -14,7 +15,8 @@ from bankstrata.model.sources import Source
 from bankstrata.model.tables import BRONZE, DATA_TABLES, SILVER
 from bankstrata.operators.merge import RowCounts
 from bankstrata.operators.quality import QualityGateError
-from bankstrata.plans.bronze import BRONZE_LOADS
+from bankstrata.plans.bronze import BRONZE_LOADS, BronzeLoad
+from bankstrata.plans.compaction import tidy
 from bankstrata.plans.feeds import ArchiveFeed, BronzeFeed, Feed
 from bankstrata.plans.gold import GOLD_LOADS
 from bankstrata.plans.load import Change, Load, LoadContext
@@ -26,7 +28,6 @@ from bankstrata.plans.warehouse import Warehouse
 from bankstrata.sources.archive import Archive
 from bankstrata.sources.csv_extracts import CsvExtracts
 from bankstrata.storage.audit import Batch
-from bankstrata.storage.table import MAX_SEGMENTS
 
 ALL_LOADS = (*BRONZE_LOADS, *SILVER_LOADS, *GOLD_LOADS, *RECONCILIATIONS)
 
@@ -46,7 +47,7 @@ def load_warehouse(
     listener: Listener | None = None,
     email_domain: str = STAFF_EMAIL_DOMAIN,
 ) -> Warehouse:
-    """Take the CSV extracts of `load_time` through bronze, silver and gold, and publish the views.
+    """Take the CSV extracts that have come by `load_time` through bronze, silver and gold, and publish the views.
 
     The warehouse is created on first use. Calling this again after a failure skips the steps that finished and
     completes the rest; calling it again after a success changes no table. See `run_loads` for the options.
@@ -68,13 +69,22 @@ def run_loads(
 ) -> None:
     """Run some or all of `ALL_LOADS`. Only bronze needs `extracts`; silver reads bronze unless given a `feed`.
 
+    Deliveries that earlier runs missed go into bronze first, one by one; silver and gold then take them in one load.
     When the quality gate stops a step, its offending rows are quarantined and it is run again, unless `strict` is
     set. Any other failure is logged and raised; finished steps stand, and no later one takes effect.
     """
     if not loads:
         return
-    _Run(warehouse, loads, load_time, extracts, feed or BronzeFeed(warehouse), strict, listener).execute()
-    warehouse.compact(MAX_SEGMENTS, {load.target for load in loads})
+
+    def run(chosen: Sequence[Load], delivered_at: datetime) -> None:
+        context = partial(LoadContext, warehouse, extracts, feed or BronzeFeed(warehouse), delivered_at=delivered_at)
+        _Run(warehouse, chosen, load_time, context, strict, listener).execute()
+
+    missed = {load: load.missed(warehouse, extracts, load_time) for load in loads if isinstance(load, BronzeLoad)}
+    for delivered_at in sorted(set().union(*missed.values())):
+        run([load for load in missed if delivered_at in missed[load]], delivered_at)
+    run(loads, load_time)
+    tidy(warehouse, {load.target for load in loads})
 
 
 def backfill(warehouse: Warehouse, archive: Archive, loads: Sequence[Load] = ALL_LOADS) -> None:
@@ -92,7 +102,7 @@ def backfill(warehouse: Warehouse, archive: Archive, loads: Sequence[Load] = ALL
 
 
 def sources_of(loads: Iterable[Load]) -> list[Source]:
-    return list(dict.fromkeys(DATA_TABLES[load.target] for load in loads))
+    return list(dict.fromkeys(DATA_TABLES[load.target] for load in loads if load.target in DATA_TABLES))
 
 
 def loads_of(layers: Sequence[str] | None = None, systems: Sequence[str] | None = None) -> list[Load]:
@@ -119,8 +129,7 @@ class _Run:
         warehouse: Warehouse,
         loads: Sequence[Load],
         load_time: datetime,
-        extracts: CsvExtracts | None,
-        feed: Feed,
+        context_of: Callable[[Batch], LoadContext],
         strict: bool,
         listener: Listener | None,
     ):
@@ -139,7 +148,7 @@ class _Run:
         for layer, layer_loads in groupby(loads, lambda load: load.layer):
             parent = new_batch(layer, ALL_SYSTEMS, top)
             for system, system_loads in groupby(layer_loads, lambda load: load.system):
-                context = LoadContext(warehouse, extracts, feed, new_batch(layer, system, parent))
+                context = context_of(new_batch(layer, system, parent))
                 self._contexts.update(dict.fromkeys(system_loads, context))
         self._preparations = Preparations(warehouse.spark, self._contexts, past_gates=not strict)
 
@@ -185,9 +194,9 @@ class _Run:
         with warehouse.audit.step(batch, origin, load.target.name, load.load_type, attempt) as step:
             step.seconds_ahead = seconds_ahead
             change = obtain()
-            step.counts = RowCounts(extracted=change.counts.extracted)
+            step.counts, step.delivery_at = RowCounts(extracted=change.counts.extracted), change.loaded_at
             if change.checks:
-                warehouse.audit.log_checks(step, change.loaded_at, change.checks)
+                warehouse.audit.log_checks(step, max(batch.run_at, change.loaded_at), change.checks)
             load.verify(change)
             self._notify(PREPARED, load, change)
             load.publish(context, change)

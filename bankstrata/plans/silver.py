@@ -2,37 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from bankstrata.functions.changes import any_differs, is_later
-from bankstrata.functions.sql import first_true, literal, one_of
-from bankstrata.model.columns import business, conformed
+from bankstrata.functions.sql import first_true, literal, named
+from bankstrata.functions.text import is_valid_key
+from bankstrata.model.columns import business, conformed, only
 from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, EMPLOYEES, LOANS, TRANSACTIONS, Source
 from bankstrata.model.tables import BAD_KEYS, BRONZE, DATED_AHEAD, ORPHANS, SILVER
 from bankstrata.operators.frames import union_all
 from bankstrata.operators.joins import mark_known, narrow_to
-from bankstrata.operators.merge import IS_WRITTEN, RowCounts, insert_new, upsert
+from bankstrata.operators.merge import (
+    IS_OFFERED,
+    IS_REFLAGGED,
+    IS_WRITTEN,
+    RowCounts,
+    insert_new,
+    upsert,
+    upsert_with_deletions,
+)
 from bankstrata.operators.newest import newest_per_key, recency_rank
-from bankstrata.operators.quality import enforce_gate, is_offender, rule_metrics, rule_results, score
+from bankstrata.operators.quality import IS_OFFENDER, Rule, enforce_gate, rule_metrics, rule_results, with_faults
 from bankstrata.plans.cleaning import clean_ids, clean_values
+from bankstrata.plans.feeds import Pending
 from bankstrata.plans.load import SILVER_LAYER, Change, Load, LoadContext
 from bankstrata.plans.quality_rules import GATE_ERROR_CODES, IS_REPEAT, load_rules
 from bankstrata.plans.warehouse import Warehouse
 from bankstrata.storage.drafts import PART
 from bankstrata.storage.table import newest_copies
 
-# The parts that staged rows are written in. Each row is in one of the first four, and some in the last as well.
-_ACCEPTED, _UNCHANGED, _ORPHANS, _OFFENDERS, _AHEAD = "accepted", "unchanged", "orphans", "offenders", "ahead"
+# The parts that a load writes. A row is in one of the first three at most, and may be in the last as well.
+_ACCEPTED, _ORPHANS, _OFFENDERS, _AHEAD = "accepted", "orphans", "offenders", "ahead"
+_RERUN = "rerun"
 
 
 class SilverLoad(Load):
     """Stage the newest record of each key among the new raw records, clean it, score it and merge it.
 
-    One pass does it all: the staged rows are written in parts (to store, unchanged, orphaned, offending) while
-    the rules and row counts are aggregated. Nothing reaches the table until the gate has seen the scores.
+    One pass does it all: the rows to store, the orphans and every record with a bad key are written in parts, while
+    the row counts and the scores, with and without the offenders, are aggregated. Nothing reaches the table until
+    the gate has seen the scores. A full list also flags the stored rows that it lacks as deleted.
 
     A stored row is replaced where `replace_when` holds; without it, stored rows never change. Rows whose `parent`
     is not in the silver layer are set aside unscored. With `repeats_are_faults`, a key that a list has twice is
@@ -55,6 +68,7 @@ class SilverLoad(Load):
         self.reads = (BRONZE[source], SILVER[parent]) if parent else (BRONZE[source],)
         self.load_type = "Incremental: Update & Insert" if replace_when else "Incremental: Append-Only"
         self._replace_when = replace_when
+        self._has_valid_key = is_valid_key(source.key, source.key_prefix)
         self._parent = parent
         self._repeats_are_faults = repeats_are_faults
 
@@ -66,23 +80,33 @@ class SilverLoad(Load):
         pending = context.feed.pending(self.source, warehouse.watermarks.of(self.target), context.batch.run_at)
         if pending is None:
             return None
-        now = pending.delivered_at
-        rank = (f"CAST({self.source.stamp or 'NULL'} AS timestamp_ntz) AS _stamp", "record_no AS _record_no")
-        arrived = clean_ids(pending.rows.selectExpr(*self.source.columns, *rank), self.source)
-        cleaned = clean_values(self._stage(warehouse, arrived), self.source, now, warehouse.email_domain)
+        source, now = self.source, pending.now(context.batch.run_at)
+        origin = named(
+            _stamp=f"CAST({source.stamp or 'NULL'} AS timestamp_ntz)",
+            _record_no="record_no",
+            _bronze_batch_id="_batch_id",
+        )
+        arrived = clean_ids(pending.rows.select(*source.columns, "_source_file", *origin), source)
+
+        def cleaned(rows: DataFrame) -> DataFrame:
+            stamps = conformed(only(self.target.columns, self.stamps(context)), self.stamps(context))
+            return clean_values(rows, source, now, warehouse.email_domain).selectExpr("*", *stamps)
+
+        rules = load_rules(source, now)
         # Ranking and merging both go by the business key, so they share one shuffle and one sort.
-        merged = self._merge(warehouse, cleaned, arrived, now)
-        return self._write_scored(context, self._mark_orphans(warehouse, merged, arrived), now)
+        merged = self._merge(warehouse, with_faults(cleaned(self._stage(warehouse, arrived)), rules), arrived, now)
+        # Ranking would leave one record of all that have no key, so those for the quarantine go around it.
+        bad_keys = cleaned(arrived.where(f"NOT {self._has_valid_key}"))
+        return self._write_scored(context, self._mark_orphans(warehouse, merged, arrived), bad_keys, rules, pending)
 
     def verify(self, change: Change) -> None:
         enforce_gate(change.checks, GATE_ERROR_CODES[self.source])
 
     def without_offenders(self, context: LoadContext, change: Change) -> Change:
-        (draft,) = change.drafts
-        self.set_aside(context, change, BAD_KEYS[self.source], draft.part(_OFFENDERS))
-        remaining = draft.read().where(one_of(PART, (_ACCEPTED, _UNCHANGED)))
-        checks = score(remaining, load_rules(self.source, change.loaded_at))
-        return replace(change, checks=checks, counts=replace(change.counts, extracted=checks[0].records_checked))
+        quarantine = BAD_KEYS[self.source]
+        self.set_aside(context, change, quarantine, change.set_aside[quarantine])
+        counts = replace(change.counts, extracted=change.rerun_checks[0].records_checked)
+        return replace(change, checks=change.rerun_checks, counts=counts)
 
     def _stage(self, warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
         """Each key's newest record so far, if it is among those that arrived.
@@ -101,41 +125,57 @@ class SilverLoad(Load):
     def _mark_orphans(self, warehouse: Warehouse, staged: DataFrame, arrived: DataFrame) -> DataFrame:
         if not self._parent:
             return staged.selectExpr("*", "true AS _has_parent")
-        parents = warehouse.first_copies(SILVER[self._parent])
-        return mark_known(staged, parents, self._parent.key, "_has_parent", profile=arrived)
+        key = self._parent.key
+        parents = narrow_to(warehouse.first_copies(SILVER[self._parent]), arrived.select(key))
+        return mark_known(staged, parents, key, "_has_parent", profile=arrived)
 
     def _merge(self, warehouse: Warehouse, cleaned: DataFrame, arrived: DataFrame, now: datetime) -> DataFrame:
-        key = self.source.key
-        stored = narrow_to(warehouse.table(self.target).scan(), arrived.select(key))
+        key, copies = self.source.key, warehouse.table(self.target).scan()
+        if self.source.is_full_list:
+            return upsert_with_deletions(newest_copies(copies, [key]), cleaned, key, now, self._replace_when)
+        stored = narrow_to(copies, arrived.select(key))
         if self._replace_when is None:
             return insert_new(stored, cleaned, key, now)
         return upsert(newest_copies(stored, [key]), cleaned, key, now, self._replace_when)
 
-    def _write_scored(self, context: LoadContext, merged: DataFrame, now: datetime) -> Change:
-        rules = load_rules(self.source, now)
-        fates = {_ORPHANS: "NOT _has_parent", _OFFENDERS: is_offender(rules), _ACCEPTED: IS_WRITTEN}
-        is_ahead = f"_stamp > {literal(now)}"
+    def _write_scored(
+        self, context: LoadContext, merged: DataFrame, bad_keys: DataFrame, rules: Sequence[Rule], pending: Pending
+    ) -> Change:
+        is_scored, is_written = "_has_parent", IS_WRITTEN
+        if self.source.is_full_list:
+            is_scored, is_written = IS_OFFERED, f"{IS_WRITTEN} OR {IS_REFLAGGED}"
+        fates = first_true({_ORPHANS: "NOT _has_parent", _OFFENDERS: IS_OFFENDER, _ACCEPTED: is_written})
+        ahead = f"if(_stamp > {literal(pending.delivered_at)}, _stamp, NULL)"
+        judged = union_all(
+            [
+                merged.select("*", *named(_fate=f"if({self._has_valid_key}, {fates}, NULL)", _ahead=ahead)),
+                bad_keys.select("*", *named(_fate=literal(_OFFENDERS))),
+            ]
+        )
         metrics = {
-            **rule_metrics(rules, scope="_has_parent"),
+            **rule_metrics(rules, is_scored),
+            **rule_metrics(rules, f"{is_scored} AND NOT {IS_OFFENDER}", _RERUN),
             **RowCounts.metrics(scope=f"_fate = '{_ACCEPTED}'"),
-            _ORPHANS: "count_if(NOT _has_parent)",
-            _AHEAD: f"count_if({is_ahead})",
+            **{part: f"count_if(_fate = '{part}')" for part in (_ORPHANS, _OFFENDERS)},
+            _AHEAD: "count(_ahead)",
         }
-        columns = [
-            *conformed(self.target.columns, self.stamps(context)),
-            IS_REPEAT if self._repeats_are_faults else f"if({is_ahead}, _stamp, NULL) AS _stamp",
-            f"explode(if({is_ahead}, array(_fate, '{_AHEAD}'), array(_fate))) AS {PART}",
-        ]
-        judged = merged.selectExpr("*", f"{first_true(fates, otherwise=_UNCHANGED)} AS _fate")
-        draft = context.warehouse.store.draft(judged, metrics, columns=columns)
-        side_tables = {_ORPHANS: ORPHANS, _AHEAD: DATED_AHEAD}
+        parts = f"if(_ahead IS NULL, array(_fate), if(_fate IS NULL, array('{_AHEAD}'), array(_fate, '{_AHEAD}')))"
+        draft = context.warehouse.store.draft(
+            judged,
+            metrics,
+            keep="_fate IS NOT NULL OR _ahead IS NOT NULL",
+            columns=[*self.target.columns, "_ahead AS _stamp", f"explode({parts}) AS {PART}"],
+            order=self.source.key,
+        )
+        side_tables = {_OFFENDERS: BAD_KEYS, _ORPHANS: ORPHANS, _AHEAD: DATED_AHEAD}
         return Change(
-            now,
+            pending.delivered_at,
             replace(RowCounts.from_metrics(draft.metrics), extracted=draft.metrics["checked"]),
             [draft],
             rows=draft.part(_ACCEPTED),
             set_aside={side_tables[part][self.source]: draft.part(part) for part in side_tables if draft.metrics[part]},
             checks=rule_results(rules, draft.metrics),
+            rerun_checks=rule_results(rules, draft.metrics, _RERUN),
         )
 
 

@@ -1,9 +1,10 @@
-"""Analyst views over the star schema: no audit columns and no expired versions."""
+"""Analyst views over the star schema: no audit columns and no expired versions, but deleted rows, flagged."""
 
 from __future__ import annotations
 
+from bankstrata.functions.sql import literal
 from bankstrata.model.columns import TableSpec, business
-from bankstrata.model.tables import GOLD, is_versioned, short_name
+from bankstrata.model.tables import GOLD, flags_deletions, is_versioned, short_name
 from bankstrata.operators.frames import empty_frame
 from bankstrata.plans.warehouse import TABLE_NAMES, Warehouse
 from bankstrata.session import side_by_side
@@ -12,18 +13,36 @@ VIEWS = {f"vw_{short_name(spec).partition('_')[2]}": spec for spec in GOLD.value
 
 
 def publish_views(warehouse: Warehouse, database: str | None = None) -> None:
-    """Create the six views: in `database` of the catalog, or else for this session only.
+    """Create the six views, unless they are up to date: in `database` of the catalog, or else for this session only.
 
-    A view is SQL over its table's folder. It holds no data and shows later loads without being published again.
+    A view is SQL over its table's folder. It holds no data and shows later loads without being published again. Its
+    comment names the oldest segment that it reads, which only compaction changes.
     """
+    if database and database not in _databases(warehouse):
+        warehouse.store.files.write_records(f"{_register(warehouse)}/{database}", [])
 
     def publish(name: str) -> None:
-        view = f"VIEW {database}.{name}" if database else f"TEMPORARY VIEW {name}"
-        warehouse.spark.sql(f"CREATE OR REPLACE {view} AS {_definition(warehouse, VIEWS[name])}")
+        table, view = warehouse.table(VIEWS[name]), f"{database}.{name}" if database else name
+        if not table.segments():
+            # SQL takes a folder's schema from its files, so a table that was never loaded gets an empty one.
+            with warehouse.store.draft(empty_frame(warehouse.spark, table.spec.columns)) as draft:
+                table.publish(0, draft.path)
+        basis = f"{table.path} from segment {table.segments()[0].name}"
+        if _comment(warehouse, view) != basis:
+            kind, query = "VIEW" if database else "TEMPORARY VIEW", _shown(table.spec, f"({table.live_sql()})")
+            warehouse.spark.sql(f"CREATE OR REPLACE {kind} {view} COMMENT {literal(basis)} AS {query}")
 
     side_by_side(warehouse.spark, publish, VIEWS)
 
 
+def refresh_views(warehouse: Warehouse) -> None:
+    """After compaction: publish the views again wherever they are, so that none reads superseded segments."""
+    for database in filter(warehouse.spark.catalog.databaseExists, _databases(warehouse)):
+        publish_views(warehouse, database)
+    if any(_comment(warehouse, name).startswith(f"{warehouse.store.root}/") for name in VIEWS):
+        publish_views(warehouse)
+
+
 def register_tables(warehouse: Warehouse) -> None:
     """For ad hoc SQL in this session: name the views and all tables as they are now, `etl.dq_log` as `etl_dq_log`."""
     for name in TABLE_NAMES:
@@ -32,15 +51,23 @@ def register_tables(warehouse: Warehouse) -> None:
         warehouse.spark.sql(_shown(spec, spec.name.replace(".", "_"))).createOrReplaceTempView(name)
 
 
-def _definition(warehouse: Warehouse, spec: TableSpec) -> str:
-    table = warehouse.table(spec)
-    if not table.segments():
-        # SQL takes a folder's schema from its files, so a table that was never loaded gets an empty one.
-        with warehouse.store.draft(empty_frame(warehouse.spark, spec.columns)) as draft:
-            table.publish(0, draft.path)
-    return _shown(spec, f"({table.live_sql()})")
+def _register(warehouse: Warehouse) -> str:
+    """A folder with an empty file for each database that has views of this warehouse."""
+    return f"{warehouse.store.root}/state/view_databases"
+
+
+def _databases(warehouse: Warehouse) -> list[str]:
+    return warehouse.store.files.names(_register(warehouse))
+
+
+def _comment(warehouse: Warehouse, view: str) -> str:
+    catalog = warehouse.spark.catalog
+    return (catalog.getTable(view).description or "") if catalog.tableExists(view) else ""
 
 
 def _shown(spec: TableSpec, relation: str) -> str:
+    columns = list(business(spec.columns))
+    if flags_deletions(spec):
+        columns += ["_deleted_at IS NOT NULL AS is_deleted", "_deleted_at AS deleted_at"]
     only_active = "WHERE _is_active" if is_versioned(spec) else ""
-    return f"SELECT {', '.join(business(spec.columns))} FROM {relation} {only_active}"
+    return f"SELECT {', '.join(columns)} FROM {relation} {only_active}"

@@ -79,8 +79,3 @@ class Warehouse:
             return table.scan()
         is_insert = f"_updated_at IS NULL AND _batch_id = {SEGMENT_NUMBER}"
         return table.scan().where(f"{SEGMENT} = {literal(segments[0].name)} OR ({is_insert})")
-
-    def compact(self, max_segments: int = 1, tables: Iterable[TableSpec] = DATA_TABLES) -> None:
-        """Fold the updatable tables that have more than `max_segments` segments. No row changes."""
-        for spec in tables:
-            self.table(spec).compact(max_segments)

@@ -81,6 +81,11 @@ def delivery_label(delivered_at: datetime) -> str:
     return delivered_at.isoformat().replace("-", "").replace(":", "")
 
 
+def delivery_time(label: str) -> datetime:
+    """The time that a `delivery_label` stands for."""
+    return datetime.strptime(label, "%Y%m%dT%H%M%S.%f" if "." in label else "%Y%m%dT%H%M%S")
+
+
 def delivery_labels(deliveries: Iterable[datetime]) -> str:
     """SQL for the `delivery_label` of a row's `extracted_at`."""
     return translated("extracted_at", {time: delivery_label(time) for time in deliveries})

@@ -5,26 +5,32 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankstrata.model.columns import Columns, conformed, ddl, of_type
+from bankstrata.functions.sql import any_of, literal
+from bankstrata.functions.text import matches
+from bankstrata.model.columns import Columns, ddl, of_type
 from bankstrata.model.sources import Source
+from bankstrata.operators.joins import estimated_bytes
 from bankstrata.session import side_by_side
-from bankstrata.sources.archive import Archive, delivery_label, delivery_labels
+from bankstrata.sources.archive import Archive, delivery_label, delivery_labels, delivery_time
+from bankstrata.sources.csv_forms import ANY_FIELD, ANY_FIELDS, extract_form, typed_field
 from bankstrata.storage.files import Files
 
-# An extract or file with more unreadable records than this is refused whole.
+# An extract or file with more unreadable lines than this is refused whole.
 MAX_BAD_RECORDS = 10
 
 UNREADABLE_TEXT = "_unreadable"
+# An unclosed quote makes one unreadable record of many lines, each of which may have been a good record.
+UNREADABLE_LINES = f"if({UNREADABLE_TEXT} IS NULL, 0, greatest(1, regexp_count({UNREADABLE_TEXT}, r'[^\\r\\n]+')))"
 
-# Values may hold line breaks, so a file is read by one task. Exports are cut into files of this many records.
+# A file with line breaks in its values is read by one task. Exports are cut into files of this many records.
 RECORDS_PER_FILE = 100_000
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
+_AS_IT_CAME = """map('escape', '"', 'ignoreLeadingWhiteSpace', 'false', 'ignoreTrailingWhiteSpace', 'false')"""
 
 # Spark reads an unquoted empty field as its null marker. With a marker that no data holds, instead of the default
 # empty string, a quoted empty field stays empty text.
@@ -32,7 +38,7 @@ _NULL_MARKER = uuid.uuid4().hex
 
 
 class RefusedExtractError(Exception):
-    """An extract has more unreadable records than are tolerated."""
+    """An extract has more unreadable lines than are tolerated, or has come after a later one was loaded."""
 
 
 class Extract(NamedTuple):
@@ -42,23 +48,32 @@ class Extract(NamedTuple):
     rows: DataFrame
 
 
-def read_csv(spark: SparkSession, path: str, columns: Columns, line_breaks: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read by position with the declared types. Text survives unchanged, and null differs from empty text.
 
-    A record that does not fit the schema is kept, with its raw text in the extra column `UNREADABLE_TEXT`.
-    While values may hold `line_breaks`, a file cannot be split between tasks.
+    A record that does not fit the schema is kept, with its text in the extra column `UNREADABLE_TEXT`. Spark's own
+    typing would take "1,5" for 15, so every field is read as text and checked before it is cast. A record is also
+    unreadable if a stray quote has pulled the records after it into one of its values.
     """
-    flags = of_type(columns, "boolean")
-    as_written = {**columns, **dict.fromkeys(flags, "tinyint"), UNREADABLE_TEXT: "string"}
     records = spark.read.options(
         **_DIALECT,
-        multiLine=line_breaks,
+        multiLine=not _can_be_split(spark, path),
         enforceSchema=True,
         nullValue=_NULL_MARKER,
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=UNREADABLE_TEXT,
-    ).csv(path, ddl(as_written))
-    return records.selectExpr(*conformed(columns, {flag: f"{flag} <> 0" for flag in flags}), UNREADABLE_TEXT)
+    ).csv(path, ddl(dict.fromkeys([*columns, UNREADABLE_TEXT], "string")))
+    values = {
+        name: f"if({matches(name, extract_form(kind))}, try_cast({name} AS {kind}), NULL) AS _typed_{name}"
+        for name, kind in columns.items()
+        if kind != "string"
+    }
+    faults = [*(f"_typed_{name} IS NULL AND {name} <> ''" for name in values), _has_swallowed_records(columns)]
+    as_text = f"to_csv(struct({', '.join(columns)}), {_AS_IT_CAME})"
+    return records.selectExpr("*", *values.values()).selectExpr(
+        *(f"_typed_{name} AS {name}" if name in values else name for name in columns),
+        f"coalesce({UNREADABLE_TEXT}, if({any_of(faults)}, {as_text}, NULL)) AS {UNREADABLE_TEXT}",
+    )
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -79,26 +94,28 @@ class CsvExtracts:
 
     * `cbs/accounts/delivery=20250430T220000/*.csv`: a folder per delivery, with `record_no` as a last column.
     * `cbs/accounts.csv`: just the current extract, which every run takes. Its records are numbered on arrival.
-
-    Turn `line_breaks` off where no value has one, so that a single large file is read in parallel.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, line_breaks: bool = True):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._read = partial(read_csv, spark, line_breaks=line_breaks)
         self._folder = folder.rstrip("/")
         self._files = Files(spark, folder)
 
+    def deliveries(self, source: Source) -> list[datetime]:
+        """The times of the source's delivery folders, ascending."""
+        entries = (name.partition("=") for name in self._files.names(self.location(source)))
+        return sorted(delivery_time(label) for kind, _, label in entries if kind == "delivery")
+
     def extract(self, source: Source, delivered_at: datetime) -> Extract | None:
         """The source's delivery of that time, or None if it sent nothing."""
         if not self._files.exists(self._folder):
             raise FileNotFoundError(f"There is no extract folder {self._folder}.")
         delivery = f"{self.location(source)}/delivery={delivery_label(delivered_at)}"
         if self._files.exists(delivery):
-            return Extract(delivery, self._read(delivery, {**source.columns, "record_no": "bigint"}))
+            return Extract(delivery, read_csv(self._spark, delivery, {**source.columns, "record_no": "bigint"}))
         current = f"{self.location(source)}.csv"
         if self._files.exists(current):
-            records = self._read(current, source.columns)
+            records = read_csv(self._spark, current, source.columns)
             return Extract(current, records.selectExpr("*", "monotonically_increasing_id() AS record_no"))
         return None
 
@@ -117,3 +134,21 @@ class CsvExtracts:
         """Where a source delivers, without the ending."""
         system, _, name = source.name.partition("_")
         return f"{self._folder}/{system}/{name}"
+
+
+def _can_be_split(spark: SparkSession, path: str) -> bool:
+    """The files are large enough for several tasks each, and every line of them is a whole record."""
+    lines = spark.read.text(path)
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if estimated_bytes(lines) <= task_bytes * len(lines.inputFiles()):
+        return False
+    return lines.where(f"""contains(value, '"') AND NOT {matches("value", ANY_FIELDS)}""").isEmpty()
+
+
+def _has_swallowed_records(columns: Columns) -> str:
+    """A later line of some text value is itself a record: it has a key, and every typed field fits."""
+    fields = [ANY_FIELD if kind == "string" else typed_field(extract_form(kind)) for kind in columns.values()]
+    if set(fields) == {ANY_FIELD}:
+        return "false"
+    record = literal(rf"\n(?!,){','.join(fields)}\r?(?:\n|\z)")
+    return any_of(f"contains({name}, '\\n') AND {name} RLIKE {record}" for name in of_type(columns, "string"))

@@ -16,32 +16,12 @@ from bankstrata.functions.text import matches
 from bankstrata.model.columns import Columns
 from bankstrata.operators.frames import fan_out
 from bankstrata.sources.csv_extracts import MAX_BAD_RECORDS
+from bankstrata.sources.csv_forms import ANY_FIELD, ANY_FIELDS, TIME, typed_field, written_form
 
 LINE_COLUMNS: Columns = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 
 _IS_RECORD = "line_no <> 1"
 
-# A field by RFC 4180. The quantifiers are possessive, so text of any length is matched without recursion.
-_ANY_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
-
-# The written forms of typed fields. A date must exist in the calendar.
-_MONTH_AND_DAY = (
-    "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
-    "(?:0[13-9]|1[0-2])-(?:29|30)",
-    "(?:0[13578]|1[02])-31",
-)
-_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
-_LEAP_DAY = f"(?:[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)-02-29"
-_DATE = f"(?:(?!0000)[0-9]{{4}}-(?:{'|'.join(_MONTH_AND_DAY)})|{_LEAP_DAY})"
-_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_FORMS = {
-    "boolean": "[01]",
-    "int": "-?[0-9]{1,9}",
-    "bigint": "-?[0-9]{1,18}",
-    "date": _DATE,
-    "timestamp_ntz": rf"{_DATE} {_TIME}(?:\.[0-9]{{1,6}})?",
-}
-
 
 @dataclass(frozen=True)
 class LineFormat:
@@ -56,7 +36,7 @@ class LineFormat:
 
     def records(self, lines: DataFrame) -> DataFrame:
         """The good lines, with their typed columns."""
-        next_field = literal(rf"\G({_ANY_FIELD}),")
+        next_field = literal(rf"\G({ANY_FIELD}),")
         quoted = f"regexp_extract_all(concat(line_text, ','), {next_field})"
         fields = f"""if(contains(line_text, '"'), {quoted}, split(line_text, ',', -1))"""
         # A generator keeps the optimiser from repeating the split in later filters on the typed columns.
@@ -70,12 +50,12 @@ class LineFormat:
     def rejects(self, lines: DataFrame) -> DataFrame:
         """The bad lines, each with the first `reason` that applies."""
         expectations = {
-            "wrong quoting": f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+",
-            "wrong number of fields": f"{_ANY_FIELD}(?:,{_ANY_FIELD}){{{len(self.columns) - 1}}}",
+            "wrong quoting": ANY_FIELDS,
+            "wrong number of fields": f"{ANY_FIELD}(?:,{ANY_FIELD}){{{len(self.columns) - 1}}}",
         }
         for position, name in enumerate(self.columns):
-            if self._field(name) != _ANY_FIELD:
-                expectations[f"malformed {name}"] = f"(?:{_ANY_FIELD},){{{position}}}{self._field(name)}(?s:,.*)?"
+            if self._field(name) != ANY_FIELD:
+                expectations[f"malformed {name}"] = f"(?:{ANY_FIELD},){{{position}}}{self._field(name)}(?s:,.*)?"
         faults = {reason: f"NOT {matches('line_text', pattern)}" for reason, pattern in expectations.items()}
         bad = lines.where(f"{_IS_RECORD} AND NOT {self._is_good}")
         return bad.selectExpr("*", f"{first_true(faults, otherwise='no text')} AS reason")
@@ -99,15 +79,8 @@ class LineFormat:
     def _field(self, name: str) -> str:
         kind = self.columns[name]
         if name in self.time_columns:
-            form = _TIME
-        elif kind == "string":
-            return _ANY_FIELD
-        elif kind.startswith("decimal"):
-            precision, scale = map(int, kind.removeprefix("decimal(").removesuffix(")").split(","))
-            form = rf"-?[0-9]{{1,{precision - scale}}}(?:\.[0-9]{{1,{scale}}})?"
-        else:
-            form = _FORMS[kind]
-        return f'(?:{form}|"{form}")?'
+            return typed_field(TIME)
+        return ANY_FIELD if kind == "string" else typed_field(written_form(kind))
 
 
 def _value(field: str, kind: str) -> str:

@@ -65,6 +65,7 @@ STEP_LOG = TableSpec(
         "step_name": "string",
         "load_type": "string",
         "step_status": "string",
+        "delivery_at": "timestamp_ntz",
         "rows_extracted": "bigint",
         "rows_inserted": "bigint",
         "rows_updated": "bigint",
@@ -118,6 +119,7 @@ class Step:
     load_type: str
     attempt: int
     counts: RowCounts = field(default_factory=RowCounts)
+    delivery_at: datetime | None = None
     rows_stored: int | None = None
     seconds_ahead: float = 0.0
 
@@ -219,6 +221,7 @@ class Audit:
             "step_name": f"Load {step.target_object}",
             "load_type": step.load_type,
             "step_status": status,
+            "delivery_at": step.delivery_at,
         }
         self._write(STEP_LOG, step.step_id, status, [entry])
 

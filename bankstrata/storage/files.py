@@ -34,6 +34,10 @@ class Files:
         names = (status.getPath().getName() for status in self._system.listStatus(location))
         return sorted(name for name in names if not name.startswith("."))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def move(self, source: str, target: str) -> None:
         """Rename in one step, never over something that exists."""
         destination = self._path(target)

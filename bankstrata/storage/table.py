@@ -8,7 +8,7 @@ renamed into place: it appears whole or not at all, and a load writes what it ch
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bankstrata.functions.sql import literal
 from bankstrata.model.columns import TableSpec, ddl
 from bankstrata.operators.frames import empty_frame
+from bankstrata.operators.joins import broadcast_limit
 from bankstrata.operators.newest import newest_per_key, recency_rank
 from bankstrata.storage.drafts import Draft, write_draft
 from bankstrata.storage.files import Files
@@ -23,7 +24,7 @@ from bankstrata.storage.files import Files
 SEGMENT = "_segment"
 SEGMENT_NUMBER = f"CAST(substring_index({SEGMENT}, '-', 1) AS bigint)"
 
-# Jobs compact a keyed table once it has more segments than this.
+# `Table.tidy` compacts a table once it has more segments than this.
 MAX_SEGMENTS = 24
 
 _SEGMENT_FOLDER = re.compile(rf"{SEGMENT}=(\d+)-(delta|full)")
@@ -63,29 +64,26 @@ class Store:
         return Table(self, spec)
 
     def declare(self, spec: TableSpec) -> None:
-        """Create an empty table, or make sure that the existing one has the declared schema."""
+        """Create an empty table, or make sure that the existing one has no column that `spec` lacks or types otherwise.
+
+        Columns that were declared later are null in the rows from before.
+        """
         path = f"{self.path(spec)}/{_SCHEMA_FILE}"
         if not self.files.exists(path):
             self.files.write_records(path, [spec.columns])
-        elif self.files.read_records(path) != [spec.columns]:
+        elif not self.files.read_records(path)[0].items() <= spec.columns.items():
             raise ValueError(f"{spec.name} is stored with another schema than the declared one.")
 
-    def draft(
-        self,
-        rows: DataFrame,
-        metrics: Mapping[str, str] | None = None,
-        keep: str | None = None,
-        columns: Iterable[str] | None = None,
-    ) -> Draft:
+    def draft(self, rows: DataFrame, metrics: Mapping[str, str] | None = None, **layout) -> Draft:
         """Write rows next to the tables, ready to be published; see `write_draft`."""
-        return write_draft(rows, self.files.new_folder(f"{self.root}/staging"), metrics, keep, columns)
+        return write_draft(rows, self.files.new_folder(f"{self.root}/staging"), metrics, **layout)
 
-    def route_once(self, number: int, rows: DataFrame, specs: Collection[TableSpec]) -> None:
+    def route_once(self, number: int, rows: DataFrame, specs: Collection[TableSpec], order: str | None = None) -> None:
         """Feed several tables in one pass: each row goes to the table that its `PART` column names.
 
         Tables that an earlier attempt already gave their segment `number` are left alone.
         """
-        with self.draft(rows) as draft:
+        with self.draft(rows, order=order) as draft:
             for spec in specs:
                 self.table(spec).publish_once(number, draft.part(spec.name))
 
@@ -171,14 +169,31 @@ class Table:
         if not self.has_reached(number):
             self._write(number, rows, full, noted)
 
-    def compact(self, max_segments: int = 1) -> None:
-        """Fold a keyed table with more than `max_segments` segments into one, which is read without a join."""
+    def compact(self, max_segments: int = 1) -> bool:
+        """Fold more than `max_segments` segments into one, which is read without a join, and say if it did.
+
+        A table with neither key nor partitions is left alone: its readers choose segments by their number.
+        """
         segments = self.segments()
-        if self.spec.key and len(segments) > max_segments:
+        is_due = bool(self.spec.key or self.spec.partition) and len(segments) > max_segments
+        if is_due:
             self._write(segments[-1].number, self.read(), full=True, noted={})
+        return is_due
+
+    def tidy(self) -> bool:
+        """Compact if segments are many, or if the later ones, which readers must rank, outweigh the oldest.
+
+        Later segments that are small enough to broadcast cost a reader next to nothing, and do not count.
+        """
+        segments = self.segments()
+        if self.spec.key and len(segments) > 1:
+            oldest, *later = (self._store.files.size(self._folder(segment)) for segment in segments)
+            if sum(later) > max(oldest, broadcast_limit(self._store.spark)):
+                return self.compact()
+        return self.compact(MAX_SEGMENTS)
 
     def _write(self, number: int, rows: DataFrame, full: bool, noted: Mapping[str, str]) -> None:
-        with self._store.draft(rows, noted, columns=self.spec.columns) as draft:
+        with self._store.draft(rows, noted, columns=self.spec.columns, partition=self.spec.partition) as draft:
             self.publish(number, draft.path, full, **draft.metrics)
 
     def _stored_segments(self) -> list[Segment]:

@@ -46,7 +46,7 @@ class AccountUpsert(StreamJob):
         winners = newest_per_key(contenders, ["account_id"], ["updated_at", "record_no", "is_old"])
         outputs = {REJECTED: batch.where("reason IS NOT NULL"), CURRENT: winners.where("is_old IS NULL").drop("is_old")}
         routed = union_all(rows.selectExpr("*", f"{literal(spec.name)} AS {PART}") for spec, rows in outputs.items())
-        self.store.route_once(number, routed, outputs)
+        self.store.route_once(number, routed, outputs, order="account_id")
 
 
 def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from bankstrata.operators.joins import narrow_to
 from bankstrata.session import scratch_folder
 from bankstrata.sources.archive import Archive
 from bankstrata.storage.table import Store, newest_copies
-from bankstrata.streaming.job import StreamJob, near_days_of
+from bankstrata.streaming.job import PERIOD, StreamJob, near_days_of
 
 MAX_GAP_SECONDS = 300
 MIN_DEBITS = 3
@@ -22,7 +22,11 @@ _EVENT = ("transaction_id", "account_id", "transaction_date_time")
 _COUNTS = {"debit_count": "bigint", "flagged_count": "bigint"}
 
 # What each event added: itself when it was first seen, and its flag when that was.
-EVENTS = TableSpec("stream.debit_events", {**only(TRANSACTIONS.columns, _EVENT), "day": "date", **_COUNTS})
+EVENTS = TableSpec(
+    "stream.debit_events",
+    {**only(TRANSACTIONS.columns, _EVENT), "day": "date", **_COUNTS, "period": "int"},
+    partition="period",
+)
 
 # Runs of any size, since a late debit can join two short ones. A run that another has absorbed has no debits.
 RUNS = TableSpec(
@@ -38,16 +42,17 @@ class BurstDetector(StreamJob):
     source = TRANSACTIONS
     columns = (*_EVENT, "debit_credit", "is_flagged")
     output = RUNS
+    history = (EVENTS,)
 
     def select(self, records: DataFrame) -> DataFrame:
         debits = records.where("debit_credit = 'D'").dropna(subset=_EVENT)
         return debits.selectExpr(*_EVENT, "CAST(transaction_date_time AS date) AS day", "is_flagged")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        is_near, accounts = near_days_of(batch, "day"), batch.select("account_id")
+        (is_near, in_period), accounts = near_days_of(batch), batch.select("account_id")
         events, runs = self.store.table(EVENTS), self.store.table(RUNS)
-        news = _news(batch, narrow_to(events.before(number).read().where(is_near), accounts))
-        events.write_once(number, news.sortWithinPartitions("day"))
+        news = _news(batch, narrow_to(events.before(number).read().where(f"{in_period} AND {is_near}"), accounts))
+        events.write_once(number, news.selectExpr("*", PERIOD).sortWithinPartitions("period", "day"))
 
         # A run that spans midnight has no `day`, and is always looked at. Runs only grow, so whenever an old copy
         # of a run passes this filter, its newest copy does too.

@@ -15,12 +15,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from bankstrata.functions.ranges import covering, within
 from bankstrata.model.columns import TableSpec, ddl, only
 from bankstrata.model.sources import ARRIVAL_COLUMNS, Source
 from bankstrata.plans.cleaning import clean_ids
 from bankstrata.sources.archive import Archive, delivery_label, delivery_labels
 from bankstrata.storage.drafts import PART
-from bankstrata.storage.table import MAX_SEGMENTS, Store
+from bankstrata.storage.table import Store
+
+# History tables have a folder for each period of this many days, counted from 1970.
+PERIOD_DAYS = 32
+PERIOD = f"CAST(floor(unix_date(day) / {PERIOD_DAYS}) AS int) AS period"
 
 
 class StreamJob(ABC):
@@ -29,6 +34,8 @@ class StreamJob(ABC):
     source: Source
     columns: Sequence[str]
     output: TableSpec
+    # Further tables, in which the job remembers single records.
+    history: Sequence[TableSpec] = ()
     output_mode = "append"
 
     def __init__(self, store: Store, inbox: str | None = None):
@@ -78,14 +85,15 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         self.apply(batch, number)
-        self.store.table(self.output).compact(MAX_SEGMENTS)
+        for spec in (*self.history, self.output):
+            self.store.table(spec).tidy()
 
 
-def near_days_of(batch: DataFrame, column: str) -> str:
-    """SQL that says whether a `column` of dates is on or next to a day that the batch has in that column.
+def near_days_of(batch: DataFrame) -> tuple[str, str]:
+    """SQL that says whether a row's `day` is on or next to a `day` of the batch, and whether its `period` can be.
 
-    The days are few whatever the size of the batch, and as constants they reach the Parquet reader.
+    The days are few whatever the size of the batch, and as constants they prune folders and Parquet row groups.
     """
-    days = batch.selectExpr(f"unix_date({column})").distinct().collect()
-    near = sorted({day + shift for (day,) in days for shift in (-1, 0, 1)})
-    return f"{column} IN ({', '.join(f'date_from_unix_date({day})' for day in near)})" if near else "false"
+    days = covering((day - 1, day + 1) for (day,) in batch.selectExpr("unix_date(day)").distinct().collect())
+    periods = covering((first // PERIOD_DAYS, last // PERIOD_DAYS) for first, last in days)
+    return within("day", days, "date_from_unix_date({})"), within("period", periods)

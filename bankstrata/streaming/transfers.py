@@ -12,7 +12,7 @@ from bankstrata.operators.joins import narrow_to
 from bankstrata.session import scratch_folder
 from bankstrata.sources.archive import Archive
 from bankstrata.storage.table import Store
-from bankstrata.streaming.job import StreamJob, near_days_of
+from bankstrata.streaming.job import PERIOD, StreamJob, near_days_of
 
 _LEG = (
     "transaction_id",
@@ -24,7 +24,9 @@ _LEG = (
     "transaction_date_time",
 )
 
-LEGS = TableSpec("stream.transfer_legs", {**only(TRANSACTIONS.columns, _LEG), "day": "date"})
+LEGS = TableSpec(
+    "stream.transfer_legs", {**only(TRANSACTIONS.columns, _LEG), "day": "date", "period": "int"}, partition="period"
+)
 PAIRS = TableSpec(
     "stream.transfer_pairs",
     {
@@ -80,6 +82,7 @@ class TransferMatcher(StreamJob):
     source = TRANSACTIONS
     columns = (*_LEG, "status", "transaction_type")
     output = PAIRS
+    history = (LEGS,)
 
     def select(self, records: DataFrame) -> DataFrame:
         transfers = records.where(f"status = 'Completed' AND {one_of('transaction_type', TRANSFER_TYPES)}")
@@ -88,12 +91,12 @@ class TransferMatcher(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         legs = self.store.table(LEGS)
         accounts = batch.selectExpr("explode(array(account_id, counterpart_account_id)) AS account_id")
-        earlier = narrow_to(legs.before(number).read().where(near_days_of(batch, "day")), accounts)
+        earlier = narrow_to(legs.before(number).read().where(" AND ".join(near_days_of(batch))), accounts)
         unseen = batch.distinct().join(earlier, list(_LEG), "left_anti")
-        legs.write_once(number, unseen.sortWithinPartitions("day"))
+        legs.write_once(number, unseen.selectExpr("*", PERIOD).sortWithinPartitions("period", "day"))
 
         fresh = legs.read(after=number - 1)
-        pairs = match_legs(fresh, earlier.union(fresh)).union(match_legs(earlier, fresh))
+        pairs = match_legs(fresh, earlier.unionByName(fresh)).union(match_legs(earlier, fresh))
         self.store.table(PAIRS).write_once(number, pairs)
 
 

@@ -45,7 +45,7 @@ def test_a_file_without_line_breaks_is_read_in_parallel(spark, tmp_path):
     rows = frame(spark, columns, list(enumerate([None, *ONE_LINE_TEXTS] * 50)))
     write_csv(rows.coalesce(1), f"{tmp_path}/out")
     with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
-        read = read_csv(spark, f"{tmp_path}/out", columns, line_breaks=False)
+        read = read_csv(spark, f"{tmp_path}/out", columns)
         assert tuples(read) == tuples(rows, "*", "NULL")
         assert len(set(tuples(read, "spark_partition_id()"))) > 3
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from bankstrata.analytics import accounts, customers, loans, payments, staff
+from bankstrata.analytics import accounts, customers, loans, payments, staff, star
 from bankstrata.checks import completeness, gold, keys, profiles, text, values
 from bankstrata.jobs import (
     bronze_tables,
@@ -93,12 +93,13 @@ WAREHOUSE_JOBS = {
     "transaction_control_totals": completeness.transaction_totals,
     "profile_silver_values": profiles.silver_values,
     "gold_publish_views": gold_tables.view_summary,
+    "branch_scorecard": star.branch_scorecard,
     "check_gold_keys": gold.keys,
     "run_fail_fast": runs.strict_run,
     "run_restart_after_stop": runs.recovery_drill,
 }
 
-# Jobs that also return generated ids or measured durations, which no statement can predict.
+# Jobs that also return generated ids, file names or measured durations, which no statement can predict.
 PARTLY_STATED = {
     "customer_versions": gold_tables.dim_customers,
     "employee_dimension": gold_tables.dim_employees,
@@ -107,6 +108,10 @@ PARTLY_STATED = {
     "transaction_facts": gold_tables.fact_transactions,
     "loan_facts": gold_tables.fact_loans,
     "branch_key_resolutions": gold_tables.reconciled_keys,
+    "event_time_versions": gold_tables.event_time_keys,
+    "row_origins": gold_tables.lineage,
+    "owner_periods": star.owner_timeline,
+    "deleted_entities": star.deletions,
     "bronze_steps": runs.bronze_layer,
     "silver_steps": runs.silver_layer,
     "gold_steps": runs.gold_layer,
@@ -152,7 +157,7 @@ def test_strict_run_that_fails_after_a_good_delivery(spark, sample_dir):
 def test_partly_stated_job(spark, request, name, archive):
     folder = request.getfixturevalue(archive)
     result = PARTLY_STATED[name](spark, folder)
-    stated = [column for column in result.columns if not column.endswith(("_key", "batch_id", "_seconds"))]
+    stated = [column for column in result.columns if not column.endswith(("_key", "batch_id", "_seconds", "_file"))]
     assert_same_rows(records(result), run_sql(folder, statement(name)), stated)
 
 

@@ -11,6 +11,7 @@ from bankstrata.checks.gold import constraint_violations, key_integrity
 from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, EMPLOYEES, SOURCES
 from bankstrata.model.tables import BRONZE, DATA_TABLES, DIM_CUSTOMERS, FACT_TRANSACTIONS, GOLD, SILVER, surrogate_key
 from bankstrata.operators.quality import QualityGateError
+from bankstrata.plans.compaction import compact
 from bankstrata.plans.gold import EmployeeLoad
 from bankstrata.plans.outages import Outage, Outages
 from bankstrata.plans.runner import (
@@ -94,9 +95,10 @@ def loaded(spark, extracts, tmp_path_factory) -> Warehouse:
     return [load_warehouse(spark, extracts, folder, day) for day in DAYS][-1]
 
 
-def contents(warehouse: Warehouse, tables=DATA_TABLES) -> dict:
-    """Every row of the tables, apart from the id of the batch that wrote it."""
-    return {spec.name: tuples(warehouse.read(spec.name).drop("_batch_id")) for spec in tables}
+def contents(warehouse: Warehouse, tables=DATA_TABLES, ignored=()) -> dict:
+    """Every row of the tables, apart from the `ignored` columns and the ids of the batches that carried it."""
+    batch_ids = ("_batch_id", "_bronze_batch_id", "_silver_batch_id", "_gold_batch_id")
+    return {spec.name: tuples(warehouse.read(spec.name).drop(*batch_ids, *ignored)) for spec in tables}
 
 
 def test_bronze_appends_new_records_and_replaces_lists(loaded):
@@ -199,7 +201,8 @@ def test_a_backfill_gives_what_the_nightly_runs_gave(spark, archive, loaded, tmp
     for _ in range(2):
         backfill(warehouse, archive)
     tables = [*SILVER.values(), *GOLD.values()]
-    assert contents(warehouse, tables) == contents(loaded, tables)
+    # A backfilled row names the archive as its file, and a nightly one the extract.
+    assert contents(warehouse, tables, ["_source_file"]) == contents(loaded, tables, ["_source_file"])
 
 
 def test_nightly_runs_go_on_where_a_backfill_ends(spark, extracts, loaded, tmp_path):
@@ -227,7 +230,7 @@ def test_repeats_and_compaction_change_nothing_and_views_follow(spark, extracts,
     for day in (DAY_1, DAY_2, DAY_2, DAY_1, DAY_3, DAY_3):
         for layer in ("Bronze", "Silver", "Gold"):
             run_loads(warehouse, loads_of([layer]), day, CsvExtracts(spark, extracts))
-            warehouse.compact()
+            compact(warehouse)
     assert contents(warehouse) == contents(loaded)
     assert tuples(spark.table("analysts.vw_customers").where("customer_id = 'CUST1'"), "segment") == [("Premium",)]
     assert spark.table("analysts.vw_transactions").count() == 3
