@@ -11,6 +11,7 @@ from bankstrata.model.sources import SOURCES
 from bankstrata.session import build_session
 from bankstrata.storage.table import Store
 from tests.extremes import extreme_tables
+from tests.flawless import bank
 from tests.support import setting, write_archive
 
 
@@ -31,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -66,6 +69,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_archive(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def report(spark, tmp_path):
+    """Run a job over the flawless bank with some variations."""
+    return lambda job, **variations: job(spark, write_archive(tmp_path, **bank(**variations)))
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

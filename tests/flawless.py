@@ -87,3 +87,9 @@ def bank(**variations: list[dict]) -> dict[str, list[dict]]:
         source.name: [{**row, **changes} for changes in variations.get(source.name, [{}])]
         for source, row in FLAWLESS.items()
     }
+
+
+def numbered(key: str, *variations: dict) -> list[dict]:
+    """Give the variations business keys of their own, counting from 1."""
+    (prefix,) = (source.key_prefix for source in FLAWLESS if source.key == key)
+    return [{key: f"{prefix}{number}", **changes} for number, changes in enumerate(variations, 1)]

@@ -33,6 +33,10 @@ def test_a_day_in_the_life(spark, command, tmp_path):
     assert command("status", warehouse)[1].count("Success") == 18
     assert "Ann Ash" in command("query", warehouse, "SELECT customer_name FROM vw_customers")[1]
     assert "50004" in command("query", warehouse, "SELECT error_code FROM etl_error_log")[1]
+    assert command("query", warehouse, "SELECT * FROM range(250)")[1].split() == ["id", *map(str, range(250))]
+    command("query", warehouse, "SELECT * FROM range(250)", "--output", tmp_path / "result")
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 250
+    assert "crm/customers/delivery=20250301T220000" in command("trace", warehouse, "CUST1")[1]
     assert "dim_customers" in command("compact", warehouse)[1]
 
     status, output = command("check", warehouse, tmp_path / "reports")

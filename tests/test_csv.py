@@ -68,6 +68,23 @@ def test_columns_bind_by_position_and_unreadable_records_are_kept(spark, tmp_pat
     assert tuples(rows, "name", "size", UNREADABLE_TEXT) == [("a", 1, None), ("b", None, "b,one"), ("c", None, "c")]
 
 
+def test_a_large_file_with_line_breaks_in_values_is_not_split(spark, tmp_path):
+    columns = {"number": "int", "text": "string"}
+    rows = frame(spark, columns, list(enumerate(["plain"] * 500 + ["a\nb", "a\rb", '"\n"'])))
+    write_csv(rows.coalesce(1), f"{tmp_path}/out")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        assert tuples(read_csv(spark, f"{tmp_path}/out", columns)) == tuples(rows, "*", "NULL")
+
+
+def test_loosely_written_values_are_unreadable_rather_than_guessed(spark, tmp_path):
+    bad = ['a,"1,5",,', "b,1.005,,", "c,,2025,", "d,,2025-03-04 junk,", "e,,2025-02-30,", "f,,,2", "g,1e3,,"]
+    (tmp_path / "in.csv").write_text("\n".join(["Header", *bad, '"h","1.5",2025-03-04,1']))
+    columns = {"name": "string", "amount": "decimal(18,2)", "day": "date", "flag": "boolean"}
+    rows = read_csv(spark, f"{tmp_path}/in.csv", columns)
+    assert [text for _, text in tuples(rows, "name", UNREADABLE_TEXT)] == [*bad, None]
+    assert tuples(rows)[-1] == ("h", "1.50", "2025-03-04", True, None)
+
+
 def test_good_lines_are_typed(spark):
     complete = '"a,""b""",-12.5,2024-02-29,23:59:59,2025-01-01 00:00:00.000001,1'
     lines = lines_of(spark, [complete, '"","7",,,,"0"', ",,,,,"])

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from bankstrata.operators import joins
 from bankstrata.operators.frames import fan_out_where
 from bankstrata.operators.joins import is_small, lookup, mark_known, narrow_to
 from bankstrata.operators.keys import dense_keys, fill_keys
@@ -84,20 +85,24 @@ def test_a_side_near_the_limit_is_broadcast_only_to_a_much_larger_one(spark):
     assert not is_broadcast(rows=50_000_000, dimension=2_000_000)
 
 
-def test_mark_known(skewed, dimension, either_join):
+@pytest.mark.parametrize("listed_keys", [10, 1000])
+def test_mark_known_whatever_the_sizes_and_the_profile(skewed, dimension, either_join, monkeypatch, listed_keys):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", listed_keys)
     known = {key for (key,) in tuples(dimension, "key")}
-    marked = tuples(mark_known(skewed, dimension, "key", "is_known", profile=skewed))
+    marked = tuples(mark_known(skewed, dimension, "key", "is_known", profile=skewed.where("key = 'hot'")))
     assert marked == [(number, key, key in known) for number, key in tuples(skewed)]
 
 
-@pytest.mark.parametrize(("max_blocks", "kept"), [(1000, 150), (10, 200), (0, 30_000)])
-def test_narrowing_keeps_every_match(spark, without_broadcast, max_blocks, kept):
-    def ids(start: int, end: int):
-        return spark.range(start, end).selectExpr("format_string('TXN%08d', id) AS key")
+@pytest.mark.parametrize(
+    ("step", "max_blocks", "most_kept"), [(1, 1000, 150), (1, 10, 150), (1, 0, 150), (30, 1000, 150), (30, 0, 3000)]
+)
+def test_narrowing_keeps_every_match(spark, without_broadcast, step, max_blocks, most_kept):
+    def ids(*bounds: int):
+        return spark.range(*bounds).selectExpr("format_string('TXN%08d', id) AS key")
 
-    wanted = ids(25_000, 25_150)
+    wanted = ids(25_000, 25_000 + 150 * step, step)
     narrowed = narrow_to(ids(0, 30_000), wanted, max_blocks)
-    assert narrowed.count() == kept
+    assert narrowed.count() <= most_kept
     assert wanted.subtract(narrowed).isEmpty()
 
 

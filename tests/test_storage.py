@@ -11,7 +11,7 @@ from bankstrata.storage.audit import BATCH_LOG, ERROR_LOG, STEP_LOG, Audit
 from bankstrata.storage.drafts import materialize
 from bankstrata.storage.files import NumberedFiles
 from bankstrata.storage.watermarks import Watermarks
-from tests.support import DAY_1, frame, tuples
+from tests.support import DAY_1, frame, setting, tuples
 
 COLUMNS = {"id": "string", "value": "int"}
 KEYED = TableSpec("demo.keyed", COLUMNS, key=("id",))
@@ -58,6 +58,14 @@ def test_compaction_changes_no_row_and_removes_no_file(spark, fill):
     assert tuples(table.read()) == tuples(opened_before) == [("a", 1), ("b", 2), ("c", 3)]
 
 
+def test_a_table_is_tidied_once_later_segments_outweigh_the_oldest_and_are_not_small(spark, fill):
+    table = fill(KEYED)
+    assert not table.tidy()
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert table.tidy() and not table.tidy()
+    assert len(table.segments()) == 1
+
+
 def test_live_sql_follows_later_segments_and_compaction(spark, fill):
     table = fill(KEYED)
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW live AS {table.live_sql()}")
@@ -77,7 +85,7 @@ def test_a_failed_write_leaves_nothing(spark, store, fill):
 
 def test_a_changed_schema_is_noticed(store):
     store.declare(KEYED)
-    store.declare(KEYED)
+    store.declare(TableSpec(KEYED.name, {**COLUMNS, "added_later": "int"}))
     with pytest.raises(ValueError, match="another schema"):
         store.declare(TableSpec(KEYED.name, {"id": "bigint"}))
 

@@ -12,7 +12,10 @@ from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, EMPLOYEES, S
 from bankstrata.model.tables import BRONZE, DATA_TABLES, DIM_CUSTOMERS, FACT_TRANSACTIONS, GOLD, SILVER, surrogate_key
 from bankstrata.operators.quality import QualityGateError
 from bankstrata.plans.compaction import compact
+from bankstrata.plans.event_keys import EVENT_TIME_KEYING
+from bankstrata.plans.feeds import ArchiveFeed
 from bankstrata.plans.gold import EmployeeLoad
+from bankstrata.plans.lineage import row_lineage
 from bankstrata.plans.outages import Outage, Outages
 from bankstrata.plans.runner import (
     ALL_LOADS,
@@ -28,7 +31,7 @@ from bankstrata.plans.views import VIEWS, publish_views
 from bankstrata.plans.warehouse import Warehouse
 from bankstrata.sources.archive import Archive
 from bankstrata.sources.csv_extracts import CsvExtracts, RefusedExtractError
-from tests.flawless import bank
+from tests.flawless import bank, numbered
 from tests.support import DAY_1, DAY_2, DAY_3, tuples, write_archive
 
 DAYS = (DAY_1, DAY_2, DAY_3)
@@ -196,6 +199,105 @@ def test_batches_start_in_order_with_parents_first(loaded):
     assert [batch[1:] for batch in batches] == [(number, *batch) for number, batch in enumerate(one_run * 3, 1)]
 
 
+def test_lineage_names_the_records_that_inserted_and_overwrote_a_row(loaded):
+    traced = row_lineage(loaded)
+    shown = ("business_id", "inserted_at", "inserted_record_no", "overwritten_at", "overwritten_record_no")
+    first, second, third = map(str, DAYS)
+    assert tuples(traced.where("business_id IN ('CUST1', 'CUST2', 'EMP2', 'BRN1', 'TXN1')"), *shown) == [
+        ("BRN1", first, 1, third, 3),
+        ("CUST1", first, 1, second, 2),
+        ("CUST1", second, 2, None, None),
+        ("CUST2", first, 3, third, 5),
+        ("EMP2", first, 2, None, None),
+        ("TXN1", first, 1, None, None),
+    ]
+    carriers = ("substring_index(source_file, '/', -2)", "bronze_batch_id", "silver_batch_id", "gold_batch_id")
+    assert tuples(traced.where("business_id = 'EMP2'"), *carriers) == [("employees/delivery=20250301T220000", 4, 9, 14)]
+
+
+def test_a_leaver_is_flagged_and_revived_without_any_other_change(spark, tmp_path):
+    lists = [{"department": ""}, {"employee_id": "EMP2"}, {"employee_id": "EMP3", **LISTED_2}, LISTED_3]
+    archive = Archive(spark, write_archive(tmp_path / "archive", **bank(hrms_employees=lists)))
+    warehouse, states, flags = Warehouse(spark, str(tmp_path / "warehouse")), [], []
+    for day in DAYS:
+        run_loads(warehouse, loads_of(["Silver", "Gold"], ["HRMS"]), day, feed=ArchiveFeed(archive))
+        publish_views(warehouse)
+        flags.append(tuples(spark.table("vw_employees").where("is_deleted"), "employee_id", "deleted_at"))
+        stored = (warehouse.table(layer[EMPLOYEES]).read().where("employee_id <> 'EMP3'") for layer in (SILVER, GOLD))
+        states.append([tuples(rows.drop("_deleted_at")) for rows in stored])
+    second, third = str(DAY_2), str(DAY_3)
+    assert flags == [[], [("EMP1", second), ("EMP2", second)], [("EMP2", second), ("EMP3", third)]]
+    assert states[0] == states[1] == states[2]
+
+
+def test_event_time_keys_follow_the_date_and_are_corrected_by_later_versions(spark, tmp_path):
+    days = ("2025-02-28", "2025-03-01", "2025-03-02", None)
+    postings = numbered("transaction_id", *({"transaction_date_time": None, "transaction_date": day} for day in days))
+    tables = bank(cbs_accounts=[{}, {"account_status": "Frozen", **CHANGED_2}], cbs_transactions=postings)
+    warehouse, archive = Warehouse(spark, str(tmp_path)), Archive(spark, write_archive(tmp_path / "archive", **tables))
+    for _ in range(2):
+        backfill(warehouse, archive, [*loads_for([FACT_TRANSACTIONS]), EVENT_TIME_KEYING])
+    versions = warehouse.read("gold.dim_accounts").selectExpr("account_key AS event_account_key", "account_status")
+    keyed = warehouse.read("gold.transaction_event_keys").join(versions, "event_account_key")
+    assert tuples(keyed, "transaction_id", "key_basis", "account_status") == [
+        ("TXN1", "earliest", "Active"),
+        ("TXN2", "in_force", "Active"),
+        ("TXN3", "in_force", "Frozen"),
+        ("TXN4", "undated", "Active"),
+    ]
+    steps = warehouse.read("etl.step_log").where("target_object = 'gold.transaction_event_keys'")
+    assert tuples(steps, "rows_updated", "rows_inserted", "rows_extracted") == [(0, 4, 4), (1, 0, 1)]
+
+
+def test_a_missed_night_reaches_bronze_by_itself_and_silver_and_gold_in_one_load(spark, extracts, loaded, tmp_path):
+    for day in (DAY_1, DAY_3, DAY_3, DAY_2):
+        warehouse = load_warehouse(spark, extracts, str(tmp_path), day)
+    assert contents(warehouse, BRONZE.values()) == contents(loaded, BRONZE.values())
+    steps = warehouse.read("etl.step_log").where(f"run_at > TIMESTAMP_NTZ '{DAY_1}' AND step_status = 'Success'")
+    shown = ("target_object", "day(delivery_at)", "rows_extracted", "rows_inserted", "rows_updated", "rows_expired")
+    assert tuples(steps.where("source_system IN ('CRM', 'HRMS')"), *shown) == [
+        ("bronze.crm_customers", 2, 5, 4, 0, 0),
+        ("bronze.crm_customers", 3, 2, 2, 0, 0),
+        ("bronze.hrms_employees", 2, 2, 2, 0, 0),
+        ("gold.dim_customers", 3, 3, 2, 2, 1),
+        ("gold.dim_employees", 2, 2, 1, 1, 0),
+        ("silver.crm_customers", 3, 3, 1, 2, 0),
+        ("silver.hrms_employees", 2, 2, 1, 1, 0),
+    ]
+    assert tuples(warehouse.read("gold.dim_employees").where("employee_id = 'EMP3'"), "_created_at") == [(str(DAY_3),)]
+    assert tuples(warehouse.read("gold.fact_transactions"), "transaction_id") == [("TXN1",), ("TXN2",), ("TXN3",)]
+
+
+def test_a_delivery_that_turns_up_after_a_later_one_is_refused(spark, archive, tmp_path):
+    warehouse, loads = Warehouse(spark, str(tmp_path / "warehouse")), loads_for([BRONZE[CUSTOMERS]])
+    without_second_day = Archive(spark, write_archive(tmp_path / "archive", **bank(crm_customers=[{}, CHANGED_3])))
+    early, complete = (CsvExtracts(spark, str(tmp_path / name)) for name in ("early", "complete"))
+    early.export(without_second_day, [CUSTOMERS])
+    complete.export(archive, [CUSTOMERS])
+    run_loads(warehouse, loads, DAY_3, early)
+    with pytest.raises(RefusedExtractError, match="after a later delivery"):
+        run_loads(warehouse, loads, DAY_2, complete)
+
+
+@pytest.mark.parametrize("stray_quotes", [{5: 1}, {5: 13}, {5: 1, 900: 1}], ids=["middle", "last field", "closed later"])
+def test_a_stray_quote_cannot_swallow_records_unnoticed(spark, tmp_path, stray_quotes):
+    def deliver(day: datetime, damage: dict[int, int]) -> None:
+        lines = [[f"BRN{number}", *[""] * (len(BRANCHES.columns) - 1)] for number in range(1001)]
+        for number, field in damage.items():
+            lines[number][field] = '"'
+        (tmp_path / "cbs").mkdir(exist_ok=True)
+        (tmp_path / "cbs" / "branches.csv").write_text("\n".join(map(",".join, lines)))
+        run_loads(warehouse, loads_for([BRONZE[BRANCHES]]), day, CsvExtracts(spark, str(tmp_path)))
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    deliver(DAY_1, {})
+    with pytest.raises(RefusedExtractError):
+        deliver(DAY_2, stray_quotes)
+    assert warehouse.read("bronze.cbs_branches").count() == 1000
+    assert warehouse.watermarks.of(BRONZE[BRANCHES]).last_loaded == DAY_1
+    assert warehouse.read("etl.error_log").count() == 1
+
+
 def test_a_backfill_gives_what_the_nightly_runs_gave(spark, archive, loaded, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     for _ in range(2):
@@ -234,6 +336,8 @@ def test_repeats_and_compaction_change_nothing_and_views_follow(spark, extracts,
     assert contents(warehouse) == contents(loaded)
     assert tuples(spark.table("analysts.vw_customers").where("customer_id = 'CUST1'"), "segment") == [("Premium",)]
     assert spark.table("analysts.vw_transactions").count() == 3
+    (folded,) = warehouse.table(DIM_CUSTOMERS).segments()
+    assert f"_segment = '{folded.name}'" in spark.sql("SHOW CREATE TABLE analysts.vw_customers").first()[0]
     assert not any(column.startswith("_") for name in VIEWS for column in spark.table(f"analysts.{name}").columns)
 
 
