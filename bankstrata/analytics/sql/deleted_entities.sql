@@ -3,7 +3,8 @@
 WITH entities AS (
     SELECT 'hrms_employees' AS table_name, 'dim_employees' AS dimension, employee_id AS business_id,
         employee_name AS entity_name, is_active,
-        (SELECT count(*) FROM account_versions WHERE _is_active AND keyed_employee_id = e.employee_id) AS linked_accounts,
+        (SELECT count(*) FROM account_versions WHERE _is_active AND keyed_employee_id = e.employee_id)
+            AS linked_accounts,
         (SELECT count(*) FROM loan_facts WHERE keyed_employee_id = e.employee_id) AS linked_loans
     FROM employee_dimension e
     UNION ALL
@@ -12,5 +13,6 @@ WITH entities AS (
         (SELECT count(*) FROM loan_facts WHERE keyed_branch_id = b.branch_id)
     FROM branch_dimension b
 )
-SELECT dimension, business_id AS entity_id, entity_name, is_active, is_deleted, deleted_at, linked_accounts, linked_loans
+SELECT dimension, business_id AS entity_id, entity_name, is_active, is_deleted, deleted_at,
+    linked_accounts, linked_loans
 FROM entities JOIN soft_delete_missing_keys USING (table_name, business_id)

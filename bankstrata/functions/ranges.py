@@ -38,7 +38,8 @@ def within(column: str, ranges: Sequence[tuple[Bound, Bound]], written_as: str =
     spanned = f"{column} >= {low} AND {column} <= {high}"
     if len(ranges) == 1:
         return f"({spanned})"
-    lower, upper = (within(column, half, written_as) for half in (ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]))
+    middle = len(ranges) // 2
+    lower, upper = (within(column, half, written_as) for half in (ranges[:middle], ranges[middle:]))
     return f"({spanned} AND ({lower} OR {upper}))"
 
 

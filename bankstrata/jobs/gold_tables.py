@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata.functions.sql import literal, named
-from bankstrata.jobs.replay import replay
+from bankstrata.jobs.replay import replay, replay_from_csv
 from bankstrata.model.columns import TableSpec, business
 from bankstrata.model.tables import (
     BOOKKEEPING,
@@ -31,7 +31,7 @@ from bankstrata.operators.joins import lookup
 from bankstrata.plans.event_keys import EVENT_TIME_KEYING
 from bankstrata.plans.lineage import row_lineage
 from bankstrata.plans.reconcile import RECONCILIATIONS
-from bankstrata.plans.runner import loads_for
+from bankstrata.plans.runner import ALL_LOADS, loads_for
 from bankstrata.plans.views import VIEWS, publish_views
 from bankstrata.plans.warehouse import Warehouse
 

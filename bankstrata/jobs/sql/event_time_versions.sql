@@ -9,6 +9,7 @@ versions AS (SELECT *, _created_at = min(_created_at) OVER (PARTITION BY account
 SELECT transaction_id, account_id, event_date,
     CASE WHEN event_date IS NULL AND _created_at = loaded_version_at THEN 'undated'
         WHEN event_date < _valid_from AND is_first THEN 'earliest'
-        WHEN event_date >= _valid_from AND (_valid_to IS NULL OR _valid_to > event_date) THEN 'in_force' END AS key_basis,
+        WHEN event_date >= _valid_from AND (_valid_to IS NULL OR _valid_to > event_date) THEN 'in_force'
+    END AS key_basis,
     _created_at AS account_version_at, account_status, _created_at <> loaded_version_at AS differs_from_load
 FROM events JOIN versions USING (account_id) WHERE key_basis IS NOT NULL

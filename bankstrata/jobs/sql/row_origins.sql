@@ -11,10 +11,13 @@ WITH changes(target_object, source_system, business_id, now, record_no, starts_v
         USING (branch_id, now)
     UNION ALL SELECT 'gold.dim_accounts', 'CBS', w.account_id, now, record_no, true, false
     FROM account_writes w JOIN account_versions v ON v.account_id = w.account_id AND _created_at = now
-    UNION ALL SELECT 'gold.fact_transactions', 'CBS', transaction_id, now, record_no, true, false FROM transaction_writes
+    UNION ALL SELECT 'gold.fact_transactions', 'CBS', transaction_id, now, record_no, true, false
+    FROM transaction_writes
     UNION ALL SELECT 'gold.fact_loan_applications', 'LOS', loan_id, now, record_no, false, true FROM loan_writes
 ),
-inserts AS (SELECT * FROM changes QUALIFY starts_version OR now = min(now) OVER (PARTITION BY target_object, business_id)),
+inserts AS (
+    SELECT * FROM changes QUALIFY starts_version OR now = min(now) OVER (PARTITION BY target_object, business_id)
+),
 lives AS (SELECT *, lead(now) OVER (PARTITION BY target_object, business_id ORDER BY now) AS expired_at FROM inserts)
 SELECT l.target_object, l.business_id, l.now AS inserted_at, l.source_system, l.record_no AS inserted_record_no,
     max(c.now) AS overwritten_at, arg_max(c.record_no, c.now) AS overwritten_record_no

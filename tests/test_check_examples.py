@@ -19,8 +19,9 @@ FIRST, SECOND = str(DAY_1), str(DAY_2)
 @pytest.fixture(scope="module")
 def mixed_fates(spark, tmp_path_factory):
     """An archive whose records meet every fate on their way to silver, and the warehouse loaded from it."""
+    keyless = ({"customer_id": blank, "city": city} for blank, city in zip([None, "", " "], "abc"))
     tables = bank(
-        crm_customers=[{"gender": " f "}, *({"customer_id": blank, "city": city} for blank, city in zip([None, "", " "], "abc"))],
+        crm_customers=[{"gender": " f "}, *keyless],
         cbs_transactions=[
             {"amount": 1, "created_at": "2025-01-01"},
             {"amount": 2},
@@ -237,7 +238,8 @@ def test_a_payment_may_exceed_its_annuity_by_one(report):
     charged = ({"monthly_payment": payment} for payment in ("889.48", "889.49", None, "-0.01", 0))
     rows = numbered("loan_id", *charged, {"interest_rate": 0, "monthly_payment": 9999})
     annuity = pytest.approx(888.4879, abs=1e-4)
-    assert tuples(report(values.loan_payment, los_loan_applications=rows), "loan_id", "expected_payment", "problem") == [
+    findings = report(values.loan_payment, los_loan_applications=rows)
+    assert tuples(findings, "loan_id", "expected_payment", "problem") == [
         ("LN2", annuity, "too_high"),
         ("LN3", annuity, "missing"),
         ("LN4", annuity, "negative"),

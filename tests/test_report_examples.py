@@ -187,7 +187,8 @@ def test_flows_go_to_the_home_branch_and_add_up_by_region_and_bank(report):
 
 def test_the_ten_top_merchants_ignore_case_and_break_ties_by_name(report):
     names = [" café", "CAFÉ ", *"KJIHGFEDCBA", " "]
-    rows = numbered("transaction_id", *({"merchant_name": name} for name in names), {"merchant_name": "K", "currency": "EUR"})
+    in_euros = {"merchant_name": "K", "currency": "EUR"}
+    rows = numbered("transaction_id", *({"merchant_name": name} for name in names), in_euros)
     ranked = report(payments.top_merchants, cbs_transactions=rows).drop("segment", "month_start")
     others = [(rank, name, "10.00", 1, 1) for rank, name in enumerate("ABCDEFGHI", 2)]
     assert tuples(ranked) == [(1, "CAFÉ", "20.00", 2, 1), *others]

@@ -279,7 +279,7 @@ def test_a_delivery_that_turns_up_after_a_later_one_is_refused(spark, archive, t
         run_loads(warehouse, loads, DAY_2, complete)
 
 
-@pytest.mark.parametrize("stray_quotes", [{5: 1}, {5: 13}, {5: 1, 900: 1}], ids=["middle", "last field", "closed later"])
+@pytest.mark.parametrize("stray_quotes", [{5: 1}, {5: 13}, {5: 1, 900: 1}], ids=["middle", "last", "closed later"])
 def test_a_stray_quote_cannot_swallow_records_unnoticed(spark, tmp_path, stray_quotes):
     def deliver(day: datetime, damage: dict[int, int]) -> None:
         lines = [[f"BRN{number}", *[""] * (len(BRANCHES.columns) - 1)] for number in range(1001)]
