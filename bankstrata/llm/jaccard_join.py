@@ -15,7 +15,6 @@ from __future__ import annotations
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bankstrata.functions.sql import named
 from bankstrata.llm.corpus import limit_arrow_batches, read_table, settle

@@ -117,8 +117,8 @@ def scan_licences(
 
     A notice has its `paragraph` number from 0, `family`, `probability`, template `similarity`, and `is_confirmed` if
     both reach their minimum. A paragraph has one family: of equally likely ones, the first. A null or empty text has no
-    notices, and a text of any length is scanned whole. Only `text` is read, so repeated rows and nulls elsewhere make no
-    difference. Existing columns with the new names are replaced, all others are kept, and no rows give no rows.
+    notices, and a text of any length is scanned whole. Only `text` is read, so repeated rows and nulls elsewhere make
+    no difference. Existing columns with the new names are replaced, all others are kept, and no rows give no rows.
     """
     is_confirmed = f"found.probability >= {double(min_probability)} AND found.similarity >= {double(min_similarity)}"
     notice = (

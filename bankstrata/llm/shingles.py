@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from bankstrata.llm.arrays import distinct, mixed, offsets_of, ranges
+from bankstrata.llm.arrays import mixed, offsets_of, ranges
 
 # Each size band ends this many times above the one before, or more if a similar set could skip a band.
 BAND_GROWTH = 1.4

@@ -47,9 +47,9 @@ def top_k(
     """Each query's `k` best vectors, or all if there are fewer: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both frames have a `vec_id` and an integer `vector`. Ties go to the smaller id, and a query does not find its own
-    id. A shorter vector is filled up with zeros. Rows with a null id, vector or component take no part. Repeated vectors
-    are each found; of queries with one id, the greatest vector asks. Other columns are ignored, and no rows give no
-    rows. Components so large that a score might not fit a bigint are refused.
+    id. A shorter vector is filled up with zeros. Rows with a null id, vector or component take no part. Repeated
+    vectors are each found; of queries with one id, the greatest vector asks. Other columns are ignored, and no rows
+    give no rows. Components so large that a score might not fit a bigint are refused.
     """
     if k < 1:
         raise ValueError("Ask for at least one neighbour.")

@@ -69,9 +69,9 @@ def judge_urls(
 
     Of the rules that fit, the longest decides; of equally long ones, the first. Without one, a page is blocked if
     its probability is above `block_above`. A null URL, or one without `://`, has an empty host and path and is scored
-    as such. With no ruled URLs to learn from, every probability is one half. URLs of any length are read whole. Repeated
-    rows and null ids are judged like any other, but an address trains the models once, however many pages have it.
-    Other columns are ignored, and no rows give no rows.
+    as such. With no ruled URLs to learn from, every probability is one half. URLs of any length are read whole.
+    Repeated rows and null ids are judged like any other, but an address trains the models once, however many pages have
+    it. Other columns are ignored, and no rows give no rows.
     """
     ruled = settle(_with_rules(pages, rules)).read()
     distinct = ruled.select("address", "ruling").distinct()

@@ -50,7 +50,7 @@ def edited(chance: random.Random, text: str, edits: int) -> str:
     words = text.split(" ")
     for _ in range(edits):
         at = chance.randrange(len(words))
-        words[at : at + 1] = chance.choice([[], [words[at]] * 2, [f"x{chance.randrange(1000)}"]]) if words[1:] else words
+        words[at : at + 1] = chance.choice([[], [words[at]] * 2, [f"x{chance.randrange(1000)}"]])
     return " ".join(words)
 
 

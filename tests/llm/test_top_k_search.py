@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import operator
 import random
 
 import numpy as np
@@ -18,7 +19,7 @@ EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()
 
 def brute_force(queries, vectors, k):
     for query_id, query in sorted(queries):
-        scored = [(-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
+        scored = [(-sum(map(operator.mul, query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
         for rank, (negated, vec_id) in enumerate(sorted(scored)[:k], 1):
             yield query_id, rank, vec_id, -negated
 
