@@ -2,8 +2,8 @@
 
 A window's anchor is the smallest hash of its shorter substrings, so equal windows have equal anchors and neighbouring
 windows mostly share one. Blocks report their anchors, a tally adds the reports up, and each block is told a *home* for
-those of its anchors that occur again. The home stands for the place where the anchor was first seen, so a copied passage
-travels in one piece. A collision of hashes only sends more text to be compared; it never loses a match.
+those of its anchors that occur again. The home stands for the place where the anchor was first seen, so a copied
+passage travels in one piece. A collision of hashes only sends more text to be compared; it never loses a match.
 """
 
 from __future__ import annotations
@@ -20,11 +20,14 @@ REPLY_SCHEMA = "block int, tally int, prints binary, homes binary"
 
 # Positions that are hashed at once, few enough to stay in the processor's cache. No run crosses a multiple of it.
 HASHING_STEP = 1 << 15
-# A home receives the copies of one stretch of text. Anchors with this many copies get none, which bounds its size.
-STRETCH_BYTES = 1024
-HOT_LOAD = 255
+# A home receives the copies of some stretches of text: the more copies, the fewer stretches. Anchors with `HOT_LOAD`
+# copies in all, or more in one block than a report can state, get no home. Together that bounds a home's size.
+STRETCH_BYTES = 64
+MAX_STRETCHES = 64
+HOT_LOAD = 4096
 NO_HOME = 0
 
+_MAX_REPORTED_LOAD = np.iinfo(np.uint8).max
 _NO_ID = np.iinfo(np.int64).max
 _HALF = np.uint64(32)
 
@@ -79,7 +82,7 @@ class Anchoring:
                 "block": np.full(len(cuts) - 1, block.number, np.int32),
                 "prints": binary_array(keys.astype(np.uint32), cuts),
                 "stretches": binary_array((starts // STRETCH_BYTES).astype(np.uint16), cuts),
-                "loads": binary_array(np.minimum(loads, HOT_LOAD).astype(np.uint8), cuts),
+                "loads": binary_array(np.minimum(loads, _MAX_REPORTED_LOAD).astype(np.uint8), cuts),
             }
         )
 
@@ -140,11 +143,10 @@ def tally(reports: pa.Table) -> pa.Table:
     ordered = np.sort(prints.astype(np.uint64) << _HALF | np.arange(len(prints), dtype=np.uint64))
     order = ordered.astype(np.uint32)
     firsts, sizes = runs(ordered >> _HALF)
-    totals = np.add.reduceat(loads[order], firsts, dtype=np.int64)
+    totals = np.add.reduceat(np.where(loads < _MAX_REPORTED_LOAD, loads, np.int64(HOT_LOAD))[order], firsts)
     recurs = totals > 1
     leaders = order[firsts[recurs]]
-    places = blocks[np.searchsorted(cuts, leaders, "right") - 1].astype(np.uint64) << _HALF | stretches[leaders]
-    homes = np.where(totals[recurs] >= HOT_LOAD, NO_HOME, np.maximum(mixed(places).astype(np.uint32), NO_HOME + 1))
+    homes = _homes(blocks[np.searchsorted(cuts, leaders, "right") - 1], stretches[leaders], totals[recurs])
 
     answers = np.sort(order[np.repeat(recurs, sizes)].astype(np.uint64) << _HALF | np.repeat(homes, sizes[recurs]))
     asked = (answers >> _HALF).astype(np.int64)
@@ -158,6 +160,14 @@ def tally(reports: pa.Table) -> pa.Table:
     return pa.table(replies).filter(np.diff(answer_cuts) > 0)
 
 
+def _homes(blocks: np.ndarray, stretches: np.ndarray, loads: np.ndarray) -> np.ndarray:
+    """The homes of anchors, from the block and stretch where each was first seen and its load in all."""
+    reach = 1 << np.log2(np.clip(HOT_LOAD // loads, 1, MAX_STRETCHES)).astype(np.int64)
+    places = blocks.astype(np.int64) << 32 | reach << 16 | stretches // reach
+    homes = np.maximum(mixed(places.view(np.uint64)).astype(np.uint32), NO_HOME + 1)
+    return np.where(loads < HOT_LOAD, homes, NO_HOME)
+
+
 def _numbers(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(column)
     return data.view(kind), offsets // np.dtype(kind).itemsize

@@ -30,7 +30,7 @@ REPEAT_SCHEMA = pa.schema([PASSAGE_SCHEMA.field(name) for name in ("block", "pla
 
 # Bytes per transform: small ones stay in the processor's cache, larger ones fold more copies of a hot passage.
 TRANSFORM_BYTES = 56_000
-FOLDING_BYTES = 1 << 20
+FOLDING_BYTES = 1 << 18
 
 _LONGEST_CHARACTER = 4
 
