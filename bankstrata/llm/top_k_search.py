@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from bankstrata.functions.sql import named
 from bankstrata.llm.corpus import read_table, settle
 from bankstrata.llm.kd_tree import Node, search
 from bankstrata.operators.frames import union_all
@@ -67,27 +68,28 @@ def top_k(
     # Floating-point products are many times faster, and exact for integers this small.
     kind = np.float64 if reach < 2**53 else np.int64
 
-    def searched(members: DataFrame, visitors: DataFrame, *cell: str) -> DataFrame:
-        cells = members.groupBy(*cell).cogroup(visitors.groupBy(*cell))
+    n_queries, n_shards = asking.metrics["n_rows"], max(MIN_SHARDS, stored.metrics["n_rows"] // shard_vectors + 1)
+    shards = stored.read().selectExpr("*", f"pmod(xxhash64(vec_id), {n_shards}) AS shard")
+
+    def searched(visitors: DataFrame, per_shard: int) -> DataFrame:
+        n_blocks = per_shard // block_queries + 1
+        copies = shards.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block")
+        blocks = visitors.selectExpr("*", f"pmod(xxhash64('block', query_id), {n_blocks}) AS block")
+        cells = copies.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
         return cells.applyInArrow(lambda shard, block: _search_shard(shard, block, k, width, kind), _RESULT_SCHEMA)
 
-    n_shards = max(MIN_SHARDS, -(-stored.metrics["n_rows"] // shard_vectors))
-    n_blocks = max(1, -(-asking.metrics["n_rows"] // block_queries))
-    shards = stored.read().selectExpr("*", f"pmod(xxhash64(vec_id), {n_shards}) AS shard")
     first_shard = f"pmod(xxhash64(query_id), {n_shards})"
-    unbounded = asking.read().selectExpr("*", "bigint(NULL) AS last_score", "bigint(NULL) AS last_id")
-    first_results = settle(searched(shards, unbounded.selectExpr("*", f"{first_shard} AS shard"), "shard")).read()
+    unbounded = asking.read().select("*", *named(last_score="bigint(NULL)", last_id="bigint(NULL)", shard=first_shard))
+    first_results = settle(searched(unbounded, n_queries // n_shards)).read()
 
     last_places = _ranked(first_results, k).where(f"rank = {k}")
     visitors = (
         asking.read()
         .join(last_places.selectExpr("query_id", "score AS last_score", "vec_id AS last_id"), "query_id", "left")
-        .selectExpr("*", f"pmod(xxhash64('block', query_id), {n_blocks}) AS block")
         .selectExpr("*", f"explode(sequence(0L, {n_shards - 1})) AS shard")
         .where(f"shard <> {first_shard}")
     )
-    copies = shards.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block")
-    return _ranked(union_all([first_results, searched(copies, visitors, "shard", "block")]), k)
+    return _ranked(union_all([first_results, searched(visitors, n_queries)]), k)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
