@@ -75,7 +75,6 @@ TEMPLATES = {
 
 # Words that surround a notice without saying which licence it is.
 OPENINGS = (
-    "",
     "Licensed under the",
     "Released under the",
     "This work is licensed under the",
@@ -86,7 +85,6 @@ OPENINGS = (
     "Copyright (c) the authors. All rights reserved. Licensed under the",
 )
 CLOSINGS = (
-    "",
     "See the LICENSE file for details.",
     "You may not use this file except in compliance with the License.",
     "or (at your option) any later version.",
@@ -112,23 +110,26 @@ LOOKALIKES = (
 def labelled_paragraphs(
     templates: Mapping[str, Sequence[str]], per_family: int, seed: int = 0
 ) -> list[tuple[str, str]]:
-    """Pairs of family and paragraph: `per_family` notices in varied wording, and as many others as all of them."""
+    """Pairs of family and paragraph: the templates, `per_family` notices in varied wording, and as many unknown."""
     chance = random.Random(seed)
 
     def worn(text: str) -> str:
         words = text.split()
         return " ".join(word for word in words if len(words) < 8 or chance.random() > 0.1)
 
+    def maybe(phrases: Sequence[str]) -> str:
+        return worn(chance.choice(phrases)) if chance.random() < 0.55 else ""
+
     notices = [
-        (family, f"{worn(chance.choice(OPENINGS))} {forms[number % len(forms)]}. {worn(chance.choice(CLOSINGS))}")
+        (family, f"{maybe(OPENINGS)} {forms[number % len(forms)]}. {maybe(CLOSINGS)}")
         for family, forms in templates.items()
         for number in range(per_family)
     ]
-    notices += [(family, form) for family, forms in templates.items() for form in forms] * 3
+    notices += [(family, form) for family, forms in templates.items() for form in forms]
     words = sorted({word for _, paragraph in notices for word in paragraph.replace("-", " ").split()})
     others = (
         lambda: worn(chance.choice(LOOKALIKES)),
-        lambda: f"{chance.choice(OPENINGS[:-1])} house rules. {chance.choice(CLOSINGS)}",
+        lambda: f"{chance.choice(OPENINGS[:-1])} house rules. {maybe(CLOSINGS)}",
         lambda: " so ".join(chance.sample(words, chance.randint(1, min(12, len(words))))),
     )
     return notices + [(UNKNOWN, chance.choice(others)()) for _ in notices]
