@@ -16,7 +16,7 @@ from bankstrata.model.sources import Source
 from bankstrata.operators.joins import estimated_bytes
 from bankstrata.session import side_by_side
 from bankstrata.sources.archive import Archive, delivery_label, delivery_labels, delivery_time
-from bankstrata.sources.csv_forms import ANY_FIELD, ANY_FIELDS, extract_form, typed_field
+from bankstrata.sources.csv_forms import ANY_FIELDS, ONE_LINE_FIELD, extract_form, typed_field
 from bankstrata.storage.files import Files
 
 # An extract or file with more unreadable lines than this is refused whole.
@@ -147,8 +147,8 @@ def _can_be_split(spark: SparkSession, path: str) -> bool:
 
 def _has_swallowed_records(columns: Columns) -> str:
     """A later line of some text value is itself a record: it has a key, and every typed field fits."""
-    fields = [ANY_FIELD if kind == "string" else typed_field(extract_form(kind)) for kind in columns.values()]
-    if set(fields) == {ANY_FIELD}:
+    fields = [ONE_LINE_FIELD if kind == "string" else typed_field(extract_form(kind)) for kind in columns.values()]
+    if set(fields) == {ONE_LINE_FIELD}:
         return "false"
     record = literal(rf"\n(?!,){','.join(fields)}\r?(?:\n|\z)")
     return any_of(f"contains({name}, '\\n') AND {name} RLIKE {record}" for name in of_type(columns, "string"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 # A field by RFC 4180. The quantifiers are possessive, so text of any length is matched without recursion.
 ANY_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 ANY_FIELDS = f"{ANY_FIELD}(?:,{ANY_FIELD})*+"
+ONE_LINE_FIELD = r'(?:"(?:[^"\n]++|"")*+"|[^",\n]*+)'
 
 # The written forms of typed fields. A date must exist in the calendar.
 _MONTH_AND_DAY = (
