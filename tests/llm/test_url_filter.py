@@ -10,14 +10,7 @@ import pyarrow as pa
 import pytest
 
 from bankstrata.llm.calibration import platt_scaling
-from bankstrata.llm.url_filter import (
-    BLOCK_ABOVE,
-    FITTING_RULES_SQL,
-    HELD_OUT_ONE_IN,
-    UrlRule,
-    judge_urls,
-    page_verdicts,
-)
+from bankstrata.llm.url_filter import FITTING_RULES_SQL, HELD_OUT_ONE_IN, UrlRule, judge_urls, page_verdicts
 from tests.llm.support import sql_rows, table, with_clashes
 from tests.support import assert_same_rows, records, tuples
 
@@ -74,21 +67,18 @@ def test_scores_equal_plain_markov_models_and_carry_over_to_hosts_without_a_rule
     vocabularies = {"block": "cheap pills casino win bonus".split(), "allow": "garden library news atlas".split()}
     urls = {
         f"http://{'-'.join(chance.sample(vocabularies[kind], 2))}.{ending}/{chance.choice(words)}/{number}": kind
-        for number in range(300)
+        for number in range(3000)
         for kind, words in vocabularies.items()
         for ending in [chance.choice([kind[0], "org"])]
     }
     rules = [UrlRule("allow", "a", "/"), UrlRule("block", "b", "/")]
     judged = judge_urls(table(spark, PAGES, enumerate([*urls, *list(urls)[:50]])), rules)
     trains = f"if(pmod(xxhash64(host || path), {HELD_OUT_ONE_IN}) > 0, rule, NULL)"
-    rows = set(tuples(judged, "host || path", trains, "score", "block_probability", "verdict"))
+    rows = set(tuples(judged, "host || path", trains, "score", "verdict"))
     allowed, blocked = (markov_model(row[0] for row in rows if row[1] == rule.name) for rule in rules)
-    for address, _, score, probability, verdict in rows:
+    for address, _, score, verdict in rows:
         assert score == pytest.approx(blocked(address) - allowed(address), abs=1e-4)
-        is_spam = urls[f"http://{address}"] == "block"
-        assert (probability > 0.5) == is_spam
-        assert (verdict == "block") == (probability > BLOCK_ABOVE if ".org/" in address else is_spam)
-    assert {verdict for address, *_, verdict in rows if ".org/" in address} == {"allow", "block"}
+        assert verdict == urls[f"http://{address}"]
 
 
 def test_calibration_recovers_a_logistic_curve():
