@@ -205,17 +205,28 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _repeated_words(words: str) -> str:
     """How many words lie in a window of `WINDOW_WORDS` that the text has more than once."""
     starts = f"sequence(1, size({words}) - {WINDOW_WORDS - 1})"
-    windows = f"transform({starts}, at -> concat_ws(' ', slice({words}, at, {WINDOW_WORDS})))"
+    window = f"named_struct('phrase', array_join(slice({words}, at, {WINDOW_WORDS}), ' '), 'at', at)"
     has_twin = "own.phrase = get(ordered, place - 1).phrase OR own.phrase = get(ordered, place + 1).phrase"
     # Each repeated window adds the words up to the next one; `least` skips the null after the last.
     added = f"transform(repeats, (at, place) -> least({WINDOW_WORDS}, get(repeats, place + 1) - at))"
     covered = let(
         f"aggregate({added}, 0, (total, more) -> total + more)",
-        ordered="sort_array(transform(windows, (phrase, at) -> named_struct('phrase', phrase, 'at', at)))",
+        ordered=f"sort_array(transform({starts}, at -> {window}))",
         repeats=f"sort_array(filter(ordered, (own, place) -> {has_twin}).at)",
     )
-    if_any = let(f"if(size(array_distinct(windows)) = size(windows), 0, {covered})", windows=windows)
-    return f"if(size({words}) <= {WINDOW_WORDS}, 0, {if_any})"
+    return f"if(size({words}) <= {WINDOW_WORDS} OR {_has_distinct_window_hashes(words)}, 0, {covered})"
+
+
+def _has_distinct_window_hashes(words: str) -> str:
+    """Proves cheaply, for most texts, that no window repeats. The hashes are built by doubling their span."""
+    hashes, span = f"transform({words}, word -> xxhash64(word))", 1
+    while span < WINDOW_WORDS:
+        step = min(span, WINDOW_WORDS - span)
+        later = f"slice(spans, {step + 1}, size(spans))"
+        hashes = let(f"zip_with(spans, {later}, (head, tail) -> shiftleft(head, {step}) ^ tail)", spans=hashes)
+        span += step
+    # The places too near the end for a window all give null.
+    return f"size(array_distinct({hashes})) = size({words}) - {WINDOW_WORDS - 1} + 1"
 
 
 BASE_COUNTS_SQL = r"""
