@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.functions.ranges import covering, within
-from bankstrata.functions.sql import named, one_of
-from bankstrata.operators.frames import literal_frame
+from bankstrata.functions.sql import named, one_of, translated
 from bankstrata.operators.skew import hot_key_cuts
 
 # Within the broadcast limit, a dimension is broadcast if it is this many times smaller than the limit or the rows.
@@ -52,18 +51,18 @@ def lookup(
         return rows.join(F.broadcast(dimension), key, how)
 
     profile = rows if profile is None else profile
-    tag = f"xxhash64(CAST({key} AS {rows.schema[key].dataType.simpleString()})) AS _tag"
-    cuts = {} if is_small(profile) else hot_key_cuts(profile.selectExpr(tag), "_tag")
+    tag = f"xxhash64(CAST({key} AS {rows.schema[key].dataType.simpleString()}))"
+    cuts = {} if is_small(profile) else hot_key_cuts(profile, tag)
     if not cuts:
-        return rows.join(dimension, key, how)
-    salts = [(value, len(at) + 1) for value, at in cuts.items()]
-    hot = F.broadcast(literal_frame(rows.sparkSession, {"_tag": "bigint", "_salts": "int"}, salts))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.selectExpr("*", tag).join(hot, "_tag", "left").selectExpr(*side.columns, f"{salt} AS _salt")
-
-    spread = salted(rows, f"coalesce(pmod(hash({', '.join(rows.columns)}), _salts), 0)")
-    copies = salted(dimension, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+        # Left to itself, Spark would broadcast anything within the limit.
+        return rows.join(dimension.hint("merge") if is_small(dimension) else dimension, key, how)
+    # A map is searched from its start, so only the rows of hot keys look into it, and the hottest come first.
+    slices = {value: len(cuts[value]) + 1 for value in sorted(cuts, key=lambda value: -len(cuts[value]))}
+    salts = f"if({one_of(tag, slices)}, {translated(tag, slices)}, 1)"
+    spread = rows.selectExpr("*", f"pmod(hash({', '.join(rows.columns)}), {salts}) AS _salt")
+    copies = dimension.selectExpr("*", f"{salts} AS _salts").selectExpr(
+        *dimension.columns, "explode(sequence(0, _salts - 1)) AS _salt"
+    )
     return spread.join(copies, [key, "_salt"], how).drop("_salt")
 
 
