@@ -11,9 +11,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
-from bankstrata.llm.arrays import mixed, offsets_of, ranges
+from bankstrata.llm.arrays import flat_bytes, mixed, offsets_of, ranges
 
 # Each size band ends this many times above the one before, or more if a similar set could skip a band.
 BAND_GROWTH = 1.4
@@ -49,7 +48,10 @@ class Shingles:
 
     def hashes(self) -> list[np.ndarray]:
         """Each text's shingles in order, as 64-bit hashes that are the same in every task."""
-        word_hashes = np.array([0, *map(xxh3_64_intdigest, self._vocabulary.to_pylist())], np.uint64)
+        # A word's hash is the sum of one for each of its bytes at its place.
+        data, bounds = flat_bytes(self._vocabulary)
+        places = ranges(np.ones(len(bounds) - 1, np.int64), np.diff(bounds))
+        word_hashes = np.diff(_sums(mixed((places << 8 | data).view(np.uint64)))[bounds], prepend=np.uint64(0))
         hashes = np.zeros(self._offsets[-1], np.uint64)
         for column in self._columns:
             hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + word_hashes[column]
@@ -107,7 +109,7 @@ class SizeBands:
         size = len(members)
         if not size:
             return
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(members)))
+        sums = _sums(members)
         own_band = bisect_left(self._largest, size)
         for band in range(bisect_left(self._largest, -(-size * self.percent // 100)), own_band + 1):
             borders, salts = self._layout(band)
@@ -126,3 +128,8 @@ class SizeBands:
             numbers = np.arange(count, dtype=np.uint64)
             self._layouts[band] = numbers * np.uint64(2**64 // count), mixed(np.uint64(band + 1) << _HALF | numbers)
         return self._layouts[band]
+
+
+def _sums(hashes: np.ndarray) -> np.ndarray:
+    """The sums, modulo 2**64, of the first 0, 1, 2, ... hashes."""
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes)))
