@@ -40,6 +40,8 @@ SHARD_SHINGLES = 250_000
 MIN_SHARDS = 16
 # A shard with more visitors than this is copied into several lanes, each a task of its own.
 LANE_SHINGLES = 500_000
+# The shards that hold a list are named in rows of at most this many.
+REGION_SHARDS = 1024
 
 
 def similarity_classes(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
@@ -150,9 +152,8 @@ def _planned_visits(sets: DataFrame, width: int, bands: SizeBands, n_shards: int
         )
         costs = stored(_segment_costs(subsets, deletions, entries))
         members = stored(_home_shards(sets, costs, n_shards))
-        directory = entries.join(members, "node").select("list", "shard").distinct()
-        probes = _cheapest_lists(costs).join(directory, "list").groupBy("node", "shard")
-        probes = stored(probes.agg(*named(lists="collect_set(list)")).join(sets.select("node", "size"), "node"))
+        routes = _routes(_cheapest_lists(costs), entries.join(members, "node"))
+        probes = stored(routes.join(sets, "node").selectExpr("node", "size", "lists", "explode(shards) AS shard"))
 
         lanes = probes.groupBy("shard").agg(*named(lanes=f"ceil(sum(size) / {LANE_SHINGLES})"))
         asking = lookup(probes, lanes, "shard", "inner", profile=probes)
@@ -206,6 +207,14 @@ def _home_shards(sets: DataFrame, costs: DataFrame, n_shards: int) -> DataFrame:
     return sets.select("node", "size").join(kin, "node", "left").selectExpr("node", shard)
 
 
+def _routes(wanted: DataFrame, entries: DataFrame) -> DataFrame:
+    """For each `node` and region: the `shards` that have entries of its wanted `lists`."""
+    by_region = entries.groupBy("list", *named(region=f"shard DIV {REGION_SHARDS}"))
+    found = wanted.join(by_region.agg(*named(shards="collect_set(shard)")), "list")
+    totals = named(lists="collect_set(list)", shards="array_distinct(flatten(collect_list(shards)))")
+    return found.groupBy("node", "region").agg(*totals)
+
+
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """For each `digest`: the `first` row of its component, and the number of documents that each copy links to."""
     components = connected_components(links.selectExpr("node AS a", "leader AS b")).select("node", "smallest")
