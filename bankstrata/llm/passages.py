@@ -143,8 +143,9 @@ def _compared(passages: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]
 
 
 def _excerpts(block: Block, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    # Arrow never releases a memoryview that it is given, which would keep every block in memory, so it gets copies.
     data = block.data.data
-    return pa.array([data[at : at + size] for at, size in zip(starts.tolist(), lengths.tolist())], pa.binary())
+    return pa.array([bytes(data[at : at + size]) for at, size in zip(starts.tolist(), lengths.tolist())], pa.binary())
 
 
 def _passages(
