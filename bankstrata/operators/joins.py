@@ -12,6 +12,9 @@ from bankstrata.operators.skew import hot_key_cuts
 # Within the broadcast limit, a dimension is broadcast if it is this many times smaller than the limit or the rows.
 BROADCAST_ADVANTAGE = 4
 
+# Below this share of the broadcast limit, one task is done with the rows sooner than a shuffle is set up.
+ONE_TASK_SHARE = 0.1
+
 # `mark_known` lists up to this many unknown keys in the plan.
 MAX_LISTED_KEYS = 10_000
 
@@ -38,6 +41,11 @@ def is_small(rows: DataFrame, times: float = 1) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession) * times
 
 
+def without_shuffles(rows: DataFrame) -> DataFrame:
+    """Put a tiny frame into one partition, which Spark ranks, groups and joins as it is. Others stay as they are."""
+    return rows.coalesce(1) if is_small(rows, ONE_TASK_SHARE) else rows
+
+
 def lookup(
     rows: DataFrame, dimension: DataFrame, key: str, how: str = "left", profile: DataFrame | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from bankstrata.model.columns import business, conformed, only
 from bankstrata.model.sources import ACCOUNTS, BRANCHES, CUSTOMERS, EMPLOYEES, LOANS, TRANSACTIONS, Source
 from bankstrata.model.tables import BAD_KEYS, BRONZE, DATED_AHEAD, ORPHANS, SILVER
 from bankstrata.operators.frames import union_all
-from bankstrata.operators.joins import mark_known, narrow_to
+from bankstrata.operators.joins import mark_known, narrow_to, without_shuffles
 from bankstrata.operators.merge import (
     IS_OFFERED,
     IS_REFLAGGED,
@@ -116,10 +116,11 @@ class SilverLoad(Load):
         """
         key = self.source.key
         if self._repeats_are_faults:
-            return arrived.selectExpr("*", f"{recency_rank([key], ['_record_no'])} > 1 AS {IS_REPEAT}")
+            is_repeat = f"{recency_rank([key], ['_record_no'])} > 1 AS {IS_REPEAT}"
+            return without_shuffles(arrived).selectExpr("*", is_repeat)
         previous_load = literal(warehouse.watermarks.of(self.target).last_loaded)
         rivals = warehouse.table(DATED_AHEAD[self.source]).read().where(f"_stamp > {previous_load}")
-        contenders = union_all([arrived.selectExpr("*", "true AS _is_new"), rivals])
+        contenders = without_shuffles(union_all([arrived.selectExpr("*", "true AS _is_new"), rivals]))
         return newest_per_key(contenders, [key], ["_stamp", "_record_no", "_is_new"]).where("_is_new")
 
     def _mark_orphans(self, warehouse: Warehouse, staged: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ CONCURRENT_JOBS = 6
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew at every stage; the long form costs more than a small load's own work.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bankstrata.functions.sql import literal
 from bankstrata.model.columns import TableSpec, ddl
 from bankstrata.operators.frames import empty_frame
-from bankstrata.operators.joins import broadcast_limit
+from bankstrata.operators.joins import broadcast_limit, without_shuffles
 from bankstrata.operators.newest import newest_per_key, recency_rank
 from bankstrata.storage.drafts import Draft, write_draft
 from bankstrata.storage.files import Files
@@ -209,4 +209,4 @@ class Table:
         if not segments:
             return empty_frame(self._store.spark, columns)
         reader = self._store.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, segments))
+        return without_shuffles(reader.parquet(*map(self._folder, segments)))
