@@ -1,8 +1,8 @@
 """Count tokens through a cache, so that no text is ever encoded twice by the same tokenizer.
 
 The cache is a Parquet table of counts by the SHA-256 of the normalised text, with a partition for each tokenizer
-digest. Only digests are compared with it. The distinct texts that it lacks are encoded and appended, and every
-document then takes its count from the cache.
+digest. It is read once per run, and only digests are compared with it. The distinct texts that it lacks are encoded
+and appended.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from bankstrata.functions.sql import named
 from bankstrata.llm.corpus import limit_arrow_batches, read_table, settle
 from bankstrata.llm.vocabulary import Vocabulary
 from bankstrata.model.columns import ddl
-from bankstrata.operators.frames import empty_frame
+from bankstrata.operators.frames import empty_frame, union_all
 from bankstrata.operators.joins import is_small, lookup
 from bankstrata.session import scratch_folder
 from bankstrata.storage.files import Files
@@ -41,8 +41,15 @@ class CountCache:
             return empty_frame(self._spark, _CACHE_COLUMNS)
         return self._spark.read.schema(ddl(_CACHE_COLUMNS)).parquet(self.path)
 
-    def append(self, texts: DataFrame) -> None:
-        """Encode rows of `digest` and `content`. Their counts appear when the whole write has succeeded."""
+    def find(self, digests: DataFrame) -> DataFrame:
+        """Each distinct `digest` with its stored `n_tokens`, or null. For a few digests, the cache is not shuffled."""
+        stored = self.read()
+        if is_small(digests):
+            stored = stored.join(F.broadcast(digests), "digest", "left_semi")
+        return digests.distinct().join(stored.groupBy("digest").agg(*named(n_tokens="min(n_tokens)")), "digest", "left")
+
+    def append(self, texts: DataFrame) -> DataFrame:
+        """Encode rows of `digest` and `content`, and return their counts, which the cache gains if all succeed."""
         limit_arrow_batches(self._spark)
         vocabulary = self.vocabulary
 
@@ -52,7 +59,9 @@ class CountCache:
                 counts = pa.array(map(count, batch["content"].to_pylist()), pa.int64())
                 yield pa.record_batch({"digest": batch["digest"], "n_tokens": counts})
 
-        texts.mapInArrow(encode, ddl(_CACHE_COLUMNS)).write.parquet(self.path, mode="append")
+        counted = settle(texts.mapInArrow(encode, ddl(_CACHE_COLUMNS))).read()
+        counted.write.parquet(self.path, mode="append")
+        return counted
 
 
 def count_tokens(docs: DataFrame, cache: CountCache, content: str = "text") -> DataFrame:
@@ -66,12 +75,12 @@ def count_tokens(docs: DataFrame, cache: CountCache, content: str = "text") -> D
         "*", "sha2(content, 256) AS digest"
     )
     keyed = settle(texts.selectExpr("doc_id", "digest", "CAST(octet_length(content) AS bigint) AS n_bytes")).read()
-    wanted = keyed.select("digest").distinct()
-    with settle(wanted.join(cache.read(), "digest", "left_anti"), digests="count(*)") as misses:
-        if misses.metrics["digests"]:
-            cache.append(_one_text_each(texts.drop("doc_id"), misses.read()))
-    counts = cache.read().groupBy("digest").agg(*named(n_tokens="min(n_tokens)"))
-    return lookup(keyed, counts, "digest", "inner", profile=keyed).select("doc_id", "n_bytes", "n_tokens")
+    found = settle(cache.find(keyed.select("digest")), misses="count_if(n_tokens IS NULL)")
+    counts = [found.read().where("n_tokens IS NOT NULL")]
+    if found.metrics["misses"]:
+        misses = found.read().where("n_tokens IS NULL").select("digest")
+        counts.append(cache.append(_one_text_each(texts.drop("doc_id"), misses)))
+    return lookup(keyed, union_all(counts), "digest", "inner", profile=keyed).select("doc_id", "n_bytes", "n_tokens")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:

@@ -44,6 +44,15 @@ def test_only_distinct_misses_are_encoded(spark, tmp_path, either_join, monkeypa
     assert tuples(count_tokens(later, cache, content="trim(text)")) == expected
 
 
+def test_the_cache_is_read_once_and_a_count_stored_twice_repeats_no_row(spark, tmp_path, either_join, monkeypatch):
+    cache, reads = CountCache(spark, str(tmp_path), Vocabulary.load()), []
+    cache.append(spark.range(2).selectExpr("sha2('a b', 256) AS digest", "'a b' AS content"))
+    stored = cache.read()
+    monkeypatch.setattr(cache, "read", lambda: reads.append(1) or stored)
+    assert tuples(count_tokens(documents(spark, [(1, "a b"), (2, "a b c")]), cache)) == [(1, 3, 2), (2, 5, 3)]
+    assert len(reads) == 1
+
+
 def test_the_sample_gets_the_librarys_counts(spark, data_dir):
     folder, count = str(data_dir / "sf0.001"), library_counter(DEFAULT_FILE)
     expected = [(doc_id, len(text.encode()), count(text), count(text) > 4096) for doc_id, text in sample_texts(folder)]
