@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bankstrata.operators.joins import estimated_bytes
+from bankstrata.functions.sql import named
+from bankstrata.llm.rows import unpacked
+from bankstrata.operators.joins import estimated_bytes, lookup
 from bankstrata.storage.drafts import Draft, materialize
 
 # A single file up to this size is usually one row group, which one task would have to work through alone.
@@ -36,6 +40,24 @@ def settle(rows: DataFrame, **metrics: str) -> Draft:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def with_sequence_no(rows: DataFrame) -> DataFrame:
+    """Add or replace `sequence_no`: each row's place, from 0, in the order in which its Parquet table was written.
+
+    Spark reads files largest first, so a sorted table does not come back sorted. Its file names and row indexes still
+    hold the order, and give it without sorting again. Rows that are not read straight from Parquet are written first.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        placed = rows.select(*named(row="struct(*)"), origin.file_path.alias("path"), origin.row_index.alias("place"))
+    except AnalysisException:
+        return with_sequence_no(settle(rows).read())
+    placed = placed.withColumn("file", F.xxhash64("path"))
+    # This window has one row per file. A longer name means a part number with more digits.
+    start = "sum(n_rows) OVER (ORDER BY length(path), path) - n_rows AS start"
+    starts = placed.groupBy("file", "path").agg(*named(n_rows="max(place) + 1")).selectExpr("file", start)
+    return unpacked(lookup(placed.drop("path"), settle(starts).read(), "file", "inner"), sequence_no="start + place")
+
+
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Lower the session's limit on what a Python task receives at once; token arrays take many times their text."""
     if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > ARROW_BATCH_BYTES:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from bankstrata.llm.arrays import portions
 from bankstrata.llm.corpus import limit_arrow_batches, read_table
+from bankstrata.llm.expressions import quoted
 from bankstrata.llm.piece_codec import PieceCodec
+from bankstrata.llm.rows import unpacked
 from bankstrata.llm.vocabulary import Vocabulary
 
 DROPOUT = 0.1
@@ -20,15 +23,15 @@ PORTION_BYTES = 1 << 19
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = 0, key: str = "doc_id"
+    docs: DataFrame, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = 0, vary_by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per row of `docs`, in their order: `doc_id`, `ids`, `n_tokens`, and whether decoding `is_lossless`.
+    """Per row of `docs`, in their order: `doc_id`, `vary_by`, `ids`, `n_tokens`, and whether decoding `is_lossless`.
 
-    Each candidate merge is dropped with the probability `dropout`. Which ones is fixed by `seed`, the text and `key`,
-    a list of columns: with `doc_id, epoch`, every epoch sees another segmentation. Repeated rows get the same ids, and
-    a null key is a key like any other. A null text has null ids and an empty one has none; both count 0 tokens. Bytes
-    that are not UTF-8 are read as U+FFFD, and texts of any length are encoded whole. Other columns are ignored, and no
-    rows give no rows.
+    Each candidate merge is dropped with the probability `dropout`. Which ones is fixed by `seed`, the text, `doc_id`
+    and the further columns `vary_by`: with `epoch`, every epoch sees another segmentation. Repeated rows get the same
+    ids, and null is a value like any other in these columns. A null text has null ids and an empty one has none; both
+    count 0 tokens. Bytes that are not UTF-8 are read as U+FFFD, and texts of any length are encoded whole. Other
+    columns are ignored, and no rows give no rows.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("The dropout is a probability.")
@@ -42,19 +45,19 @@ def encode_documents(
                 texts = batch["text"][some].to_pylist()
                 ids = codec.encode(texts, batch["key"][some].to_numpy(), dropout)
                 is_lossless = [text == decoded for text, decoded in zip(texts, codec.decode(ids))]
-                passed_on = {name: batch[name][some] for name in ("doc_id", "has_text")}
+                passed_on = {name: batch[name][some] for name in ("row", "has_text")}
                 yield pa.record_batch({**passed_on, "ids": ids, "is_lossless": is_lossless})
 
+    further = "".join(f", {quoted(name)}" for name in vary_by)
     texts = docs.selectExpr(
-        f"xxhash64({seed}L, {key}) AS key",
+        f"xxhash64({seed}L, doc_id{further}) AS key",
         "text IS NOT NULL AS has_text",
-        "CAST(doc_id AS bigint) AS doc_id",
+        f"struct(CAST(doc_id AS bigint) AS doc_id{further}) AS row",
         "make_valid_utf8(coalesce(text, '')) AS text",
     )
-    encoded = texts.mapInArrow(encode, "doc_id bigint, has_text boolean, ids array<int>, is_lossless boolean")
-    return encoded.selectExpr(
-        "doc_id", "if(has_text, ids, NULL) AS ids", "CAST(size(ids) AS bigint) AS n_tokens", "is_lossless"
-    )
+    results = StructType.fromDDL("has_text boolean, ids array<int>, is_lossless boolean")
+    encoded = texts.mapInArrow(encode, StructType([texts.schema["row"], *results]))
+    return unpacked(encoded, ids="if(has_text, ids, NULL)", n_tokens="bigint(size(ids))", is_lossless="is_lossless")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankstrata.llm.corpus import read_table, settle
+from bankstrata.llm.corpus import read_table, settle, with_sequence_no
 from bankstrata.llm.expressions import word_count
 from bankstrata.llm.jaccard_join import drop_near_copies
 from bankstrata.llm.mixing import plan_mix, tiered_recipe, training_order
@@ -54,8 +54,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, token `ids` under merge dropout, `n_tokens` and `is_lossless`; null ids for a null text."""
-    return encode_documents(docs, Vocabulary.load())
+    """Each row's `doc_id`, `sequence_no`, token `ids`, `n_tokens` and `is_lossless`; null ids for a null text.
+
+    `sequence_no` is the row's place in the curriculum. It also keys the merge dropout, so a document that the mix
+    repeats is segmented anew each time.
+    """
+    return encode_documents(with_sequence_no(docs), Vocabulary.load(), vary_by=["sequence_no"])
 
 
 STAGES = [

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -32,7 +33,7 @@ def corpus(spark):
     }
     rows = [(doc_id, text, chance.choice(["a", "b", None])) for doc_id, text in texts.items()]
     docs = documents(spark, rows + rows[:1]).selectExpr("*", "CAST(length(text) AS bigint) AS n_chars")
-    return with_clashes(docs, "kept", "size", "position", "ids")
+    return with_clashes(docs, "kept", "size", "position", "ids", "sequence_no")
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +59,13 @@ def test_each_stage_removes_what_it_is_for_and_leaves_the_rest(corpus, stages):
     assert tuples(decode_documents(encoded, Vocabulary.load())) == tuples(mixed, "doc_id", "text")
 
 
+def test_tokens_are_numbered_in_the_order_of_the_mix_and_each_repeat_is_segmented_anew(stages):
+    *_, mixed, encoded = stages
+    written = [doc_id for file in sorted(mixed.inputFiles()) for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
+    assert tuples(encoded, "sequence_no", "doc_id") == list(enumerate(written))
+    assert encoded.select("ids").distinct().count() == len(written) > len(set(written))
+
+
 def test_a_run_that_loses_shuffle_output_gives_the_same_tokens(spark, corpus, stages, tmp_path):
     corpus.write.parquet(f"{tmp_path}/documents.parquet")
     spark.sparkContext.setJobGroup("sabotaged corpus", "with lost shuffle output")
