@@ -17,8 +17,8 @@ def day_unless_future(column: str, now: str) -> str:
 
 def nearest_second(column: str) -> str:
     """A timestamp in whole seconds, halves going up."""
-    fraction = f"(extract(SECOND FROM {column}) % 1)"
-    return f"({column} + make_dt_interval(0, 0, 0, round({fraction}) - {fraction}))"
+    seconds = f"extract(SECOND FROM {column})"
+    return f"({column} + make_dt_interval(0, 0, 0, round({seconds}) - {seconds}))"
 
 
 def month_start(column: str) -> str:
