@@ -27,6 +27,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A load writes at most five parts; with a writer open for each, its rows need not be sorted by part.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Every sort and aggregate of a task starts by clearing one page, of up to 64 MB by default, however few its rows.
+    "spark.buffer.pageSize": "2m",
+    # No jars or classes are added to the session. With isolation, executors would still ask it for every name that
+    # they try while compiling generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of each column takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
