@@ -20,6 +20,8 @@ MAX_LISTED_KEYS = 10_000
 
 # `narrow_to` is worth its extra passes for stored rows of this many times the broadcast limit.
 NARROWING_PAYS_FROM = 32
+# Bare keys are so cheap to shuffle that they must also be this many times more than the wanted ones.
+KEY_NARROWING_PAYS_FROM = 8
 # A block is the ids that differ only in their last few characters. The finest blocks that are few enough are used.
 BLOCK_WIDTHS = (0, 2, 4, 6, 8)
 MAX_BROADCAST_BLOCKS = 1_000_000
@@ -74,16 +76,32 @@ def lookup(
     return spread.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def mark_known(rows: DataFrame, known: DataFrame, key: str, name: str, profile: DataFrame | None = None) -> DataFrame:
+def unknown_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of `rows`, other than null, that `known` lacks."""
+    used, listed = rows.select(key).dropna().distinct(), known.selectExpr(key, "true AS _is_listed")
+    return used.join(listed, key, "left").where("_is_listed IS NULL").select(key)
+
+
+def mark_known(
+    rows: DataFrame,
+    known: DataFrame,
+    key: str,
+    name: str,
+    profile: DataFrame | None = None,
+    unknown: DataFrame | None = None,
+) -> DataFrame:
     """Add the boolean `name`: whether `known`, which has one row per `key`, has the row's key.
 
     Where `known` is too large to broadcast, the keys of `rows` that it lacks are usually few. They are found by
-    shuffling keys only, which spares the rows themselves a shuffle. `profile` is passed on to `lookup`.
+    shuffling keys only, which spares the rows themselves a shuffle. `profile` is passed on to `lookup`. A caller that
+    has the `unknown_keys` of these rows or of more, and knows that they can be broadcast, gives them as `unknown`.
     """
+    if unknown is not None:
+        marked = rows.join(F.broadcast(unknown.selectExpr(key, "true AS _is_lacking")), key, "left")
+        return marked.selectExpr(*rows.columns, f"{key} IS NOT NULL AND _is_lacking IS NULL AS {name}")
     listed = known.selectExpr(key, "true AS _is_listed")
     if not is_small(listed):
-        used = rows.select(key).dropna().distinct()
-        lacking = used.join(listed, key, "left").where("_is_listed IS NULL").select(key).take(MAX_LISTED_KEYS + 1)
+        lacking = unknown_keys(rows, known, key).take(MAX_LISTED_KEYS + 1)
         if len(lacking) <= MAX_LISTED_KEYS:
             is_lacking = one_of(key, (value for (value,) in lacking)) if lacking else "false"
             return rows.selectExpr("*", f"{key} IS NOT NULL AND NOT {is_lacking} AS {name}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -31,6 +31,7 @@ from bankstrata.plans.cleaning import clean_ids, clean_values
 from bankstrata.plans.feeds import Pending
 from bankstrata.plans.load import SILVER_LAYER, Change, Load, LoadContext
 from bankstrata.plans.quality_rules import GATE_ERROR_CODES, IS_REPEAT, load_rules
+from bankstrata.plans.screening import Screening, split_contested
 from bankstrata.plans.warehouse import Warehouse
 from bankstrata.storage.drafts import PART
 from bankstrata.storage.table import newest_copies
@@ -93,11 +94,19 @@ class SilverLoad(Load):
             return clean_values(rows, source, now, warehouse.email_domain).selectExpr("*", *stamps)
 
         rules = load_rules(source, now)
-        # Ranking and merging both go by the business key, so they share one shuffle and one sort.
-        merged = self._merge(warehouse, with_faults(cleaned(self._stage(warehouse, arrived)), rules), arrived, now)
         # Ranking would leave one record of all that have no key, so those for the quarantine go around it.
         bad_keys = cleaned(arrived.where(f"NOT {self._has_valid_key}"))
-        return self._write_scored(context, self._mark_orphans(warehouse, merged, arrived), bad_keys, rules, pending)
+
+        def scored(rows: DataFrame) -> DataFrame:
+            return with_faults(cleaned(rows), rules)
+
+        with Screening(warehouse, arrived) as screening:
+            # Ranking and merging both go by the business key, so they share one shuffle and one sort.
+            if self._replace_when is None:
+                merged = self._append(warehouse, screening, arrived, scored, now)
+            else:
+                merged = self._merge(warehouse, scored(self._stage(warehouse, arrived)), arrived, now)
+            return self._write_scored(context, self._mark_orphans(screening, merged, arrived), bad_keys, rules, pending)
 
     def verify(self, change: Change) -> None:
         enforce_gate(change.checks, GATE_ERROR_CODES[self.source])
@@ -118,25 +127,41 @@ class SilverLoad(Load):
         if self._repeats_are_faults:
             is_repeat = f"{recency_rank([key], ['_record_no'])} > 1 AS {IS_REPEAT}"
             return without_shuffles(arrived).selectExpr("*", is_repeat)
-        previous_load = literal(warehouse.watermarks.of(self.target).last_loaded)
-        rivals = warehouse.table(DATED_AHEAD[self.source]).read().where(f"_stamp > {previous_load}")
-        contenders = without_shuffles(union_all([arrived.selectExpr("*", "true AS _is_new"), rivals]))
+        contenders = without_shuffles(union_all([arrived.selectExpr("*", "true AS _is_new"), self._rivals(warehouse)]))
         return newest_per_key(contenders, [key], ["_stamp", "_record_no", "_is_new"]).where("_is_new")
 
-    def _mark_orphans(self, warehouse: Warehouse, staged: DataFrame, arrived: DataFrame) -> DataFrame:
+    def _rivals(self, warehouse: Warehouse) -> DataFrame:
+        previous_load = literal(warehouse.watermarks.of(self.target).last_loaded)
+        return warehouse.table(DATED_AHEAD[self.source]).read().where(f"_stamp > {previous_load}")
+
+    def _mark_orphans(self, screening: Screening, staged: DataFrame, arrived: DataFrame) -> DataFrame:
         if not self._parent:
             return staged.selectExpr("*", "true AS _has_parent")
-        key = self._parent.key
-        parents = narrow_to(warehouse.first_copies(SILVER[self._parent]), arrived.select(key))
-        return mark_known(staged, parents, key, "_has_parent", profile=arrived)
+        parents = screening.stored_keys(self._parent)
+        return mark_known(staged, parents, self._parent.key, "_has_parent", arrived, screening.unknown(parents))
+
+    def _append(
+        self,
+        warehouse: Warehouse,
+        screening: Screening,
+        arrived: DataFrame,
+        scored: Callable[[DataFrame], DataFrame],
+        now: datetime,
+    ) -> DataFrame:
+        """A record whose key occurs nowhere else is both its newest and new, so only the others are shuffled."""
+        key, stored = self.source.key, screening.stored_keys(self.source)
+        contested = screening.contested(stored, self._rivals(warehouse))
+        if contested is None:
+            return insert_new(stored, scored(self._stage(warehouse, arrived)), key, now)
+        (shared, alone), (taken, _) = (split_contested(rows, key, contested) for rows in (arrived, stored))
+        ranked = insert_new(taken, scored(self._stage(warehouse, shared)), key, now)
+        return union_all([insert_new(stored.limit(0), scored(alone), key, now), ranked])
 
     def _merge(self, warehouse: Warehouse, cleaned: DataFrame, arrived: DataFrame, now: datetime) -> DataFrame:
         key, copies = self.source.key, warehouse.table(self.target).scan()
         if self.source.is_full_list:
             return upsert_with_deletions(newest_copies(copies, [key]), cleaned, key, now, self._replace_when)
         stored = narrow_to(copies, arrived.select(key))
-        if self._replace_when is None:
-            return insert_new(stored, cleaned, key, now)
         return upsert(newest_copies(stored, [key]), cleaned, key, now, self._replace_when)
 
     def _write_scored(
