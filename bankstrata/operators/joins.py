@@ -12,6 +12,9 @@ from bankstrata.operators.skew import hot_key_cuts
 # Within the broadcast limit, a dimension is broadcast if it is this many times smaller than the limit or the rows.
 BROADCAST_ADVANTAGE = 4
 
+# A hash table cannot spill, so `lookup` builds one only from up to this many stored bytes per shuffle partition.
+MAX_HASHED_BYTES = 4 * 2**20
+
 # Below this share of the broadcast limit, one task is done with the rows sooner than a shuffle is set up.
 ONE_TASK_SHARE = 0.1
 
@@ -49,13 +52,20 @@ def without_shuffles(rows: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, key: str, how: str = "left", profile: DataFrame | None = None
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "left",
+    profile: DataFrame | None = None,
+    by_hash: bool = False,
 ) -> DataFrame:
     """Join `rows` to a `dimension` that has one row per `key`; `how` is left, inner, left_semi or left_anti.
 
     A small dimension is broadcast. Otherwise both sides are shuffled, and the rows of each hot key, null included, are
     salted over several tasks that all get a copy of its dimension row. Hot keys are sampled from `profile`, a frame
     with about the same keys that is cheaper to compute than `rows`. It never changes the result.
+
+    `by_hash` is for wide rows and a narrow dimension: if each task can hold its part of that, the rows are not sorted.
     """
     if _is_worth_broadcasting(dimension, rows):
         return rows.join(F.broadcast(dimension), key, how)
@@ -63,9 +73,13 @@ def lookup(
     profile = rows if profile is None else profile
     tag = f"xxhash64(CAST({key} AS {rows.schema[key].dataType.simpleString()}))"
     cuts = {} if is_small(profile) else hot_key_cuts(profile, tag)
-    if not cuts:
+    if by_hash and _is_worth_hashing(dimension):
+        dimension = dimension.hint("shuffle_hash")
+    elif not cuts and is_small(dimension):
         # Left to itself, Spark would broadcast anything within the limit.
-        return rows.join(dimension.hint("merge") if is_small(dimension) else dimension, key, how)
+        dimension = dimension.hint("merge")
+    if not cuts:
+        return rows.join(dimension, key, how)
     # A map is searched from its start, so only the rows of hot keys look into it, and the hottest come first.
     slices = {value: len(cuts[value]) + 1 for value in sorted(cuts, key=lambda value: -len(cuts[value]))}
     salts = f"if({one_of(tag, slices)}, {translated(tag, slices)}, 1)"
@@ -137,3 +151,8 @@ def _is_worth_broadcasting(dimension: DataFrame, rows: DataFrame) -> bool:
     if is_small(dimension, 1 / BROADCAST_ADVANTAGE):
         return True
     return is_small(dimension) and estimated_bytes(dimension) * BROADCAST_ADVANTAGE <= estimated_bytes(rows)
+
+
+def _is_worth_hashing(dimension: DataFrame) -> bool:
+    partitions = int(dimension.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return estimated_bytes(dimension) <= MAX_HASHED_BYTES * partitions

@@ -116,7 +116,7 @@ class GoldLoad(Load):
         rows = pending
         for key, id_column in self._lookups.items():
             keys = current_keys(context.warehouse, KEY_TARGETS[key], pending.select(id_column)).toDF(id_column, key)
-            rows = lookup(rows, keys, id_column, profile=pending)
+            rows = lookup(rows, keys, id_column, profile=pending, by_hash=True)
         origin = {
             "_silver_batch_id": "_batch_id",
             "_gold_batch_id": literal(context.batch.batch_id),
