@@ -27,7 +27,7 @@ from bankstrata.model.tables import (
     is_versioned,
     surrogate_key,
 )
-from bankstrata.operators.joins import is_small, lookup, narrow_to
+from bankstrata.operators.joins import KEY_NARROWING_PAYS_FROM, estimated_bytes, is_small, lookup, narrow_to
 from bankstrata.operators.keys import fill_keys
 from bankstrata.operators.merge import (
     IS_OFFERED,
@@ -48,14 +48,15 @@ from bankstrata.storage.table import newest_copies
 def current_keys(warehouse: Warehouse, dimension: TableSpec, wanted: DataFrame | None = None) -> DataFrame:
     """Each business id of a dimension with the surrogate key of its current row.
 
-    Given a one-column frame of `wanted` ids, a large dimension is cut down to those before anything is shuffled.
+    Given a one-column frame of `wanted` ids, a far larger dimension is cut down to those before anything is shuffled.
     """
     table, id_column, key = warehouse.table(dimension), business_id(dimension), surrogate_key(dimension)
     copies = table.scan().where("_is_active") if is_versioned(dimension) else warehouse.first_copies(dimension)
     keys, are_few = copies.selectExpr(id_column, key), False
     if wanted is not None and not is_small(keys):
         ids, are_few = wanted.toDF(id_column), is_small(wanted)
-        keys = narrow_to(keys, ids)
+        if are_few or estimated_bytes(keys) >= KEY_NARROWING_PAYS_FROM * estimated_bytes(ids):
+            keys = narrow_to(keys, ids)
         if are_few:
             keys = keys.join(F.broadcast(ids), id_column, "left_semi")
     if is_versioned(dimension) and len(table.segments()) > 1:

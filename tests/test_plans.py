@@ -90,6 +90,11 @@ def test_a_small_delivery_shuffles_neither_itself_nor_the_whole_dimension(spark,
         assert tuples(keyed) == [every_key[5], ("ACC?", None)]
 
 
+def test_a_delivery_as_large_as_the_dimension_is_not_read_to_narrow_it(spark, warehouse):
+    unreadable = spark.range(100_000).selectExpr("if(id < 0, 'ACC1', raise_error('It was read.')) AS account_id")
+    assert tuples(current_keys(warehouse, DIM_ACCOUNTS, unreadable)) == tuples(current_keys(warehouse, DIM_ACCOUNTS))
+
+
 def test_the_duplicate_check_shuffles_all_rows_once(spark, sample_dir, archive):
     delivered = sum(archive.raw(source).count() for source in SOURCES)
     # The few suspects are measured and broadcast.
