@@ -5,12 +5,13 @@ A branch points to its manager and an employee to their branch, so one of the tw
 
 from __future__ import annotations
 
+from bankstrata.functions.sql import named
 from bankstrata.model.columns import TableSpec, conformed
 from bankstrata.model.tables import DIM_BRANCHES, DIM_CUSTOMERS, DIM_EMPLOYEES, is_versioned
 from bankstrata.operators.joins import lookup
 from bankstrata.operators.merge import RowCounts
-from bankstrata.plans.gold import current_keys
 from bankstrata.plans.load import GOLD_LAYER, Change, Load, LoadContext
+from bankstrata.storage.table import SEGMENT_NUMBER
 
 INTERNAL = "INTERNAL"
 
@@ -18,8 +19,8 @@ INTERNAL = "INTERNAL"
 class BranchKeyReconciliation(Load):
     """Give each current row of a dimension the key of its branch, leaving every other column as it is.
 
-    Only rows written since the last reconciliation are looked at, unless branches were added since: those may be
-    what an older row was waiting for.
+    Only rows written since the last reconciliation are looked at, and the older rows of branches that were added
+    since. Of all other rows, no more than the key is shuffled.
     """
 
     layer = GOLD_LAYER
@@ -43,12 +44,14 @@ class BranchKeyReconciliation(Load):
         if not table.has_reached(settled + 1):
             return None
 
-        rows = table.read(after=settled).where("_is_active" if is_versioned(self.target) else "true")
-        keys = current_keys(warehouse, DIM_BRANCHES).toDF("branch_id", "_resolved")
-        resolved = lookup(rows, keys, "branch_id", "inner", profile=table.scan())
-        outdated = resolved.where("branch_key IS DISTINCT FROM _resolved")
+        copies = table.scan(after=settled).where("_is_active" if is_versioned(self.target) else "true")
+        shown = named(_resolved="branch_key", _added_in="_gold_batch_id")
+        keys = warehouse.first_copies(DIM_BRANCHES).select("branch_id", *shown)
+        resolved = lookup(copies, keys, "branch_id", "inner", profile=copies)
+        is_unseen = f"greatest({SEGMENT_NUMBER}, _added_in) > {last.get('reconciled_in_batch', 0)} OR _added_in IS NULL"
+        outdated = resolved.where("branch_key IS DISTINCT FROM _resolved").where(is_unseen)
         columns = conformed(self.target.columns, {"branch_key": "_resolved"})
-        draft = warehouse.store.draft(outdated, {"changed": "count(*)"}, columns=columns)
+        draft = warehouse.store.draft(table.current_among(outdated, settled), {"changed": "count(*)"}, columns=columns)
         counts = RowCounts(extracted=draft.metrics["changed"], updated=draft.metrics["changed"])
         note = {"reconciled_in_batch": context.batch.batch_id, "reconciled_branches": branches}
         return Change(context.batch.run_at, counts, [draft], rows=draft.path, note=note)

@@ -12,6 +12,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bankstrata.functions.sql import literal
 from bankstrata.model.columns import TableSpec, ddl
@@ -121,9 +122,20 @@ class Table:
         segments = self.segments()
         return self._store.files.read_records(f"{self._folder(segments[-1])}/{_NOTE_FILE}")[0] if segments else {}
 
-    def scan(self) -> DataFrame:
-        """Every stored copy of every row, with its `SEGMENT`."""
-        return self._scan(self.segments())
+    def scan(self, after: int | None = None) -> DataFrame:
+        """Every stored copy of every row, with its `SEGMENT`; with `after`, those in segments beyond that number."""
+        return self._scan(self._segments_after(after))
+
+    def current_among(self, copies: DataFrame, after: int | None = None) -> DataFrame:
+        """Those of some `copies` from `scan(after)` that no later segment replaces. Of the rest, only keys are read."""
+        later = self._segments_after(after)[1:]
+        if not self.spec.key or not later:
+            return copies
+        successors = self._scan(later).selectExpr(*(f"{name} AS _later_{name}" for name in (*self.spec.key, SEGMENT)))
+        is_same = " AND ".join(f"{name} = _later_{name}" for name in self.spec.key)
+        # The optimiser would move an anti join ahead of the joins that thin the copies.
+        paired = copies.join(successors, F.expr(f"{is_same} AND {SEGMENT} < _later_{SEGMENT}"), "left")
+        return paired.where(f"_later_{SEGMENT} IS NULL").selectExpr(*copies.columns)
 
     def read(self, after: int | None = None) -> DataFrame:
         """The current rows; with `after`, only the segments beyond that number are opened.
@@ -131,7 +143,7 @@ class Table:
         The oldest segment is the bulk of a table. It is not ranked but merely checked against the later keys, so
         filters reach its files and it is shuffled only if those keys are too many to broadcast.
         """
-        segments = [segment for segment in self.segments() if after is None or segment.number > after]
+        segments = self._segments_after(after)
         if not self.spec.key or len(segments) < 2:
             return self._scan(segments).drop(SEGMENT)
         key, later = list(self.spec.key), self._scan(segments[1:])
@@ -196,6 +208,9 @@ class Table:
         with self._store.draft(rows, noted, columns=self.spec.columns, partition=self.spec.partition) as draft:
             self.publish(number, draft.path, full, **draft.metrics)
 
+    def _segments_after(self, number: int | None) -> list[Segment]:
+        return [segment for segment in self.segments() if number is None or segment.number > number]
+
     def _stored_segments(self) -> list[Segment]:
         matches = map(_SEGMENT_FOLDER.fullmatch, self._store.files.names(self.path))
         segments = [Segment(int(match[1]), match[2] == "full") for match in matches if match]
