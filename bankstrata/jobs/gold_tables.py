@@ -138,7 +138,7 @@ def traced(warehouse: Warehouse, spec: TableSpec, **traces: dict[str, str]) -> D
     for key, shown in traces.items():
         dimension = KEY_TARGETS[key]
         targets = warehouse.first_copies(dimension).select(*named(**{key: surrogate_key(dimension)}, **shown))
-        rows = lookup(rows, targets, key, profile=table.scan())
+        rows = lookup(rows, targets, key, profile=table.scan(), by_hash=True)
     return rows.selectExpr(*spec.columns, *(name for shown in traces.values() for name in shown))
 
 
