@@ -9,7 +9,7 @@ from concurrent.futures import Future
 from pyspark.sql import SparkSession
 
 from bankstrata.model.columns import TableSpec
-from bankstrata.plans.load import Change, Load, LoadContext
+from bankstrata.plans.load import GOLD_LAYER, Change, Load, LoadContext
 from bankstrata.session import JobPool
 
 
@@ -26,6 +26,11 @@ class Preparations:
         self._open = dict(contexts)
         self._futures: dict[Load, Future[Change | None]] = {}
         self._seconds: dict[Load, float] = {}
+        self._following: Preparations | None = None
+
+    def precede(self, following: Preparations) -> None:
+        """Let the bronze and silver loads of the next run start as soon as this one is done with their tables."""
+        self._following = following
 
     def __enter__(self) -> Preparations:
         self._start_ready()
@@ -33,6 +38,8 @@ class Preparations:
 
     def __exit__(self, *failure) -> None:
         self._pool.shutdown(cancel_futures=True)
+        if self._following and any(failure):
+            self._following.__exit__(*failure)
         for future in self._futures.values():
             if not future.cancelled() and future.exception() is None and future.result():
                 for draft in future.result().drafts:
@@ -49,14 +56,20 @@ class Preparations:
         del self._open[load]
         self._start_ready()
 
-    def _start_ready(self) -> None:
-        changing: set[TableSpec] = set()
+    def _start_ready(self, earlier: set[TableSpec] | None = None) -> None:
+        """While the run before this one lasts, `earlier` holds the tables that it has yet to publish."""
+        changing = set(earlier or ())
         for load, context in self._open.items():
-            if load not in self._futures and changing.isdisjoint(load.reads):
+            # Gold loads list a table's segments more than once, so they wait for the compaction that ends a run.
+            if earlier is not None and load.layer == GOLD_LAYER:
+                return
+            if load not in self._futures and changing.isdisjoint({load.target, *load.reads}):
                 self._futures[load] = self._pool.submit(self._prepare, load, context)
             if load.has_gate and not self._past_gates:
                 return
             changing.add(load.target)
+        if self._following:
+            self._following._start_ready(changing)
 
     def _prepare(self, load: Load, context: LoadContext) -> Change | None:
         began = time.monotonic()

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 
 from pyspark.sql import SparkSession
 
@@ -73,18 +73,8 @@ def run_loads(
     When the quality gate stops a step, its offending rows are quarantined and it is run again, unless `strict` is
     set. Any other failure is logged and raised; finished steps stand, and no later one takes effect.
     """
-    if not loads:
-        return
-
-    def run(chosen: Sequence[Load], delivered_at: datetime) -> None:
-        context = partial(LoadContext, warehouse, extracts, feed or BronzeFeed(warehouse), delivered_at=delivered_at)
-        _Run(warehouse, chosen, load_time, context, strict, listener).execute()
-
-    missed = {load: load.missed(warehouse, extracts, load_time) for load in loads if isinstance(load, BronzeLoad)}
-    for delivered_at in sorted(set().union(*missed.values())):
-        run([load for load in missed if delivered_at in missed[load]], delivered_at)
-    run(loads, load_time)
-    tidy(warehouse, {load.target for load in loads})
+    if loads:
+        _execute(_runs(warehouse, loads, load_time, extracts, feed or BronzeFeed(warehouse), strict, listener))
 
 
 def backfill(warehouse: Warehouse, archive: Archive, loads: Sequence[Load] = ALL_LOADS) -> None:
@@ -121,6 +111,33 @@ def loads_for(targets: Iterable[TableSpec]) -> list[Load]:
     return chosen[::-1]
 
 
+def _runs(
+    warehouse: Warehouse,
+    loads: Sequence[Load],
+    load_time: datetime,
+    extracts: CsvExtracts | None,
+    feed: Feed,
+    strict: bool = False,
+    listener: Listener | None = None,
+) -> Iterator[_Run]:
+    """A bronze run for each delivery that was missed, and then the run of all `loads`."""
+
+    def run(chosen: Sequence[Load], delivered_at: datetime) -> _Run:
+        context = partial(LoadContext, warehouse, extracts, feed, delivered_at=delivered_at)
+        return _Run(warehouse, chosen, load_time, context, strict, listener)
+
+    missed = {load: load.missed(warehouse, extracts, load_time) for load in loads if isinstance(load, BronzeLoad)}
+    for delivered_at in sorted(set().union(*missed.values())):
+        yield run([load for load in missed if delivered_at in missed[load]], delivered_at)
+    yield run(loads, load_time)
+
+
+def _execute(runs: Iterable[_Run]) -> None:
+    """The runs take effect one after the other, but each is prepared in part during the one before."""
+    for run, following in pairwise(chain(runs, [None])):
+        run.execute(following)
+
+
 class _Run:
     """One run: a batch per layer and source system, under a parent per layer, under one for all layers."""
 
@@ -152,9 +169,12 @@ class _Run:
                 self._contexts.update(dict.fromkeys(system_loads, context))
         self._preparations = Preparations(warehouse.spark, self._contexts, past_gates=not strict)
 
-    def execute(self) -> None:
+    def execute(self, following: _Run | None) -> None:
+        if following:
+            self._preparations.precede(following._preparations)
         with self._preparations:
             self._run_batch(self._batches[0])
+            tidy(self._warehouse, {load.target for load in self._contexts})
 
     def _run_batch(self, batch: Batch) -> None:
         with self._warehouse.audit.running(batch):

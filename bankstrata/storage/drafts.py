@@ -55,12 +55,14 @@ def write_draft(
     columns: Iterable[str] | None = None,
     order: str | None = None,
     partition: str | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> Draft:
     """Write rows as Parquet and compute the aggregates in `metrics` in the same pass.
 
     The metrics see all rows and columns; `keep` and `columns` then choose what is written. A `PART` column
     splits the output into folders, so that one pass can feed several tables, and a `partition` column splits
-    those further. Each file is sorted by the column `order`, which lets readers skip pages by it.
+    those further. Each file is sorted by the column `order`, which lets readers skip pages by it. The `options` go to
+    the Parquet writer.
     """
     observation = Observation() if metrics else None
     if observation:
@@ -72,7 +74,7 @@ def write_draft(
     folders = [column for column in (PART, partition) if column in rows.columns]
     if order:
         rows = rows.sortWithinPartitions(*folders, order)
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer = rows.write.options(**(options or {})).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     try:
         writer.parquet(folder.path, partitionBy=folders or None)
     except Exception:

@@ -28,6 +28,14 @@ SEGMENT_NUMBER = f"CAST(substring_index({SEGMENT}, '-', 1) AS bigint)"
 # `Table.tidy` compacts a table once it has more segments than this.
 MAX_SEGMENTS = 24
 
+_PARQUET_OPTIONS = {
+    # Codes fit into a small dictionary. Ids, amounts and times fit into none, and by default 1 MB of each column is
+    # hashed in every file before the writer gives up.
+    "parquet.dictionary.page.size": str(64 * 2**10),
+    # These are updated for every value, and Spark never reads them.
+    "parquet.size.statistics.enabled": "false",
+}
+
 _SEGMENT_FOLDER = re.compile(rf"{SEGMENT}=(\d+)-(delta|full)")
 _NOTE_FILE = "_note.json"
 _SCHEMA_FILE = "_schema.json"
@@ -77,7 +85,8 @@ class Store:
 
     def draft(self, rows: DataFrame, metrics: Mapping[str, str] | None = None, **layout) -> Draft:
         """Write rows next to the tables, ready to be published; see `write_draft`."""
-        return write_draft(rows, self.files.new_folder(f"{self.root}/staging"), metrics, **layout)
+        folder = self.files.new_folder(f"{self.root}/staging")
+        return write_draft(rows, folder, metrics, options=_PARQUET_OPTIONS, **layout)
 
     def route_once(self, number: int, rows: DataFrame, specs: Collection[TableSpec], order: str | None = None) -> None:
         """Feed several tables in one pass: each row goes to the table that its `PART` column names.
