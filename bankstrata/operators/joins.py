@@ -82,9 +82,9 @@ def lookup(
         return rows.join(dimension, key, how)
     # A map is searched from its start, so only the rows of hot keys look into it, and the hottest come first.
     slices = {value: len(cuts[value]) + 1 for value in sorted(cuts, key=lambda value: -len(cuts[value]))}
-    salts = f"if({one_of(tag, slices)}, {translated(tag, slices)}, 1)"
-    spread = rows.selectExpr("*", f"pmod(hash({', '.join(rows.columns)}), {salts}) AS _salt")
-    copies = dimension.selectExpr("*", f"{salts} AS _salts").selectExpr(
+    is_hot, salts = one_of(tag, slices), translated(tag, slices)
+    spread = rows.selectExpr("*", f"if({is_hot}, pmod(hash({', '.join(rows.columns)}), {salts}), 0) AS _salt")
+    copies = dimension.selectExpr("*", f"if({is_hot}, {salts}, 1) AS _salts").selectExpr(
         *dimension.columns, "explode(sequence(0, _salts - 1)) AS _salt"
     )
     return spread.join(copies, [key, "_salt"], how).drop("_salt")

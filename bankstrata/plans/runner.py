@@ -83,8 +83,8 @@ def backfill(warehouse: Warehouse, archive: Archive, loads: Sequence[Load] = ALL
     Bronze's watermarks are moved along, so that nightly runs go on from where the archive ends.
     """
     downstream = [load for load in loads if load not in BRONZE_LOADS]
-    for delivered_at in archive.deliveries(*sources_of(downstream)):
-        run_loads(warehouse, downstream, delivered_at, feed=ArchiveFeed(archive))
+    deliveries, feed = archive.deliveries(*sources_of(downstream)), ArchiveFeed(archive)
+    _execute(run for delivered_at in deliveries for run in _runs(warehouse, downstream, delivered_at, None, feed))
     for source in sources_of(downstream):
         reached = warehouse.watermarks.of(SILVER[source])
         if reached.last_loaded > warehouse.watermarks.of(BRONZE[source]).last_loaded:

@@ -166,12 +166,14 @@ class Table:
         oldest = literal(self.segments()[0].name)
         if not self.spec.key:
             return f"SELECT {columns} FROM {copies}"
-        later = f"{copies} WHERE {SEGMENT} > {oldest}"
+        # Spark lists the folder and runs a job for its schema at every mention, so it is named once.
+        later = f"copies WHERE {SEGMENT} > {oldest}"
         return f"""
+            WITH copies AS (SELECT {columns}, {SEGMENT} FROM {copies})
             SELECT {columns} FROM (SELECT *, {recency_rank(self.spec.key, [SEGMENT])} AS _rank FROM {later})
             WHERE _rank = 1
             UNION ALL
-            SELECT {columns} FROM (SELECT * FROM {copies} WHERE {SEGMENT} = {oldest})
+            SELECT {columns} FROM (SELECT * FROM copies WHERE {SEGMENT} = {oldest})
             LEFT ANTI JOIN (SELECT {key} FROM {later}) USING ({key})
         """
 

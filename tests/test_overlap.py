@@ -7,9 +7,10 @@ from threading import Event
 import pytest
 
 from bankstrata.model.sources import CUSTOMERS, LOANS
-from bankstrata.model.tables import BRONZE
+from bankstrata.model.tables import BRONZE, DIM_CUSTOMERS, SILVER
 from bankstrata.plans.bronze import BronzeLoad
-from bankstrata.plans.runner import loads_for, run_loads
+from bankstrata.plans.runner import backfill, loads_for, run_loads
+from bankstrata.plans.silver import SilverLoad
 from bankstrata.plans.warehouse import Warehouse
 from bankstrata.sources.archive import Archive
 from bankstrata.sources.csv_extracts import CsvExtracts
@@ -77,3 +78,11 @@ def test_a_failure_discards_what_was_prepared_for_the_next_night(warehouse, extr
     assert tuples(warehouse.read("bronze.crm_customers"), "segment") == [("Retail",)]
     assert warehouse.watermarks.of(BRONZE[CUSTOMERS]).last_loaded == DAY_1
     assert staged(warehouse) == []
+
+
+def test_a_backfill_cleans_the_next_delivery_early_and_gold_still_sees_each(warehouse, archive, monkeypatch):
+    hold_up_first_loans(monkeypatch, SilverLoad)
+    backfill(warehouse, archive, loads_for([DIM_CUSTOMERS, SILVER[LOANS]]))
+    assert steps(warehouse) == [("CRM", 1), ("LOS", 1), ("CRM", 1), ("CRM", 2), ("CRM", 2)]
+    versions = tuples(warehouse.read("gold.dim_customers"), "day(_valid_from)", "segment", "_is_active")
+    assert versions == [(1, "Retail", False), (2, "Private", True)]
