@@ -9,6 +9,8 @@ from bankstrata.functions.sql import literal
 # Stands for "never": the first watermark, and a null date in comparisons.
 BEGINNING = datetime(1900, 1, 1)
 
+_MICROS = 1_000_000
+
 
 def day_unless_future(column: str, now: str) -> str:
     """The date of a timestamp, or null if it lies after `now`."""
@@ -17,8 +19,8 @@ def day_unless_future(column: str, now: str) -> str:
 
 def nearest_second(column: str) -> str:
     """A timestamp in whole seconds, halves going up."""
-    seconds = f"extract(SECOND FROM {column})"
-    return f"({column} + make_dt_interval(0, 0, 0, round({seconds}) - {seconds}))"
+    shift = f"{_MICROS // 2} - ({_micros_of_minute(column)} + {_MICROS // 2}) % {_MICROS}"
+    return f"({column} + ({shift}) * INTERVAL '0.000001' SECOND)"
 
 
 def month_start(column: str) -> str:
@@ -43,9 +45,19 @@ def time_slot(column: str, seconds: int) -> str:
 
 def disagrees_with_parts(timestamp: str, day: str, time_text: str) -> str:
     """A whole-second timestamp is not its date and HH:mm:ss text combined; unknown if any is null."""
-    return f"(concat(CAST({day} AS string), ' ', {time_text}) <> CAST({timestamp} AS string))"
+    micros = _micros_of_minute(timestamp)
+    fields = (f"hour({timestamp})", f"minute({timestamp})", f"{micros} DIV {_MICROS}")
+    clock = " || ':' || ".join(f"lpad(CAST({field} AS string), 2, '0')" for field in fields)
+    agrees = f"CAST({timestamp} AS date) = {day} AND {micros} % {_MICROS} = 0 AND {time_text} = {clock}"
+    # Turning dates and timestamps into text is slow, so it is left to the few rows that do not plainly agree.
+    return f"if({agrees}, false, concat(CAST({day} AS string), ' ', {time_text}) <> CAST({timestamp} AS string))"
 
 
 def ordinal(moment: datetime) -> int:
     """A non-negative number that rises with time, to the microsecond."""
     return (moment - datetime.min) // timedelta(microseconds=1)
+
+
+def _micros_of_minute(column: str) -> str:
+    """Through an interval, the seconds become an integer without any decimal arithmetic."""
+    return f"CAST(make_dt_interval(0, 0, 0, extract(SECOND FROM {column})) * {_MICROS} AS bigint)"
