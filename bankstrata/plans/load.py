@@ -7,7 +7,7 @@ then checks that outcome, publishes it, moves the watermark and logs the step.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -31,6 +31,7 @@ class LoadContext:
     """What a load works on: bronze reads the `extracts`, silver the `feed`.
 
     `delivered_at` is the delivery that bronze takes. It is the time of the run, unless a missed one is made up for.
+    `await_reads` returns once all the tables that the load reads are final.
     """
 
     warehouse: Warehouse
@@ -38,6 +39,7 @@ class LoadContext:
     feed: Feed
     batch: Batch
     delivered_at: datetime
+    await_reads: Callable[[], None] = lambda: None
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,8 @@ class Load(ABC):
     target: TableSpec
     # Other tables whose loads of the same run must be published before this one is prepared.
     reads: Sequence[TableSpec] = ()
+    # Those of them that `prepare` opens only after `LoadContext.await_reads`, so that it can start without them.
+    reads_late: Sequence[TableSpec] = ()
     moves_watermark = True
     has_gate = False
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Mapping
 from concurrent.futures import Future
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,7 @@ class Preparations:
         self._open = dict(contexts)
         self._futures: dict[Load, Future[Change | None]] = {}
         self._seconds: dict[Load, float] = {}
+        self._reads_final: dict[Load, Future[None]] = {load: Future() for load in contexts}
         self._following: Preparations | None = None
 
     def precede(self, following: Preparations) -> None:
@@ -37,6 +39,8 @@ class Preparations:
         return self
 
     def __exit__(self, *failure) -> None:
+        for signal in self._reads_final.values():
+            signal.cancel()
         self._pool.shutdown(cancel_futures=True)
         if self._following and any(failure):
             self._following.__exit__(*failure)
@@ -63,7 +67,9 @@ class Preparations:
             # Gold loads list a table's segments more than once, so they wait for the compaction that ends a run.
             if earlier is not None and load.layer == GOLD_LAYER:
                 return
-            if load not in self._futures and changing.isdisjoint({load.target, *load.reads}):
+            if earlier is None and changing.isdisjoint(load.reads) and not self._reads_final[load].done():
+                self._reads_final[load].set_result(None)
+            if load not in self._futures and changing.isdisjoint({load.target, *load.reads} - {*load.reads_late}):
                 self._futures[load] = self._pool.submit(self._prepare, load, context)
             if load.has_gate and not self._past_gates:
                 return
@@ -73,7 +79,15 @@ class Preparations:
 
     def _prepare(self, load: Load, context: LoadContext) -> Change | None:
         began = time.monotonic()
+
+        def await_reads() -> None:
+            # Waiting is no part of the step's duration.
+            nonlocal began
+            worked = time.monotonic() - began
+            self._reads_final[load].result()
+            began = time.monotonic() - worked
+
         try:
-            return load.prepare(context)
+            return load.prepare(replace(context, await_reads=await_reads))
         finally:
             self._seconds[load] = time.monotonic() - began

@@ -68,7 +68,9 @@ class Screening(ExitStack):
         return listed if are_few else None
 
 
-def split_contested(rows: DataFrame, key: str, contested: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key is among those of `Screening.contested`, and all the others."""
-    is_listed = F.expr(f"xxhash64({key}) = _hash")
-    return tuple(rows.join(F.broadcast(contested), is_listed, how) for how in ("left_semi", "left_anti"))
+def split_contested(
+    rows: DataFrame, key: str, contested: DataFrame, in_both: str = "false"
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is among those of `Screening.contested`, and all the others. Some may be `in_both`."""
+    marked = rows.join(F.broadcast(contested), F.expr(f"xxhash64({key}) = _hash"), "left")
+    return tuple(marked.where(f"_hash IS {side} OR {in_both}").drop("_hash") for side in ("NOT NULL", "NULL"))

@@ -40,6 +40,9 @@ from bankstrata.storage.table import newest_copies
 _ACCEPTED, _ORPHANS, _OFFENDERS, _AHEAD = "accepted", "orphans", "offenders", "ahead"
 _RERUN = "rerun"
 
+# Ranking would leave one record of all that have no key, so unscored copies for the quarantine go around it.
+_FOR_QUARANTINE = "_for_quarantine"
+
 
 class SilverLoad(Load):
     """Stage the newest record of each key among the new raw records, clean it, score it and merge it.
@@ -66,7 +69,8 @@ class SilverLoad(Load):
         self.source = source
         self.system = source.system
         self.target = SILVER[source]
-        self.reads = (BRONZE[source], SILVER[parent]) if parent else (BRONZE[source],)
+        self.reads_late = (SILVER[parent],) if parent else ()
+        self.reads = (BRONZE[source], *self.reads_late)
         self.load_type = "Incremental: Update & Insert" if replace_when else "Incremental: Append-Only"
         self._replace_when = replace_when
         self._has_valid_key = is_valid_key(source.key, source.key_prefix)
@@ -94,8 +98,6 @@ class SilverLoad(Load):
             return clean_values(rows, source, now, warehouse.email_domain).selectExpr("*", *stamps)
 
         rules = load_rules(source, now)
-        # Ranking would leave one record of all that have no key, so those for the quarantine go around it.
-        bad_keys = cleaned(arrived.where(f"NOT {self._has_valid_key}"))
 
         def scored(rows: DataFrame) -> DataFrame:
             return with_faults(cleaned(rows), rules)
@@ -106,7 +108,11 @@ class SilverLoad(Load):
                 merged = self._append(warehouse, screening, arrived, scored, now)
             else:
                 merged = self._merge(warehouse, scored(self._stage(warehouse, arrived)), arrived, now)
-            return self._write_scored(context, self._mark_orphans(screening, merged, arrived), bad_keys, rules, pending)
+            marked = self._mark_orphans(context, screening, merged, arrived)
+            if _FOR_QUARANTINE not in marked.columns:
+                bad_keys = cleaned(arrived.where(f"NOT {self._has_valid_key}"))
+                marked = union_all([marked, bad_keys.selectExpr("*", f"true AS {_FOR_QUARANTINE}")])
+            return self._write_scored(context, marked, rules, pending)
 
     def verify(self, change: Change) -> None:
         enforce_gate(change.checks, GATE_ERROR_CODES[self.source])
@@ -134,9 +140,12 @@ class SilverLoad(Load):
         previous_load = literal(warehouse.watermarks.of(self.target).last_loaded)
         return warehouse.table(DATED_AHEAD[self.source]).read().where(f"_stamp > {previous_load}")
 
-    def _mark_orphans(self, screening: Screening, staged: DataFrame, arrived: DataFrame) -> DataFrame:
+    def _mark_orphans(
+        self, context: LoadContext, screening: Screening, staged: DataFrame, arrived: DataFrame
+    ) -> DataFrame:
         if not self._parent:
             return staged.selectExpr("*", "true AS _has_parent")
+        context.await_reads()
         parents = screening.stored_keys(self._parent)
         return mark_known(staged, parents, self._parent.key, "_has_parent", arrived, screening.unknown(parents))
 
@@ -148,14 +157,20 @@ class SilverLoad(Load):
         scored: Callable[[DataFrame], DataFrame],
         now: datetime,
     ) -> DataFrame:
-        """A record whose key occurs nowhere else is both its newest and new, so only the others are shuffled."""
+        """A record whose key occurs nowhere else is both its newest and new, so only the others are shuffled.
+
+        The rows that are not shuffled bring the copies for the quarantine along, which spares those a scan.
+        """
         key, stored = self.source.key, screening.stored_keys(self.source)
         contested = screening.contested(stored, self._rivals(warehouse))
         if contested is None:
             return insert_new(stored, scored(self._stage(warehouse, arrived)), key, now)
-        (shared, alone), (taken, _) = (split_contested(rows, key, contested) for rows in (arrived, stored))
+        has_bad_key = f"NOT {self._has_valid_key}"
+        shared, alone = split_contested(arrived, key, contested, in_both=has_bad_key)
+        taken, _ = split_contested(stored, key, contested)
         ranked = insert_new(taken, scored(self._stage(warehouse, shared)), key, now)
-        return union_all([insert_new(stored.limit(0), scored(alone), key, now), ranked])
+        unranked = insert_new(stored.limit(0), scored(alone), key, now)
+        return union_all([unranked.selectExpr("*", f"{has_bad_key} AS {_FOR_QUARANTINE}"), ranked])
 
     def _merge(self, warehouse: Warehouse, cleaned: DataFrame, arrived: DataFrame, now: datetime) -> DataFrame:
         key, copies = self.source.key, warehouse.table(self.target).scan()
@@ -164,23 +179,18 @@ class SilverLoad(Load):
         stored = narrow_to(copies, arrived.select(key))
         return upsert(newest_copies(stored, [key]), cleaned, key, now, self._replace_when)
 
-    def _write_scored(
-        self, context: LoadContext, merged: DataFrame, bad_keys: DataFrame, rules: Sequence[Rule], pending: Pending
-    ) -> Change:
-        is_scored, is_written = "_has_parent", IS_WRITTEN
+    def _write_scored(self, context: LoadContext, merged: DataFrame, rules: Sequence[Rule], pending: Pending) -> Change:
+        is_staged = f"{_FOR_QUARANTINE} IS NOT TRUE"
+        is_scored, is_written = f"_has_parent AND {is_staged}", IS_WRITTEN
         if self.source.is_full_list:
             is_scored, is_written = IS_OFFERED, f"{IS_WRITTEN} OR {IS_REFLAGGED}"
         fates = first_true({_ORPHANS: "NOT _has_parent", _OFFENDERS: IS_OFFENDER, _ACCEPTED: is_written})
-        ahead = f"if(_stamp > {literal(pending.delivered_at)}, _stamp, NULL)"
-        judged = union_all(
-            [
-                merged.select("*", *named(_fate=f"if({self._has_valid_key}, {fates}, NULL)", _ahead=ahead)),
-                bad_keys.select("*", *named(_fate=literal(_OFFENDERS))),
-            ]
-        )
+        fate = f"CASE WHEN {_FOR_QUARANTINE} THEN '{_OFFENDERS}' WHEN {self._has_valid_key} THEN {fates} END"
+        ahead = f"if({is_staged} AND _stamp > {literal(pending.delivered_at)}, _stamp, NULL)"
+        judged = merged.select("*", *named(_fate=fate, _ahead=ahead, _is_scored=is_scored))
         metrics = {
-            **rule_metrics(rules, is_scored),
-            **rule_metrics(rules, f"{is_scored} AND NOT {IS_OFFENDER}", _RERUN),
+            **rule_metrics(rules, "_is_scored"),
+            **rule_metrics(rules, f"_is_scored AND NOT {IS_OFFENDER}", _RERUN),
             **RowCounts.metrics(scope=f"_fate = '{_ACCEPTED}'"),
             **{part: f"count_if(_fate = '{part}')" for part in (_ORPHANS, _OFFENDERS)},
             _AHEAD: "count(_ahead)",

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from threading import Event
 
 import pytest
 
-from bankstrata.model.sources import CUSTOMERS, LOANS
+from bankstrata.model.sources import ACCOUNTS, CUSTOMERS, LOANS, TRANSACTIONS
 from bankstrata.model.tables import BRONZE, DIM_CUSTOMERS, SILVER
 from bankstrata.plans.bronze import BronzeLoad
 from bankstrata.plans.runner import backfill, loads_for, run_loads
+from bankstrata.plans.screening import Screening
 from bankstrata.plans.silver import SilverLoad
 from bankstrata.plans.warehouse import Warehouse
 from bankstrata.sources.archive import Archive
@@ -86,3 +88,22 @@ def test_a_backfill_cleans_the_next_delivery_early_and_gold_still_sees_each(ware
     assert steps(warehouse) == [("CRM", 1), ("LOS", 1), ("CRM", 1), ("CRM", 2), ("CRM", 2)]
     versions = tuples(warehouse.read("gold.dim_customers"), "day(_valid_from)", "segment", "_is_active")
     assert versions == [(1, "Retail", False), (2, "Private", True)]
+
+
+@pytest.mark.parametrize("accounts_fail", [False, True])
+def test_postings_are_screened_while_their_accounts_load(warehouse, archive, monkeypatch, accounts_fail):
+    prepare, screened = SilverLoad.prepare, Event()
+
+    def held_up(load, context):
+        if load.source is ACCOUNTS:
+            assert screened.wait(PATIENCE_SECONDS)
+            if accounts_fail:
+                raise OSError("The disk is gone.")
+        return prepare(load, context)
+
+    monkeypatch.setattr(SilverLoad, "prepare", held_up)
+    monkeypatch.setattr(Screening, "contested", lambda screening, stored, rivals: screened.set())
+    with pytest.raises(OSError, match="disk is gone") if accounts_fail else nullcontext():
+        backfill(warehouse, archive, loads_for([SILVER[TRANSACTIONS]]))
+    assert tuples(warehouse.read("silver.cbs_transactions"), "account_id") == ([] if accounts_fail else [("ACC1",)])
+    assert staged(warehouse) == []

@@ -14,7 +14,7 @@ from bankstrata.operators import joins
 from bankstrata.plans.runner import loads_for
 from tests.flawless import bank
 from tests.support import DAY_2, setting, tuples, write_archive
-from tests.work import shuffled_with, watch_drafts
+from tests.work import nodes_carrying, shuffled_with, watch_drafts
 
 LATER = {"extracted_at": DAY_2, "created_at": "2025-03-02 09:00"}
 PLAIN = [{"transaction_id": f"TXN{n}", "amount": 1, **(LATER if n % 2 else {})} for n in range(100, 500)]
@@ -54,3 +54,21 @@ def test_only_postings_with_contested_ids_are_shuffled(spark, tmp_path, monkeypa
     assert tuples(scores, "day(checked_at)", "records_checked", "records_failed") == [(1, 203, 1), (2, 201, 0)]
     assert len(shuffled) == 2 and (max(shuffled) <= 4 if lists_fit else min(shuffled) > 200)
     assert warehouse.store.files.names(f"{warehouse.store.root}/staging") == []
+
+
+def test_bad_keys_are_scored_once_and_all_quarantined_without_a_scan_of_their_own(
+    spark, tmp_path, monkeypatch, without_broadcast
+):
+    bad = [{"transaction_id": key} for key in (None, " ", "once", "twice", "twice")]
+    postings = [*PLAIN[::2], *bad, {"transaction_id": "orphan", "account_id": "ACC-none"}]
+    folder, path = write_archive(tmp_path, **bank(cbs_transactions=postings)), tmp_path / "cbs_transactions.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=5)
+    scans = watch_drafts(monkeypatch, "amount", lambda rows: len(nodes_carrying(rows, "Scan parquet ", "amount")))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", str(80_000 // spark.sparkContext.defaultParallelism)):
+        warehouse = replay(spark, folder, loads_for([SILVER[TRANSACTIONS]]))
+    quarantined = tuples(warehouse.table(BAD_KEYS[TRANSACTIONS]).read(), "transaction_id")
+    assert quarantined == [(None,), (None,), ("once",), ("orphan",), ("twice",), ("twice",)]
+    failed = warehouse.read("etl.dq_log").where("severity = 'Critical'")
+    scores = tuples(failed, "check_name", "records_checked", "records_failed")
+    assert scores == [("Invalid PK", 203, 2), ("PK Null", 203, 1)]
+    assert scans == [2]
