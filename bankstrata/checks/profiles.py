@@ -67,9 +67,12 @@ def profile_silver(warehouse: Warehouse) -> DataFrame:
 
     def values(source: Source) -> DataFrame:
         columns = (*CODE_COLUMNS[source], *CLEANED_COLUMNS.get(source, ()))
-        return _as_values(warehouse.table(SILVER[source]).read(), columns)
+        # Rows share their combination of codes with many others, so those are counted before they are taken apart.
+        combinations = warehouse.table(SILVER[source]).read().groupBy(*columns).agg(*named(times="count(*)"))
+        return _as_values(combinations, columns, ["times"])
 
-    return per_source(values).groupBy("table_name", "column_name", "value_text").agg(*named(row_count="count(*)"))
+    counts = named(row_count="coalesce(sum(times), 0)")
+    return per_source(values).groupBy("table_name", "column_name", "value_text").agg(*counts)
 
 
 def silver_values(spark: SparkSession, data_dir: str) -> DataFrame:
